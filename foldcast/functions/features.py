@@ -61,6 +61,6 @@ def magnitudes(columns: Sequence[str]) -> dict[str, str]:
     return features
 
 
-def products(pairs: Sequence[Sequence[str]]) -> dict[str, str]:
-    """The pairs' products, named by rank so that the schema is the same whichever pairs were selected."""
-    return {f"product_{rank:02d}": f"{first} * {second}" for rank, (first, second) in enumerate(pairs, 1)}
+def product_names(count: int) -> list[str]:
+    """Products are named by rank, so that the schema is the same whichever pairs were selected."""
+    return [f"product_{rank:02d}" for rank in range(1, count + 1)]

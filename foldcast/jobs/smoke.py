@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from foldcast.models.boosting import BoostedTrees
 from foldcast.models.validation import Validation, validate_on_holdout
-from foldcast.operators.feature_matrix import TRAINING_ROWS, FeatureEngineer, Matrix, describe_matrix, raw_matrix
+from foldcast.operators.feature_matrix import TRAINING_ROWS, FeatureEngineer, Matrix
 from foldcast.operators.gates import Gate, gate_table
 from foldcast.operators.ordering import Ranks
-from foldcast.operators.scaling import fit_scaling, standardize
+from foldcast.operators.scaling import filled_vector, fit_scaling, standardize
 from foldcast.operators.scoring import sample_residuals
 from foldcast.operators.splits import SizedFolds, Split, check_folds, first_rows
 from foldcast.schema import FEATURES, LABELLED, TIME_ORDER
@@ -54,7 +54,7 @@ def run_smoke_check(spark: SparkSession, source: str, output: str) -> DataFrame:
         with _timed(seconds, "features"):
             earliest = rows.where(ranks.before([FEATURE_TRIAL_ROWS])[FEATURE_TRIAL_ROWS])
             _, matrix = FeatureEngineer(TRIAL_FEATURES).fit_transform(earliest)
-            features = describe_matrix(matrix).first()
+            features = matrix.describe().first()
             measured |= {"feature_count": features.feature_count, "feature_nulls": features.missing_cells}
     if split.folds:
         with _timed(seconds, "training"):
@@ -71,9 +71,9 @@ def run_smoke_check(spark: SparkSession, source: str, output: str) -> DataFrame:
 
 
 def _train(rows: DataFrame, split: Split) -> Validation:
-    raw = raw_matrix(rows, split, FEATURES)
-    scalings = fit_scaling(raw.rows.where(TRAINING_ROWS), {x: x for x in FEATURES})
-    return validate_on_holdout(TRIAL_TREES, Matrix(standardize(raw.rows, scalings), raw.features, raw.folds))
+    assigned = split.assign(rows)
+    scaled = standardize(assigned, FEATURES, fit_scaling(assigned.where(TRAINING_ROWS), filled_vector(FEATURES)))
+    return validate_on_holdout(TRIAL_TREES, Matrix.of_columns(scaled, FEATURES, split.fold_numbers))
 
 
 @contextmanager

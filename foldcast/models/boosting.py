@@ -248,7 +248,7 @@ def fit_together(matrix: Matrix, settings: Sequence[BoostedTrees]) -> list[dict[
     """For each of the settings, one model per fold, all trained in the same passes over the rows."""
     if all(setting.patience is None for setting in settings):
         matrix = matrix.training_part()
-    blocks, feature_count = training_blocks(matrix), len(matrix.features)
+    blocks, feature_count = training_blocks(matrix), len(matrix.names)
     described = add_up(blocks, _describe)
 
     def fold_mean(fold_no: int, figure: str, shape: tuple[int, ...]) -> np.ndarray:
@@ -262,6 +262,6 @@ def fit_together(matrix: Matrix, settings: Sequence[BoostedTrees]) -> list[dict[
 
     def model(setting_no: int, fold_no: int) -> BoostedModel:
         boosters = {y: growths[setting_no, fold_no, target_no].result() for target_no, y in enumerate(TARGETS)}
-        return BoostedModel(list(matrix.features), edges[fold_no], boosters)
+        return BoostedModel(list(matrix.names), edges[fold_no], boosters)
 
     return [{fold_no: model(setting_no, fold_no) for fold_no in matrix.folds} for setting_no in range(len(settings))]

@@ -9,7 +9,6 @@ task that is repeated after a lost executor returns the same sums.
 import pickle
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Hashable, Iterable, Iterator, Mapping, Sequence
-from itertools import accumulate
 from math import ceil, log
 from typing import Any, NamedTuple
 
@@ -17,15 +16,15 @@ import numpy as np
 import pyarrow as pa
 from pyspark import RDD
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from foldcast.functions.expressions import array_of, switch
+from foldcast.operators.batches import as_matrix, from_lists, to_lists
 from foldcast.operators.feature_matrix import TRAINING_ROWS, Matrix
-from foldcast.operators.frames import project
-from foldcast.operators.trailing import as_matrix
-from foldcast.schema import LABELLED, PREDICTIONS, TARGETS, ddl, doubles
+from foldcast.operators.frames import into_shards, project
+from foldcast.schema import LABELLED, PREDICTIONS, TARGETS
 from foldcast.session import ship_package
 
-MIN_SHARD_ROWS = 2_000
+MIN_SHARD_ROWS = 3_000
 MAX_SHARD_ROWS = 1_000_000
 BLOCK_ROWS = 16_384
 
@@ -51,24 +50,23 @@ class Learner(ABC):
 
 
 class ArrayLearner(Learner):
-    """A learner whose models have ``features`` and a ``predict`` from one array row per feature to one per target."""
+    """A learner whose models have a ``predict`` from one array row per feature to one per target."""
 
     def predict(self, models: Mapping[int, Any], rows: DataFrame, keep: Sequence[str]) -> DataFrame:
         spark = rows.sparkSession
         ship_package(spark)
         shared = spark.sparkContext.broadcast(dict(models))
-        features = next(iter(models.values())).features
-        inputs = project(rows, keep, {"_fold": "fold_no", "_features": _vector(features)})
 
-        def apply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                values, folds = _feature_values(batch), batch["_fold"].to_numpy()
-                predictions = np.empty((len(TARGETS), len(batch)))
-                for fold_no in np.unique(folds):
-                    predictions[:, folds == fold_no] = shared.value[fold_no].predict(values[:, folds == fold_no])
-                yield pa.record_batch([*(batch[name] for name in keep), *predictions], [*keep, *PREDICTIONS])
+        @F.arrow_udf("array<double>")
+        def apply(fold: pa.Array, features: pa.Array) -> pa.Array:
+            folds, values = fold.to_numpy(), _single_precision(features)
+            predictions = np.empty((len(TARGETS), len(folds)))
+            for fold_no in np.unique(folds).tolist():
+                predictions[:, folds == fold_no] = shared.value[fold_no].predict(values[:, folds == fold_no])
+            return to_lists(predictions)
 
-        return inputs.mapInArrow(apply, ddl(dict(inputs.dtypes[: len(keep)]) | doubles(PREDICTIONS)))
+        predicted = rows.select(*keep, apply("fold_no", "features").alias("_both"))
+        return project(predicted, keep, {name: f"_both[{index}]" for index, name in enumerate(PREDICTIONS)})
 
 
 class Block(NamedTuple):
@@ -81,17 +79,14 @@ class Block(NamedTuple):
     targets: np.ndarray
 
 
-def _vector(features: Sequence[str]) -> str:
-    return array_of(f"float({name})" for name in features)
-
-
-def _feature_values(batch: pa.RecordBatch) -> np.ndarray:
-    return np.nan_to_num(batch["_features"].flatten().to_numpy()).reshape(len(batch), -1).T
+def _single_precision(features: pa.ListArray) -> np.ndarray:
+    limit = np.finfo(np.float32).max
+    return np.clip(from_lists(features), -limit, limit).astype(np.float32)
 
 
 def _pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        values, targets = _feature_values(batch), as_matrix(batch, TARGETS)
+        values, targets = _single_precision(batch["features"]), as_matrix(batch, TARGETS)
         draws = batch["_draw"].to_numpy().view(np.uint64)
         parts = 2 * batch["fold_no"].to_numpy() + batch["_validates"].to_numpy()
         for part in np.unique(parts).tolist():
@@ -101,29 +96,27 @@ def _pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield pa.record_batch([[pickle.dumps(block)]], ["block"])
 
 
+def _shard_counts(sizes: Sequence[int], cores: int) -> list[int]:
+    """Shards per fold: none too large, and spare cores go to the fold whose shards are the largest."""
+    counts = [ceil(size / MAX_SHARD_ROWS) for size in sizes]
+    for _ in range(cores - sum(counts)):
+        fold = max(range(len(sizes)), key=lambda index: sizes[index] / counts[index])
+        counts[fold] += sizes[fold] / (counts[fold] + 1) >= MIN_SHARD_ROWS
+    return counts
+
+
 def training_blocks(matrix: Matrix) -> RDD:
     """The labelled rows as `Block`s. Each partition is a random shard of one fold, training rows first."""
     spark = matrix.rows.sparkSession
     ship_package(spark)
     sizes = dict.fromkeys(matrix.folds, 1) | dict(matrix.rows.where(TRAINING_ROWS).groupBy("fold_no").count().collect())
-    even_share = sum(sizes.values()) / spark.sparkContext.defaultParallelism
-    shard_rows = min(MAX_SHARD_ROWS, max(MIN_SHARD_ROWS, even_share))
-    shards = [max(1, round(size / shard_rows)) for size in sizes.values()]
-    shard_no = {
-        fold_no: f"{end - count} + int(pmod(hash(obs_id), {count}))"
-        for fold_no, count, end in zip(sizes, shards, accumulate(shards))
-    }
+    shards = _shard_counts(list(sizes.values()), spark.sparkContext.defaultParallelism)
     rows = project(
         matrix.rows.where(LABELLED),
-        ["fold_no", *TARGETS],
-        {
-            "_shard": switch("fold_no", shard_no),
-            "_validates": f"int(NOT {TRAINING_ROWS})",
-            "_draw": "xxhash64(obs_id)",
-            "_features": _vector(matrix.features),
-        },
+        ["fold_no", "obs_id", "features", *TARGETS],
+        {"_validates": f"int(NOT {TRAINING_ROWS})", "_draw": "xxhash64(obs_id)"},
     )
-    shuffled = rows.repartitionById(sum(shards), "_shard").sortWithinPartitions("_validates", "_draw")
+    shuffled = into_shards(rows, dict(zip(sizes, shards))).sortWithinPartitions("_validates", "_draw")
     return shuffled.mapInArrow(_pack, "block binary").rdd.map(lambda row: pickle.loads(row.block))
 
 

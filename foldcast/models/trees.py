@@ -28,13 +28,13 @@ class Tree(NamedTuple):
         return len(self.cuts).bit_length()
 
     def locate(self, bins: np.ndarray) -> np.ndarray:
-        """The leaf of each row."""
-        row_count = bins.shape[1]
-        starts, rows = self.features.astype(np.intp) * row_count, np.arange(row_count)
-        node = np.zeros(row_count, np.intp)
-        for _ in range(self.depth):
-            node += node + 1 + (bins.take(starts.take(node) + rows) > self.cuts.take(node))
-        return node - len(self.cuts)
+        """The leaf of each row. Testing all nodes on whole byte arrays is faster than following each row's path."""
+        goes_right = bins[self.features] > self.cuts[:, None]
+        leaf = np.zeros((len(self.leaves), 1), np.min_scalar_type(len(self.cuts)))
+        for level in reversed(range(self.depth)):
+            left, right = leaf[::2], leaf[1::2] + (len(self.leaves) >> level + 1)
+            leaf = left + goes_right[2**level - 1 : 2 ** (level + 1) - 1].view(np.uint8) * (right - left)
+        return np.broadcast_to(leaf[0], bins.shape[1]).astype(np.intp)
 
     def predict(self, bins: np.ndarray) -> np.ndarray:
         return self.leaves.take(self.locate(bins))
@@ -51,26 +51,26 @@ class Sapling(NamedTuple):
     open_leaves: np.ndarray = np.zeros(1, np.intp)
 
     def count(self, bins: np.ndarray, draws: np.ndarray, residuals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Row counts and residual sums of the drawn rows: per leaf, and per candidate, open leaf and bin."""
+        """Row counts and residual sums of the drawn rows: per leaf, and left of every cut that an open leaf has."""
         leaf, leaf_count, open_count = self.tree.locate(bins), len(self.tree.leaves), len(self.open_leaves)
         drawn = (draws * self.row_seed) >> np.uint64(40) < self.row_share * 2**24
         totals = np.array([np.bincount(leaf, weights, leaf_count) for weights in (drawn, drawn * residuals)])
 
-        slots = np.full(leaf_count, open_count)
-        slots[self.open_leaves] = np.arange(open_count)
-        offsets = BINS * np.where(drawn, slots.take(leaf), open_count)
+        cells = BINS * open_count
+        starts = np.full(leaf_count, cells, np.min_scalar_type(cells + BINS))
+        starts[self.open_leaves] = np.arange(0, cells, BINS)
+        offsets = np.where(drawn, starts.take(leaf), cells)
         # Each row adds its residual plus a unit beyond any sum of residuals, so one count yields both figures.
         unit = 4 * np.abs(residuals).sum() or 1.0
-        weights, cells = residuals + unit, BINS * open_count
-        packed = np.array([np.bincount(offsets + bins[x], weights, cells)[:cells] for x in self.candidates])
+        weights = residuals + unit
+        packed = np.array([np.bincount(line, weights, cells)[:cells] for line in bins[self.candidates] + offsets])
+        packed = packed.reshape(len(self.candidates), open_count, BINS).cumsum(axis=-1)
         counts = np.rint(packed / unit)
-        histogram = np.array([counts, packed - counts * unit], dtype=np.float32)
-        return totals, histogram.reshape(2, len(self.candidates), open_count, BINS)
+        return totals, np.array([counts, packed - counts * unit], dtype=np.float32)
 
-    def grow(self, totals: np.ndarray, histogram: np.ndarray, min_rows: int, l1: float, l2: float) -> "Sapling":
+    def grow(self, totals: np.ndarray, left: np.ndarray, min_rows: int, l1: float, l2: float) -> "Sapling":
         """Add a level: split every open leaf where that lowers the penalised squared error the most."""
-        left = np.cumsum(histogram, axis=-1)[..., :-1]
-        right = np.cumsum(histogram[..., ::-1], axis=-1)[..., -2::-1]
+        right = left[..., -1:] - left
 
         def quality(side: np.ndarray) -> np.ndarray:
             return side[1] * (side[1] / np.maximum(side[0] + l2, 1))

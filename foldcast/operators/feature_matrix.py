@@ -1,23 +1,29 @@
 """The full feature matrix: raw columns, selected products, window features and transforms, all standardised.
 
 Whatever is learned from the data, the products and the scaling, is learned per fold from its training rows only.
+A row's features travel as one array column: a hundred separate columns would switch off Spark's code generation
+and slow down the planning of every later step.
 """
 
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml import Estimator, Model
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from foldcast.functions import features
-from foldcast.functions.expressions import array_of, is_finite, switch, zero_filled
-from foldcast.operators.frames import aggregate, extend
+from foldcast.functions.expressions import array_of, is_finite
+from foldcast.operators.batches import fill_zero, from_lists, to_lists
+from foldcast.operators.frames import aggregate, extend, project
 from foldcast.operators.interactions import select_pairs
 from foldcast.operators.rolling import continue_series, series_tails, with_temporal_features
-from foldcast.operators.scaling import Scaling, fit_scaling, standardize
+from foldcast.operators.scaling import Scaling, filled_vector, fit_scaling
 from foldcast.operators.splits import FINAL_FIT, Split
 from foldcast.schema import SERIES, TARGETS, TIME_ORDER, require_columns
-from foldcast.session import materialize
+from foldcast.session import materialize, ship_package
 from foldcast.settings import DEFAULT_FEATURES, FeatureSpec
 from foldcast.sources.files import read_json, write_json, write_table
 
@@ -26,81 +32,81 @@ TRAINING_ROWS = "split_role = 'train'"
 
 @dataclass(frozen=True)
 class Matrix:
-    """What a learner works on: rows with ``fold_no``, ``split_role``, ``obs_id``, targets and filled features."""
+    """What a learner works on: rows with ``fold_no``, ``split_role``, ``obs_id``, the targets and ``features``."""
 
     rows: DataFrame
-    features: Sequence[str]
+    names: Sequence[str]
     folds: Sequence[int]
 
+    @classmethod
+    def of_columns(cls, assigned: DataFrame, columns: Sequence[str], folds: Sequence[int]) -> "Matrix":
+        """Rows with their fold roles, and plain zero-filled columns as the features."""
+        vector = filled_vector(columns).alias("features")
+        return cls(materialize(assigned.select("fold_no", "split_role", "obs_id", *TARGETS, vector)), columns, folds)
+
     def training_part(self) -> "Matrix":
         return replace(self, rows=self.rows.where(TRAINING_ROWS))
 
-
-def describe_matrix(matrix: Matrix) -> DataFrame:
-    """Per fold and role: its rows, its features, how many cells are not real numbers, and the largest cell."""
-    cells = extend(matrix.rows, {"cells": array_of(matrix.features)})
-    figures = {
-        "row_count": "count(*)",
-        "feature_count": "max(size(cells))",
-        "missing_cells": f"sum(size(filter(cells, cell -> ({is_finite('cell')}) IS NOT TRUE)))",
-        "max_abs_value": "max(greatest(array_max(cells), -array_min(cells)))",
-    }
-    return aggregate(cells, ["fold_no", "split_role"], figures)
-
-
-def _formulas(spec: FeatureSpec, pairs: Mapping[int, Sequence]) -> dict[str, str]:
-    """Every feature before scaling, in the matrix's column order, for rows that have their window features."""
-    by_fold = {fold_no: features.products(selected) for fold_no, selected in pairs.items()}
-    products = {
-        name: switch("fold_no", {fold_no: found.get(name, "0D") for fold_no, found in by_fold.items()})
-        for name in max(by_fold.values(), key=len)
-    }
+    def as_columns(self, keep: Sequence[str]) -> DataFrame:
+        """The kept columns, followed by one column per feature."""
+        return project(self.rows, keep, {name: f"get(features, {index})" for index, name in enumerate(self.names)})
+
+    def describe(self) -> DataFrame:
+        """Per fold and role: its rows, its features, how many cells are not real numbers, and the largest cell."""
+        largest = "greatest(array_max(features), -array_min(features))"
+        intact = f"{is_finite(largest)} AND NOT array_contains(features, double('nan'))"
+        missing = f"size(filter(features, cell -> ({is_finite('cell')}) IS NOT TRUE))"
+        figures = {
+            "row_count": "count(*)",
+            "feature_count": "max(size(features))",
+            "missing_cells": f"sum(IF({intact}, 0, {missing}))",
+            "max_abs_value": f"max({largest})",
+        }
+        return aggregate(self.rows, ["fold_no", "split_role"], figures)
+
+
+def _derived(spec: FeatureSpec) -> dict[str, str]:
+    """The features that need no fitting, for rows that have their window features."""
     return {
-        **{x: x for x in spec.columns},
-        **products,
         **{name: name for name in features.temporal(spec.temporal, spec.period)},
         **features.cycle_phase("series_pos", spec.period),
         **features.magnitudes(spec.non_temporal),
     }
 
 
+def _gather_derived(windowed: DataFrame, spec: FeatureSpec) -> DataFrame:
+    derived = _derived(spec)
+    others = [name for name in windowed.columns if name not in derived]
+    return project(windowed, others, {"_derived": array_of(derived.values())})
+
+
 @dataclass(frozen=True)
 class FeatureFit:
-    """The selected pairs and the scaling of each fold."""
+    """The selected pairs and the scaling of each fold. A fold without a scaling is left unscaled."""
 
     spec: FeatureSpec
-    pairs: Mapping[int, Sequence[Sequence[str]]]
+    pairs: Mapping[int, Sequence[tuple[str, str]]]
     scalings: Mapping[int, Scaling]
 
-    @classmethod
-    def learn(cls, training: DataFrame, folds: Sequence[int], spec: FeatureSpec) -> "FeatureFit":
-        """Fit on training rows that have their window features. A fold without rows is left unscaled."""
-        pairs = {fold_no: [] for fold_no in folds} | select_pairs(training, spec)
-        formulas = _formulas(spec, pairs)
-        unscaled = {fold_no: dict.fromkeys(formulas, (0.0, 1.0)) for fold_no in folds}
-        return cls(spec, pairs, unscaled | fit_scaling(training, formulas))
+    @property
+    def _product_names(self) -> list[str]:
+        return features.product_names(max(map(len, self.pairs.values())))
 
     @property
     def names(self) -> list[str]:
-        return list(_formulas(self.spec, self.pairs))
+        return [*self.spec.columns, *self._product_names, *_derived(self.spec)]
 
     def sources(self, fold_no: int) -> dict[str, tuple[str, ...]]:
         """The raw columns that each feature of a fold is built on."""
-        found = dict.fromkeys(self.names, ()) | dict(zip(features.products(self.pairs[fold_no]), self.pairs[fold_no]))
+        found = dict.fromkeys(self.names, ()) | dict(zip(self._product_names, self.pairs[fold_no]))
         for x in self.spec.columns:
             derived = features.temporal([x], self.spec.period) if x in self.spec.temporal else features.magnitudes([x])
             found |= dict.fromkeys([x, *derived], (x,))
         return found
 
-    def apply(self, windowed: DataFrame) -> DataFrame:
-        """The rows' other columns, followed by the standardised features."""
-        formulas = _formulas(self.spec, self.pairs)
-        others = [name for name in windowed.columns if name not in formulas]
-        return standardize(extend(windowed, formulas), self.scalings).selectExpr(*others, *formulas)
-
     def save(self, spark: SparkSession, path: str) -> None:
-        folds = [{"fold_no": no, "pairs": self.pairs[no], "scaling": self.scalings[no]} for no in self.pairs]
-        write_json(spark, path, {"spec": asdict(self.spec), "folds": folds})
+        folds = [{"fold_no": no, "pairs": pairs, "scaling": self.scalings.get(no)} for no, pairs in self.pairs.items()]
+        write_json(spark, path, {"spec": asdict(self.spec), "names": self.names, "folds": folds})
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "FeatureFit":
@@ -109,33 +115,55 @@ class FeatureFit:
         return cls(
             FeatureSpec(**spec),
             {fold["fold_no"]: [tuple(pair) for pair in fold["pairs"]] for fold in saved["folds"]},
-            {fold["fold_no"]: fold["scaling"] for fold in saved["folds"]},
+            {fold["fold_no"]: Scaling(*fold["scaling"]) for fold in saved["folds"] if fold["scaling"]},
         )
 
 
-def _model_inputs(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    needed = [*SERIES, *TIME_ORDER, *columns, *TARGETS]
+def _feature_vector(fit: FeatureFit) -> Column:
+    """The array of a row's features, with its own fold's products and scaling, after `_gather_derived`."""
+    columns, width = fit.spec.columns, len(fit.names)
+
+    @F.arrow_udf("array<double>")
+    def assemble(fold: pa.Array, raw: pa.Array, derived: pa.Array) -> pa.Array:
+        folds, rest, values = fold.to_numpy(), from_lists(derived), np.zeros((width, len(fold)), order="F")
+        values[: len(columns)], values[-len(rest) :] = from_lists(raw), rest
+        for fold_no in np.unique(folds).tolist():
+            own = values[:, folds == fold_no]
+            for place, (a, b) in enumerate(fit.pairs[fold_no], len(columns)):
+                own[place] = own[columns.index(a)] * own[columns.index(b)]
+            means, scales = fit.scalings.get(fold_no, (0.0, 1.0))
+            values[:, folds == fold_no] = ((fill_zero(own).T - means) / scales).T
+        return to_lists(values)
+
+    return assemble("fold_no", F.expr(array_of(columns)), "_derived")
+
+
+def _learn(training: DataFrame, folds: Sequence[int], spec: FeatureSpec) -> FeatureFit:
+    unscaled = FeatureFit(spec, {fold_no: [] for fold_no in folds} | select_pairs(training, spec), {})
+    return replace(unscaled, scalings=fit_scaling(training, _feature_vector(unscaled)))
+
+
+def _apply(fit: FeatureFit, gathered: DataFrame) -> DataFrame:
+    ship_package(gathered.sparkSession)
+    return gathered.withColumn("features", _feature_vector(fit)).drop("_derived", *fit.spec.columns)
+
+
+def _model_inputs(rows: DataFrame, spec: FeatureSpec) -> DataFrame:
+    needed = [*SERIES, *TIME_ORDER, *spec.columns, *TARGETS]
     require_columns(rows, needed, "The training table")
     return rows.select(needed)
 
 
 def engineered_matrix(rows: DataFrame, split: Split, spec: FeatureSpec = DEFAULT_FEATURES) -> tuple[Matrix, FeatureFit]:
     """Features for all folds of distinct rows at once. Validation rows continue their fold's training windows."""
-    folds = [fold.fold_no for fold in split.folds]
-    assigned = split.assign(_model_inputs(rows, spec.columns))
-    windowed = materialize(with_temporal_features(assigned, spec, ("fold_no", *SERIES)))
-    fit = FeatureFit.learn(windowed.where(TRAINING_ROWS), folds, spec)
-    return Matrix(fit.apply(windowed), fit.names, folds), fit
-
-
-def raw_matrix(rows: DataFrame, split: Split, columns: Sequence[str]) -> Matrix:
-    """The zero-filled raw columns as a matrix, for quick experiments."""
-    filled = extend(_model_inputs(rows, columns), {x: zero_filled(x) for x in columns})
-    return Matrix(materialize(split.assign(filled)), columns, [fold.fold_no for fold in split.folds])
+    windowed = with_temporal_features(split.assign(_model_inputs(rows, spec)), spec, ("fold_no", *SERIES))
+    gathered = materialize(_gather_derived(windowed, spec))
+    fit = _learn(gathered.where(TRAINING_ROWS), split.fold_numbers, spec)
+    return Matrix(_apply(fit, gathered), fit.names, split.fold_numbers), fit
 
 
 class FeatureModel(Model):
-    """Fitted features that continue each series of the history into new rows."""
+    """Fitted features that continue each series of the history into new rows, and add the array ``features``."""
 
     def __init__(self, fit: FeatureFit, tails: DataFrame):
         super().__init__()
@@ -149,7 +177,7 @@ class FeatureModel(Model):
 
     def finish(self, windowed: DataFrame) -> DataFrame:
         """The features of rows whose windows have already been continued."""
-        return self.fitted.apply(extend(windowed, {"fold_no": str(FINAL_FIT)}))
+        return _apply(self.fitted, extend(_gather_derived(windowed, self.fitted.spec), {"fold_no": str(FINAL_FIT)}))
 
     def save(self, folder: str) -> None:
         write_table(self.tails, f"{folder}/tails")
@@ -161,7 +189,7 @@ class FeatureModel(Model):
 
 
 class FeatureEngineer(Estimator):
-    """Fits features on a whole history of distinct rows."""
+    """Fits features on a whole history of distinct rows. It can be a stage of a ``pyspark.ml`` pipeline."""
 
     def __init__(self, spec: FeatureSpec = DEFAULT_FEATURES):
         super().__init__()
@@ -169,11 +197,11 @@ class FeatureEngineer(Estimator):
 
     def fit_transform(self, history: DataFrame) -> tuple[FeatureModel, Matrix]:
         """The fitted model, and the history's own features."""
-        rows = extend(_model_inputs(history, self.spec.columns), {"fold_no": str(FINAL_FIT), "split_role": "'train'"})
-        windowed = materialize(with_temporal_features(rows, self.spec))
-        fit = FeatureFit.learn(windowed, [FINAL_FIT], self.spec)
-        return FeatureModel(fit, series_tails(windowed, self.spec)), Matrix(fit.apply(windowed), fit.names, [FINAL_FIT])
+        rows = extend(_model_inputs(history, self.spec), {"fold_no": str(FINAL_FIT), "split_role": "'train'"})
+        gathered = materialize(_gather_derived(with_temporal_features(rows, self.spec), self.spec))
+        fit = _learn(gathered, [FINAL_FIT], self.spec)
+        model = FeatureModel(fit, materialize(series_tails(gathered, self.spec)))
+        return model, Matrix(_apply(fit, gathered), fit.names, [FINAL_FIT])
 
     def _fit(self, dataset: DataFrame) -> FeatureModel:
-        model, _ = self.fit_transform(dataset)
-        return FeatureModel(model.fitted, materialize(model.tails))
+        return self.fit_transform(dataset)[0]

@@ -1,11 +1,12 @@
 """Reshaping, ranking and joining steps that the other operators share."""
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foldcast.functions.expressions import aliased, array_of, record, text
+from foldcast.functions.expressions import aliased, array_of, record, switch, text
 from foldcast.session import materialize
 
 BROADCAST_ROWS = 200_000
@@ -59,6 +60,15 @@ def top_rows(rows: DataFrame, order: str, limit: int, by: Sequence[str] = ()) ->
     return ranked.where(f"rank_no <= {limit}")
 
 
+def into_shards(rows: DataFrame, shards: Mapping[int, int]) -> DataFrame:
+    """Deal each ``fold_no`` by ``obs_id`` into its given number of random shards, one partition per ``_shard``."""
+    shard_no = {
+        fold_no: f"{end - count} + int(pmod(hash(obs_id), {count}))"
+        for (fold_no, count), end in zip(shards.items(), accumulate(shards.values()))
+    }
+    return extend(rows, {"_shard": switch("fold_no", shard_no)}).repartitionById(sum(shards.values()), "_shard")
+
+
 def join_lookup(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
     """Join many rows to a narrow table with one row per key, however unevenly the keys are used.
 

@@ -1,23 +1,21 @@
 """Selects the feature products that tell the most about the targets, by mutual information."""
 
-from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from itertools import combinations, product
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from foldcast.functions import features
-from foldcast.functions.expressions import array_of, constant, equal_width_bin, switch, zero_filled
+from foldcast.functions.features import product_names
+from foldcast.operators.binned_information import EQUAL_SIZE, EQUAL_WIDTH, Probe
 from foldcast.operators.correlation import screen_features
-from foldcast.operators.frames import aggregate, extend
+from foldcast.operators.frames import extend
 from foldcast.operators.neighbors import neighbor_information
-from foldcast.schema import TARGETS, require_columns
+from foldcast.schema import require_columns
 from foldcast.session import local_table
 from foldcast.settings import DEFAULT_FEATURES, FeatureSpec
 
-BINS = 16
-ESTIMATORS = ("width", "quantile", "neighbors")
+ESTIMATORS = {"width": EQUAL_WIDTH.information, "quantile": EQUAL_SIZE.information, "neighbors": neighbor_information}
 
 # How much the information about each target counts for a pair of each kind.
 TARGET_WEIGHTS = {"non_temporal": {"y1": 1.0}, "temporal": {"y2": 1.1}, "cross": {"y1": 0.5, "y2": 0.5}}
@@ -51,12 +49,7 @@ def rank_pairs_by_fold(training: DataFrame, spec: FeatureSpec = DEFAULT_FEATURES
     if estimator not in ESTIMATORS:
         raise ValueError(f"The estimator must be one of {', '.join(ESTIMATORS)}.")
     probes = [(a, b, target) for a, b, group in _candidates(spec) for target in TARGET_WEIGHTS[group]]
-    if not probes:
-        return {}
-    estimate = _neighbor_information if estimator == "neighbors" else _binned_information
-    information = defaultdict(dict)
-    for fold_no, probe_no, nats in estimate(training, probes, estimator):
-        information[fold_no][probes[probe_no]] = nats
+    information = ESTIMATORS[estimator](training, probes) if probes else {}
     return {fold_no: _ranked(found, spec) for fold_no, found in sorted(information.items())}
 
 
@@ -65,7 +58,7 @@ def rank_pairs(rows: DataFrame, spec: FeatureSpec = DEFAULT_FEATURES, estimator:
     return rank_pairs_by_fold(extend(rows, {"fold_no": "0"}), spec, estimator).get(0) or _ranked({}, spec)
 
 
-def _ranked(information: Mapping[tuple[str, str, str], float], spec: FeatureSpec) -> list[ScoredPair]:
+def _ranked(information: Mapping[Probe, float], spec: FeatureSpec) -> list[ScoredPair]:
     def score(a: str, b: str, group: str) -> float:
         return sum(weight * information.get((a, b, target), 0.0) for target, weight in TARGET_WEIGHTS[group].items())
 
@@ -73,80 +66,6 @@ def _ranked(information: Mapping[tuple[str, str, str], float], spec: FeatureSpec
     return sorted(scored, key=lambda pair: (round(pair.score, 12), pair.feature_1, pair.feature_2), reverse=True)
 
 
-def _neighbor_information(training: DataFrame, probes: Sequence[tuple[str, str, str]], _: str) -> list[tuple]:
-    return [
-        (fold_no, *found)
-        for (fold_no,) in training.select("fold_no").distinct().collect()
-        for found in neighbor_information(training.where(f"fold_no = {fold_no}"), probes).collect()
-    ]
-
-
-def _binned_information(training: DataFrame, probes: Sequence[tuple[str, str, str]], estimator: str) -> list[tuple]:
-    """Fold, probe number and information, from one scan for the bin edges and one that counts the cells.
-
-    A row is expanded to its probes inside one generated loop and counted at once, so only counts are shuffled.
-    """
-    # A target is treated as its product with 1, so that one array of factors serves all terms.
-    factors = ["1D", *sorted({name for probe in probes for name in probe})]
-    terms = list(dict.fromkeys([(a, b) for a, b, _ in probes] + [(target, "1D") for target in TARGETS]))
-    operands = {term: {"i": factors.index(term[0]), "j": factors.index(term[1])} for term in terms}
-    rows = training.selectExpr("fold_no", f"{array_of(f'coalesce({name}, 0D)' for name in factors)} AS x")
-    term_value = zero_filled("get(x, i) * get(x, j)")
-
-    if estimator == "width":
-        edge_rule = "array(min(value), max(value))"
-    else:
-        edge_rule = f"approx_percentile(value, {array_of(f'{step / BINS}D' for step in range(1, BINS))})"
-    listed = constant(
-        [{"term_no": index, **operands[term]} for index, term in enumerate(terms)],
-        "array<struct<term_no: int, i: int, j: int>>",
-    )
-    values = extend(rows.selectExpr("*", f"inline({listed})"), {"value": term_value})
-    edges = defaultdict(dict)
-    for fold_no, term_no, found in aggregate(values, ["fold_no", "term_no"], {"edges": edge_rule}).collect():
-        edges[fold_no][terms[term_no]] = found
-    if not edges:
-        return []
-
-    def bin_of(value: str, cuts: str) -> str:
-        if estimator == "width":
-            return equal_width_bin(value, f"get({cuts}, 0)", f"get({cuts}, 1)", BINS)
-        return " + ".join(f"int({value} > get({cuts}, {edge}))" for edge in range(BINS - 1))
-
-    def target_bin(target: str) -> str:
-        cuts = {fold_no: constant(found[target, "1D"], "array<double>") for fold_no, found in edges.items()}
-        return bin_of(f"get(x, {factors.index(target)})", switch("fold_no", cuts))
-
-    def probe_list(found: Mapping) -> str:
-        return constant(
-            [
-                {"probe_no": index, **operands[a, b], "target_no": TARGETS.index(target), "cuts": found[a, b]}
-                for index, (a, b, target) in enumerate(probes)
-            ],
-            "array<struct<probe_no: int, i: int, j: int, target_no: int, cuts: array<double>>>",
-        )
-
-    expanded = extend(rows, {"target_bins": array_of(map(target_bin, TARGETS))}).selectExpr(
-        "*", f"inline({switch('fold_no', {fold_no: probe_list(found) for fold_no, found in edges.items()})})"
-    )
-    binned = extend(
-        extend(expanded, {"value": term_value}),
-        {"bin_x": bin_of("value", "cuts"), "bin_y": "get(target_bins, target_no)"},
-    )
-    cells = aggregate(binned, ["fold_no", "probe_no", "bin_x", "bin_y"], {"size": "double(count(*))"})
-    return _information_of(cells, ["fold_no", "probe_no"]).collect()
-
-
-def _information_of(cells: DataFrame, by: Sequence[str]) -> DataFrame:
-    """The mutual information, in nats, of each group's table of counts."""
-
-    def total(*sides: str) -> str:
-        return f"sum(size) OVER (PARTITION BY {', '.join([*by, *sides])})"
-
-    terms = extend(cells, {"nats": f"size / {total()} * ln(size * {total()} / ({total('bin_x')} * {total('bin_y')}))"})
-    return aggregate(terms, by, {"information": "sum(nats)"})
-
-
 def select_pairs(training: DataFrame, spec: FeatureSpec = DEFAULT_FEATURES) -> dict[int, list[tuple[str, str]]]:
     """Per fold, the best `spec.products` pairs, of features that pass the spec's correlation screen if it has one."""
     ranking = rank_pairs_by_fold(training, spec)
@@ -177,6 +96,6 @@ def with_products(rows: DataFrame, pairs: Sequence[Sequence[str]] | None) -> Dat
     require_columns(rows, sorted({name for pair in pairs for name in pair}), "The feature table")
     columns = (
         (rows[first] * rows[second]).alias(name, metadata={"pair": [first, second]})
-        for name, (first, second) in zip(features.products(pairs), pairs)
+        for name, (first, second) in zip(product_names(len(pairs)), pairs)
     )
     return rows.select("*", *columns)

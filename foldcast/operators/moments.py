@@ -11,9 +11,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from foldcast.operators.batches import as_matrix
 from foldcast.operators.frames import aggregate, extend, project
 from foldcast.operators.ordering import in_blocks
-from foldcast.operators.trailing import as_matrix, with_history
+from foldcast.operators.trailing import with_history
 from foldcast.schema import ddl, doubles
 from foldcast.session import ship_package
 

@@ -13,7 +13,9 @@ import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 
-from foldcast.operators.frames import aggregate, extend
+from foldcast.operators.batches import fill_zero
+from foldcast.operators.binned_information import Probe
+from foldcast.operators.frames import aggregate, into_shards
 from foldcast.session import ship_package
 
 NEIGHBORS = 3
@@ -88,27 +90,33 @@ def kraskov_information(x: np.ndarray, y: np.ndarray, random: np.random.Generato
     return float(information)
 
 
-def neighbor_information(rows: DataFrame, probes: Sequence[tuple[str, str, str]], row_id: str = "obs_id") -> DataFrame:
-    """For each probe (two features and a target): ``probe_no`` and the ``information`` of product and target.
+def neighbor_information(training: DataFrame, probes: Sequence[Probe]) -> dict[int, dict[Probe, float]]:
+    """Per ``fold_no`` and probe, the information in nats; never negative. Missing values count as 0.
 
-    Missing values count as 0. Shards and noise follow from the row ids, so a rerun gives the same result.
+    Shards and noise follow from the row ids, so a rerun gives the same result.
     """
-    size = rows.count()
-    shards = max(1, ceil(size / MAX_SHARD_ROWS), min(PREFERRED_SHARDS, size // MIN_SHARD_ROWS))
+    shards = {
+        fold_no: max(ceil(size / MAX_SHARD_ROWS), min(PREFERRED_SHARDS, size // MIN_SHARD_ROWS))
+        for fold_no, size in training.groupBy("fold_no").count().collect()
+    }
+    if not shards:
+        return {}
     columns = sorted({name for probe in probes for name in probe})
 
     def estimate(shard: pa.Table) -> pa.Table:
-        shard = shard.sort_by(row_id)
+        shard = shard.sort_by("obs_id")
         values = {name: shard[name].fill_null(0.0).to_numpy() for name in columns}
-        random = np.random.default_rng(shard["_shard"][0].as_py())
-        found = [kraskov_information(values[a] * values[b], values[target], random) for a, b, target in probes]
-        return pa.table({"probe_no": range(len(probes)), "estimate": found, "size": [len(shard)] * len(probes)})
-
-    ship_package(rows.sparkSession)
-    sharded = extend(rows.select(row_id, *columns), {"_shard": f"int(pmod(xxhash64({row_id}), {shards}))"})
-    estimates = (
-        sharded.repartitionById(shards, "_shard")
-        .groupBy("_shard")
-        .applyInArrow(estimate, "probe_no bigint, estimate double, size bigint")
-    )
-    return aggregate(estimates, ["probe_no"], {"information": "greatest(0D, sum(estimate * size) / sum(size))"})
+        random = np.random.default_rng(abs(shard["obs_id"][0].as_py()))
+        found = [kraskov_information(fill_zero(values[a] * values[b]), values[y], random) for a, b, y in probes]
+        same = {"fold_no": shard["fold_no"][0].as_py(), "size": len(shard)}
+        return pa.Table.from_pylist([{**same, "probe_no": index, "nats": nats} for index, nats in enumerate(found)])
+
+    ship_package(training.sparkSession)
+    sharded = into_shards(training.select("fold_no", "obs_id", *columns), shards).groupBy("_shard")
+    estimates = sharded.applyInArrow(estimate, "fold_no bigint, size bigint, probe_no bigint, nats double")
+    # Decimals add up to the same total in any order.
+    mean = "double(sum(CAST(nats * size AS decimal(28, 12)))) / sum(size)"
+    information = {fold_no: {} for fold_no in shards}
+    for fold_no, probe_no, nats in aggregate(estimates, ["fold_no", "probe_no"], {"nats": mean}).collect():
+        information[fold_no][probes[probe_no]] = max(0.0, nats)
+    return information

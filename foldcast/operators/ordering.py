@@ -19,8 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from foldcast.functions.expressions import array_of, constant, literal, precedes
-from foldcast.operators.frames import aggregate, extend
+from foldcast.functions.expressions import constant, literal, precedes
+from foldcast.operators.frames import aggregate, extend, project
 from foldcast.schema import ddl
 from foldcast.session import local_table, shuffle_width
 
@@ -40,7 +40,7 @@ class _Slices:
         sample = self._sample_keys(rows)
         self.cuts = sorted(tuple(row[name] for name in self.key_types) for row in sample)
         self.slice_rows = MIN_SLICE_ROWS * max(1, sum(row["_drawn"] for row in sample)) // max(1, len(sample))
-        self.rows = extend(rows, {"_slice": self._cuts_below()})
+        self.rows = self._with_slice(rows)
 
     def _sample_keys(self, rows: DataFrame) -> list[Row]:
         """One random key per wanted cut. Unlike `DataFrame.sample`, the hash filter reaches the scan."""
@@ -51,17 +51,19 @@ class _Slices:
         lots = extend(drawn, {"_lot": f"pmod(xxhash64({', '.join(self.key_types)}), {wanted})"})
         return aggregate(lots, ["_lot"], {**winner, "_drawn": "count(*)"}).collect()
 
-    def _cuts_below(self) -> str:
-        """An expression that counts the cuts below a row's key by binary search."""
-        if not self.cuts:
-            return "0"
-        probe = [
-            f"get({constant(values, f'array<{kind}>')}, _found + _step - 1)"
-            for values, kind in zip(zip(*self.cuts), self.key_types.values())
-        ]
-        steps = array_of(str(1 << bit) for bit in reversed(range(len(self.cuts).bit_length())))
-        below = precedes(probe, list(self.key_types))
-        return f"aggregate({steps}, 0, (_found, _step) -> IF({below}, _found + _step, _found))"
+    def _with_slice(self, rows: DataFrame) -> DataFrame:
+        """Add ``_slice``, the number of cuts below the row's key.
+
+        This is a binary search, unrolled so that it compiles: each step holds just the cuts that it can meet.
+        """
+        key, cut_type = f"struct({', '.join(self.key_types)})", f"array<struct<{ddl(self.key_types)}>>"
+        steps, found = {}, "0"
+        for bit in reversed(range(len(self.cuts).bit_length())):
+            cuts = constant([dict(zip(self.key_types, cut)) for cut in self.cuts[2**bit - 1 :: 2 ** (bit + 1)]], cut_type)
+            steps[f"_step{bit}"] = f"2 * {found} + IF(get({cuts}, {found}) < {key}, 1, 0)"
+            found = f"_step{bit}"
+        # The generator keeps the optimizer from substituting the steps into each other, which doubles with each.
+        return project(rows, ["*"], steps).selectExpr(*self.columns, f"explode(array({found})) AS _slice")
 
     def runs(self, total: str) -> pd.DataFrame:
         """An integer aggregate per run, in order. ``_series`` numbers the series that the runs belong to."""

@@ -1,41 +1,52 @@
 """Standardisation with statistics from each fold's training rows."""
 
-from collections import defaultdict
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from foldcast.functions.expressions import array_of, number, switch, zero_filled
-from foldcast.operators.frames import aggregate, extend
+from foldcast.functions.expressions import array_of, number, switch
+from foldcast.operators.frames import extend
 
-# Feature name -> its mean and the deviation to divide by.
-Scaling = Mapping[str, Sequence[float]]
 
+class Scaling(NamedTuple):
+    """Each feature's mean, and the deviation to divide by."""
 
-def fit_scaling(training: DataFrame, features: Mapping[str, str]) -> dict[int, Scaling]:
-    """Per fold that has rows: mean and population deviation of each feature, given as a SQL expression.
+    means: Sequence[float]
+    scales: Sequence[float]
 
-    Missing values count as 0. A constant gets the deviation 1.
-    """
-    values = array_of(map(zero_filled, features))
-    cells = extend(training, features).selectExpr("fold_no", f"posexplode({values}) AS (feature_no, value)")
-    constant = "min(value) = max(value)"
-    figures = {"mean": f"IF({constant}, min(value), avg(value))", "scale": f"IF({constant}, 1D, stddev_pop(value))"}
-    names, scalings = list(features), defaultdict(dict)
-    for fold_no, feature_no, mean, scale in sorted(aggregate(cells, ["fold_no", "feature_no"], figures).collect()):
-        scalings[fold_no][names[feature_no]] = (mean, scale or 1.0)
-    return dict(scalings)
 
+def filled_vector(columns: Sequence[str]) -> Column:
+    """The columns as one array, with 0 for null."""
+    return F.expr(array_of(f"coalesce({name}, 0D)" for name in columns))
 
-def standardize(rows: DataFrame, scalings: Mapping[int, Scaling]) -> DataFrame:
-    """Replace the features by their standardised, zero-filled values, and drop folds that were not fitted."""
+
+def fit_scaling(training: DataFrame, vector: Column) -> dict[int, Scaling]:
+    """Per ``fold_no`` that has rows: mean and population deviation of each entry; 1 for a constant."""
+    summary = Summarizer.metrics("count", "mean", "variance", "min", "max").summary(array_to_vector(vector))
+    scalings = {}
+    for fold_no, (count, *figures) in training.groupBy("fold_no").agg(summary).collect():
+        mean, variance, low, high = (figure.toArray() for figure in figures)
+        varies = (low < high) & (variance > 0)
+        deviation = np.sqrt(np.where(varies, variance * (count - 1) / count, 1))
+        scalings[fold_no] = Scaling(np.where(varies, mean, low).tolist(), deviation.tolist())
+    return dict(sorted(scalings.items()))
+
+
+def standardize(rows: DataFrame, columns: Sequence[str], scalings: Mapping[int, Scaling]) -> DataFrame:
+    """Replace the columns by their standardised, zero-filled values, and drop folds that were not fitted."""
     if not scalings:
         return rows.limit(0)
-    scaled = {}
-    for name in next(iter(scalings.values())):
-        mean, scale = (
-            switch("fold_no", {fold_no: number(scaling[name][part]) for fold_no, scaling in scalings.items()})
-            for part in (0, 1)
-        )
-        scaled[name] = f"({zero_filled(name)} - {mean}) / {scale}"
-    return extend(rows.where(f"fold_no IN ({', '.join(map(str, scalings))})"), scaled)
+
+    def scaled(index: int, scaling: Scaling) -> str:
+        return f"(coalesce({columns[index]}, 0D) - {number(scaling.means[index])}) / {number(scaling.scales[index])}"
+
+    values = {
+        name: switch("fold_no", {fold_no: scaled(index, scaling) for fold_no, scaling in scalings.items()})
+        for index, name in enumerate(columns)
+    }
+    return extend(rows.where(F.col("fold_no").isin(*scalings)), values)

@@ -77,6 +77,10 @@ class Split:
         """Folds whose bounds are values of an integer column, such as ``day_no``, so that no day is split."""
         return cls(folds, {bound: f"({column} < {bound})" for fold in folds for bound in (0, *fold[1:])})
 
+    @property
+    def fold_numbers(self) -> list[int]:
+        return [fold.fold_no for fold in self.folds]
+
     def only(self, fold_numbers: Collection[int]) -> "Split":
         return Split([fold for fold in self.folds if fold.fold_no in fold_numbers], self.before)
 

@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from foldcast.operators.batches import as_matrix
 from foldcast.operators.ordering import in_blocks
 from foldcast.schema import ddl, doubles
 from foldcast.session import ship_package
@@ -20,12 +21,6 @@ from foldcast.session import ship_package
 STATISTICS = ("count", "mean", "std", "range", "past")
 
 
-def as_matrix(batch: pa.RecordBatch, columns: Sequence[str]) -> np.ndarray:
-    """One array row per column, with NaN for null."""
-    arrays = [batch[name].to_numpy(zero_copy_only=False) for name in columns]
-    return np.array(arrays).reshape(len(columns), batch.num_rows)
-
-
 def with_history(
     batches: Iterable[pa.RecordBatch], columns: Sequence[str], lookback: int
 ) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:

@@ -7,7 +7,7 @@ from foldcast.operators.correlation import screen_features
 from foldcast.operators.forecast_log import audit_leakage
 from foldcast.operators.frames import project, stack
 from foldcast.operators.ordering import Ranks, number_rows
-from foldcast.operators.scaling import fit_scaling, standardize
+from foldcast.operators.scaling import filled_vector, fit_scaling, standardize
 from foldcast.operators.splits import Split
 from foldcast.schema import FEATURES, SERIES, TIME_ORDER
 from foldcast.sources.tables import distinct_observations, forecasts, observations
@@ -72,8 +72,8 @@ def fold_standardization(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw features of each fold, standardised with the statistics of its training rows alone."""
     rows = distinct_observations(spark, data_dir)
     split = splits.split_rows(rows)
-    scalings = fit_scaling(split.assign(rows, ["train"]), {x: x for x in FEATURES})
-    return standardize(split.assign(rows), scalings).select("fold_no", "obs_id", "split_role", *FEATURES)
+    scalings = fit_scaling(split.assign(rows, ["train"]), filled_vector(FEATURES))
+    return standardize(split.assign(rows), FEATURES, scalings).select("fold_no", "obs_id", "split_role", *FEATURES)
 
 
 def correlation_feature_screen(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,12 +23,15 @@ def _information(target_bin: str) -> str:
 
 # Ranks the pairs on each fold of a table named training.
 _RANKED = f"""
-factors AS (SELECT *, name IN {TEMPORAL} AS temporal FROM ({cells("training", FEATURES, "fold_no, obs_id, y1, y2,")})),
-products AS (
-    SELECT fold_no, obs_id, p.name AS feature_1, q.name AS feature_2, p.v * q.v AS product, p.y1, p.y2,
+names AS (SELECT name, name IN {TEMPORAL} AS temporal FROM (SELECT unnest({list(FEATURES)}) AS name)),
+pairs AS (
+    SELECT p.name AS feature_1, q.name AS feature_2,
            CASE WHEN p.temporal THEN 'temporal' WHEN q.temporal THEN 'cross' ELSE 'non_temporal' END AS pair_group
-    FROM factors p JOIN factors q USING (fold_no, obs_id)
-    WHERE p.temporal < q.temporal OR (p.temporal = q.temporal AND p.name < q.name)),
+    FROM names p JOIN names q ON (p.temporal, p.name) < (q.temporal, q.name)),
+factors AS ({cells("training", FEATURES, "fold_no, obs_id, y1, y2,")}),
+products AS (
+    SELECT fold_no, obs_id, pairs.*, p.v * q.v AS product, p.y1, p.y2
+    FROM factors p JOIN factors q USING (fold_no, obs_id) JOIN pairs ON p.name = feature_1 AND q.name = feature_2),
 binned AS (
     SELECT fold_no, feature_1, feature_2, pair_group, {_bin("coalesce(product, 0)")} AS bin_x,
            {_bin("coalesce(y1, 0)")} AS bin_y1, {_bin("coalesce(y2, 0)")} AS bin_y2
@@ -45,7 +48,12 @@ ranked AS (
 
 _RANKED_ON_ALL_ROWS = f"{HISTORY}, training AS (SELECT 0 AS fold_no, * FROM history), {_RANKED}"
 
-INTERACTION_SCORES = f"WITH {_RANKED_ON_ALL_ROWS} SELECT * EXCLUDE (fold_no), rank_no <= 35 AS selected FROM ranked"
+INTERACTION_SCORES = f"""
+WITH {_RANKED_ON_ALL_ROWS}
+SELECT *, rank_no <= 35 AS selected
+FROM (SELECT pairs.*, coalesce(score, 0) AS score,
+             coalesce(rank_no, row_number() OVER (ORDER BY feature_1 DESC, feature_2 DESC))::INT AS rank_no
+      FROM pairs LEFT JOIN ranked USING (feature_1, feature_2))"""
 
 INTERACTION_SELECTION_BY_FOLD = f"""
 WITH {ASSIGNED}, {_RANKED}

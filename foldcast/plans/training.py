@@ -13,7 +13,7 @@ from foldcast.models.boosting import DEEP_TREES, SHALLOW_TREES, BoostedTrees
 from foldcast.models.linear import fit_elastic_net, straight_line_predictions
 from foldcast.models.network import JointNetwork
 from foldcast.models.spark_ml import RANDOM_FOREST, REGULARIZED_LINE
-from foldcast.operators.feature_matrix import engineered_matrix, raw_matrix
+from foldcast.operators.feature_matrix import Matrix, engineered_matrix
 from foldcast.operators.splits import FINAL_FIT, HOLDOUT, WALK_FORWARD, split_rows
 from foldcast.schema import FEATURES
 from foldcast.session import local_table, new_folder
@@ -112,4 +112,4 @@ def boosting_parameter_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cross-validated scores of two tree depths with two learning rates on the raw features, the best marked."""
     rows = distinct_observations(spark, data_dir)
     grid = [BoostedTrees(trees=50, max_depth=depth, learning_rate=rate) for depth in (4, 6) for rate in (0.03, 0.1)]
-    return tuning.compare_settings(raw_matrix(rows, split_rows(rows), FEATURES), grid)
+    return tuning.compare_settings(Matrix.of_columns(split_rows(rows).assign(rows), FEATURES, list(WALK_FORWARD)), grid)

@@ -27,6 +27,7 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
         map={
             "spark.ui.enabled": "false",
             "spark.sql.session.timeZone": "UTC",
+            "spark.python.unix.domain.socket.enabled": "true",
             "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
             **(settings or {}),
         }

@@ -24,7 +24,7 @@ VERDICTS = ("blank", "bad_header", "bad_width", "bad_time", "bad_number", "accep
 SERIES_IN_PATH = r"/s([0-9]{1,18})/[^/]*$"
 TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true", "pathGlobFilter": "*.{csv,csv.gz}"}
 
-_PADDING = " \r﻿"
+_PADDING = " \r\ufeff"
 _TIME = r"\A[0-9]{1,18}\z"
 _NUMBER = r"\A[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+\z"
 
