@@ -6,9 +6,11 @@ adds up statistics whose size depends on the model alone. Everything random foll
 task that is repeated after a lost executor returns the same sums.
 """
 
+import gc
 import pickle
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Hashable, Iterable, Iterator, Mapping, Sequence
+from functools import cache, partial
 from math import ceil, log
 from typing import Any, NamedTuple
 
@@ -28,6 +30,8 @@ MIN_SHARD_ROWS = 3_000
 MAX_SHARD_ROWS = 1_000_000
 BLOCK_ROWS = 16_384
 
+Measure = Callable[[Iterator], Iterable[tuple[Hashable, np.ndarray]]]
+
 
 class Learner(ABC):
     """Settings that can fit, apply and store one two-target model per fold."""
@@ -120,17 +124,29 @@ def training_blocks(matrix: Matrix) -> RDD:
     return shuffled.mapInArrow(_pack, "block binary").rdd.map(lambda row: pickle.loads(row.block))
 
 
-def add_up(blocks: RDD, measure: Callable[[Iterator], Iterable[tuple[Hashable, np.ndarray]]]) -> dict:
+@cache
+def _exempt_imports_from_collection() -> None:
+    """Spark runs a full garbage collection after every Python task. Over the objects of the imported libraries
+    that takes longer than a small shard's whole pass, so each worker process sets them aside once."""
+    gc.freeze()
+
+
+def _merge(sums: dict, parts: Iterable[tuple[Hashable, np.ndarray]]) -> dict:
+    for key, part in parts:
+        sums[key] = sums[key] + part if key in sums else part
+    return sums
+
+
+def _measure_shard(measure: Measure, shard: Iterator) -> list[dict]:
+    _exempt_imports_from_collection()
+    return [_merge({}, measure(shard))]
+
+
+def add_up(blocks: RDD, measure: Measure) -> dict:
     """One pass: the sum, per key, of the arrays that `measure` yields for the blocks of every shard.
 
     Many shards are merged in a tree on the executors, so only a few dozen partial sums are ever collected.
     """
-
-    def merge(sums: dict, parts: Iterable[tuple[Hashable, np.ndarray]]) -> dict:
-        for key, part in parts:
-            sums[key] = sums[key] + part if key in sums else part
-        return sums
-
-    partials = blocks.mapPartitions(lambda shard: [merge({}, measure(shard))])
+    partials = blocks.mapPartitions(partial(_measure_shard, measure))
     depth = max(1, ceil(log(max(1, blocks.getNumPartitions()), 32)))
-    return partials.treeAggregate({}, lambda _, sums: sums, lambda left, right: merge(left, right.items()), depth)
+    return partials.treeAggregate({}, lambda _, sums: sums, lambda left, right: _merge(left, right.items()), depth)
