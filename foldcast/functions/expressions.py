@@ -26,15 +26,13 @@ def number(value: float | None) -> str:
 
 
 def text(value: str) -> str:
-    """A STRING literal."""
-    escaped = value.replace("\\", "\\\\").replace("'", "\\'")
+    """A STRING literal. Dollar signs are escaped too, or Spark would substitute variables in it."""
+    escaped = value.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024")
     return f"'{escaped}'"
 
 
-def literal(value: int | float | str) -> str:
-    if isinstance(value, str):
-        return text(value)
-    return number(value) if isinstance(value, float) else f"{value:d}L"
+def literal(value: bool | int | float | str) -> str:
+    return {bool: str, int: "{}L".format, float: number, str: text}[type(value)](value)
 
 
 def constant(value: Any, kind: str) -> str:

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from foldcast.operators.batches import as_matrix, from_lists, to_lists
 from foldcast.operators.feature_matrix import TRAINING_ROWS, Matrix
-from foldcast.operators.frames import into_shards, project
+from foldcast.operators.frames import project, shard_number
 from foldcast.schema import LABELLED, PREDICTIONS, TARGETS
 from foldcast.session import ship_package
 
@@ -117,10 +117,14 @@ def training_blocks(matrix: Matrix) -> RDD:
     shards = _shard_counts(list(sizes.values()), spark.sparkContext.defaultParallelism)
     rows = project(
         matrix.rows.where(LABELLED),
-        ["fold_no", "obs_id", "features", *TARGETS],
-        {"_validates": f"int(NOT {TRAINING_ROWS})", "_draw": "xxhash64(obs_id)"},
+        ["fold_no", "features", *TARGETS],
+        {
+            "_shard": shard_number(dict(zip(sizes, shards))),
+            "_validates": f"int(NOT {TRAINING_ROWS})",
+            "_draw": "xxhash64(obs_id)",
+        },
     )
-    shuffled = into_shards(rows, dict(zip(sizes, shards))).sortWithinPartitions("_validates", "_draw")
+    shuffled = rows.repartitionById(sum(shards), "_shard").sortWithinPartitions("_validates", "_draw")
     return shuffled.mapInArrow(_pack, "block binary").rdd.map(lambda row: pickle.loads(row.block))
 
 

@@ -1,6 +1,6 @@
 """Conversions between Arrow batches and the arrays that tasks compute with: one array row per table column."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +12,14 @@ def as_matrix(batch: pa.RecordBatch, columns: Sequence[str]) -> np.ndarray:
     return np.array(arrays).reshape(len(columns), batch.num_rows)
 
 
+def by_group(batches: Iterable[pa.RecordBatch], key: str, columns: Sequence[str]) -> Iterator[tuple[int, np.ndarray]]:
+    """For each batch and each value of an integer key in it, that value and its rows' `as_matrix`."""
+    for batch in batches:
+        keys, values = batch[key].to_numpy(), as_matrix(batch, columns)
+        for found in np.unique(keys).tolist():
+            yield found, values.compress(keys == found, axis=1)
+
+
 def from_lists(lists: pa.ListArray) -> np.ndarray:
     """A column of equally long arrays, with NaN for null."""
     return lists.flatten().to_numpy(zero_copy_only=False).reshape(len(lists), -1).T

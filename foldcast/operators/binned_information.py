@@ -6,18 +6,21 @@ each row 140 times, and Spark adds the tables up, so only counts are shuffled.
 
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from math import prod
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from foldcast.functions.expressions import array_of, zero_filled
-from foldcast.operators.batches import as_matrix, fill_zero
+from foldcast.functions.expressions import array_of
+from foldcast.operators.batches import by_group, fill_zero, to_lists
 from foldcast.operators.frames import aggregate
 from foldcast.session import ship_package
 
 BINS = 16
+SKETCHED_ROWS = 5_000
+MAX_STRIDE = 64
 
 # Two features, and the target that their product is held against.
 Probe = tuple[str, str, str]
@@ -27,12 +30,10 @@ _Term = tuple[str, ...]
 
 def _term_values(batches: Iterable[pa.RecordBatch], terms: Sequence[_Term]) -> Iterator[tuple[int, Iterator]]:
     """For each fold of each batch, the zero-filled values of one term after the other."""
-    for batch in batches:
-        folds, columns = batch["fold_no"].to_numpy(), batch.schema.names
-        values = as_matrix(batch, columns)
-        for fold_no in np.unique(folds).tolist():
-            own = dict(zip(columns, np.ascontiguousarray(values[:, folds == fold_no])))
-            yield fold_no, (fill_zero(own[a] * own[b[0]] if b else own[a]) for a, *b in terms)
+    columns = sorted({name for term in terms for name in term})
+    for fold_no, values in by_group(batches, "fold_no", columns):
+        lines = dict(zip(columns, values))
+        yield fold_no, (fill_zero(prod(lines[name] for name in term)) for term in terms)
 
 
 def _ranges(rows: DataFrame, terms: Sequence[_Term]) -> DataFrame:
@@ -51,10 +52,18 @@ def _bin_by_range(values: np.ndarray, edges: Sequence[float]) -> np.ndarray:
 
 
 def _quantiles(rows: DataFrame, terms: Sequence[_Term]) -> DataFrame:
-    products = rows.selectExpr("fold_no", f"{array_of(' * '.join(term) for term in terms)} AS products")
-    values = products.selectExpr("fold_no", "posexplode(products) AS (term_no, value)")
+    """Each batch is sorted, and every few of its values stand for it in the sketch, which is the costly part."""
+    strides = {no: min(MAX_STRIDE, 1 + size // SKETCHED_ROWS) for no, size in rows.groupBy("fold_no").count().collect()}
+
+    def summarize(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for fold_no, lines in _term_values(batches, terms):
+            points = np.array([np.sort(line)[min(strides[fold_no], len(line)) // 2 :: strides[fold_no]] for line in lines])
+            yield pa.record_batch({"fold_no": [fold_no] * len(terms), "term_no": range(len(terms)), "points": to_lists(points.T)})
+
+    summaries = rows.mapInArrow(summarize, "fold_no bigint, term_no bigint, points array<double>")
     shares = array_of(f"{step / BINS}D" for step in range(1, BINS))
-    return aggregate(values, ["fold_no", "term_no"], {"edges": f"approx_percentile({zero_filled('value')}, {shares})"})
+    points = summaries.selectExpr("fold_no", "term_no", "explode(points) AS point")
+    return aggregate(points, ["fold_no", "term_no"], {"edges": f"approx_percentile(point, {shares})"})
 
 
 def _bin_by_quantiles(values: np.ndarray, edges: Sequence[float]) -> np.ndarray:

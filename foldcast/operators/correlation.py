@@ -1,13 +1,13 @@
 """Pearson correlations between features, targets and earlier rows. Each uses the complete pairs of its two sides."""
 
-from collections.abc import Callable, Mapping, Sequence
-from itertools import combinations
+from collections.abc import Iterable, Mapping, Sequence
+from itertools import chain, combinations, product
 
 from pyspark.sql import DataFrame
 
-from foldcast.functions.expressions import number, text
+from foldcast.functions.expressions import constant, number
 from foldcast.functions.statistics import correlation
-from foldcast.operators.frames import aggregate, extend, project, stack, top_rows
+from foldcast.operators.frames import aggregate, extend, project, top_rows
 from foldcast.operators.moments import lag_sums, merge_sums, pair_sums
 from foldcast.operators.trailing import trailing_statistics
 from foldcast.schema import PERIOD, SERIES, TARGETS, TIME_ORDER
@@ -18,8 +18,6 @@ HIGH_TARGET_CORRELATION = 0.9
 REDUNDANT_CORRELATION = 0.8
 MIN_CORRELATION = 0.1
 
-_WITH_TARGETS = {"corr_y1": "y1", "corr_y2": "y2"}
-
 
 def target_correlation(rows: DataFrame) -> DataFrame:
     """How closely the targets move together. A low band favours separate models, a high one a joint model."""
@@ -34,26 +32,44 @@ def target_correlation(rows: DataFrame) -> DataFrame:
     return extend(found, {"band": band})
 
 
+def _correlations(partials: DataFrame, wanted: Iterable[tuple[int, int, int]]) -> DataFrame:
+    """Merged sums for each wanted group, first and second number, also for those without any pair of values."""
+    blanks = local_table(partials.sparkSession, wanted, "group_no bigint, first bigint, second bigint")
+    together = partials.unionByName(blanks, allowMissingColumns=True).repartition("group_no", "first")
+    return merge_sums(together, blanks.columns)
+
+
+def _name(features: Sequence[str], index: str) -> str:
+    return f"{constant(list(features), 'array<string>')}[int({index})]"
+
+
 def _per_feature(
     rows: DataFrame,
     features: Sequence[str],
-    partners: Callable[[str], Mapping[str, str]],
-    groups: DataFrame | None = None,
+    partners: Mapping[str, Sequence[str]],
+    fold_numbers: Sequence[int] | None = None,
 ) -> DataFrame:
-    """One row per feature and group, also without data, with the feature's correlation to each named partner."""
-    by = [] if groups is None else groups.columns
-    blanks = rows.sparkSession.range(0, 1, 1, 1).select() if groups is None else groups
-    cells = stack(
-        rows.unionByName(blanks, allowMissingColumns=True),
-        by,
-        ({"feature_name": text(x), "value": x, **partners(x)} for x in features),
-    )
-    return aggregate(cells, [*by, "feature_name"], {name: correlation("value", name) for name in partners(features[0])})
+    """One row per feature, and per fold if folds are given, with one correlation for each list of partner columns."""
+    columns = list(dict.fromkeys(chain(features, *partners.values())))
+    places = {name: [columns.index(partner) for partner in found] for name, found in partners.items()}
+    sums = pair_sums(rows, columns, "fold_no" if fold_numbers else "0").where(f"first < {len(features)}")
+    merged = _correlations(sums, product(fold_numbers or [0], range(len(features)), [0]))
+    figures = {
+        name: f"max(correlation) FILTER (WHERE second = {constant(found, 'array<int>')}[int(first)])"
+        for name, found in places.items()
+    }
+    labels = {"fold_no": "int(group_no)"} if fold_numbers else {}
+    found = aggregate(merged, ["group_no", "first"], {**labels, "feature_name": _name(features, "first"), **figures})
+    return found.drop("group_no", "first")
+
+
+def _with_targets(features: Sequence[str]) -> dict[str, list[str]]:
+    return {f"corr_{y}": [y] * len(features) for y in TARGETS}
 
 
 def rank_features(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """The features by their mean absolute correlation with the two targets."""
-    found = _per_feature(rows, features, lambda _: _WITH_TARGETS)
+    found = _per_feature(rows, features, _with_targets(features))
     scored = extend(found, {"mean_abs_corr": "(abs(corr_y1) + abs(corr_y2)) / 2"})
     return top_rows(scored, "mean_abs_corr DESC NULLS LAST, feature_name", len(features))
 
@@ -62,8 +78,7 @@ def screen_features(
     training: DataFrame, features: Sequence[str], fold_numbers: Sequence[int], minimum: float = MIN_CORRELATION
 ) -> DataFrame:
     """Per fold and feature: whether it reaches the minimum absolute correlation with a target."""
-    folds = local_table(training.sparkSession, zip(fold_numbers), "fold_no int")
-    found = _per_feature(training, features, lambda _: _WITH_TARGETS, folds)
+    found = _per_feature(training, features, _with_targets(features), fold_numbers)
     return extend(found, {"kept": f"(greatest(abs(corr_y1), abs(corr_y2)) >= {number(minimum)}) IS TRUE"})
 
 
@@ -73,7 +88,7 @@ def discover_groups(
     """Per feature: whether it repeats after `period` rows of its series, and which target it follows more."""
     needed = rows.select(*SERIES, *TIME_ORDER, *features, *TARGETS)
     lagged = trailing_statistics(needed, features, ["past"], TIME_ORDER, SERIES, lag=period)
-    found = _per_feature(lagged, features, lambda x: {"cycle_corr": f"_{x}_past", **_WITH_TARGETS})
+    found = _per_feature(lagged, features, {"cycle_corr": [f"_{x}_past" for x in features], **_with_targets(features)})
     return extend(
         found,
         {
@@ -83,31 +98,27 @@ def discover_groups(
     )
 
 
-def _labelled(labels: DataFrame, partials: DataFrame) -> DataFrame:
-    """The merged correlation for every row of `labels`, which names the numbers ``first`` and ``second``."""
-    joined = labels.join(merge_sums(partials), ["first", "second"], "left")
-    found = {"pair_count": "coalesce(pair_count, 0)", "correlation": "correlation"}
-    return project(joined, labels.drop("first", "second").columns, found)
-
-
 def correlation_matrix(rows: DataFrame, features: Sequence[str], high: float = REDUNDANT_CORRELATION) -> DataFrame:
     """One row per pair of features; ``is_high`` flags the nearly redundant ones."""
-    pairs = local_table(
-        rows.sparkSession,
-        [(*first, *second) for first, second in combinations(enumerate(features), 2)],
-        "first bigint, feature_1 string, second bigint, feature_2 string",
+    wanted = [(0, *pair) for pair in combinations(range(len(features)), 2)]
+    return project(
+        _correlations(pair_sums(rows, features).where("first < second"), wanted),
+        [],
+        {
+            "feature_1": _name(features, "first"),
+            "feature_2": _name(features, "second"),
+            "pair_count": "pair_count",
+            "correlation": "correlation",
+            "is_high": f"(abs(correlation) > {number(high)}) IS TRUE",
+        },
     )
-    found = _labelled(pairs, pair_sums(rows, features))
-    return extend(found, {"is_high": f"(abs(correlation) > {number(high)}) IS TRUE"})
 
 
 def autocorrelation(
     rows: DataFrame, features: Sequence[str], max_lag: int = 2 * PERIOD, by: Sequence[str] = SERIES
 ) -> DataFrame:
     """Each feature's correlation with itself 1 to `max_lag` rows earlier, pooled over all series."""
-    lags = local_table(
-        rows.sparkSession,
-        [(index, lag, x, lag) for index, x in enumerate(features) for lag in range(1, max_lag + 1)],
-        "first bigint, second bigint, feature_name string, lag_rows int",
-    )
-    return _labelled(lags, lag_sums(rows, features, max_lag, TIME_ORDER, by))
+    sums = extend(lag_sums(rows, features, max_lag, TIME_ORDER, by), {"group_no": "second"})
+    wanted = [(lag, index, lag) for index in range(len(features)) for lag in range(1, max_lag + 1)]
+    labels = [f"{_name(features, 'first')} AS feature_name", "int(second) AS lag_rows"]
+    return _correlations(sums, wanted).selectExpr(*labels, "pair_count", "correlation")

@@ -5,10 +5,10 @@ from statistics import NormalDist
 
 from pyspark.sql import DataFrame
 
-from foldcast.functions.expressions import equal_width_bin, text
-from foldcast.operators.frames import aggregate, extend, join_lookup, per_column, project, stack, top_rows
+from foldcast.functions.expressions import equal_width_bin
+from foldcast.operators.frames import aggregate, cells_of, extend, join_lookup, of_column, per_column, project, top_rows
 from foldcast.operators.ordering import with_prior_max
-from foldcast.operators.outliers import Quartiles
+from foldcast.operators.outliers import Quartiles, quartile_columns
 from foldcast.operators.quantiles import exact_quantiles
 from foldcast.schema import SERIES
 from foldcast.session import local_table, materialize
@@ -49,31 +49,24 @@ def overview(rows: DataFrame, measures: Sequence[str]) -> DataFrame:
 
 def missing_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The columns that have nulls, worst first."""
+    missing = "count(is_row) - count(value)"
     counts = per_column(
-        rows,
-        columns,
-        lambda x: {
-            "missing_count": f"count(*) - count({x})",
-            "missing_pct": f"try_divide(100D * (count(*) - count({x})), count(*))",
-        },
+        rows, columns, {"missing_count": missing, "missing_pct": f"try_divide(100D * ({missing}), count(is_row))"}
     )
     return top_rows(counts.where("missing_count > 0"), "missing_count DESC, column_name", len(columns))
 
 
 def summarize(rows: DataFrame, quartiles: Mapping[str, Quartiles]) -> DataFrame:
     """Count, mean, sample deviation and extremes of each column, next to its given quartiles."""
-    return per_column(
-        rows,
-        quartiles,
-        lambda x: {
-            "value_count": f"count({x})",
-            "mean_value": f"avg({x})",
-            "std_value": f"stddev_samp({x})",
-            "min_value": f"min({x})",
-            **quartiles[x].columns(),
-            "max_value": f"max({x})",
-        },
-    )
+    figures = {
+        "value_count": "count(value)",
+        "mean_value": "avg(value)",
+        "std_value": "stddev_samp(value)",
+        "min_value": "min(value)",
+        **quartile_columns(quartiles),
+        "max_value": "max(value)",
+    }
+    return per_column(rows, quartiles, figures)
 
 
 def histograms(values: DataFrame, by: Sequence[str], bins: int) -> DataFrame:
@@ -104,15 +97,16 @@ def histograms(values: DataFrame, by: Sequence[str], bins: int) -> DataFrame:
 
 
 def column_histograms(rows: DataFrame, columns: Sequence[str], bins: int = 50) -> DataFrame:
-    cells = stack(rows, [], ({"column_name": text(x), "value": x} for x in columns))
-    return histograms(cells, ["column_name"], bins).drop("mean_value")
+    counts = histograms(cells_of(rows, columns), ["column_no"], bins)
+    label = f"{of_column(columns, 'string')} AS column_name"
+    return counts.selectExpr(label, "bin_no", "bin_low", "bin_high", "value_count")
 
 
 def normal_quantile_points(rows: DataFrame, targets: Sequence[str]) -> DataFrame:
     """Each target's 99 percentiles next to those of a normal distribution with its mean and deviation."""
     percents = range(1, 100)
     quantiles = exact_quantiles(rows, targets, [percent / 100 for percent in percents])
-    moments = per_column(rows, targets, lambda x: {"mean": f"avg({x})", "std": f"stddev_samp({x})"})
+    moments = per_column(rows, targets, {"mean": "avg(value)", "std": "stddev_samp(value)"})
     points = []
     for target, mean, std in moments.collect():
         for percent, quantile in zip(percents, quantiles.get(target, ())):

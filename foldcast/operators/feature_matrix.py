@@ -11,11 +11,13 @@ from dataclasses import asdict, dataclass, replace
 import numpy as np
 import pyarrow as pa
 from pyspark.ml import Estimator, Model
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldcast.functions import features
-from foldcast.functions.expressions import array_of, is_finite
+from foldcast.functions.expressions import array_of, is_finite, number
 from foldcast.operators.batches import fill_zero, from_lists, to_lists
 from foldcast.operators.frames import aggregate, extend, project
 from foldcast.operators.interactions import select_pairs
@@ -32,7 +34,10 @@ TRAINING_ROWS = "split_role = 'train'"
 
 @dataclass(frozen=True)
 class Matrix:
-    """What a learner works on: rows with ``fold_no``, ``split_role``, ``obs_id``, the targets and ``features``."""
+    """What a learner works on.
+
+    The rows have ``fold_no``, ``split_role``, ``tick``, ``obs_id``, the targets and the array ``features``.
+    """
 
     rows: DataFrame
     names: Sequence[str]
@@ -42,7 +47,8 @@ class Matrix:
     def of_columns(cls, assigned: DataFrame, columns: Sequence[str], folds: Sequence[int]) -> "Matrix":
         """Rows with their fold roles, and plain zero-filled columns as the features."""
         vector = filled_vector(columns).alias("features")
-        return cls(materialize(assigned.select("fold_no", "split_role", "obs_id", *TARGETS, vector)), columns, folds)
+        rows = assigned.select("fold_no", "split_role", *TIME_ORDER, *TARGETS, vector)
+        return cls(materialize(rows), columns, folds)
 
     def training_part(self) -> "Matrix":
         return replace(self, rows=self.rows.where(TRAINING_ROWS))
@@ -64,6 +70,32 @@ class Matrix:
         }
         return aggregate(self.rows, ["fold_no", "split_role"], figures)
 
+    def check_leakage(self, tolerance: float = 1e-6) -> DataFrame:
+        """Per fold of a standardised matrix: whether validation rows can have leaked into its training side.
+
+        A fold passes if no row is on both sides, training ends on an earlier tick than validation starts, and the
+        training rows have mean 0 in every feature. They would not if other rows had helped to fit the scaling.
+        """
+        rows = aggregate(
+            self.rows,
+            ["fold_no", "obs_id", "tick"],
+            {"trains": f"bool_or({TRAINING_ROWS})", "validates": f"bool_or(NOT {TRAINING_ROWS})"},
+        )
+        order = {
+            "shared_rows": "count_if(trains AND validates)",
+            "last_train_tick": "max(tick) FILTER (WHERE trains)",
+            "first_val_tick": "min(tick) FILTER (WHERE validates)",
+        }
+        means = vector_to_array(Summarizer.mean(array_to_vector(F.col("features")))).alias("means")
+        centres = self.rows.where(TRAINING_ROWS).groupBy("fold_no").agg(means)
+        offset = "greatest(array_max(means), -array_min(means))"
+        passed = f"(shared_rows = 0 AND last_train_tick < first_val_tick AND {offset} < {number(tolerance)}) IS TRUE"
+        return project(
+            aggregate(rows, ["fold_no"], order).join(centres, "fold_no", "left"),
+            ["fold_no", *order],
+            {"largest_train_mean": offset, "passed": passed},
+        )
+
 
 def _derived(spec: FeatureSpec) -> dict[str, str]:
     """The features that need no fitting, for rows that have their window features."""

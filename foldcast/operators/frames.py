@@ -1,12 +1,12 @@
 """Reshaping, ranking and joining steps that the other operators share."""
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foldcast.functions.expressions import aliased, array_of, record, switch, text
+from foldcast.functions.expressions import aliased, array_of, constant, record, switch
 from foldcast.session import materialize
 
 BROADCAST_ROWS = 200_000
@@ -31,15 +31,24 @@ def stack(rows: DataFrame, keep: Sequence[str], variants: Iterable[Mapping[str,
     return rows.selectExpr(*keep, f"inline({array_of(map(record, variants))})")
 
 
-def per_column(
-    rows: DataFrame,
-    columns: Iterable[str],
-    figures: Callable[[str], Mapping[str, str]],
-    label: str = "column_name",
-) -> DataFrame:
-    """One row of aggregate figures per column, from a single scan, even if there are no rows."""
-    summaries = array_of(record({label: text(column), **figures(column)}) for column in columns)
-    return rows.selectExpr(f"{summaries} AS summaries").selectExpr("inline(summaries)")
+def cells_of(rows: DataFrame, columns: Iterable[str], keep: Sequence[str] = ()) -> DataFrame:
+    """The columns in long form: the kept ones, then ``column_no`` from 0 and its ``value``."""
+    return rows.selectExpr(*keep, f"posexplode({array_of(columns)}) AS (column_no, value)")
+
+
+def of_column(values: Iterable, kind: str) -> str:
+    """For the rows of `cells_of`: an expression that picks the entry belonging to the row's column."""
+    return f"get({constant(list(values), f'array<{kind}>')}, column_no)"
+
+
+def per_column(rows: DataFrame, columns: Collection[str], figures: Mapping[str, str]) -> DataFrame:
+    """One row per column, even without data: its ``column_name`` and aggregate figures of its ``value``.
+
+    A blank row keeps empty columns in the result, so figures count rows by ``count(is_row)``.
+    """
+    blank = rows.sparkSession.range(0, 1, 1, 1).selectExpr(f"explode(sequence(0, {len(columns) - 1})) AS column_no")
+    cells = cells_of(rows, columns, ["true AS is_row"]).unionByName(blank, allowMissingColumns=True)
+    return aggregate(cells, ["column_no"], {"column_name": of_column(columns, "string"), **figures}).drop("column_no")
 
 
 def latest(rows: DataFrame, key: Sequence[str], newest: Sequence[str]) -> DataFrame:
@@ -60,13 +69,13 @@ def top_rows(rows: DataFrame, order: str, limit: int, by: Sequence[str] = ()) ->
     return ranked.where(f"rank_no <= {limit}")
 
 
-def into_shards(rows: DataFrame, shards: Mapping[int, int]) -> DataFrame:
-    """Deal each ``fold_no`` by ``obs_id`` into its given number of random shards, one partition per ``_shard``."""
-    shard_no = {
-        fold_no: f"{end - count} + int(pmod(hash(obs_id), {count}))"
+def shard_number(shards: Mapping[int, int]) -> str:
+    """An expression that deals each ``fold_no`` by ``obs_id`` into its number of random shards, counted from 0."""
+    numbers = {
+        fold_no: f"({end - count} + int(pmod(hash(obs_id), {count})))"
         for (fold_no, count), end in zip(shards.items(), accumulate(shards.values()))
     }
-    return extend(rows, {"_shard": switch("fold_no", shard_no)}).repartitionById(sum(shards.values()), "_shard")
+    return switch("fold_no", numbers)
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:

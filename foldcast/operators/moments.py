@@ -1,17 +1,18 @@
-"""Second moments of thousands of column pairs at once.
+"""Second moments of many column pairs at once.
 
 Turning every row into one row per pair would multiply the data. Instead, each task adds up matrix products of its
 Arrow batches and emits one row of sums per pair, and Spark merges those. The sums are taken around a typical value
 of each column, its *pivot*, so they stay accurate for columns far from zero.
 """
 
+from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from foldcast.operators.batches import as_matrix
+from foldcast.operators.batches import by_group
 from foldcast.operators.frames import aggregate, extend, project
 from foldcast.operators.ordering import in_blocks
 from foldcast.operators.trailing import with_history
@@ -34,20 +35,31 @@ def _powers(values: np.ndarray, pivots: np.ndarray) -> np.ndarray:
     return np.stack([present, centred, centred * centred])
 
 
-def pair_sums(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Partial sums over the complete pairs of columns number ``first`` <= ``second``, for `merge_sums`."""
+def _products(powers: np.ndarray) -> list[np.ndarray]:
+    """The sums of `_POWERS` for each two columns."""
+    present, centred, _ = powers
+    count, linear, squares = powers @ present.T
+    return [count, linear, linear.T, squares, squares.T, centred @ centred.T]
+
+
+def pair_sums(rows: DataFrame, columns: Sequence[str], group: str = "0") -> DataFrame:
+    """Partial sums over the complete pairs of columns number ``first`` <= ``second``, for `merge_sums`.
+
+    `group` is an integer expression with few values, such as the fold; the sums carry it as ``group_no``.
+    """
 
     def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pivots = np.full(len(columns), np.nan)
-        sums = np.zeros((len(_POWERS), len(columns), len(columns)))
-        for batch in batches:
-            powers = _powers(as_matrix(batch, columns), pivots)
-            sums += [powers[left] @ powers[right].T for left, right in _POWERS.values()]
-        first, second = np.nonzero(np.triu(sums[0]))
-        yield pa.record_batch([first, second, pivots[first], pivots[second], *sums[:, first, second]], list(_SUMS))
+        pivots = defaultdict(lambda: np.full(len(columns), np.nan))
+        sums = defaultdict(lambda: np.zeros((len(_POWERS), len(columns), len(columns))))
+        for group_no, values in by_group(batches, "group_no", columns):
+            sums[group_no] += _products(_powers(values, pivots[group_no]))
+        for group_no, found in sums.items():
+            (first, second), pivot = np.nonzero(np.triu(found[0])), pivots[group_no]
+            labels = [np.full(len(first), group_no), first, second, pivot[first], pivot[second]]
+            yield pa.record_batch([*labels, *found[:, first, second]], ["group_no", *_SUMS])
 
     ship_package(rows.sparkSession)
-    return rows.select(*columns).mapInArrow(add_up, ddl(_SUMS))
+    return project(rows, columns, {"group_no": group}).mapInArrow(add_up, f"group_no bigint, {ddl(_SUMS)}")
 
 
 def lag_sums(rows: DataFrame, columns: Sequence[str], max_lag: int, order: Sequence[str], by: Sequence[str]) -> DataFrame:
@@ -73,9 +85,10 @@ def lag_sums(rows: DataFrame, columns: Sequence[str], max_lag: int, order: Seque
 
 
 def merge_sums(partials: DataFrame, key: Sequence[str] = ("first", "second")) -> DataFrame:
-    """Per key that has pairs: ``pair_count``, ``mean_x``, the population ``covariance`` and the ``correlation``.
+    """Per key: ``pair_count``, ``mean_x``, the population ``covariance`` and the ``correlation``.
 
-    With a constant side, the covariance is exactly 0 and the correlation is null.
+    With a constant side, the covariance is exactly 0 and the correlation is null. A row with nothing but
+    its key is allowed, and keeps that key in the result.
     """
     together = f"OVER (PARTITION BY {', '.join(key)})"
     moved = extend(partials, {f"d{side}": f"pivot_{side} - max_by(pivot_{side}, n) {together}" for side in "xy"})
@@ -100,7 +113,7 @@ def merge_sums(partials: DataFrame, key: Sequence[str] = ("first", "second")) ->
         centred,
         key,
         {
-            "pair_count": "bigint(n)",
+            "pair_count": "bigint(coalesce(n, 0))",
             "mean_x": "mean_x",
             "covariance": f"IF({varies}, xy / n, 0D)",
             "correlation": f"IF({varies}, greatest(-1D, least(1D, xy / sqrt(xx) / sqrt(yy))), NULL)",

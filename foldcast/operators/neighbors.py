@@ -1,12 +1,14 @@
 """Mutual information from nearest neighbours: the first estimator of Kraskov, Stögbauer and Grassberger (2004).
 
 Neighbours in the plane of a product and a target would need one two-dimensional partitioning of the table per
-product. Instead the rows are shuffled once into random shards of bounded size. Each is a fair sample of the
-table, every row is in exactly one, and the shards' estimates are averaged by their rows.
+product. Instead the rows are shuffled once into random shards of bounded size. Each is a fair sample of the table,
+every row is in exactly one, the search within a shard is exact, and the estimates are averaged by their rows.
+That agrees with a search over all rows unless a product fixes its target almost without noise. The estimate then
+grows with the logarithm of the rows searched, so it is lower than over all rows, but still ranks at the top.
 """
 
 from collections.abc import Sequence
-from math import ceil
+from math import ceil, isqrt
 
 import numpy as np
 import pyarrow as pa
@@ -15,79 +17,98 @@ from pyspark.sql import DataFrame
 
 from foldcast.operators.batches import fill_zero
 from foldcast.operators.binned_information import Probe
-from foldcast.operators.frames import aggregate, into_shards
+from foldcast.operators.frames import aggregate, project, shard_number
 from foldcast.session import ship_package
 
 NEIGHBORS = 3
-MIN_SHARD_ROWS = 4_096
-MAX_SHARD_ROWS = 65_536
-PREFERRED_SHARDS = 16
+SHARD_ROWS = 200_000
 _TIE_NOISE = 1e-10
-_CELLS_AT_ONCE = 1 << 15
-
-
-def _prepare(values: np.ndarray, random: np.random.Generator) -> np.ndarray:
-    """Unit variance, with negligible noise that breaks ties."""
-    return (values - values.mean()) / values.std() + _TIE_NOISE * random.standard_normal(len(values))
-
-
-def _neighbor_distances(x: np.ndarray, y: np.ndarray, k: int) -> np.ndarray:
+_CELLS_AT_ONCE = 1 << 13
+
+
+def _inverse(order: np.ndarray) -> np.ndarray:
+    places = np.empty_like(order)
+    places[order] = np.arange(len(order))
+    return places
+
+
+class _Axis:
+    """One coordinate of the points, scaled to unit variance, with negligible noise that breaks ties."""
+
+    def __init__(self, values: np.ndarray, random: np.random.Generator):
+        self.values = (values - values.mean()) / values.std() + _TIE_NOISE * random.standard_normal(len(values))
+        self.order = np.argsort(self.values)
+        self.line, self.ranks = self.values[self.order], _inverse(self.order)
+
+    def others_within(self, radius: np.ndarray) -> np.ndarray:
+        """How many other points lie strictly within each point's radius, in the order of `line`."""
+        reach = radius[self.order]
+        # Stop just short of the radius, so that rounding cannot count the neighbour that set it.
+        reach = np.maximum(0, reach - 2 * np.spacing(np.abs(self.line) + reach))
+        return np.searchsorted(self.line, self.line + reach, "right") - np.searchsorted(self.line, self.line - reach) - 1
+
+
+class _Sweep:
+    """The points cut into strips of `width` points across one axis, each strip sorted along the other axis."""
+
+    def __init__(self, along: _Axis, across: _Axis, width: int, stagger: int = 0):
+        strip = ((across.ranks + stagger) // width).astype(np.uint16)
+        order = along.order[np.argsort(strip[along.order], kind="stable")]
+        self.along, self.across, self.strip = along.values[order], across.values[order], strip[order]
+        self.places = _inverse(order)
+        borders = np.concatenate([[-np.inf], across.line[width - stagger :: width], [np.inf]])
+        self.room = np.minimum(self.across - borders[self.strip], borders[self.strip + 1] - self.across)
+
+    def covered(self, points: np.ndarray, reach: int) -> np.ndarray:
+        """The distance within which each point finds all others among the `reach` on either side of it."""
+        gaps = np.where(self.strip[reach:] == self.strip[:-reach], self.along[reach:] - self.along[:-reach], np.inf)
+        covered = self.room.copy()
+        for side in (covered[reach:], covered[:-reach]):
+            np.minimum(side, gaps, out=side)
+        return covered[self.places[points]]
+
+    def kth_distance(self, points: np.ndarray, reach: int, k: int) -> np.ndarray:
+        """Each point's distance to the k-th nearest of the `reach` on either side of it."""
+        lines = (np.pad(line, reach, constant_values=np.inf) for line in (self.along, self.across))
+        windows, found = [sliding_window_view(line, 2 * reach + 1) for line in lines], []
+        for spots in np.array_split(self.places[points], 1 + len(points) * reach // _CELLS_AT_ONCE):
+            first, second = (window[spots] for window in windows)
+            gaps = np.maximum(np.abs(first - first[:, reach, None]), np.abs(second - second[:, reach, None]))
+            found.append(np.partition(gaps, k, axis=1)[:, k])
+        return np.concatenate(found)
+
+
+def _neighbor_distances(x: _Axis, y: _Axis, k: int) -> np.ndarray:
     """Each point's exact distance, in the maximum norm, to its k-th nearest neighbour.
 
-    A point looks at the `reach` points on either side of it along one axis. That settles it if the distance
-    found is within the stretch covered; the others try again with twice the reach.
+    A point searches the sweep that covers the widest distance around it, which settles it if the neighbour found
+    lies within that distance. The others try again with twice the reach.
     """
-    orders = [np.argsort(x), np.argsort(y)]
-    places = [np.argsort(order) for order in orders]
-    distances, unsettled, reach = np.empty(len(x)), np.arange(len(x)), max(k, int(np.sqrt(len(x))))
+    size = len(x.values)
+    sweeps = [_Sweep(x, y, size), _Sweep(y, x, size)]
+    for width in (2 * isqrt(size), 8 * isqrt(size)):
+        sweeps += [_Sweep(x, y, width), _Sweep(x, y, width, width // 2)]
+    distances, unsettled, reach = np.empty(size), np.arange(size), 5 * k
     while len(unsettled):
-        along, across = (
-            [np.pad(values[order], reach, constant_values=(-np.inf, np.inf)) for values, order in zip(axes, orders)]
-            for axes in ((x, y), (y, x))
-        )
-        spots = [place[unsettled] for place in places]
-        covered = np.array(
-            [
-                np.minimum(line[spot + reach] - line[spot], line[spot + 2 * reach] - line[spot + reach])
-                for line, spot in zip(along, spots)
-            ]
-        )
-        for axis in (0, 1):
-            chosen = covered.argmax(axis=0) == axis
-            distances[unsettled[chosen]] = _kth_nearby(along[axis], across[axis], spots[axis][chosen], reach, k)
+        covered = np.array([sweep.covered(unsettled, reach) for sweep in sweeps])
+        choice = covered.argmax(axis=0)
+        for number in np.unique(choice):
+            points = unsettled[choice == number]
+            distances[points] = sweeps[number].kth_distance(points, reach, k)
         unsettled, reach = unsettled[distances[unsettled] > covered.max(axis=0)], 2 * reach
     return distances
 
 
-def _kth_nearby(along: np.ndarray, across: np.ndarray, spots: np.ndarray, reach: int, k: int) -> np.ndarray:
-    """The k-th smallest distance from the middle of each window that starts at one of the spots."""
-    windows = [sliding_window_view(line, 2 * reach + 1) for line in (along, across)]
-    found, step = np.empty(len(spots)), max(1, _CELLS_AT_ONCE // (2 * reach))
-    for start in range(0, len(spots), step):
-        first, second = (window[spots[start : start + step]] for window in windows)
-        gaps = np.maximum(np.abs(first - first[:, reach, None]), np.abs(second - second[:, reach, None]))
-        gaps.partition(k, axis=1)
-        found[start : start + step] = gaps[:, k]
-    return found
-
-
 def kraskov_information(x: np.ndarray, y: np.ndarray, random: np.random.Generator, k: int = NEIGHBORS) -> float:
     """The estimate in nats for one sample. It may be slightly negative; constants give 0."""
     if len(x) <= k or np.ptp(x) == 0 or np.ptp(y) == 0:
         return 0.0
-    x, y = _prepare(x, random), _prepare(y, random)
-    radius = _neighbor_distances(x, y, k)
+    axes = _Axis(x, random), _Axis(y, random)
+    radius = _neighbor_distances(*axes, k)
     # harmonic[n] is digamma(n + 1) up to a constant that cancels.
     harmonic = np.concatenate([[0.0], np.cumsum(1 / np.arange(1, len(x)))])
-    information = harmonic[len(x) - 1] + harmonic[k - 1]
-    for values in (x, y):
-        order = np.argsort(values)
-        line, reach = values[order], radius[order]
-        # Stop just short of the neighbour, so that rounding cannot count it.
-        reach = np.maximum(0, reach - 2 * np.spacing(np.abs(line) + reach))
-        others = np.searchsorted(line, line + reach, side="right") - np.searchsorted(line, line - reach) - 1
-        information -= harmonic[others].mean()
-    return float(information)
+    crowding = sum(harmonic[axis.others_within(radius)].mean() for axis in axes)
+    return float(harmonic[len(x) - 1] + harmonic[k - 1] - crowding)
 
 
 def neighbor_information(training: DataFrame, probes: Sequence[Probe]) -> dict[int, dict[Probe, float]]:
@@ -95,25 +116,32 @@ def neighbor_information(training: DataFrame, probes: Sequence[Probe]) -> dict[i
 
     Shards and noise follow from the row ids, so a rerun gives the same result.
     """
-    shards = {
-        fold_no: max(ceil(size / MAX_SHARD_ROWS), min(PREFERRED_SHARDS, size // MIN_SHARD_ROWS))
-        for fold_no, size in training.groupBy("fold_no").count().collect()
-    }
+    shards = {fold_no: ceil(size / SHARD_ROWS) for fold_no, size in training.groupBy("fold_no").count().collect()}
     if not shards:
         return {}
     columns = sorted({name for probe in probes for name in probe})
+    # With fewer shards than cores, each shard's probes are divided among several tasks.
+    lanes = min(len(probes), ceil(training.sparkSession.sparkContext.defaultParallelism / sum(shards.values())))
 
     def estimate(shard: pa.Table) -> pa.Table:
         shard = shard.sort_by("obs_id")
-        values = {name: shard[name].fill_null(0.0).to_numpy() for name in columns}
-        random = np.random.default_rng(abs(shard["obs_id"][0].as_py()))
-        found = [kraskov_information(fill_zero(values[a] * values[b]), values[y], random) for a, b, y in probes]
-        same = {"fold_no": shard["fold_no"][0].as_py(), "size": len(shard)}
-        return pa.Table.from_pylist([{**same, "probe_no": index, "nats": nats} for index, nats in enumerate(found)])
+        (first,) = shard[:1].to_pylist()
+        values, found = {name: shard[name].fill_null(0.0).to_numpy() for name in columns}, []
+        for probe_no in range(first["_task"] % lanes, len(probes), lanes):
+            a, b, target = (values[name] for name in probes[probe_no])
+            nats = kraskov_information(fill_zero(a * b), target, np.random.default_rng([abs(first["obs_id"]), probe_no]))
+            found.append({"fold_no": first["fold_no"], "size": len(shard), "probe_no": probe_no, "nats": nats})
+        return pa.Table.from_pylist(found)
 
     ship_package(training.sparkSession)
-    sharded = into_shards(training.select("fold_no", "obs_id", *columns), shards).groupBy("_shard")
-    estimates = sharded.applyInArrow(estimate, "fold_no bigint, size bigint, probe_no bigint, nats double")
+    first_task = f"{shard_number(shards)} * {lanes}"
+    tasks = {"_task": f"explode(sequence({first_task}, {first_task} + {lanes - 1}))"}
+    estimates = (
+        project(training, ["fold_no", "obs_id", *columns], tasks)
+        .repartitionById(sum(shards.values()) * lanes, "_task")
+        .groupBy("_task")
+        .applyInArrow(estimate, "fold_no bigint, size bigint, probe_no bigint, nats double")
+    )
     # Decimals add up to the same total in any order.
     mean = "double(sum(CAST(nats * size AS decimal(28, 12)))) / sum(size)"
     information = {fold_no: {} for fold_no in shards}

@@ -1,16 +1,16 @@
 """Exact positions, ranks and windows over ordered rows, without sorting any whole series in one task.
 
-A sample of keys cuts the order into many thin *slices*. A pass over the key columns then counts the rows that
-each series has in each slice, but only for series that a cut runs through, so there are at most two such *runs*
-per cut. Their running totals tell where every run starts. Consecutive runs form *blocks* of even size, and a
-block that needs history also receives the runs just before it. The full rows are thus shuffled once, by series
-and block, and everything else happens within a block.
+A sample of keys cuts every long series into thin *slices*; short series stay whole. A pass over the key columns then
+counts the *run* of rows that each long series has in each slice, and the running totals tell where every run starts.
+Consecutive runs form *blocks* of even size, and a block that needs history also receives the runs just before it.
+The full rows are thus shuffled once, by series and block, and everything else happens within a block.
 
 The sample only decides where the work is divided; every row is processed and no result depends on it.
 Key columns hold numbers or text and are never null. The order columns must identify a row within its series,
 so drop or count copies first.
 """
 
+from collections import Counter
 from collections.abc import Iterable, Sequence
 
 import numpy as np
@@ -22,12 +22,12 @@ from pyspark.sql import functions as F
 from foldcast.functions.expressions import constant, literal, precedes
 from foldcast.operators.frames import aggregate, extend, project
 from foldcast.schema import ddl
-from foldcast.session import local_table, shuffle_width
+from foldcast.session import shuffle_width
 
 MIN_SLICE_ROWS = 64
 MAX_SLICES = (1 << 18) - 1
 SLICES_PER_BLOCK = 16
-BLOCKS_PER_TASK = 4
+BLOCKS_PER_TASK = 8
 
 
 class _Slices:
@@ -38,7 +38,9 @@ class _Slices:
         self.spark = rows.sparkSession
         self.key_types = dict(rows.select(*by, *order).dtypes)
         sample = self._sample_keys(rows)
-        self.cuts = sorted(tuple(row[name] for name in self.key_types) for row in sample)
+        keys = sorted(tuple(row[name] for name in self.key_types) for row in sample)
+        per_series = Counter(key[: len(by)] for key in keys)
+        self.cuts = [key for key in keys if per_series[key[: len(by)]] > SLICES_PER_BLOCK]
         self.slice_rows = MIN_SLICE_ROWS * max(1, sum(row["_drawn"] for row in sample)) // max(1, len(sample))
         self.rows = self._with_slice(rows)
 
@@ -68,19 +70,15 @@ class _Slices:
     def runs(self, total: str) -> pd.DataFrame:
         """An integer aggregate per run, in order. ``_series`` numbers the series that the runs belong to."""
         rows = self.rows
-        if self.by:
-            cut_series = local_table(
-                self.spark,
-                {cut[: len(self.by)] for cut in self.cuts},
-                ddl({name: self.key_types[name] for name in self.by}),
-            )
-            rows = rows.join(F.broadcast(cut_series), self.by, "left_semi")
+        for index, name in enumerate(self.by):
+            long_series = sorted({literal(cut[index]) for cut in self.cuts})
+            rows = rows.where(f"{name} IN ({', '.join(long_series)})" if long_series else "false")
         totals = aggregate(rows, [*self.by, "_slice"], {"_total": f"bigint({total})"})
         runs = totals.toArrow().to_pandas().sort_values([*self.by, "_slice"], ignore_index=True)
         return runs.assign(_series=runs.groupby(self.by).ngroup() if self.by else 0)
 
     def attach(self, runs: pd.DataFrame, values: Sequence[str]) -> DataFrame:
-        """The rows with their run's integer values; null for series that no cut runs through."""
+        """The rows with their run's integer values; null for short series."""
         key_types = {name: self.key_types[name] for name in self.by} | {"_slice": "int"}
         schema = key_types | dict.fromkeys(values, "bigint")
         table = pa.Table.from_pandas(runs[list(schema)], preserve_index=False)

@@ -5,8 +5,8 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from foldcast.functions.expressions import number, text
-from foldcast.operators.frames import extend, per_column, stack, top_rows
+from foldcast.functions.expressions import number
+from foldcast.operators.frames import cells_of, of_column, per_column, project, top_rows
 from foldcast.operators.quantiles import exact_quantiles
 
 FENCE_WIDTH = 1.5
@@ -14,29 +14,34 @@ FENCE_WIDTH = 1.5
 TOLERANCE = 1e-9
 HIGH_OUTLIER_PCT = 5
 
+_FENCES = ("lower_fence", "upper_fence")
+
 
 class Quartiles(NamedTuple):
-    """A column's quartiles, with SQL for its fences. Everything is null for a column without values."""
+    """None throughout for a column without values."""
 
     q1: float | None = None
     median_value: float | None = None
     q3: float | None = None
 
-    def columns(self) -> dict[str, str]:
-        return {name: number(value) for name, value in self._asdict().items()}
+    @property
+    def lower_fence(self) -> float | None:
+        return None if self.q1 is None else self.q1 - FENCE_WIDTH * (self.q3 - self.q1)
+
+    @property
+    def upper_fence(self) -> float | None:
+        return None if self.q3 is None else self.q3 + FENCE_WIDTH * (self.q3 - self.q1)
 
-    def fences(self) -> dict[str, str]:
-        reach = f"{number(FENCE_WIDTH)} * ({number(self.q3)} - {number(self.q1)})"
-        return {"lower_fence": f"({number(self.q1)} - {reach})", "upper_fence": f"({number(self.q3)} + {reach})"}
 
-    def is_low(self, value: str) -> str:
-        return f"{value} < {self.fences()['lower_fence']} - {number(TOLERANCE)}"
+def quartile_columns(quartiles: Mapping[str, Quartiles], names: Sequence[str] = Quartiles._fields) -> dict[str, str]:
+    """For the cells of the quartiles' columns: expressions for the named attributes of their own column."""
+    return {name: of_column((getattr(box, name) for box in quartiles.values()), "double") for name in names}
 
-    def is_high(self, value: str) -> str:
-        return f"{value} > {self.fences()['upper_fence']} + {number(TOLERANCE)}"
 
-    def is_outlier(self, value: str) -> str:
-        return f"({self.is_low(value)} OR {self.is_high(value)})"
+def outside_fences(quartiles: Mapping[str, Quartiles]) -> tuple[str, str]:
+    """For the cells of the quartiles' columns: the conditions for a low and for a high outlier."""
+    lower, upper = quartile_columns(quartiles, _FENCES).values()
+    return f"value < {lower} - {number(TOLERANCE)}", f"value > {upper} + {number(TOLERANCE)}"
 
 
 def exact_quartiles(rows: DataFrame, columns: Sequence[str]) -> dict[str, Quartiles]:
@@ -52,22 +57,19 @@ def approximate_quartiles(rows: DataFrame, columns: Sequence[str], accuracy: int
 
 def count_outliers(rows: DataFrame, quartiles: Mapping[str, Quartiles]) -> DataFrame:
     """Per column: its quartiles, fences, outlier counts and whiskers."""
-
-    def figures(x: str) -> dict[str, str]:
-        box = quartiles[x]
-        regular = f"IF({box.is_outlier(x)}, NULL, {x})"
-        return {
-            "value_count": f"count({x})",
-            **box.columns(),
-            **box.fences(),
-            "low_outliers": f"count_if({box.is_low(x)})",
-            "high_outliers": f"count_if({box.is_high(x)})",
-            "whisker_low": f"least(min({regular}), {number(box.q1)})",
-            "whisker_high": f"greatest(max({regular}), {number(box.q3)})",
-            "row_count": "count(*)",
-        }
-
-    return extend(per_column(rows, quartiles, figures), {"outlier_count": "low_outliers + high_outliers"})
+    box, (low, high) = quartile_columns(quartiles, [*Quartiles._fields, *_FENCES]), outside_fences(quartiles)
+    regular = f"IF({low} OR {high}, NULL, value)"
+    figures = {
+        "value_count": "count(value)",
+        **box,
+        "outlier_count": f"count_if({low}) + count_if({high})",
+        "low_outliers": f"count_if({low})",
+        "high_outliers": f"count_if({high})",
+        "whisker_low": f"least(min({regular}), {box['q1']})",
+        "whisker_high": f"greatest(max({regular}), {box['q3']})",
+        "row_count": "count(is_row)",
+    }
+    return per_column(rows, quartiles, figures)
 
 
 def rank_outliers(counts: DataFrame, column_count: int) -> DataFrame:
@@ -94,12 +96,9 @@ def boxplots(counts: DataFrame, top: int = 4) -> DataFrame:
 
 def outlier_cells(rows: DataFrame, quartiles: Mapping[str, Quartiles], keep: Sequence[str]) -> DataFrame:
     """One row per outlying value: the kept columns, ``column_name``, ``cell_value`` and its ``side``."""
-    cells = (
-        {
-            "column_name": text(x),
-            "cell_value": x,
-            "side": f"CASE WHEN {box.is_low(x)} THEN 'low' WHEN {box.is_high(x)} THEN 'high' END",
-        }
-        for x, box in quartiles.items()
+    low, high = outside_fences(quartiles)
+    return project(
+        cells_of(rows, quartiles, keep).where(f"{low} OR {high}"),
+        keep,
+        {"column_name": of_column(quartiles, "string"), "cell_value": "value", "side": f"IF({low}, 'low', 'high')"},
     )
-    return stack(rows, keep, cells).where("side IS NOT NULL")

@@ -1,6 +1,6 @@
 """Exact quantiles of many columns, found by narrowing histograms instead of sorting.
 
-The first scan counts the values in the cells of a fixed logarithmic grid, which tells the cell that holds each
+The first scan counts the values in the cells of a fixed grid, which tells the cell that holds each
 wanted rank. Every further scan divides just those cells more finely, until the rank is the first or last of its
 cell or the cell holds a single value. Only counts are shuffled, repeated values collapse at once, and each scan
 shrinks the cells about a thousandfold or more, so even a huge table takes three or four.
@@ -16,8 +16,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foldcast.functions.expressions import array_of, equal_width_bin
-from foldcast.operators.frames import aggregate, extend
+from foldcast.functions.expressions import equal_width_bin
+from foldcast.operators.frames import aggregate, cells_of, extend
 from foldcast.session import local_table
 
 # The most histogram rows that one narrowing scan returns.
@@ -34,8 +34,12 @@ class _Range(NamedTuple):
 
 
 def _grid(value: str) -> str:
-    """A monotone cell number. All doubles fit into about 360,000 cells, and real columns fill a few thousand."""
-    return f"int(floor(signum({value}) * log1p(abs({value})) * 256))"
+    """A monotone cell number. All doubles fit into about 400,000 cells, and real columns fill a few thousand.
+
+    Roots are much cheaper than logarithms, so those only serve the large values.
+    """
+    size = f"abs({value})"
+    return f"int(signum({value}) * IF({size} < 65536, sqrt(sqrt({size})) * 1024, 16384 + ln({size}) * 256))"
 
 
 def _histograms(cells: DataFrame) -> dict[int, pd.DataFrame]:
@@ -81,8 +85,7 @@ def _order_statistics(
 
 def exact_quantiles(rows: DataFrame, columns: Sequence[str], shares: Sequence[float]) -> dict[str, list[float]]:
     """The linearly interpolated quantiles of each column that has values. Values are finite or null."""
-    values = rows.selectExpr(f"posexplode({array_of(columns)}) AS (column_no, value)").where("value IS NOT NULL")
-    values = extend(values, {"cell": _grid("value")})
+    values = extend(cells_of(rows, columns).where("value IS NOT NULL"), {"cell": _grid("value")})
     histograms = _histograms(values.withColumnRenamed("column_no", "range_no"))
     places = {
         column: [share * (int(cells["size"].sum()) - 1) for share in shares] for column, cells in histograms.items()

@@ -4,8 +4,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from foldcast.functions.expressions import number
-from foldcast.operators.frames import aggregate, extend, per_column
+from foldcast.functions.expressions import number, text
+from foldcast.operators.frames import aggregate, extend, stack
 from foldcast.operators.ordering import number_rows
 from foldcast.operators.rolling import with_gradient
 from foldcast.schema import SERIES, TIME_ORDER
@@ -59,10 +59,9 @@ def _share_among_blocks(placed: DataFrame, block_rows: int) -> DataFrame:
 
 def shift_check(blocks: DataFrame, targets: Sequence[str]) -> DataFrame:
     """Per target: whether its block means range further than its average deviation within a block."""
-    return per_column(
-        blocks,
-        targets,
-        lambda y: {
+    checks = (
+        {
+            "target_name": text(y),
             "block_count": "count(*)",
             "min_mean": f"min({y}_mean)",
             "max_mean": f"max({y}_mean)",
@@ -70,9 +69,10 @@ def shift_check(blocks: DataFrame, targets: Sequence[str]) -> DataFrame:
             "max_std": f"max({y}_std)",
             "avg_std": f"avg({y}_std)",
             "shifted": f"(max({y}_mean) - min({y}_mean) > avg({y}_std)) IS TRUE",
-        },
-        "target_name",
+        }
+        for y in targets
     )
+    return stack(blocks, [], checks)
 
 
 def day_regimes(rows: DataFrame, signal: str = "a", factor: float = VOLATILE_FACTOR) -> DataFrame:

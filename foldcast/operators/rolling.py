@@ -187,26 +187,32 @@ def continue_frozen(
     """
     last = materialize(_tail_figures(tails, spec, by).drop(*(f"_{x}_tail" for x in spec.temporal)))
     found = join_lookup(_after_tails(tails, rows, row_id, STATISTICS, spec, by), last, by, "left")
-    wanted = {name: value for x in spec.temporal for name, value in _frozen_features(x, spec).items()}
-    return project(found, rows.columns, wanted)
+    held = {name: value for x in spec.temporal for name, value in _frozen_statistics(x).items()}
+    wanted = {}
+    for x in spec.temporal:
+        wanted |= {
+            f"{x}_lag{spec.period}": f"_{x}_mean",
+            f"{x}_roll_mean": f"_{x}_mean",
+            f"{x}_roll_std": f"_{x}_std",
+            f"{x}_roll_range": f"_{x}_range",
+            f"{x}_roll_zscore": f"coalesce(({x} - _{x}_mean) / (_{x}_std + {features.EPSILON}), 0D)",
+            f"{x}_seasonal_diff": f"IF(_tail_rows >= {spec.period}, {x} - _{x}_past, 0D)",
+        }
+    size = f"least({spec.window}, _position + 1)"
+    phase = {
+        "_moving": f"(_position - _seen_rows < {spec.window}) IS TRUE",
+        "_size": f"double({size})",
+        "_to_population": f"sqrt(1 - 1 / {size})",
+    }
+    return project(extend(extend(found, phase), held), rows.columns, wanted)
 
 
-def _frozen_features(x: str, spec: FeatureSpec) -> dict[str, str]:
-    def by_case(without_tail: str, frozen: str, with_null: str, moving: str) -> str:
-        return (
-            f"CASE WHEN _seen_rows IS NULL THEN {without_tail} "
-            f"WHEN _position - _seen_rows >= {spec.window} THEN {frozen} "
-            f"WHEN _{x}_count < least({spec.window}, _position + 1) THEN {with_null} ELSE {moving} END"
-        )
+def _frozen_statistics(x: str) -> dict[str, str]:
+    def either(moving: str, frozen: str) -> str:
+        return f"IF(_moving, IF(_{x}_count = _size, {moving}, NULL), {frozen})"
 
-    population_std = f"IF(_{x}_range > 0, _{x}_std * sqrt(try_divide(_{x}_count - 1, _{x}_count)), 1D)"
-    mean = by_case("0D", f"_{x}_last_mean", "NULL", f"_{x}_mean")
-    std = by_case("1D", f"_{x}_last_std", "1D", population_std)
     return {
-        f"{x}_lag{spec.period}": mean,
-        f"{x}_roll_mean": mean,
-        f"{x}_roll_std": std,
-        f"{x}_roll_range": by_case("0D", f"coalesce(_{x}_last_max - _{x}_last_min, 0D)", "0D", f"_{x}_range"),
-        f"{x}_roll_zscore": f"coalesce(({x} - {mean}) / ({std} + {features.EPSILON}), 0D)",
-        f"{x}_seasonal_diff": f"IF(_tail_rows >= {spec.period}, {x} - _{x}_past, 0D)",
+        f"_{x}_mean": either(f"_{x}_mean", f"IF(_seen_rows IS NULL, 0D, _{x}_last_mean)"),
+        f"_{x}_std": f"coalesce({either(f'IF(_{x}_std > 0, _{x}_std * _to_population, 1D)', f'_{x}_last_std')}, 1D)",
+        f"_{x}_range": f"coalesce({either(f'_{x}_range', f'_{x}_last_max - _{x}_last_min')}, 0D)",
     }

@@ -9,8 +9,9 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from foldcast.functions.expressions import array_of, number, switch
+from foldcast.functions.expressions import array_of
 from foldcast.operators.frames import extend
+from foldcast.session import local_table
 
 
 class Scaling(NamedTuple):
@@ -39,14 +40,10 @@ def fit_scaling(training: DataFrame, vector: Column) -> dict[int, Scaling]:
 
 def standardize(rows: DataFrame, columns: Sequence[str], scalings: Mapping[int, Scaling]) -> DataFrame:
     """Replace the columns by their standardised, zero-filled values, and drop folds that were not fitted."""
-    if not scalings:
-        return rows.limit(0)
-
-    def scaled(index: int, scaling: Scaling) -> str:
-        return f"(coalesce({columns[index]}, 0D) - {number(scaling.means[index])}) / {number(scaling.scales[index])}"
-
-    values = {
-        name: switch("fold_no", {fold_no: scaled(index, scaling) for fold_no, scaling in scalings.items()})
-        for index, name in enumerate(columns)
-    }
-    return extend(rows.where(F.col("fold_no").isin(*scalings)), values)
+    per_fold = local_table(
+        rows.sparkSession,
+        [(fold_no, *scaling) for fold_no, scaling in scalings.items()],
+        "fold_no int, _means array<double>, _scales array<double>",
+    )
+    scaled = {x: f"(coalesce({x}, 0D) - get(_means, {at})) / get(_scales, {at})" for at, x in enumerate(columns)}
+    return extend(rows.join(F.broadcast(per_fold), "fold_no"), scaled).select(rows.columns)

@@ -7,7 +7,7 @@ from math import ceil
 from pyspark.sql import DataFrame
 
 from foldcast.functions.expressions import number, text
-from foldcast.operators.frames import aggregate, extend, per_column, stack, top_rows
+from foldcast.operators.frames import aggregate, cells_of, extend, of_column, project, stack, top_rows
 from foldcast.operators.splits import share_of
 from foldcast.session import local_table
 
@@ -24,21 +24,18 @@ def frequent_values(rows: DataFrame, columns: Sequence[str], share: float = SPIK
     The sketch's counts err by less than a twentieth of that share, so values under 0.9 times it never appear.
     """
     most = ceil(1 / share) + 2
-    sketches = per_column(
-        rows,
-        columns,
-        lambda x: {"top": f"approx_top_k({_unsigned_zero(x)}, {most}, {100 * most})", "row_count": "count(*)"},
-        "feature_name",
-    )
+    tops = {x: f"approx_top_k({_unsigned_zero(x)}, {most}, {100 * most})" for x in columns}
+    sketches = stack(rows, [], ({"feature_name": text(x), "top": tops[x], "row_count": "count(*)"} for x in columns))
     values = sketches.selectExpr("feature_name", "inline(top) AS (spike_value, estimated_count)", "row_count")
     return values.where(f"spike_value IS NOT NULL AND estimated_count > {number(0.95 * share)} * row_count")
 
 
 def commonest_values(rows: DataFrame, columns: Sequence[str], top: int) -> DataFrame:
     """Each column's `top` commonest values with their exact counts; ties go to the smaller value."""
-    cells = stack(rows, [], ({"feature_name": text(x), "spike_value": _unsigned_zero(x)} for x in columns))
-    counts = aggregate(cells.dropna(), ["feature_name", "spike_value"], {"value_count": "count(*)"})
-    return top_rows(counts, "value_count DESC, spike_value", top, ["feature_name"])
+    cells = project(cells_of(rows, columns).dropna(), ["column_no"], {"spike_value": _unsigned_zero("value")})
+    counts = aggregate(cells, cells.columns, {"value_count": "count(*)"})
+    commonest = top_rows(counts, "value_count DESC, spike_value", top, ["column_no"])
+    return extend(commonest, {"feature_name": of_column(columns, "string")})
 
 
 def spike_values(rows: DataFrame, columns: Sequence[str], top: int, share: float = SPIKE_SHARE) -> DataFrame:
@@ -53,7 +50,7 @@ def spike_values(rows: DataFrame, columns: Sequence[str], top: int, share: float
     row_count = suspects[0].row_count
     counts = commonest_values(rows, sorted({suspect.feature_name for suspect in suspects}), top)
     return (
-        extend(counts, {"peak": "max(value_count) OVER (PARTITION BY feature_name)"})
+        extend(counts, {"peak": "max(value_count) OVER (PARTITION BY column_no)"})
         .where(f"peak > {share_of(row_count, share)}")
         .selectExpr("feature_name", "rank_no", "spike_value", "value_count", f"value_count / {row_count} AS row_share")
     )

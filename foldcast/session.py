@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from foldcast.sources.files import write_bytes
+from foldcast.sources.files import qualified, write_bytes
 
 _setup_lock = threading.RLock()
 _shipped_to: set[str] = set()
@@ -27,6 +27,7 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
         map={
             "spark.ui.enabled": "false",
             "spark.sql.session.timeZone": "UTC",
+            "spark.sql.codegen.cache.maxEntries": "1000",
             "spark.python.unix.domain.socket.enabled": "true",
             "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
             **(settings or {}),
@@ -95,5 +96,5 @@ def ship_package(spark: SparkSession) -> None:
                 bundle.write(source, source.relative_to(package.parent))
         path = f"{new_folder(spark, package.name)}.zip"
         write_bytes(spark, path, archive.getvalue())
-        spark.sparkContext.addPyFile(path)
+        spark.sparkContext.addPyFile(qualified(spark, path))
         _shipped_to.add(application)

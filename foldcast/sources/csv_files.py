@@ -24,9 +24,12 @@ VERDICTS = ("blank", "bad_header", "bad_width", "bad_time", "bad_number", "accep
 SERIES_IN_PATH = r"/s([0-9]{1,18})/[^/]*$"
 TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true", "pathGlobFilter": "*.{csv,csv.gz}"}
 
-_PADDING = " \r\ufeff"
+_BYTE_ORDER_MARK = "\ufeff"
+_PADDING = f" \r{_BYTE_ORDER_MARK}"
+_NUMBER = r"[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+"
+_MEASURE = rf"[{_PADDING}]*+(?:{_NUMBER}|(?i:{'|'.join(MISSING_SPELLINGS)}))[{_PADDING}]*+"
+_ALL_MEASURES = rf"\A{_MEASURE}(?:,{_MEASURE})*\z"
 _TIME = r"\A[0-9]{1,18}\z"
-_NUMBER = r"\A[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+\z"
 
 
 def _trimmed(value: str) -> str:
@@ -78,32 +81,31 @@ def file_headers(lines: DataFrame) -> DataFrame:
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add each line's ``verdict`` ('header' or one of `VERDICTS`), its tick and measures, and ``bad_columns``."""
     joined = join_lookup(lines, materialize(file_headers(lines)), ["file_name"])
-    fields = extend(
+    # The measures are put into schema order and joined again, so that one pattern and one cast serve them all.
+    arranged = extend(
         extend(joined, {"fields": "split(raw_line, ',', -1)"}),
         {
             "field_count": "size(fields)",
-            **{f"{x}_text": _trimmed(f"get(fields, places[{index}])") for index, x in enumerate(("tick", *MEASURES))},
+            "time_text": _trimmed("get(fields, places[0])"),
+            "measures": f"array_join(transform(slice(places, 2, {len(MEASURES)}), at -> get(fields, at)), ',')",
         },
     )
-    cast = extend(
-        fields,
-        {
-            "tick": f"IF(tick_text RLIKE {text(_TIME)}, try_cast(tick_text AS bigint), NULL)",
-            **{x: f"IF({x}_text RLIKE {text(_NUMBER)}, try_cast({x}_text AS double), NULL)" for x in MEASURES},
-        },
-    )
-    spellings = ", ".join(map(text, MISSING_SPELLINGS))
-    unreadable = " OR ".join(f"{x} IS NULL AND lower({x}_text) NOT IN ({spellings})" for x in MEASURES)
+    numbers = f"try_cast(split(replace(measures, {text(_BYTE_ORDER_MARK)}, ''), ',', -1) AS array<double>)"
     verdict = f"""CASE
         WHEN line_id = header_line_id THEN 'header'
-        WHEN coalesce({_trimmed("raw_line")}, '') = '' THEN 'blank'
+        WHEN raw_line IS NULL OR field_count = 1 AND {_trimmed("raw_line")} = '' THEN 'blank'
         WHEN bad_columns != '' THEN 'bad_header'
         WHEN field_count != width THEN 'bad_width'
-        WHEN tick IS NULL THEN 'bad_time'
-        WHEN {unreadable} THEN 'bad_number'
+        WHEN time_text NOT RLIKE {text(_TIME)} THEN 'bad_time'
+        WHEN measures NOT RLIKE {text(_ALL_MEASURES)}
+            OR array_contains(numbers, double('inf')) OR array_contains(numbers, double('-inf')) THEN 'bad_number'
         ELSE 'accepted' END"""
-    typed = extend(cast, {x: finite(x) for x in MEASURES})
-    return project(typed, [*lines.columns, "bad_columns", "tick", *MEASURES], {"verdict": verdict})
+    values = {name: finite(f"get(numbers, {index})") for index, name in enumerate(MEASURES)}
+    return project(
+        extend(arranged, {"numbers": numbers}),
+        [*lines.columns, "bad_columns"],
+        {"tick": "try_cast(time_text AS bigint)", **values, "verdict": verdict},
+    )
 
 
 def sort_out(lines: DataFrame) -> tuple[DataFrame, DataFrame]:

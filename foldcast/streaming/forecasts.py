@@ -4,8 +4,6 @@ Both jobs upsert each batch into a table of the current forecasts and then recom
 touched. A replaced forecast thus drops out by itself, and one that is read twice counts once.
 """
 
-from collections.abc import Callable, Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 
 from foldcast.operators import blending, forecast_log, scoring
@@ -19,12 +17,6 @@ _FORECAST_KEY = ["obs_id", "model_name"]
 _FORECAST = {"obs_id": "bigint", "model_name": "string", "fold_no": "int", "forecast_id": "bigint", **doubles(PREDICTIONS)}
 
 
-def _touched_by(changes: DataFrame, key: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
-    """Narrows rows to the keys that occur in the changes. The first key column is an integer."""
-    keys = materialize(changes.select(*key).distinct())
-    return lambda rows: join_lookup(rows.where(range_of(keys, key[0])), keys, key, "left_semi")
-
-
 class ForecastBlend(StreamJob):
     """Keeps each observation's middle average over the models' current out-of-fold forecasts."""
 
@@ -39,7 +31,8 @@ class ForecastBlend(StreamJob):
     def process(self, batch: DataFrame, batch_no: int) -> None:
         changes = forecast_log.usable(batch)
         self.forecasts.upsert(changes)
-        current = self.forecasts.read(_touched_by(changes, ["obs_id"]))
+        touched, span = changes.select("obs_id").distinct(), range_of(changes, "obs_id")
+        current = self.forecasts.read(lambda rows: rows.where(span).join(touched, "obs_id", "left_semi"))
         panel = blending.gather(current, also={"last_forecast_id": "max(forecast_id)"})
         self.blends.upsert(extend(blending.middle_average(panel, self._fraction), {"batch_no": f"{batch_no}L"}))
 
@@ -63,8 +56,10 @@ class DailyScores(StreamJob):
         nearby = self._observations.where(range_of(batch, "obs_id"))
         changes = materialize(forecast_log.with_truth(forecast_log.out_of_fold(batch), nearby, ["day_no"]))
         self.forecasts.upsert(changes)
-        current = self.forecasts.read(_touched_by(changes, self.scores.key))
-        self.scores.upsert(extend(scoring.score(current, self.scores.key), {"batch_no": f"{batch_no}L"}))
+        key = self.scores.key
+        touched, span = changes.select(*key).distinct(), range_of(changes, "day_no")
+        current = self.forecasts.read(lambda rows: join_lookup(rows.where(span), touched, key, "left_semi"))
+        self.scores.upsert(extend(scoring.score(current, key), {"batch_no": f"{batch_no}L"}))
 
     def result(self) -> DataFrame:
         return self.scores.read().drop("batch_no")

@@ -5,9 +5,8 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from foldcast.functions.expressions import text
-from foldcast.operators.frames import aggregate, extend, project, stack
-from foldcast.operators.outliers import Quartiles
+from foldcast.operators.frames import aggregate, cells_of, extend, of_column, project
+from foldcast.operators.outliers import Quartiles, outside_fences
 from foldcast.schema import LIVE_TICKS, TICK_ORIGIN, TICKS_PER_DAY
 from foldcast.session import in_parallel, materialize
 from foldcast.sources.stores import KeyedTable
@@ -54,21 +53,15 @@ class FeedMonitor(StreamJob):
     def _add_to_totals(self, fresh: DataFrame) -> DataFrame:
         """The new totals of the days that the rows fall on."""
         dated = extend(fresh, {"day_no": f"(tick - pmod(tick, {TICKS_PER_DAY})) div {TICKS_PER_DAY}"})
-        cells = stack(
-            dated,
-            ["day_no"],
-            (
-                {
-                    "feature_name": text(x),
-                    "row_count": "1L",
-                    "missing_count": f"bigint({x} IS NULL)",
-                    "value_sum": x,
-                    "outlier_count": f"bigint({box.is_outlier(x)} IS TRUE)",
-                }
-                for x, box in self._quartiles.items()
-            ),
-        )
-        both = cells.unionByName(self.days.read(), allowMissingColumns=True)
+        figures = {
+            "feature_name": of_column(self._quartiles, "string"),
+            "row_count": "count(*)",
+            "missing_count": "count_if(value IS NULL)",
+            "value_sum": "sum(value)",
+            "outlier_count": f"count_if({' OR '.join(outside_fences(self._quartiles))})",
+        }
+        added = aggregate(cells_of(dated, self._quartiles, ["day_no"]), ["day_no", "column_no"], figures)
+        both = added.unionByName(self.days.read(), allowMissingColumns=True)
         sums = {name: f"sum({name})" for name in _TOTALS}
         return aggregate(both, list(_KEY), {**sums, "changed": "bool_or(batch_no IS NULL)"}).where("changed")
 

@@ -12,7 +12,7 @@ from foldcast.schema import FEATURES, MEASURES, TEMPORAL
 
 HEADER = "time," + ",".join(name.upper() for name in MEASURES)
 ORIGIN = pd.Timestamp("2024-01-01", tz="UTC")
-MODELS = ("deep_a", "deep_b", "shallow_a", "shallow_b", "net_a", "Deep_A", "deep_a ", "", "o'x\\/é=1")
+MODELS = ("deep_a", "deep_b", "shallow_a", "shallow_b", "net_a", "Deep_A", "deep_a ", "", "o'x\\/é=${env:HOME}")
 
 _TYPES = {
     "bigint": pa.int64(),

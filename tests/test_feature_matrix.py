@@ -3,9 +3,10 @@ import pandas as pd
 import pytest
 from pyspark.ml import Pipeline
 
-from foldcast.operators.feature_matrix import FeatureEngineer, FeatureModel, engineered_matrix
+from foldcast.operators.feature_matrix import FeatureEngineer, FeatureModel, Matrix, engineered_matrix
+from foldcast.operators.scaling import filled_vector, fit_scaling, standardize
 from foldcast.operators.splits import FINAL_FIT, HOLDOUT, split_rows
-from foldcast.plans.features import feature_matrix_fit, feature_matrix_report
+from foldcast.plans.features import feature_leakage_check, feature_matrix_fit, feature_matrix_report
 from foldcast.schema import FEATURES, MEASURES, NON_TEMPORAL, TEMPORAL
 from foldcast.settings import FeatureSpec
 from foldcast.sources.tables import distinct_observations
@@ -92,6 +93,20 @@ def test_awkward_rows_leave_no_missing_cell(spark, awkward_dir):
     assert {(row.feature_count, row.missing_cells) for row in report} == {(109, 0)}
 
 
+def test_leakage_check_finds_shared_ticks_shared_rows_and_a_scaler_that_saw_too_much(spark, awkward_dir, rows):
+    report = feature_leakage_check(spark, awkward_dir).orderBy("fold_no").collect()
+    assert [(row.last_train_tick == row.first_val_tick, row.passed) for row in report] == [
+        (True, False),
+        (True, False),
+        (False, True),
+    ]
+
+    assigned = split_rows(rows, {1: (0.5, 0.6, 0.9), 2: (0.5, 0.4, 0.9)}).assign(rows)
+    scaled_on_both_sides = standardize(assigned, FEATURES, fit_scaling(assigned, filled_vector(FEATURES)))
+    leaky = Matrix.of_columns(scaled_on_both_sides, FEATURES, [1, 2]).check_leakage().orderBy("fold_no").collect()
+    assert [(row.shared_rows, row.passed) for row in leaky] == [(0, False), (300, False)]
+
+
 def test_spec_refuses_nonsense():
     with pytest.raises(ValueError, match="window"):
         FeatureSpec(window=0)

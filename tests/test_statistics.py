@@ -108,7 +108,7 @@ def test_neighbor_search_is_exact(size, shape):
 
 
 def test_neighbor_scores_from_shards_are_close_to_those_of_all_rows(spark, learnable_dir, monkeypatch):
-    monkeypatch.setattr(neighbors, "MIN_SHARD_ROWS", 700)
+    monkeypatch.setattr(neighbors, "SHARD_ROWS", 750)
     history, spec = tables.cleaned(tables.learnable_history()), FeatureSpec(("a", "k"), ("c", "g"))
     rows = distinct_observations(spark, learnable_dir)
     found = rank_pairs(rows, spec, "neighbors")
