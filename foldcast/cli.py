@@ -7,13 +7,15 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from foldcast import schema
-from foldcast.jobs import stored_forecasts
 from foldcast.jobs.baseline import run_baseline, run_cross_validation
 from foldcast.jobs.ensemble import LEARNERS, run_ensemble
+from foldcast.jobs.forecast_store import run_store_update
 from foldcast.jobs.ingest import run_ingest
 from foldcast.jobs.profile import run_profile
 from foldcast.jobs.scoring import SavedModel, run_scoring, run_training
 from foldcast.jobs.smoke import run_smoke_check
+from foldcast.jobs.stored_forecasts import run_method_comparison, run_quality_gates, run_stored_ensemble
+from foldcast.models.learner import Learner
 from foldcast.models.spark_ml import RANDOM_FOREST, REGULARIZED_LINE
 from foldcast.operators.outliers import exact_quartiles
 from foldcast.operators.rolling import series_tails
@@ -38,7 +40,7 @@ def _on_forecasts(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
 
 
 def _store(spark: SparkSession, source: str, output: str) -> DataFrame:
-    return stored_forecasts.run_store_update(read_table(spark, source, schema.FORECASTS), output)
+    return run_store_update(read_table(spark, source, schema.FORECASTS), output)
 
 
 def _deliveries(spark: SparkSession, output: str) -> StreamJob:
@@ -49,7 +51,7 @@ def _live_features(spark: SparkSession, output: str, history: str) -> StreamJob:
     return RollingFeatures(spark, output, series_tails(without_copies(read_history(spark, history))))
 
 
-def _live_scoring(spark: SparkSession, output: str, model: str, learner) -> StreamJob:
+def _live_scoring(spark: SparkSession, output: str, model: str, learner: Learner) -> StreamJob:
     return LiveScoring(spark, output, SavedModel.load(spark, model, learner))
 
 
@@ -76,9 +78,9 @@ _BATCH_JOBS = {
     "train": ("fit and save a model on the whole history", run_training, ("learner",)),
     "score": ("predict new rows with a saved model", run_scoring, ("model", "learner")),
     "store": ("merge a forecast log into the out-of-fold store", _store, ()),
-    "compare": ("compare blends of a forecast log", _on_forecasts(stored_forecasts.run_method_comparison), ("history",)),
-    "blend": ("fit and apply blends of a forecast log", _on_forecasts(stored_forecasts.run_stored_ensemble), ("history",)),
-    "gates": ("apply the quality gates to a forecast log", _on_forecasts(stored_forecasts.run_quality_gates), ("history",)),
+    "compare": ("compare blends of a forecast log", _on_forecasts(run_method_comparison), ("history",)),
+    "blend": ("fit and apply blends of a forecast log", _on_forecasts(run_stored_ensemble), ("history",)),
+    "gates": ("apply the quality gates to a forecast log", _on_forecasts(run_quality_gates), ("history",)),
 }
 # The same for streams, followed by the schema of the arriving Parquet files, or None for CSV files.
 _STREAM_JOBS = {
@@ -97,7 +99,7 @@ _OPTIONS = {
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="foldcast", epilog="The exit status is 1 if a check or gate fails.")
+    parser = argparse.ArgumentParser(prog="foldcast", epilog="The exit status is 1 if a printed check failed.")
     parser.add_argument("--master", help="Spark master; by default that of the Spark configuration")
     commands = parser.add_subparsers(dest="command", required=True)
     for name, (summary, _, options, *_) in (_BATCH_JOBS | _STREAM_JOBS).items():

@@ -1,12 +1,12 @@
 """Profiles a training table and writes every report."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from foldcast.operators import correlation, distributions, outliers, regimes, spikes
-from foldcast.operators.frames import aggregate, project
+from foldcast.operators.frames import aggregate
 from foldcast.schema import FEATURES, MEASURES, TARGETS, TIME_ORDER
 from foldcast.session import in_parallel, materialize
 from foldcast.sources.files import write_json, write_table
@@ -23,7 +23,7 @@ def run_profile(spark: SparkSession, source: str, output: str) -> DataFrame:
     rows = read_history(spark, source)
     write_json(spark, f"{output}/schema.json", dict(rows.dtypes))
 
-    def write_reports(make) -> dict[str, DataFrame]:
+    def write_reports(make: Callable[[DataFrame], dict[str, DataFrame]]) -> dict[str, DataFrame]:
         return {name: write_table(report, f"{output}/{name}") for name, report in make(rows).items()}
 
     groups = (_extent, _quartile_reports, _shapes, _spikes, _correlations, _drift)
@@ -101,7 +101,7 @@ def _findings(reports: Mapping[str, DataFrame]) -> DataFrame:
         ("high_corr", "feature_correlations", "is_high", "feature_1 || ',' || feature_2", "abs(correlation)"),
     ]
     found = (
-        project(reports[name].where(rule), [], {"finding": f"'{finding}'", "subject": subject, "amount": f"double({amount})"})
+        reports[name].where(rule).selectExpr(f"'{finding}'", subject, f"double({amount})")
         for finding, name, rule, subject, amount in rules
     )
-    return reduce(DataFrame.union, found)
+    return reduce(DataFrame.union, found).toDF("finding", "subject", "amount")

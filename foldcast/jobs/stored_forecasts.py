@@ -3,21 +3,18 @@
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foldcast.functions.expressions import text
-from foldcast.jobs.ensemble import middle_blend_accuracy
 from foldcast.models.ensemble import BlendErrors, Comparison, Ensemble, panel_correlations
 from foldcast.models.validation import difference
 from foldcast.operators import forecast_log, scoring
 from foldcast.operators.blending import side_by_side
-from foldcast.operators.frames import extend, latest
+from foldcast.operators.frames import latest
 from foldcast.operators.gates import gate_table, quality_gates
 from foldcast.session import in_parallel, local_table, materialize
 from foldcast.settings import DEFAULT_THRESHOLDS, Thresholds
 from foldcast.sources.files import write_json, write_table
-from foldcast.sources.stores import BatchTable, KeyedTable
 
 # The baseline trees, the second tree model and the network.
 CORE_MODELS = ("deep_a", "shallow_a", "net_a")
@@ -52,11 +49,9 @@ def run_method_comparison(
     spark = forecasts.sparkSession
     comparison = Comparison.run(forecast_log.with_truth(stage_panel(forecasts, models, "val"), observations), models)
     write_json(spark, f"{output}/comparison.json", comparison.report())
-    return local_table(
-        spark,
-        [(name, comparison.rows, score.mean_r2, name == comparison.best_method) for name, score in comparison.scores.items()],
-        "method_name string, scored_rows bigint, mean_r2 double, is_best boolean",
-    )
+    winner = comparison.best_method
+    methods = [(name, comparison.rows, score.mean_r2, name == winner) for name, score in comparison.scores.items()]
+    return local_table(spark, methods, "method_name string, scored_rows bigint, mean_r2 double, is_best boolean")
 
 
 def run_quality_gates(
@@ -85,7 +80,7 @@ def run_quality_gates(
         errors = BlendErrors.measure(panel("val", models).dropna(), len(models))
         ensemble = Ensemble.fit(errors, models)
         fitted = errors.score_middle(ensemble.middle_fraction).mean_r2 if errors.rows else None
-        return fitted, middle_blend_accuracy(ensemble, panel("holdout", models).dropna()).mean_r2
+        return fitted, ensemble.middle_accuracy(panel("holdout", models).dropna()).mean_r2
 
     correlate = partial(panel_correlations, panel("val", models[:2]), models[:2])
     found = in_parallel(spark, {"single": single_models, "blend": blend, "correlations": correlate})
@@ -101,38 +96,3 @@ def run_quality_gates(
     )
     write_json(spark, f"{output}/gates.json", [gate._asdict() for gate in gates])
     return gate_table(spark, gates)
-
-
-class OutOfFoldStore:
-    """The current out-of-fold forecast per model and observation, stored with one folder per model."""
-
-    _SCHEMA = "model_name string, obs_id bigint, fold_no int, forecast_id bigint, pred_y1 double, pred_y2 double"
-
-    def __init__(self, spark: SparkSession, path: str):
-        batches = BatchTable(spark, path, f"{self._SCHEMA}, model string")
-        self._table = KeyedTable(batches, ["obs_id", "model_name"], forecast_log.NEWEST, ["model"])
-
-    @staticmethod
-    def _folder(model_name: str) -> str:
-        """A folder name that any file system accepts. Rows keep the exact name, so models may share a folder."""
-        return f"coalesce(nullif(left(regexp_replace(lower({model_name}), '[^a-z0-9_]', '-'), 64), ''), '-')"
-
-    def merge(self, forecasts: DataFrame) -> None:
-        """Upsert the usable validation forecasts fold by fold. Repeating or reordering folds changes nothing."""
-        usable = extend(forecast_log.usable(forecasts), {"model": self._folder("model_name")})
-        for (fold_no,) in sorted(usable.select("fold_no").distinct().collect()):
-            self._table.upsert(usable.where(f"fold_no = {fold_no}"))
-
-    def read(self, model_name: str | None = None) -> DataFrame:
-        """All current forecasts, or one model's, for which only its folder is read."""
-        if model_name is None:
-            return self._table.read().drop("model")
-        wanted = f"model = {self._folder(text(model_name))} AND model_name = {text(model_name)}"
-        return self._table.read(lambda rows: rows.where(wanted)).drop("model")
-
-
-def run_store_update(forecasts: DataFrame, output: str) -> DataFrame:
-    """Merge logged forecasts into the out-of-fold store at `output`, and return what it then holds."""
-    store = OutOfFoldStore(forecasts.sparkSession, output)
-    store.merge(forecasts)
-    return store.read()

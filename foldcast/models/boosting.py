@@ -12,7 +12,7 @@ Its upper splits were chosen up to depth - 1 trees before, which makes no practi
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial
-from itertools import count, product
+from itertools import product
 from math import sqrt
 from typing import NamedTuple
 
@@ -26,8 +26,8 @@ from foldcast.operators.feature_matrix import Matrix
 from foldcast.schema import TARGETS
 from foldcast.sources.files import read_json, write_json
 
-# Tasks apply the newest trees on the fly; after this many passes the cached residuals are brought up to date.
-PASSES_PER_REFRESH = 12
+# Tasks apply the newest trees on the fly; at this many the cached residuals are brought up to date.
+MAX_UNCACHED_TREES = 20
 
 
 class Errors(NamedTuple):
@@ -198,7 +198,7 @@ def _describe(blocks: Iterable[Block]) -> Iterator:
 
 
 def _to_rows(edges: Mapping[int, np.ndarray], bases: Mapping[_Key, float], block: Block) -> _Rows:
-    residuals = {key: block.targets[key.target_no] - base for key, base in bases.items() if key.fold_no == block.fold_no}
+    residuals = {key: block.targets[key.target_no] - bases[key] for key in bases if key.fold_no == block.fold_no}
     return _Rows(block.trains, block.draws, to_bins(block.features, edges[block.fold_no]), residuals)
 
 
@@ -206,7 +206,9 @@ def _refresh(trees: Broadcast, rows: _Rows) -> _Rows:
     return rows.after(trees.value)
 
 
-def _count(uncached: Mapping[_Key, Sequence[Tree]], saplings: Mapping[_Key, Sequence[Sapling]], shard: Iterable[_Rows]):
+def _count(
+    uncached: Mapping[_Key, Sequence[Tree]], saplings: Mapping[_Key, Sequence[Sapling]], shard: Iterable[_Rows]
+) -> Iterator:
     for rows in shard:
         for key, residuals in rows.after(uncached).residuals.items():
             yield (key, "errors", rows.trains), np.array([len(residuals), residuals @ residuals])
@@ -216,32 +218,36 @@ def _count(uncached: Mapping[_Key, Sequence[Tree]], saplings: Mapping[_Key, Sequ
                 yield (key, "histogram", age), histogram
 
 
-def _boost(cached: RDD, growths: Sequence[_Growth]) -> None:
-    """Make passes until every booster has finished."""
-    outdated = None
+def _make_pass(cached: RDD, growing: Sequence[_Growth]) -> list[_Growth]:
+    """Advance the boosters by one pass over the rows, and return those that have not finished."""
+    for growth in growing:
+        growth.plant()
+    uncached = {growth.key: growth.uncached for growth in growing}
+    saplings = {growth.key: growth.saplings for growth in growing}
+    sums = add_up(cached, partial(_count, uncached, saplings))
+    for growth in growing:
+        growth.advance(sums)
+    return [growth for growth in growing if not growth.finished]
+
+
+def _boost(rows: RDD, growing: Sequence[_Growth]) -> None:
+    """Make passes until every booster has finished.
+
+    Residuals follow from the checkpointed features and the broadcast trees, so a lost cache is simply rebuilt.
+    """
+    caches = [rows.persist(StorageLevel.MEMORY_AND_DISK)]
     try:
-        for pass_no in count(1):
-            growing = [growth for growth in growths if not growth.finished]
-            if not growing:
-                return
-            if pass_no % PASSES_PER_REFRESH == 0:
-                trees = cached.context.broadcast({growth.key: growth.uncached for growth in growing})
-                outdated, cached = cached, cached.map(partial(_refresh, trees))
+        while growing := _make_pass(caches[-1], growing):
+            if len(caches) > 1:
+                caches.pop(0).unpersist()
+            if max(len(growth.uncached) for growth in growing) >= MAX_UNCACHED_TREES:
+                trees = rows.context.broadcast({growth.key: growth.uncached for growth in growing})
+                caches.append(caches[-1].map(partial(_refresh, trees)).persist(StorageLevel.MEMORY_AND_DISK))
                 for growth in growing:
                     growth.uncached = []
-            for growth in growing:
-                growth.plant()
-            uncached = {growth.key: growth.uncached for growth in growing}
-            saplings = {growth.key: growth.saplings for growth in growing}
-            if not cached.is_cached:
-                cached.persist(StorageLevel.MEMORY_AND_DISK)
-            sums = add_up(cached, partial(_count, uncached, saplings))
-            for growth in growing:
-                growth.advance(sums)
-            if outdated is not None and outdated.is_cached:
-                outdated.unpersist()
     finally:
-        cached.unpersist()
+        for cache in caches:
+            cache.unpersist()
 
 
 def fit_together(matrix: Matrix, settings: Sequence[BoostedTrees]) -> list[dict[int, BoostedModel]]:

@@ -58,7 +58,7 @@ def fit_elastic_net(
     covariance[first, second] = covariance[second, first] = moments["covariance"].to_numpy()
     means[first] = moments["mean_x"].to_numpy()
 
-    count = len(terms)
+    count, size = len(terms), moments["pair_count"][0].as_py()
     scales = np.sqrt(np.where(covariance.diagonal() > 0, covariance.diagonal(), 1))[:count]
     gram = covariance[:count, :count] / np.outer(scales, scales)
     fits = {}
@@ -66,8 +66,7 @@ def fit_elastic_net(
         pull = covariance[:count, index] / scales
         b = _descend_coordinates(gram, pull, l1, l2)
         objective = (covariance[index, index] - 2 * pull @ b + b @ gram @ b + l2 * b @ b) / 2 + l1 * np.abs(b).sum()
-        coefficients = dict(zip(terms, b.tolist()))
-        fits[target] = ElasticNetFit(float(means[index]), coefficients, float(objective), moments["pair_count"][0].as_py())
+        fits[target] = ElasticNetFit(float(means[index]), dict(zip(terms, b.tolist())), float(objective), size)
     return fits
 
 
@@ -96,12 +95,13 @@ class RidgeBlend(NamedTuple):
 def fit_ridge_blend(panel: DataFrame, model_count: int, penalty: float = 1.0) -> dict[str, RidgeBlend]:
     """Per target of a labelled panel, minimise the squared errors plus `penalty` times the squared coefficients."""
     columns = [*(f"preds[{index}]" for index in range(model_count)), "truth"]
+    pairs = combinations_with_replacement(columns, 2)
     moments = aggregate(
         stack(panel, [], ({"target": text(y), "preds": f"preds_{y}", "truth": y} for y in TARGETS)),
         ["target"],
         {
             "means": array_of(f"avg({x})" for x in columns),
-            "products": array_of(f"covar_pop({a}, {b}) * count(*)" for a, b in combinations_with_replacement(columns, 2)),
+            "products": array_of(f"covar_pop({a}, {b}) * count(*)" for a, b in pairs),
             "constant": "IF(min(truth) = max(truth), min(truth), NULL)",
         },
     )

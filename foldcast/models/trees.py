@@ -69,25 +69,27 @@ class Sapling(NamedTuple):
         return totals, np.array([counts, packed - counts * unit], dtype=np.float32)
 
     def grow(self, totals: np.ndarray, left: np.ndarray, min_rows: int, l1: float, l2: float) -> "Sapling":
-        """Add a level: split every open leaf where that lowers the penalised squared error the most."""
-        right = left[..., -1:] - left
+        """Add a level from the summed results of `count`: split each open leaf where that gains the most."""
 
         def quality(side: np.ndarray) -> np.ndarray:
-            return side[1] * (side[1] / np.maximum(side[0] + l2, 1))
+            sizes, sums = side
+            return sums * (sums / np.maximum(sizes + l2, 1))
 
+        right = left[..., -1:] - left
         offers = (quality(left) + quality(right)) * (np.minimum(left[0], right[0]) >= min_rows)
-        slots = np.arange(len(self.open_leaves))
+        slot = np.arange(len(self.open_leaves))
         candidate = offers.max(axis=-1).argmax(axis=0)
-        cut = offers[candidate, slots].argmax(axis=-1)
-        gain = offers[candidate, slots, cut] - quality(totals[:, self.open_leaves])
-        chosen = (slice(None), candidate[gain > 0], slots[gain > 0], cut[gain > 0])
-
-        leaf_count, split = totals.shape[1], self.open_leaves[gain > 0]
-        features, cuts, gains = np.zeros(leaf_count, np.int32), np.full(leaf_count, BINS, np.uint8), np.zeros(leaf_count)
-        features[split], cuts[split], gains[split] = self.candidates[chosen[1]], chosen[3], gain[gain > 0]
-        children = np.zeros((2, 2 * leaf_count))
+        cut = offers[candidate, slot].argmax(axis=-1)
+        gain = offers[candidate, slot, cut] - quality(totals[:, self.open_leaves])
+        slot, candidate, cut, gain = (values[gain > 0] for values in (slot, candidate, cut, gain))
+
+        width, split = totals.shape[1], self.open_leaves[slot]
+        features, cuts, gains = np.zeros(width, np.int32), np.full(width, BINS, np.uint8), np.zeros(width)
+        features[split], cuts[split], gains[split] = self.candidates[candidate], cut, gain
+        children = np.zeros((2, 2 * width))
         children[:, ::2] = totals
-        children[:, 2 * split], children[:, 2 * split + 1] = left[chosen], right[chosen]
+        children[:, 2 * split] = left[:, candidate, slot, cut]
+        children[:, 2 * split + 1] = right[:, candidate, slot, cut]
         sizes, sums = children
         leaves = np.sign(sums) * np.maximum(np.abs(sums) - l1, 0) / np.maximum(sizes + l2, 1)
         return self._replace(

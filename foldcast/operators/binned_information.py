@@ -36,11 +36,16 @@ def _term_values(batches: Iterable[pa.RecordBatch], terms: Sequence[_Term]) -> I
         yield fold_no, (fill_zero(prod(lines[name] for name in term)) for term in terms)
 
 
+def _of_fold(fold_no: int, **columns: Sequence) -> pa.RecordBatch:
+    batch = pa.record_batch(columns)
+    return batch.add_column(0, "fold_no", pa.repeat(fold_no, len(batch)))
+
+
 def _ranges(rows: DataFrame, terms: Sequence[_Term]) -> DataFrame:
     def extremes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for fold_no, lines in _term_values(batches, terms):
             low, high = np.transpose([(line.min(), line.max()) for line in lines])
-            yield pa.record_batch({"fold_no": [fold_no] * len(terms), "term_no": range(len(terms)), "low": low, "high": high})
+            yield _of_fold(fold_no, term_no=range(len(terms)), low=low, high=high)
 
     partial = rows.mapInArrow(extremes, "fold_no bigint, term_no bigint, low double, high double")
     return aggregate(partial, ["fold_no", "term_no"], {"edges": "array(min(low), max(high))"})
@@ -57,8 +62,9 @@ def _quantiles(rows: DataFrame, terms: Sequence[_Term]) -> DataFrame:
 
     def summarize(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for fold_no, lines in _term_values(batches, terms):
-            points = np.array([np.sort(line)[min(strides[fold_no], len(line)) // 2 :: strides[fold_no]] for line in lines])
-            yield pa.record_batch({"fold_no": [fold_no] * len(terms), "term_no": range(len(terms)), "points": to_lists(points.T)})
+            stride = strides[fold_no]
+            points = np.array([np.sort(line)[min(stride, len(line)) // 2 :: stride] for line in lines])
+            yield _of_fold(fold_no, term_no=range(len(terms)), points=to_lists(points.T))
 
     summaries = rows.mapInArrow(summarize, "fold_no bigint, term_no bigint, points array<double>")
     shares = array_of(f"{step / BINS}D" for step in range(1, BINS))
@@ -91,7 +97,7 @@ class Binning(NamedTuple):
                     table += np.bincount(BINS * bins[probe[:2]] + bins[probe[2:]], minlength=BINS * BINS)
             for fold_no, counts in tables.items():
                 cells = np.flatnonzero(counts)
-                yield pa.record_batch({"fold_no": np.full(len(cells), fold_no), "cell": cells, "size": counts.take(cells)})
+                yield _of_fold(fold_no, cell=cells, size=counts.take(cells))
 
         partial = rows.mapInArrow(count, "fold_no bigint, cell bigint, size bigint")
         totals = aggregate(partial, ["fold_no", "cell"], {"size": "sum(size)"}).toArrow().to_pandas()

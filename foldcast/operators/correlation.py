@@ -39,6 +39,11 @@ def _correlations(partials: DataFrame, wanted: Iterable[tuple[int, int, int]]) -
     return merge_sums(together, blanks.columns)
 
 
+def _strength(value: str) -> str:
+    """A correlation's size, rounded so that noise in the last bits cannot break a tie."""
+    return f"round(abs({value}), 13)"
+
+
 def _name(features: Sequence[str], index: str) -> str:
     return f"{constant(list(features), 'array<string>')}[int({index})]"
 
@@ -71,7 +76,7 @@ def rank_features(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """The features by their mean absolute correlation with the two targets."""
     found = _per_feature(rows, features, _with_targets(features))
     scored = extend(found, {"mean_abs_corr": "(abs(corr_y1) + abs(corr_y2)) / 2"})
-    return top_rows(scored, "mean_abs_corr DESC NULLS LAST, feature_name", len(features))
+    return top_rows(scored, f"{_strength('mean_abs_corr')} DESC NULLS LAST, feature_name", len(features))
 
 
 def screen_features(
@@ -89,11 +94,12 @@ def discover_groups(
     needed = rows.select(*SERIES, *TIME_ORDER, *features, *TARGETS)
     lagged = trailing_statistics(needed, features, ["past"], TIME_ORDER, SERIES, lag=period)
     found = _per_feature(lagged, features, {"cycle_corr": [f"_{x}_past" for x in features], **_with_targets(features)})
+    follows_y1 = f"{_strength('corr_y1')} >= {_strength('corr_y2')}"
     return extend(
         found,
         {
             "feature_group": f"IF(cycle_corr >= {number(minimum)}, 'temporal', 'non_temporal')",
-            "main_target": "CASE abs(corr_y1) >= abs(corr_y2) WHEN true THEN 'y1' WHEN false THEN 'y2' END",
+            "main_target": f"CASE {follows_y1} WHEN true THEN 'y1' WHEN false THEN 'y2' END",
         },
     )
 

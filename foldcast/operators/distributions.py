@@ -66,7 +66,7 @@ def summarize(rows: DataFrame, quartiles: Mapping[str, Quartiles]) -> DataFrame:
         **quartile_columns(quartiles),
         "max_value": "max(value)",
     }
-    return per_column(rows, quartiles, figures)
+    return top_rows(per_column(rows, quartiles, figures), "column_name", len(quartiles)).drop("rank_no")
 
 
 def histograms(values: DataFrame, by: Sequence[str], bins: int) -> DataFrame:

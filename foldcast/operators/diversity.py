@@ -66,8 +66,5 @@ def diversity(predictions: DataFrame, models: Sequence[str]) -> DataFrame:
         f"CASE WHEN {mean} > {number(TOO_SIMILAR)} THEN 'too_similar' "
         f"WHEN {mean} < {number(EXCELLENT)} THEN 'excellent' ELSE 'good' END"
     )
-    return aggregate(
-        pair_correlations(predictions, models),
-        [],
-        {"model_count": str(len(models)), "pair_count": "int(count(corr_pooled))", "mean_correlation": mean, "band": band},
-    )
+    counts = {"model_count": str(len(models)), "pair_count": "int(count(corr_pooled))"}
+    return aggregate(pair_correlations(predictions, models), [], {**counts, "mean_correlation": mean, "band": band})

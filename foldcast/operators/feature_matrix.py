@@ -171,7 +171,7 @@ def _feature_vector(fit: FeatureFit) -> Column:
 
 
 def _learn(training: DataFrame, folds: Sequence[int], spec: FeatureSpec) -> FeatureFit:
-    unscaled = FeatureFit(spec, {fold_no: [] for fold_no in folds} | select_pairs(training, spec), {})
+    unscaled = FeatureFit(spec, select_pairs(training, folds, spec), {})
     return replace(unscaled, scalings=fit_scaling(training, _feature_vector(unscaled)))
 
 

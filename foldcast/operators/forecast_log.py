@@ -37,7 +37,9 @@ def labelled(observations: DataFrame) -> DataFrame:
     return observations.where(LABELLED).dropDuplicates(["obs_id"])
 
 
-def with_truth(predictions: DataFrame, observations: DataFrame, also: Sequence[str] = (), how: str = "inner") -> DataFrame:
+def with_truth(
+    predictions: DataFrame, observations: DataFrame, also: Sequence[str] = (), how: str = "inner"
+) -> DataFrame:
     """The predictions whose observation has both targets, with those and the observation's columns in `also`."""
     return predictions.join(labelled(observations.select("obs_id", "y1", "y2", *also)), "obs_id", how)
 

@@ -15,7 +15,7 @@ from foldcast.schema import require_columns
 from foldcast.session import local_table
 from foldcast.settings import DEFAULT_FEATURES, FeatureSpec
 
-ESTIMATORS = {"width": EQUAL_WIDTH.information, "quantile": EQUAL_SIZE.information, "neighbors": neighbor_information}
+_ESTIMATORS = {"width": EQUAL_WIDTH.information, "quantile": EQUAL_SIZE.information, "neighbors": neighbor_information}
 
 # How much the information about each target counts for a pair of each kind.
 TARGET_WEIGHTS = {"non_temporal": {"y1": 1.0}, "temporal": {"y2": 1.1}, "cross": {"y1": 0.5, "y2": 0.5}}
@@ -40,22 +40,16 @@ def _candidates(spec: FeatureSpec) -> list[tuple[str, str, str]]:
     ]
 
 
-def rank_pairs_by_fold(training: DataFrame, spec: FeatureSpec = DEFAULT_FEATURES, estimator: str = "width") -> Ranking:
-    """Score every pair product on the rows of each ``fold_no``. Missing products and targets count as 0.
-
-    The estimator is 'width' (equal-width bins), 'quantile' (bins of about equal size, which suits heavy tails)
-    or 'neighbors' (no bins, and much more work).
-    """
-    if estimator not in ESTIMATORS:
-        raise ValueError(f"The estimator must be one of {', '.join(ESTIMATORS)}.")
+def rank_pairs_by_fold(training: DataFrame, spec: FeatureSpec = DEFAULT_FEATURES) -> Ranking:
+    """Score every pair product on the rows of each ``fold_no``. Missing products and targets count as 0."""
     probes = [(a, b, target) for a, b, group in _candidates(spec) for target in TARGET_WEIGHTS[group]]
-    information = ESTIMATORS[estimator](training, probes) if probes else {}
+    information = _ESTIMATORS[spec.estimator](training, probes) if probes else {}
     return {fold_no: _ranked(found, spec) for fold_no, found in sorted(information.items())}
 
 
-def rank_pairs(rows: DataFrame, spec: FeatureSpec = DEFAULT_FEATURES, estimator: str = "width") -> Sequence[ScoredPair]:
+def rank_pairs(rows: DataFrame, spec: FeatureSpec = DEFAULT_FEATURES) -> Sequence[ScoredPair]:
     """Score every pair product on all the rows, as `rank_pairs_by_fold` does for a fold."""
-    return rank_pairs_by_fold(extend(rows, {"fold_no": "0"}), spec, estimator).get(0) or _ranked({}, spec)
+    return rank_pairs_by_fold(extend(rows, {"fold_no": "0"}), spec).get(0) or _ranked({}, spec)
 
 
 def _ranked(information: Mapping[Probe, float], spec: FeatureSpec) -> list[ScoredPair]:
@@ -66,9 +60,11 @@ def _ranked(information: Mapping[Probe, float], spec: FeatureSpec) -> list[Score
     return sorted(scored, key=lambda pair: (round(pair.score, 12), pair.feature_1, pair.feature_2), reverse=True)
 
 
-def select_pairs(training: DataFrame, spec: FeatureSpec = DEFAULT_FEATURES) -> dict[int, list[tuple[str, str]]]:
+def select_pairs(
+    training: DataFrame, folds: Sequence[int], spec: FeatureSpec = DEFAULT_FEATURES
+) -> dict[int, list[tuple[str, str]]]:
     """Per fold, the best `spec.products` pairs, of features that pass the spec's correlation screen if it has one."""
-    ranking = rank_pairs_by_fold(training, spec)
+    ranking = dict.fromkeys(folds, _ranked({}, spec)) | rank_pairs_by_fold(training, spec)
     weak = set()
     if spec.min_correlation is not None:
         screen = screen_features(training, spec.columns, list(ranking), spec.min_correlation)

@@ -62,7 +62,9 @@ def pair_sums(rows: DataFrame, columns: Sequence[str], group: str = "0") -> Data
     return project(rows, columns, {"group_no": group}).mapInArrow(add_up, f"group_no bigint, {ddl(_SUMS)}")
 
 
-def lag_sums(rows: DataFrame, columns: Sequence[str], max_lag: int, order: Sequence[str], by: Sequence[str]) -> DataFrame:
+def lag_sums(
+    rows: DataFrame, columns: Sequence[str], max_lag: int, order: Sequence[str], by: Sequence[str]
+) -> DataFrame:
     """Partial sums that pair column number ``first`` with itself ``second`` rows earlier in the same series."""
     left, right = np.transpose(list(_POWERS.values()))
 

@@ -45,7 +45,7 @@ class _Axis:
         reach = radius[self.order]
         # Stop just short of the radius, so that rounding cannot count the neighbour that set it.
         reach = np.maximum(0, reach - 2 * np.spacing(np.abs(self.line) + reach))
-        return np.searchsorted(self.line, self.line + reach, "right") - np.searchsorted(self.line, self.line - reach) - 1
+        return self.line.searchsorted(self.line + reach, "right") - self.line.searchsorted(self.line - reach) - 1
 
 
 class _Sweep:
@@ -129,7 +129,8 @@ def neighbor_information(training: DataFrame, probes: Sequence[Probe]) -> dict[i
         values, found = {name: shard[name].fill_null(0.0).to_numpy() for name in columns}, []
         for probe_no in range(first["_task"] % lanes, len(probes), lanes):
             a, b, target = (values[name] for name in probes[probe_no])
-            nats = kraskov_information(fill_zero(a * b), target, np.random.default_rng([abs(first["obs_id"]), probe_no]))
+            random = np.random.default_rng([abs(first["obs_id"]), probe_no])
+            nats = kraskov_information(fill_zero(a * b), target, random)
             found.append({"fold_no": first["fold_no"], "size": len(shard), "probe_no": probe_no, "nats": nats})
         return pa.Table.from_pylist(found)
 

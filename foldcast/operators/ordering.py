@@ -61,7 +61,8 @@ class _Slices:
         key, cut_type = f"struct({', '.join(self.key_types)})", f"array<struct<{ddl(self.key_types)}>>"
         steps, found = {}, "0"
         for bit in reversed(range(len(self.cuts).bit_length())):
-            cuts = constant([dict(zip(self.key_types, cut)) for cut in self.cuts[2**bit - 1 :: 2 ** (bit + 1)]], cut_type)
+            midpoints = self.cuts[2**bit - 1 :: 2 ** (bit + 1)]
+            cuts = constant([dict(zip(self.key_types, cut)) for cut in midpoints], cut_type)
             steps[f"_step{bit}"] = f"2 * {found} + IF(get({cuts}, {found}) < {key}, 1, 0)"
             found = f"_step{bit}"
         # The generator keeps the optimizer from substituting the steps into each other, which doubles with each.

@@ -50,10 +50,11 @@ def _share_among_blocks(placed: DataFrame, block_rows: int) -> DataFrame:
     """
     first_place = "(last_place - copies + 1)"
     first_block, last_block = f"{first_place} div {block_rows}", f"last_place div {block_rows}"
-    spread = placed.selectExpr(
-        "*", f"explode(sequence({first_block}, {last_block}, {_BLOCKS_PER_STRETCH})) AS stretch"
-    ).selectExpr("*", f"explode(sequence(stretch, least(stretch + {_BLOCKS_PER_STRETCH - 1}, {last_block}))) AS block_no")
-    end, start = f"least(last_place + 1, (block_no + 1) * {block_rows})", f"greatest({first_place}, block_no * {block_rows})"
+    stretches = f"explode(sequence({first_block}, {last_block}, {_BLOCKS_PER_STRETCH})) AS stretch"
+    blocks = f"explode(sequence(stretch, least(stretch + {_BLOCKS_PER_STRETCH - 1}, {last_block}))) AS block_no"
+    spread = placed.selectExpr("*", stretches).selectExpr("*", blocks)
+    start = f"greatest({first_place}, block_no * {block_rows})"
+    end = f"least(last_place + 1, (block_no + 1) * {block_rows})"
     return extend(spread, {"weight": f"{end} - {start}"})
 
 

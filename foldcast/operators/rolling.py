@@ -85,9 +85,8 @@ def series_tails(rows: DataFrame, spec: FeatureSpec = DEFAULT_FEATURES, by: Sequ
     newest_first = ", ".join(f"{name} DESC" for name in TIME_ORDER)
     last_rows = top_rows(rows.select(*by, *TIME_ORDER, *spec.temporal), newest_first, spec.history, by)
     sized = last_rows.join(aggregate(rows, by, {"row_count": "count(*)"}), list(by))
-    return project(
-        sized, [*by, "tick", *spec.temporal], {"row_id": "obs_id", "series_pos": "row_count - rank_no", "age": "rank_no"}
-    )
+    places = {"row_id": "obs_id", "series_pos": "row_count - rank_no", "age": "rank_no"}
+    return project(sized, [*by, "tick", *spec.temporal], places)
 
 
 def advance_tails(
@@ -109,12 +108,13 @@ def _after_tails(
     """Trailing statistics of new rows that directly follow their series' tail, whatever their ticks."""
     # A full tail's oldest row also stands for all the rows before it, so that positions carry on.
     places = f"IF(age = {spec.history}, series_pos + 1, 1)"
-    old = project(tails, [*by, *spec.temporal], {"_new": "0", "tick": "series_pos", row_id: "row_id", "_places": places})
+    order = {"_new": "0", "tick": "series_pos", row_id: "row_id"}
+    old = project(tails, [*by, *spec.temporal], {**order, "_places": places})
     found = trailing_statistics(
         extend(rows, {"_new": "1", "_places": "1L"}).unionByName(old, allowMissingColumns=True),
         spec.temporal,
         statistics,
-        ("_new", "tick", row_id),
+        list(order),
         by,
         window=spec.window,
         lag=spec.period,

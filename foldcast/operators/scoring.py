@@ -1,6 +1,7 @@
 """Accuracy of predictions. *Scored* rows have ``y1``, ``y2``, ``pred_y1`` and ``pred_y2``, none of them null."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,6 +34,27 @@ def score(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
+@dataclass(frozen=True)
+class Accuracy:
+    """One row of `score`; None where there was nothing to score."""
+
+    scored_rows: int = 0
+    r2_y1: float | None = None
+    r2_y2: float | None = None
+    mean_r2: float | None = None
+    rmse_y1: float | None = None
+    rmse_y2: float | None = None
+    joint_loss: float | None = None
+
+    def r2(self, target: str) -> float | None:
+        return getattr(self, f"r2_{target}")
+
+
+def accuracy_by(scored: DataFrame, by: Sequence[str]) -> dict[tuple, Accuracy]:
+    """The collected `score` of a fixed, small set of groups, such as the sides of each fold."""
+    return {tuple(row[: len(by)]): Accuracy(*row[len(by) :]) for row in score(scored, by).collect()}
+
+
 def overfitting(stage_scores: DataFrame, max_gap: float = DEFAULT_THRESHOLDS.max_train_val_gap) -> DataFrame:
     """Training against validation R2 per model, fold and target, from `score` by model, fold and stage."""
     per_target = stack(

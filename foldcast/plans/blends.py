@@ -7,29 +7,25 @@ from pyspark.sql import DataFrame, SparkSession
 
 from foldcast.functions.expressions import number
 from foldcast.jobs.stored_forecasts import CORE_MODELS, run_method_comparison, run_stored_ensemble, stage_panel
-from foldcast.models.ensemble import FRACTIONS, BlendErrors, Ensemble, best, weight_grid
-from foldcast.models.linear import fit_ridge_blend
-from foldcast.models.validation import Accuracy
+from foldcast.models import blend_search
+from foldcast.models.ensemble import Ensemble
 from foldcast.operators import blending
 from foldcast.operators.forecast_log import out_of_fold, per_stage, with_truth
 from foldcast.operators.frames import extend
 from foldcast.operators.regimes import day_regimes
-from foldcast.operators.scoring import score
-from foldcast.session import in_parallel, local_table, materialize, new_folder
+from foldcast.session import in_parallel, new_folder
 from foldcast.sources.tables import forecasts, model_catalog, observations, without_copies
 
 BOUNDED_MODELS = ("deep_a", "deep_b", "shallow_a", "shallow_b", "net_a")
-
-_SCORES = "scored_rows bigint, r2_y1 double, r2_y2 double, mean_r2 double, is_best boolean"
+_CORE_NAMES = ("deep", "shallow", "net")
 
 
 def _panel(spark: SparkSession, data_dir: str) -> DataFrame:
     return blending.gather(out_of_fold(forecasts(spark, data_dir)))
 
 
-def _errors(spark: SparkSession, data_dir: str, models: Sequence[str]) -> BlendErrors:
-    panel = with_truth(stage_panel(forecasts(spark, data_dir), models, "val"), observations(spark, data_dir))
-    return BlendErrors.measure(panel, len(models), fractions=())
+def _labelled_panel(spark: SparkSession, data_dir: str, models: Sequence[str]) -> DataFrame:
+    return with_truth(stage_panel(forecasts(spark, data_dir), models, "val"), observations(spark, data_dir))
 
 
 def mean_median_blend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,49 +56,32 @@ def regime_switched_blend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def middle_fraction_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
     """The out-of-fold score of the middle average at three fractions, the best marked."""
-    errors = BlendErrors.measure(with_truth(_panel(spark, data_dir), observations(spark, data_dir)))
-    scores = {fraction: errors.score_middle(fraction) for fraction in FRACTIONS if errors.rows}
-    rows = [(round(100 * share), errors.rows, *found, share == best(scores, scores.get)) for share, found in scores.items()]
-    return local_table(spark, rows, f"fraction_pct int, {_SCORES}")
+    return blend_search.score_fractions(with_truth(_panel(spark, data_dir), observations(spark, data_dir)))
 
 
 def weight_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The score of every choice of weights in tenths, for the two tree models and for all three core models."""
-    measured = in_parallel(spark, {count: partial(_errors, spark, data_dir, CORE_MODELS[:count]) for count in (2, 3)})
-    rows = []
-    for count, errors in measured.items():
-        scores = {(*tenths, 0)[:3]: errors.score_weights(tenths) for tenths in weight_grid(count) if errors.rows}
-        rows += [(count, *tenths, errors.rows, *found, tenths == best(scores, scores.get)) for tenths, found in scores.items()]
-    return local_table(spark, rows, f"model_count int, deep_tenths int, shallow_tenths int, net_tenths int, {_SCORES}")
+
+    def search(model_count: int) -> DataFrame:
+        return blend_search.score_weight_grid(_labelled_panel(spark, data_dir, CORE_MODELS[:model_count]), model_count)
+
+    trees, core = in_parallel(spark, {count: partial(search, count) for count in (2, 3)}).values()
+    tenths = (f"coalesce(get(tenths, {index}), 0) AS {name}_tenths" for index, name in enumerate(_CORE_NAMES))
+    return trees.union(core).selectExpr("size(tenths) AS model_count", *tenths, "* EXCEPT (tenths)")
 
 
 def bounded_weight_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The best weights from 0.1 to 0.5 for five models, too many for a grid."""
-    errors, rows = _errors(spark, data_dir, BOUNDED_MODELS), []
-    if errors.rows and errors.totals.all():
-        weights = errors.bounded_weights()
-        rows = [(*member, errors.rows, errors.score_weights(weights).mean_r2) for member in zip(BOUNDED_MODELS, weights)]
-    return local_table(spark, rows, "model_name string, weight double, scored_rows bigint, mean_r2 double")
+    return blend_search.fit_bounded_weights(_labelled_panel(spark, data_dir, BOUNDED_MODELS), BOUNDED_MODELS)
 
 
 def ridge_stacking(spark: SparkSession, data_dir: str) -> DataFrame:
     """A ridge blend of the core models per target, learned out of fold and scored on the holdout as well."""
-    stages = ("val", "holdout")
-    current = blending.side_by_side(per_stage(forecasts(spark, data_dir), stages), CORE_MODELS, ["obs_id", "stage"])
-    panel = materialize(with_truth(current, observations(spark, data_dir)))
-    fits, rows = fit_ridge_blend(panel.where("stage = 'val'"), len(CORE_MODELS)), []
-    if fits:
-        blended = extend(panel, {f"pred_{y}": fit.expression(f"preds_{y}") for y, fit in fits.items()})
-        found = {stage: Accuracy(*figures) for stage, *figures in score(blended, ["stage"]).collect()}
-        sides = [found.get(stage, Accuracy()) for stage in stages]
-        for y, fit in fits.items():
-            sizes, scores = zip(*((side.scored_rows, getattr(side, f"r2_{y}")) for side in sides))
-            rows.append((y, *sizes, fit.intercept, *fit.coefficients, *scores))
-    return local_table(
-        spark,
-        rows,
-        "target_name string, fit_rows bigint, holdout_rows bigint, intercept double, coef_deep double, "
-        "coef_shallow double, coef_net double, fit_r2 double, holdout_r2 double",
+    current = per_stage(forecasts(spark, data_dir), ["val", "holdout"])
+    panel = with_truth(blending.side_by_side(current, CORE_MODELS, ["obs_id", "stage"]), observations(spark, data_dir))
+    coefficients = (f"coefficients[{index}] AS coef_{name}" for index, name in enumerate(_CORE_NAMES))
+    return blend_search.stack_with_ridge(panel, len(CORE_MODELS)).selectExpr(
+        "target_name", "fit_rows", "holdout_rows", "intercept", *coefficients, "fit_r2", "holdout_r2"
     )
 
 
@@ -117,5 +96,5 @@ def stored_forecast_ensemble_run(spark: SparkSession, data_dir: str) -> DataFram
     folder = new_folder(spark, "stored-ensemble")
     blended = run_stored_ensemble(forecasts(spark, data_dir), observations(spark, data_dir), folder)
     saved = Ensemble.load(spark, f"{folder}/ensemble.json")
-    chosen = zip(("middle_fraction", "w_deep", "w_shallow", "w_net"), (saved.middle_fraction, *saved.weights))
-    return extend(blended, {name: number(value) for name, value in chosen})
+    weights = {f"w_{name}": number(weight) for name, weight in zip(_CORE_NAMES, saved.weights)}
+    return extend(blended, {"middle_fraction": number(saved.middle_fraction), **weights})

@@ -30,7 +30,8 @@ def pearson(x: str, y: str) -> str:
 
 def r2(y: str, prediction: str) -> str:
     residual = f"sum(pow({y} - ({prediction}), 2))"
-    return f"CASE WHEN min({y}) = max({y}) THEN ({residual} = 0)::DOUBLE ELSE 1 - {residual} / var_pop({y}) / count({y}) END"
+    explained = f"1 - {residual} / var_pop({y}) / count({y})"
+    return f"CASE WHEN min({y}) = max({y}) THEN ({residual} = 0)::DOUBLE ELSE {explained} END"
 
 
 def mean_r2(first: str = "pred_y1", second: str = "pred_y2") -> str:
@@ -89,6 +90,6 @@ def histogram(values: str, by: str, bins: int) -> str:
     counts AS (
         SELECT {by}, least(floor((v - lo) / (hi - lo) * {bins}), {bins - 1})::INT AS bin_no, count(*) AS size
         FROM {values} JOIN ranges USING ({by}) WHERE v IS NOT NULL GROUP BY ALL)
-    SELECT {by}, bin_no, lo + bin_no * (hi - lo) / {bins} AS bin_low, lo + (bin_no + 1) * (hi - lo) / {bins} AS bin_high,
-           coalesce(size, 0) AS size, mean
+    SELECT {by}, bin_no, lo + bin_no * (hi - lo) / {bins} AS bin_low,
+           lo + (bin_no + 1) * (hi - lo) / {bins} AS bin_high, coalesce(size, 0) AS size, mean
     FROM (SELECT *, unnest(range({bins}))::INT AS bin_no FROM ranges) LEFT JOIN counts USING ({by}, bin_no)"""

@@ -4,7 +4,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from foldcast.jobs.stored_forecasts import CORE_MODELS, run_quality_gates, run_store_update
+from foldcast.jobs.forecast_store import run_store_update
+from foldcast.jobs.stored_forecasts import CORE_MODELS, run_quality_gates
 from foldcast.operators import diversity, importance, scoring
 from foldcast.operators.forecast_log import out_of_fold, per_fit, usable, with_truth
 from foldcast.session import new_folder

@@ -117,7 +117,8 @@ FROM (SELECT unnest({list(MEASURES)}) AS name) LEFT JOIN fenced USING (name) GRO
 
 OUTLIER_CELLS = f"""
 WITH {_FENCED}
-SELECT DISTINCT obs_id, name AS column_name, series_id, tick, v AS cell_value, side FROM fenced WHERE side IS NOT NULL"""
+SELECT DISTINCT obs_id, name AS column_name, series_id, tick, v AS cell_value, side
+FROM fenced WHERE side IS NOT NULL"""
 
 BOXPLOT_STATISTICS = f"""
 WITH {_FENCED}

@@ -14,7 +14,8 @@ QUALIFY row_number() OVER (PARTITION BY series_id, tick ORDER BY delivered_at DE
 LIVE_ROLLING_FEATURES = f"""
 WITH {HISTORY}, {LIVE},
 arrivals AS (
-    SELECT false AS is_live, NULL AS received_at, obs_id AS event_id, series_id, tick, {", ".join(TEMPORAL)} FROM history
+    SELECT false AS is_live, NULL AS received_at, obs_id AS event_id, series_id, tick, {", ".join(TEMPORAL)}
+    FROM history
     UNION ALL SELECT true, received_at, event_id, series_id, tick, {", ".join(TEMPORAL)} FROM live),
 admitted AS (
     SELECT * FROM arrivals

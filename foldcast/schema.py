@@ -40,9 +40,11 @@ def require_columns(rows: DataFrame, names: Iterable[str], subject: str) -> None
         raise ValueError(f"{subject} lacks the required columns: {', '.join(absent)}.")
 
 
-HISTORY = {"obs_id": "bigint", "series_id": "bigint", "tick": "bigint", **doubles(MEASURES)}
-OBSERVATIONS = {**HISTORY, "day_no": "int", "trade_weight": "double"}
-NEW_ROWS = {"event_id": "bigint", "series_id": "bigint", "tick": "bigint", **doubles(FEATURES)}
+ROW_KEYS = {"obs_id": "bigint", "series_id": "bigint", "tick": "bigint"}
+EVENT_KEYS = {"event_id": "bigint", "series_id": "bigint", "tick": "bigint"}
+
+OBSERVATIONS = {**ROW_KEYS, **doubles(MEASURES), "day_no": "int", "trade_weight": "double"}
+NEW_ROWS = {**EVENT_KEYS, **doubles(FEATURES)}
 LIVE_TICKS = {**NEW_ROWS, "received_at": "timestamp"}
 FORECASTS = {
     "forecast_id": "bigint",

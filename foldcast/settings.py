@@ -15,6 +15,8 @@ class FeatureSpec:
         window: rows in a rolling window, the current one included.
         period: rows in a seasonal cycle.
         products: how many pair products to keep.
+        estimator: how the products' mutual information is measured: 'width' (equal-width bins), 'quantile' (bins
+            of about equal size, which suits heavy tails) or 'neighbors' (no bins, and much more work).
         min_correlation: if set, a column only enters products if it correlates this much with a target.
     """
 
@@ -23,11 +25,14 @@ class FeatureSpec:
     window: int = PERIOD
     period: int = PERIOD
     products: int = 35
+    estimator: str = "width"
     min_correlation: float | None = None
 
     def __post_init__(self):
         if self.window < 1 or self.period < 2 or self.products < 0:
             raise ValueError("A feature spec needs window >= 1, period >= 2 and products >= 0.")
+        if self.estimator not in ("width", "quantile", "neighbors"):
+            raise ValueError("The estimator must be 'width', 'quantile' or 'neighbors'.")
         if len(set(self.columns)) < len(self.columns):
             raise ValueError("A column may be listed only once, as temporal or as non-temporal.")
 

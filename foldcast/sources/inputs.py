@@ -1,5 +1,7 @@
 """Opens a job's input path, whether it holds a Parquet table or CSV training files."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from foldcast import schema
@@ -18,7 +20,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return read_csv_lines(spark, path) if holds_csv(spark, path) else read_table(spark, path, schema.CSV_LINES)
 
 
-def read_history(spark: SparkSession, path: str) -> DataFrame:
+def read_history(spark: SparkSession, path: str, features: Sequence[str] = schema.FEATURES) -> DataFrame:
     """Labelled rows, copies included, from a table of observations, an ingested table or CSV files.
 
     Fails if a required column is absent. Of CSV files, only the lines that pass validation are used.
@@ -33,4 +35,4 @@ def read_history(spark: SparkSession, path: str) -> DataFrame:
         rows = spark.read.parquet(path)
     if "obs_id" not in rows.columns:
         rows = rows.withColumnRenamed("line_id", "obs_id")
-    return conform(rows, schema.HISTORY, path)
+    return conform(rows, schema.ROW_KEYS | schema.doubles([*features, *schema.TARGETS]), path)

@@ -18,6 +18,7 @@ _ROWS = {
     **doubles(MEASURES),
     "tie_break": "string",
 }
+_NEWEST = ("delivered_at", "tie_break", "line_id")
 _REJECTED = {"file_name": "string", "line_id": "bigint", "reason": "string", "raw_line": "string"}
 
 
@@ -35,7 +36,7 @@ class DeliveryUpsert(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.rows = KeyedTable(self._table("rows", _ROWS), ["tick", "series_id"], ["delivered_at", "tie_break", "line_id"])
+        self.rows = KeyedTable(self._table("rows", _ROWS), ["tick", "series_id"], _NEWEST)
         self.quarantine = KeyedTable(self._table("quarantine", _REJECTED), ["line_id", "file_name"], [])
 
     def process(self, batch: DataFrame, batch_no: int) -> None:
@@ -43,9 +44,8 @@ class DeliveryUpsert(StreamJob):
         accepted, rejected = sort_out(batch if numbered else number_lines(batch))
         # Ids that are given here only order the lines of one batch, so file names decide before them.
         rows = accepted.selectExpr("*", "'' AS tie_break" if numbered else "file_name AS tie_break")
-        in_parallel(
-            self.spark, {"rows": partial(self.rows.upsert, rows), "quarantine": partial(self.quarantine.upsert, rejected)}
-        )
+        writes = {"rows": partial(self.rows.upsert, rows), "quarantine": partial(self.quarantine.upsert, rejected)}
+        in_parallel(self.spark, writes)
 
     def result(self) -> DataFrame:
         return self.rows.read().drop("tie_break")

@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from foldcast.operators import blending, forecast_log, scoring
 from foldcast.operators.frames import extend, join_lookup
-from foldcast.schema import PREDICTIONS, TARGETS, doubles
+from foldcast.schema import FORECASTS, TARGETS, doubles
 from foldcast.session import materialize
 from foldcast.sources.stores import KeyedTable
 from foldcast.streaming.base import StreamJob, range_of
 
 _FORECAST_KEY = ["obs_id", "model_name"]
-_FORECAST = {"obs_id": "bigint", "model_name": "string", "fold_no": "int", "forecast_id": "bigint", **doubles(PREDICTIONS)}
+_FORECAST = {name: kind for name, kind in FORECASTS.items() if name != "stage"}
 
 
 class ForecastBlend(StreamJob):

@@ -39,10 +39,11 @@ class FeedMonitor(StreamJob):
         if self.days.batches.last_batch() >= batch_no:
             return
         rows = extend(batch, {"arrival": "unix_micros(received_at)"})
-        seconds = "(arrival + pmod(-arrival, 1000000)) div 1000000"
-        late = f"{seconds} - {TICK_ORIGIN + self._max_delay} > tick"
+        seconds_rounded_up = "(arrival + pmod(-arrival, 1000000)) div 1000000"
+        late = f"{seconds_rounded_up} - {TICK_ORIGIN + self._max_delay} > tick"
         counted = self._counted.read_before(batch_no).where(range_of(rows, "arrival"))
-        fresh = materialize(rows.where(f"NOT {late}").dropDuplicates(["event_id"]).join(counted, "event_id", "left_anti"))
+        on_time = rows.where(f"NOT {late}").dropDuplicates(["event_id"])
+        fresh = materialize(on_time.join(counted, "event_id", "left_anti"))
         writes = {
             "too_late": partial(self.too_late.write, rows.where(late), batch_no),
             "counted": partial(self._counted.write, fresh, batch_no),

@@ -22,7 +22,7 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
 
 
 def _sorted(table: pa.Table) -> pa.Table:
-    exact = [field.name for field in table.schema if not (pa.types.is_floating(field.type) or pa.types.is_list(field.type))]
+    exact = [field.name for field in table.schema if "double" not in str(field.type)]
     return table.sort_by([(name, "ascending") for name in exact]) if exact else table
 
 

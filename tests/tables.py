@@ -59,7 +59,8 @@ def cleaned(frame: pd.DataFrame) -> pd.DataFrame:
 
 
 def _spoil(values: np.ndarray, random: np.random.Generator, share: float) -> np.ndarray:
-    return np.where(random.random(values.shape) < share, random.choice([np.nan, np.nan, np.inf, -np.inf], values.shape), values)
+    unusable = random.choice([np.nan, np.nan, np.inf, -np.inf], values.shape)
+    return np.where(random.random(values.shape) < share, unusable, values)
 
 
 def learnable_history(size: int = 3_000, seed: int = 7) -> pd.DataFrame:
@@ -111,7 +112,8 @@ def forecasts(history: pd.DataFrame) -> pa.Table:
     )
     log = pd.concat([log.sample(frac=0.9, random_state=1), log.sample(frac=0.1, random_state=2)], ignore_index=True)
     for target in ("y1", "y2"):
-        noise = log["skill"] * random.normal(size=len(log)) * ((log["series_id"] != 11) | (log["model_name"] != "net_a"))
+        exact = (log["series_id"] == 11) & (log["model_name"] == "net_a")
+        noise = log["skill"] * random.normal(size=len(log)) * ~exact
         guess = (cleaned(log[target]).fillna(0) + noise).mask(log["model_name"] == "", 0.25)
         log[f"pred_{target}"] = _spoil(guess.to_numpy(), random, 0.02)
     log["obs_id"] += log["obs_id"] % 29 == 0
@@ -137,12 +139,13 @@ def csv_line(time: object, first: str = "1.5", separator: str = ",") -> str:
 def csv_files() -> dict[str, list[str | None]]:
     """Files with deliberately corrupted headers and lines."""
     good = ["7", "-.5", "+2.", "1e-3", "4.5E+01", " 3 ", "", "NA", "n/A", "nan", "NULL", "-0", "1e-999"]
-    bad = ["1e999", "inf", "Infinity", "0x1A", "١٢", "1d", "1f", ".", "1e", "1_0", "\t1", "1\n", "1 2", "--1", "9" * 5_000 + "x"]
+    bad = ["1e999", "inf", "Infinity", "0x1A", "١٢", "1d", "1f", ".", "1e", "1_0", "\t1", "1\n", "1 2", "--1"]
+    bad.append("9" * 5_000 + "x")
     times = ["", "-1", "+1", "1.0", "1" * 19, "٣", "9" * 18, "007", "5\n"]
     reordered = ",".join(reversed(HEADER.split(",")))
     return {
         "s1/numbers.csv": [HEADER, *(csv_line(index % 9, field) for index, field in enumerate(good + bad))],
-        "s1/shapes.csv": [HEADER, None, " \r", "1,2", csv_line(1, separator=";"), HEADER, csv_line(2) + ",", csv_line(3)],
+        "s1/shapes.csv": [HEADER, None, " \r", "1,2", csv_line(1, "1", ";"), HEADER, csv_line(2) + ",", csv_line(3)],
         "s1/times.csv": [f"\ufeff{HEADER}\r", *(csv_line(time) + "\r" for time in times)],
         "s2/long.csv": [f"note, {reordered},note", *(f"x,{csv_line(index)}{index % 200},y" for index in range(900))],
         "s2/Long.csv": [HEADER.lower(), csv_line(1), ""],
@@ -164,7 +167,7 @@ def csv_lines() -> pa.Table:
 
 def tree_splits(size: int = 900) -> pa.Table:
     random = np.random.default_rng(4)
-    names = [None, "sin96", "C_A_interact", "C_abs", *(f"{x}{suffix}" for x in "ABCEGHJKLN" for suffix in ("", "_roll_mean"))]
+    names = [None, "sin96", "C_A_interact", "C_abs", *"ABCEGHJKLN", *(f"{x}_roll_mean" for x in "ABCEGHJKLN")]
     splits = pd.DataFrame(
         {
             "split_id": np.arange(size),

@@ -56,7 +56,8 @@ def test_each_fold_matches_pandas(rows, thin_slices):
     found = matrix.as_columns(["fold_no", "obs_id"]).toPandas().set_index(["fold_no", "obs_id"]).sort_index()
     for fold_no, train_end, val_start, val_end in split.folds:
         used = pd.concat([history[:train_end], history[val_start:val_end]])
-        pd.testing.assert_frame_equal(found.loc[fold_no], features_in_pandas(used, fit.pairs[fold_no], train_end), atol=1e-8)
+        expected = features_in_pandas(used, fit.pairs[fold_no], train_end)
+        pd.testing.assert_frame_equal(found.loc[fold_no], expected, atol=1e-8)
 
 
 def test_whole_table_matches_pandas(spark, learnable_dir, holdout):
@@ -81,8 +82,8 @@ def test_a_saved_model_continues_the_history_as_one_table_would(spark, rows, hol
     (model,) = Pipeline(stages=[FeatureEngineer()]).fit(rows.where(trains)).stages
     model.save(str(tmp_path))
     loaded = FeatureModel.load(spark, str(tmp_path))
-    continued = loaded.transform(rows.where(f"NOT {trains}"))
-    assert_same_rows(continued.select("obs_id", "features"), matrix.rows.where(f"NOT {trains}").select("obs_id", "features"))
+    continued = loaded.transform(rows.where(f"NOT {trains}")).select("obs_id", "features")
+    assert_same_rows(continued, matrix.rows.where(f"NOT {trains}").select("obs_id", "features"))
     with pytest.raises(ValueError, match="lacks the required columns: k"):
         loaded.transform(rows.drop("k"))
 

@@ -51,7 +51,8 @@ def test_bounded_weights_are_optimal(spark, folder):
 
 def test_ridge_blend_solves_the_penalised_least_squares(spark, folder):
     for row in ridge_stacking(spark, folder).collect():
-        (x, truth), (later_x, later_truth) = (panel(folder, stage, CORE_MODELS, row.target_name) for stage in ("val", "holdout"))
+        x, truth = panel(folder, "val", CORE_MODELS, row.target_name)
+        later_x, later_truth = panel(folder, "holdout", CORE_MODELS, row.target_name)
         design = np.block([[np.ones((len(x), 1)), x], [np.zeros((3, 1)), np.eye(3)]])
         intercept, *weights = np.linalg.lstsq(design, np.r_[truth, 0, 0, 0])[0]
         scores = r2(truth, intercept + x @ weights), r2(later_truth, intercept + later_x @ weights)
@@ -71,7 +72,8 @@ def test_elastic_net_meets_the_conditions_of_its_optimum(spark, awkward_dir):
         pull = design.T @ residuals / len(rows) - 0.01 * b
         assert abs(residuals.mean()) < 1e-9 and np.abs(pull[b == 0]).max() <= 0.01 + 1e-8
         np.testing.assert_allclose(pull[b != 0], 0.01 * np.sign(b[b != 0]), atol=1e-8)
-        assert fit["objective"].iloc[0] == pytest.approx(np.mean(residuals**2) / 2 + 0.01 * np.abs(b).sum() + 0.005 * b @ b)
+        penalty = 0.01 * np.abs(b).sum() + 0.005 * b @ b
+        assert fit["objective"].iloc[0] == pytest.approx(np.mean(residuals**2) / 2 + penalty)
 
 
 @pytest.mark.parametrize("query", [bounded_weight_fit, ridge_stacking, elastic_net_fit, diagnostic_sample])
@@ -85,7 +87,8 @@ def test_sample_is_aligned_uniform_and_repeatable(spark, data_dir, tmp_path):
     drawn = eligible.loc[sample["obs_id"].to_numpy()]
     assert drawn.index.nunique() == 500
     np.testing.assert_array_equal(sample["residual_y2"], drawn["y2"] - drawn["pred_y2"])
-    assert max(abs((drawn["tick"] <= tick).mean() - (eligible["tick"] <= tick).mean()) for tick in eligible["tick"]) < 0.05
+    for tick in eligible["tick"]:
+        assert abs((drawn["tick"] <= tick).mean() - (eligible["tick"] <= tick).mean()) < 0.05
     for name in ("forecasts", "observations"):
         spark.read.parquet(f"{data_dir}/{name}.parquet").repartition(5).write.parquet(f"{tmp_path}/{name}.parquet")
     assert_same_rows(diagnostic_sample(spark, str(tmp_path)), sample)
@@ -101,7 +104,8 @@ def test_sample_is_aligned_uniform_and_repeatable(spark, data_dir, tmp_path):
 )
 def test_middle_average_keeps_the_right_values(spark, fraction, kept):
     lists = [[2.0**power for power in range(count)] for count in (1, 2, 3, 4, 5, 6, 10)]
-    rows = local_table(spark, [(values[::-1], values) for values in lists], "preds_y1 array<double>, preds_y2 array<double>")
+    both_orders = [(values[::-1], values) for values in lists]
+    rows = local_table(spark, both_orders, "preds_y1 array<double>, preds_y2 array<double>")
     expected = [(np.mean(values[start:end]),) * 2 for values, (start, end) in zip(lists, kept)]
     assert [tuple(row) for row in middle_average(rows, fraction).collect()] == expected
 

@@ -67,14 +67,16 @@ def test_baseline_scores_follow_from_the_written_predictions(spark, history, tmp
 def test_baseline_skips_the_final_fit_behind_a_failed_gate(spark, awkward_dir, tmp_path):
     source = table_path(awkward_dir, "observations")
     *_, holdout = run_baseline(spark, source, str(tmp_path), replace(TREES, trees=2), limits=UNREACHABLE).collect()
-    assert holdout.train_rows + holdout.scored_rows == len(tables.cleaned(tables.awkward_history())[list(TARGETS)].dropna())
+    labelled = tables.cleaned(tables.awkward_history()).dropna(subset=list(TARGETS))
+    assert holdout.train_rows + holdout.scored_rows == len(labelled)
     assert (holdout.mean_r2, holdout.gap_y1, holdout.gate_passed) == (None, None, False)
     assert not (tmp_path / "final").exists()
     assert not report(tmp_path / "report.json")["fold_checks"][0]["passed"]
 
 
 def test_ensemble_blend_follows_from_the_written_predictions(spark, history, tmp_path):
-    scores = run_ensemble(spark, history, str(tmp_path), LEARNERS, SPEC).toPandas().set_index(["model_name", "split_name"])
+    scores = run_ensemble(spark, history, str(tmp_path), LEARNERS, SPEC).toPandas()
+    scores = scores.set_index(["model_name", "split_name"])
     assert len(scores) == 8 and (scores["mean_r2"] > 0.5).all()
 
     def blend_scores(part: str) -> dict[float, float]:
@@ -84,10 +86,10 @@ def test_ensemble_blend_follows_from_the_written_predictions(spark, history, tmp
         frames = {share: runs[0].assign(pred_y1=found[:, 0], pred_y2=found[:, 1]) for share, found in blended.items()}
         return {share: (r2(frame, "y1") + r2(frame, "y2")) / 2 for share, frame in frames.items()}
 
-    out_of_fold = blend_scores("cv")
+    out_of_fold, holdout = blend_scores("cv"), blend_scores("final")
     fraction = max(out_of_fold, key=out_of_fold.get)
     assert scores.loc["blend", "middle_fraction"].tolist() == [fraction] * 2
-    assert scores.loc["blend", "mean_r2"].tolist() == pytest.approx([out_of_fold[fraction], blend_scores("final")[fraction]])
+    assert scores.loc["blend", "mean_r2"].tolist() == pytest.approx([out_of_fold[fraction], holdout[fraction]])
     assert report(tmp_path / "ensemble.json")["middle_fraction"] == fraction
     summary = report(tmp_path / "report.json")
     assert list(summary["blends"]["methods"]) == ["mean", "median", "middle", "weighted"]
@@ -166,7 +168,8 @@ def test_profile_reads_a_plain_csv_file(spark, tmp_path):
 
 @pytest.mark.parametrize("command, written", [("gates", "gates"), ("compare", "comparison"), ("blend", "ensemble")])
 def test_forecast_jobs_write_their_reports(spark, awkward_dir, tmp_path, command, written):
-    main([command, table_path(awkward_dir, "forecasts"), str(tmp_path), "--history", table_path(awkward_dir, "observations")])
+    log, truth = (table_path(awkward_dir, name) for name in ("forecasts", "observations"))
+    main([command, log, str(tmp_path), "--history", truth])
     assert report(tmp_path / f"{written}.json")
 
 
@@ -177,7 +180,8 @@ def test_ingest_keeps_line_order_across_file_parts_and_quarantines_the_rest(spar
     lines = [f"\ufeff{tables.HEADER}", *(tables.csv_line(5_000 - time) for time in range(3_000)), "oops", ""]
     (folder / "large.csv").write_text("\r\n".join(lines), encoding="utf-8")
     (folder / "lower.csv").write_text(f"{tables.HEADER.lower()}\n{tables.csv_line(1)}\n")
-    (folder.parent / "packed.csv.gz").write_bytes(gzip.compress(f"{tables.HEADER}\n{tables.csv_line(7, 'NA')}".encode()))
+    packed = gzip.compress(f"{tables.HEADER}\n{tables.csv_line(7, 'NA')}".encode())
+    (folder.parent / "packed.csv.gz").write_bytes(packed)
     spark.conf.set("spark.sql.files.maxPartitionBytes", "9000")
     try:
         run_ingest(spark, str(folder.parent), f"{tmp_path}/output")

@@ -23,7 +23,8 @@ QUICK_NETWORK = JointNetwork(epochs=12, batch_rows=32, learning_rate=0.005)
 
 
 @pytest.fixture(autouse=True)
-def several_shards(monkeypatch):
+def several_shards_and_caches(monkeypatch):
+    monkeypatch.setattr(boosting, "MAX_UNCACHED_TREES", 5)
     monkeypatch.setattr(learner, "MIN_SHARD_ROWS", 400)
 
 
@@ -68,7 +69,8 @@ def test_every_tree_fits_its_leaves_to_the_residuals_of_all_earlier_trees(matrix
     assert len(booster.trees) == 15
     for tree, step in zip(booster.trees, booster.trace, strict=True):
         leaf = tree.locate(bins)
-        np.testing.assert_allclose(tree.leaves, 0.3 * np.bincount(leaf, residuals, 8) / (np.bincount(leaf, None, 8) + 2), atol=1e-5)
+        shrunk_means = np.bincount(leaf, residuals, 8) / (np.bincount(leaf, None, 8) + 2)
+        np.testing.assert_allclose(tree.leaves, 0.3 * shrunk_means, atol=1e-5)
         residuals = residuals - tree.leaves[leaf]
         assert step.train_rmse == pytest.approx(np.sqrt(np.mean(residuals**2)))
 
@@ -120,7 +122,8 @@ def test_network_gradient_matches_finite_differences():
         return 0.4 * (errors**2).mean(axis=0).sum() + 0.2 * (errors.mean(axis=1) ** 2).mean()
 
     expected = [(loss(weights + step) - loss(weights - step)) / 2e-6 for step in 1e-6 * np.eye(len(weights))]
-    np.testing.assert_allclose(network._gradient(network._layers(weights, widths), inputs, targets, masks), expected, 1e-5, 1e-6)
+    found = network._gradient(network._layers(weights, widths), inputs, targets, masks)
+    np.testing.assert_allclose(found, expected, rtol=1e-5, atol=1e-6)
 
 
 def test_network_keeps_its_best_epoch(matrix):
@@ -129,11 +132,14 @@ def test_network_keeps_its_best_epoch(matrix):
     values, targets = arrays(matrix, 1, "val")
     errors = model.predict(values) - targets
     assert len(model.losses) == best["epoch"] + 2
-    assert 0.4 * (errors**2).mean(axis=1).sum() + 0.2 * (errors.mean(axis=0) ** 2).mean() == pytest.approx(best["val_loss"])
+    loss = 0.4 * (errors**2).mean(axis=1).sum() + 0.2 * (errors.mean(axis=0) ** 2).mean()
+    assert loss == pytest.approx(best["val_loss"])
 
 
 @pytest.mark.parametrize(
-    "settings", [QUICK_TREES, QUICK_NETWORK, RANDOM_FOREST, REGULARIZED_LINE], ids=["trees", "network", "forest", "line"]
+    "settings",
+    [QUICK_TREES, QUICK_NETWORK, RANDOM_FOREST, REGULARIZED_LINE],
+    ids=["trees", "network", "forest", "line"],
 )
 def test_learners_predict_held_out_rows_also_after_loading(spark, matrix, settings, tmp_path):
     validation = cross_validate(settings, matrix)
@@ -160,7 +166,8 @@ def test_search_marks_the_setting_that_validates_best(matrix):
     grid = [BoostedTrees(trees=8, max_depth=depth, learning_rate=rate) for depth in (1, 3) for rate in (0.03, 0.3)]
     found = tuning.compare_settings(matrix, grid).collect()
     assert [row.is_best for row in found] == [False, False, False, True]
-    assert found[-1].mean_r2 == max(row.mean_r2 for row in found) == pytest.approx(cross_validate(grid[-1], matrix).mean())
+    assert found[-1].mean_r2 == max(row.mean_r2 for row in found)
+    assert found[-1].mean_r2 == pytest.approx(cross_validate(grid[-1], matrix).mean())
 
 
 def test_gain_shares_find_the_features_behind_each_target(spark, matrix):

@@ -13,7 +13,9 @@ def plan_of(rows) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("query", [features.rolling_statistics, features.rolling_single_series, features.recent_zscores])
+@pytest.mark.parametrize(
+    "query", [features.rolling_statistics, features.rolling_single_series, features.recent_zscores]
+)
 def test_windows_shuffle_the_rows_once_after_dropping_copies(spark, data_dir, query):
     plan = plan_of(query(spark, data_dir))
     assert plan.count("Exchange hashpartitioning") == 2

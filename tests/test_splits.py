@@ -34,8 +34,8 @@ def test_sized_folds(spark, rule, size, bounds):
 
 def test_sized_folds_are_purged_at_every_length(spark):
     folds = SizedFolds().bounds(spark.range(70_000).toDF("row_count"))
-    sound = "train_end > 100 AND val_start - train_end >= row_count div 50 AND val_start < val_end AND val_end <= row_count"
-    assert folds.selectExpr(f"bool_and({sound})").first()[0]
+    purged = "train_end > 100 AND val_start - train_end >= row_count div 50"
+    assert folds.selectExpr(f"bool_and({purged} AND val_start < val_end AND val_end <= row_count)").first()[0]
 
 
 def test_shares_of_80000_rows_give_the_full_size_folds():
@@ -52,7 +52,8 @@ def test_no_row_validates_twice_or_before_its_training_rows(size):
 
 def test_check_finds_overlap_and_short_gaps(spark):
     rows = spark.range(1_000).selectExpr("id AS obs_id", "id % 2 AS series_id", "id div 4 AS tick")
-    folds = [Fold(1, 100, 200, 300), Fold(2, 100, 108, 300), Fold(3, 102, 102, 300), Fold(4, 200, 100, 300), Fold(5, 0, 5, 9)]
+    bounds = [(100, 200, 300), (100, 108, 300), (102, 102, 300), (200, 100, 300), (0, 5, 9)]
+    folds = [Fold(number, *fold) for number, fold in enumerate(bounds, 1)]
     report = check_folds(rows, Split.by_places(Ranks(rows, TIME_ORDER), folds), 1_000, full_gap=100)
     assert [tuple(row) for row in report.select("fold_no", "shared_keys", "passed", "full_gap").collect()] == [
         (1, 0, True, True),

@@ -1,5 +1,7 @@
 """Quantiles, sketches, moments and mutual information against brute force."""
 
+from dataclasses import replace
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -53,8 +55,9 @@ def test_sketch_reports_every_spike_and_nothing_rare(spark, data_dir, awkward_di
     for folder in (data_dir, awkward_dir):
         stored = observations(spark, folder).toPandas()
         counts = (stored[list(FEATURES)] + 0.0).melt().value_counts()
-        found = {(name, value): count for name, value, count, _ in profiling.approximate_spike_values(spark, folder).collect()}
-        assert set(counts[counts > 0.1 * len(stored)].index) <= set(found) <= set(counts[counts >= 0.09 * len(stored)].index)
+        reported = profiling.approximate_spike_values(spark, folder).collect()
+        found, shares = {(name, value): count for name, value, count, _ in reported}, counts / len(stored)
+        assert set(shares[shares > 0.1].index) <= set(found) <= set(shares[shares >= 0.09].index)
         assert all(abs(count - counts[spike]) <= 0.01 * len(stored) for spike, count in found.items())
 
 
@@ -64,7 +67,7 @@ def test_correlation_is_accurate_far_from_zero_and_across_tasks(spark):
     frame = pd.DataFrame({"x": 1e9 + x, "y": 1e-9 * (x + random.normal(size=2_000)), "stuck": 0.1, "gaps": x})
     frame.loc[:1_499, ["stuck", "gaps"]] = np.c_[x[:1_500], np.full(1_500, np.nan)]
     rows = spark.createDataFrame(pa.Table.from_pandas(frame)).repartitionByRange(7, "x")
-    found = {(row.feature_1, row.feature_2): row.correlation for row in correlation_matrix(rows, rows.columns).collect()}
+    found = {row[:2]: row.correlation for row in correlation_matrix(rows, rows.columns).collect()}
     assert found["x", "y"] == pytest.approx(np.corrcoef(frame["x"] - 1e9, frame["y"])[0, 1], abs=1e-12)
     assert found["stuck", "gaps"] is None
 
@@ -109,10 +112,11 @@ def test_neighbor_search_is_exact(size, shape):
 
 def test_neighbor_scores_from_shards_are_close_to_those_of_all_rows(spark, learnable_dir, monkeypatch):
     monkeypatch.setattr(neighbors, "SHARD_ROWS", 750)
-    history, spec = tables.cleaned(tables.learnable_history()), FeatureSpec(("a", "k"), ("c", "g"))
+    history = tables.cleaned(tables.learnable_history())
+    spec = FeatureSpec(("a", "k"), ("c", "g"), estimator="neighbors")
     rows = distinct_observations(spark, learnable_dir)
-    found = rank_pairs(rows, spec, "neighbors")
-    assert found == rank_pairs(rows.repartition(5), spec, "neighbors")
+    found = rank_pairs(rows, spec)
+    assert found == rank_pairs(rows.repartition(5), spec)
     for first, second, _, score in found:
         exact = pair_score(history, first, second, lambda x, y: max(0, information_from_all_distances(x, y)))
         assert score == pytest.approx(exact, abs=0.02 + 3 / np.sqrt(len(history)))
@@ -126,8 +130,9 @@ def test_neighbor_scores_of_degenerate_columns(spark, awkward_dir):
 
 def test_correlation_screen_keeps_weak_features_out_of_products(spark, learnable_dir):
     training = distinct_observations(spark, learnable_dir).selectExpr("*", "1 AS fold_no")
-    assert select_pairs(training, FeatureSpec((), ("c", "e", "g"), products=2)) == {1: [("c", "e"), ("c", "g")]}
-    assert select_pairs(training, FeatureSpec((), ("c", "e", "g"), min_correlation=0.1)) == {1: [("c", "e")]}
+    spec = FeatureSpec((), ("c", "e", "g"), products=2)
+    assert select_pairs(training, [1], spec) == {1: [("c", "e"), ("c", "g")]}
+    assert select_pairs(training, [1], replace(spec, min_correlation=0.1)) == {1: [("c", "e")]}
 
 
 def test_products_record_their_pair_and_need_a_selection(spark, awkward_dir):

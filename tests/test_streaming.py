@@ -28,8 +28,9 @@ from tests import tables
 from tests.compare import assert_same_rows, run_sql
 
 
-def run_with_a_crash(make_job: Callable[[], StreamJob], parts: Sequence[pa.Table], columns, inbox: Path) -> StreamJob:
+def run_with_a_crash(make_job: Callable[[], StreamJob], parts: Sequence[pa.Table], columns, folder: Path) -> StreamJob:
     """Feed one file per batch. The second batch dies after its writes, and a new job takes over from there."""
+    inbox = folder / "in"
     inbox.mkdir()
     for number, part in enumerate(parts):
         pq.write_table(part, inbox / f"{number}.parquet")
@@ -52,7 +53,8 @@ def run_with_a_crash(make_job: Callable[[], StreamJob], parts: Sequence[pa.Table
 
 def feed_parts(folder: str) -> list[pa.Table]:
     """The feed in order of arrival. The first cut runs through the copies of its hot message."""
-    feed = pq.read_table(table_path(folder, "live_ticks")).sort_by([("received_at", "ascending"), ("event_id", "ascending")])
+    feed = pq.read_table(table_path(folder, "live_ticks"))
+    feed = feed.sort_by([("received_at", "ascending"), ("event_id", "ascending")])
     return [feed[:400], feed[400:640], feed[640:]]
 
 
@@ -64,7 +66,7 @@ def forecast_parts(folder: str) -> list[pa.Table]:
 def test_file_upsert(spark, awkward_dir, tmp_path):
     lines, names = tables.csv_lines(), list(tables.csv_files())
     parts = [lines.filter(pc.field("file_name").isin(chosen)) for chosen in (names[1:2], names[2:], names[:3])]
-    job = run_with_a_crash(lambda: DeliveryUpsert(spark, f"{tmp_path}/job"), parts, schema.CSV_LINES, tmp_path / "in")
+    job = run_with_a_crash(lambda: DeliveryUpsert(spark, str(tmp_path)), parts, schema.CSV_LINES, tmp_path)
     assert_same_rows(job.result(), run_sql(streams_sql.CURRENT_TRAINING_ROWS, awkward_dir))
     reasons = dict(job.quarantine.read().groupBy("reason").count().collect())
     assert reasons == {"bad_number": 15, "bad_time": 8, "bad_width": 3, "bad_header": 4}
@@ -74,7 +76,8 @@ def test_file_upsert_from_a_folder_lets_no_older_delivery_win(spark, tmp_path):
     inbox = tmp_path / "in/s7"
     inbox.mkdir(parents=True)
     for name, delivered, times in (("newer", 2_000_000_000, (1, 2)), ("older", 1_000, (2, 3))):
-        (inbox / f"{name}.csv").write_text("\n".join([tables.HEADER, *(tables.csv_line(t, str(delivered)) for t in times)]))
+        lines = [tables.HEADER, *(tables.csv_line(time, str(delivered)) for time in times)]
+        (inbox / f"{name}.csv").write_text("\n".join(lines))
         os.utime(inbox / f"{name}.csv", (delivered, delivered))
         main(["stream-files", str(inbox.parent), f"{tmp_path}/job"])
     rows = DeliveryUpsert(spark, f"{tmp_path}/job").result().select("series_id", "tick", "a").collect()
@@ -83,7 +86,7 @@ def test_file_upsert_from_a_folder_lets_no_older_delivery_win(spark, tmp_path):
 
 def test_rolling_features(spark, awkward_dir, tmp_path, thin_slices):
     tails, parts = series_tails(distinct_observations(spark, awkward_dir)), feed_parts(awkward_dir)
-    job = run_with_a_crash(lambda: RollingFeatures(spark, f"{tmp_path}/job", tails), parts, schema.LIVE_TICKS, tmp_path / "in")
+    job = run_with_a_crash(lambda: RollingFeatures(spark, str(tmp_path), tails), parts, schema.LIVE_TICKS, tmp_path)
     assert_same_rows(job.result(), run_sql(streams_sql.LIVE_ROLLING_FEATURES, awkward_dir))
     assert job.result().count() + job.set_aside.read().selectExpr("sum(copies)").first()[0] == sum(map(len, parts))
     for kept in (tmp_path / "job").glob("tails*"):
@@ -95,7 +98,7 @@ def test_scoring_equals_one_batch_over_the_admitted_rows(spark, awkward_dir, tmp
     run_training(spark, table_path(awkward_dir, "observations"), f"{tmp_path}/model", learner)
     saved = SavedModel.load(spark, f"{tmp_path}/model", learner)
     parts = feed_parts(awkward_dir)
-    job = run_with_a_crash(lambda: LiveScoring(spark, f"{tmp_path}/job", saved), parts, schema.LIVE_TICKS, tmp_path / "in")
+    job = run_with_a_crash(lambda: LiveScoring(spark, str(tmp_path), saved), parts, schema.LIVE_TICKS, tmp_path)
 
     admitted = spark.createDataFrame(run_sql(streams_sql.LIVE_ROLLING_FEATURES, awkward_dir).select(["event_id"]))
     rows = without_copies(read_table(spark, table_path(awkward_dir, "live_ticks"), schema.NEW_ROWS), "event_id")
@@ -106,20 +109,20 @@ def test_scoring_equals_one_batch_over_the_admitted_rows(spark, awkward_dir, tmp
 
 def test_forecast_blend(spark, awkward_dir, tmp_path):
     parts = forecast_parts(awkward_dir)
-    job = run_with_a_crash(lambda: ForecastBlend(spark, f"{tmp_path}/job"), parts, schema.FORECASTS, tmp_path / "in")
+    job = run_with_a_crash(lambda: ForecastBlend(spark, str(tmp_path)), parts, schema.FORECASTS, tmp_path)
     assert_same_rows(job.result(), run_sql(streams_sql.CURRENT_BLENDS, awkward_dir))
 
 
 def test_daily_scores(spark, awkward_dir, tmp_path):
     history, parts = observations(spark, awkward_dir), forecast_parts(awkward_dir)
-    job = run_with_a_crash(lambda: DailyScores(spark, f"{tmp_path}/job", history), parts, schema.FORECASTS, tmp_path / "in")
+    job = run_with_a_crash(lambda: DailyScores(spark, str(tmp_path), history), parts, schema.FORECASTS, tmp_path)
     assert_same_rows(job.result(), run_sql(streams_sql.DAILY_SCORES, awkward_dir))
 
 
 def test_feed_monitor(spark, awkward_dir, tmp_path):
     quartiles, parts = exact_quartiles(observations(spark, awkward_dir), schema.FEATURES), feed_parts(awkward_dir)
     parts.append(parts[0])
-    job = run_with_a_crash(lambda: FeedMonitor(spark, f"{tmp_path}/job", quartiles), parts, schema.LIVE_TICKS, tmp_path / "in")
+    job = run_with_a_crash(lambda: FeedMonitor(spark, str(tmp_path), quartiles), parts, schema.LIVE_TICKS, tmp_path)
     assert_same_rows(job.result(), run_sql(streams_sql.FEED_HEALTH, awkward_dir))
     counted = job.result().where("feature_name = 'a'").selectExpr("sum(row_count)").first()[0]
     too_late = job.too_late.read().select("event_id").distinct().count()
