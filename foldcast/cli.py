@@ -142,7 +142,7 @@ def main(argv: Sequence[str] | None = None) -> int:
             result = _run_stream(spark, command, **options)
         else:
             result = _BATCH_JOBS[command][1](spark, **options)
-    except (FileNotFoundError, ValueError) as problem:
+    except (FileNotFoundError, FileExistsError, ValueError) as problem:
         parser.exit(2, f"foldcast {command}: {problem}\n")
     if result is None:
         return 0

@@ -18,7 +18,7 @@ TOP_FEATURES = 5
 def run_profile(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Write one Parquet table per report, and return the key findings: what to look at before modelling.
 
-    All rows count, copies too. Independent reports run at the same time.
+    All rows count, copies too. Related reports share their scans, and the others run at the same time.
     """
     rows = read_history(spark, source)
     write_json(spark, f"{output}/schema.json", dict(rows.dtypes))
@@ -26,41 +26,35 @@ def run_profile(spark: SparkSession, source: str, output: str) -> DataFrame:
     def write_reports(make: Callable[[DataFrame], dict[str, DataFrame]]) -> dict[str, DataFrame]:
         return {name: write_table(report, f"{output}/{name}") for name, report in make(rows).items()}
 
-    groups = (_extent, _quartile_reports, _shapes, _spikes, _correlations, _drift)
+    groups = (_columns, _glimpses, _spikes, _correlations, _drift)
     written = in_parallel(spark, {make.__name__: partial(write_reports, make) for make in groups})
     reports = {name: report for group in written.values() for name, report in group.items()}
     return write_table(_findings(reports).coalesce(1), f"{output}/findings")
 
 
-def _extent(rows: DataFrame) -> dict[str, DataFrame]:
-    columns = ("tick", *MEASURES)
-    missing = " + ".join(f"count_if({name} IS NULL)" for name in columns)
-    figures = {
+def _columns(rows: DataFrame) -> dict[str, DataFrame]:
+    described = materialize(distributions.describe_with_outliers(rows, outliers.exact_quartiles(rows, MEASURES)))
+    missing_measures = described.selectExpr("sum(row_count - value_count)").first()[0]
+    missing_cells, all_cells = f"({missing_measures} + count_if(tick IS NULL))", f"count(*) * {len(MEASURES) + 1}"
+    extent = {
         "row_count": "count(*)",
         "first_tick": "min(tick)",
         "last_tick": "max(tick)",
-        "missing_pct": f"try_divide(100D * ({missing}), count(*) * {len(columns)})",
+        "missing_pct": f"try_divide(100D * {missing_cells}, {all_cells})",
     }
     return {
-        "extent": aggregate(rows, [], figures),
-        "first_rows": rows.orderBy(*TIME_ORDER).limit(10),
-        "missing_values": distributions.missing_values(rows, MEASURES),
-    }
-
-
-def _quartile_reports(rows: DataFrame) -> dict[str, DataFrame]:
-    quartiles = outliers.exact_quartiles(rows, MEASURES)
-    counts = materialize(outliers.count_outliers(rows, quartiles))
-    return {
-        "column_summary": distributions.summarize(rows, quartiles),
-        "outliers": outliers.rank_outliers(counts, len(MEASURES)),
-        "boxplots": outliers.boxplots(counts),
+        "extent": aggregate(rows, [], extent),
+        "missing_values": distributions.missing_values(described, len(MEASURES)),
+        "column_summary": distributions.summarize(described, len(MEASURES)),
+        "histograms": distributions.column_histograms(rows, MEASURES, described=described),
+        "outliers": outliers.rank_outliers(described, len(MEASURES)),
+        "boxplots": outliers.boxplots(described),
     }
 
 
-def _shapes(rows: DataFrame) -> dict[str, DataFrame]:
+def _glimpses(rows: DataFrame) -> dict[str, DataFrame]:
     return {
-        "histograms": distributions.column_histograms(rows, MEASURES),
+        "first_rows": rows.orderBy(*TIME_ORDER).limit(10),
         "normal_quantiles": distributions.normal_quantile_points(rows, TARGETS),
     }
 
@@ -70,10 +64,11 @@ def _spikes(rows: DataFrame) -> dict[str, DataFrame]:
 
 
 def _correlations(rows: DataFrame) -> dict[str, DataFrame]:
+    features = correlation.FeatureCorrelations.of(rows, FEATURES).materialized()
     return {
         "target_correlation": correlation.target_correlation(rows),
-        "feature_target_correlations": correlation.rank_features(rows, FEATURES),
-        "feature_correlations": correlation.correlation_matrix(rows, FEATURES),
+        "feature_target_correlations": features.with_targets(),
+        "feature_correlations": features.between_features(),
     }
 
 

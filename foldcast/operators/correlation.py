@@ -1,17 +1,18 @@
 """Pearson correlations between features, targets and earlier rows. Each uses the complete pairs of its two sides."""
 
-from collections.abc import Iterable, Mapping, Sequence
-from itertools import chain, combinations, product
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass, replace
+from itertools import combinations, product
 
 from pyspark.sql import DataFrame
 
 from foldcast.functions.expressions import constant, number
 from foldcast.functions.statistics import correlation
-from foldcast.operators.frames import aggregate, extend, project, top_rows
+from foldcast.operators.frames import aggregate, extend, top_rows
 from foldcast.operators.moments import lag_sums, merge_sums, pair_sums
 from foldcast.operators.trailing import trailing_statistics
 from foldcast.schema import PERIOD, SERIES, TARGETS, TIME_ORDER
-from foldcast.session import local_table
+from foldcast.session import local_table, materialize
 
 LOW_TARGET_CORRELATION = 0.3
 HIGH_TARGET_CORRELATION = 0.9
@@ -48,42 +49,64 @@ def _name(features: Sequence[str], index: str) -> str:
     return f"{constant(list(features), 'array<string>')}[int({index})]"
 
 
-def _per_feature(
-    rows: DataFrame,
-    features: Sequence[str],
-    partners: Mapping[str, Sequence[str]],
-    fold_numbers: Sequence[int] | None = None,
-) -> DataFrame:
-    """One row per feature, and per fold if folds are given, with one correlation for each list of partner columns."""
-    columns = list(dict.fromkeys(chain(features, *partners.values())))
-    places = {name: [columns.index(partner) for partner in found] for name, found in partners.items()}
-    sums = pair_sums(rows, columns, "fold_no" if fold_numbers else "0").where(f"first < {len(features)}")
-    merged = _correlations(sums, product(fold_numbers or [0], range(len(features)), [0]))
-    figures = {
-        name: f"max(correlation) FILTER (WHERE second = {constant(found, 'array<int>')}[int(first)])"
-        for name, found in places.items()
-    }
-    labels = {"fold_no": "int(group_no)"} if fold_numbers else {}
-    found = aggregate(merged, ["group_no", "first"], {**labels, "feature_name": _name(features, "first"), **figures})
-    return found.drop("group_no", "first")
-
-
-def _with_targets(features: Sequence[str]) -> dict[str, list[str]]:
-    return {f"corr_{y}": [y] * len(features) for y in TARGETS}
-
-
-def rank_features(rows: DataFrame, features: Sequence[str]) -> DataFrame:
-    """The features by their mean absolute correlation with the two targets."""
-    found = _per_feature(rows, features, _with_targets(features))
-    scored = extend(found, {"mean_abs_corr": "(abs(corr_y1) + abs(corr_y2)) / 2"})
-    return top_rows(scored, f"{_strength('mean_abs_corr')} DESC NULLS LAST, feature_name", len(features))
+@dataclass(frozen=True)
+class FeatureCorrelations:
+    """The sums from one scan that give the features' correlations with each other and with partner columns."""
+
+    features: Sequence[str]
+    partners: Sequence[str]
+    folds: Sequence[int] | None
+    sums: DataFrame
+
+    @classmethod
+    def of(
+        cls,
+        rows: DataFrame,
+        features: Sequence[str],
+        partners: Sequence[str] = TARGETS,
+        folds: Sequence[int] | None = None,
+    ) -> "FeatureCorrelations":
+        """Given `folds`, `per_feature` tells their rows apart by ``fold_no``."""
+        return cls(features, partners, folds, pair_sums(rows, [*features, *partners], "fold_no" if folds else "0"))
+
+    def materialized(self) -> "FeatureCorrelations":
+        return replace(self, sums=materialize(self.sums))
+
+    def per_feature(self, **partner_of_each: Sequence[str]) -> DataFrame:
+        """One row per feature: ``corr_y1``, ``corr_y2``, and a correlation for each further list of partners."""
+        count, figures = len(self.features), {}
+        for name, partners in (partner_of_each | {f"corr_{y}": [y] * count for y in TARGETS}).items():
+            places = constant([count + self.partners.index(partner) for partner in partners], "array<int>")
+            figures[name] = f"max(correlation) FILTER (WHERE second = {places}[int(first)])"
+        sums = self.sums.where(f"first < {count} AND second >= {count}")
+        merged = _correlations(sums, product(self.folds or [0], range(count), [count]))
+        labels = {"fold_no": "int(group_no)"} if self.folds else {}
+        labels["feature_name"] = _name(self.features, "first")
+        return aggregate(merged, ["group_no", "first"], labels | figures).drop("group_no", "first")
+
+    def with_targets(self) -> DataFrame:
+        """The features, ranked by their mean absolute correlation with the two targets."""
+        scored = extend(self.per_feature(), {"mean_abs_corr": "(abs(corr_y1) + abs(corr_y2)) / 2"})
+        return top_rows(scored, f"{_strength('mean_abs_corr')} DESC NULLS LAST, feature_name", len(self.features))
+
+    def between_features(self, high: float = REDUNDANT_CORRELATION) -> DataFrame:
+        """One row per pair of features; ``is_high`` flags the nearly redundant ones."""
+        count = len(self.features)
+        sums = self.sums.where(f"first < second AND second < {count}")
+        return _correlations(sums, [(0, *pair) for pair in combinations(range(count), 2)]).selectExpr(
+            f"{_name(self.features, 'first')} AS feature_1",
+            f"{_name(self.features, 'second')} AS feature_2",
+            "pair_count",
+            "correlation",
+            f"(abs(correlation) > {number(high)}) IS TRUE AS is_high",
+        )
 
 
 def screen_features(
     training: DataFrame, features: Sequence[str], fold_numbers: Sequence[int], minimum: float = MIN_CORRELATION
 ) -> DataFrame:
     """Per fold and feature: whether it reaches the minimum absolute correlation with a target."""
-    found = _per_feature(training, features, _with_targets(features), fold_numbers)
+    found = FeatureCorrelations.of(training, features, folds=fold_numbers).per_feature()
     return extend(found, {"kept": f"(greatest(abs(corr_y1), abs(corr_y2)) >= {number(minimum)}) IS TRUE"})
 
 
@@ -93,7 +116,8 @@ def discover_groups(
     """Per feature: whether it repeats after `period` rows of its series, and which target it follows more."""
     needed = rows.select(*SERIES, *TIME_ORDER, *features, *TARGETS)
     lagged = trailing_statistics(needed, features, ["past"], TIME_ORDER, SERIES, lag=period)
-    found = _per_feature(lagged, features, {"cycle_corr": [f"_{x}_past" for x in features], **_with_targets(features)})
+    past = [f"_{x}_past" for x in features]
+    found = FeatureCorrelations.of(lagged, features, [*past, *TARGETS]).per_feature(cycle_corr=past)
     follows_y1 = f"{_strength('corr_y1')} >= {_strength('corr_y2')}"
     return extend(
         found,
@@ -104,22 +128,6 @@ def discover_groups(
     )
 
 
-def correlation_matrix(rows: DataFrame, features: Sequence[str], high: float = REDUNDANT_CORRELATION) -> DataFrame:
-    """One row per pair of features; ``is_high`` flags the nearly redundant ones."""
-    wanted = [(0, *pair) for pair in combinations(range(len(features)), 2)]
-    return project(
-        _correlations(pair_sums(rows, features).where("first < second"), wanted),
-        [],
-        {
-            "feature_1": _name(features, "first"),
-            "feature_2": _name(features, "second"),
-            "pair_count": "pair_count",
-            "correlation": "correlation",
-            "is_high": f"(abs(correlation) > {number(high)}) IS TRUE",
-        },
-    )
-
-
 def autocorrelation(
     rows: DataFrame, features: Sequence[str], max_lag: int = 2 * PERIOD, by: Sequence[str] = SERIES
 ) -> DataFrame:

@@ -1,18 +1,20 @@
 """What a table holds: its extent, its missing values and the distribution of each column."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from statistics import NormalDist
 
 from pyspark.sql import DataFrame
 
 from foldcast.functions.expressions import equal_width_bin
-from foldcast.operators.frames import aggregate, cells_of, extend, join_lookup, of_column, per_column, project, top_rows
+from foldcast.operators.frames import aggregate, cells_of, extend, join_lookup, of_column, project, top_rows
 from foldcast.operators.ordering import with_prior_max
-from foldcast.operators.outliers import Quartiles, quartile_columns
+from foldcast.operators.outliers import Quartiles, outlier_figures
 from foldcast.operators.quantiles import exact_quantiles
 from foldcast.schema import SERIES
 from foldcast.session import local_table, materialize
 
+_EXTENT = {"min_value": "min(value)", "max_value": "max(value)", "mean_value": "avg(value)"}
+
 
 def overview(rows: DataFrame, measures: Sequence[str]) -> DataFrame:
     """One row with the table's size and time range, and its complete, tied and late rows.
@@ -47,39 +49,57 @@ def overview(rows: DataFrame, measures: Sequence[str]) -> DataFrame:
     )
 
 
-def missing_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The columns that have nulls, worst first."""
-    missing = "count(is_row) - count(value)"
-    counts = per_column(
-        rows, columns, {"missing_count": missing, "missing_pct": f"try_divide(100D * ({missing}), count(is_row))"}
-    )
-    return top_rows(counts.where("missing_count > 0"), "missing_count DESC, column_name", len(columns))
-
+def describe_columns(rows: DataFrame, columns: Collection[str], also: Mapping[str, str] | None = None) -> DataFrame:
+    """One row per column, even without data, with its basic figures and any further aggregates of its ``value``.
 
-def summarize(rows: DataFrame, quartiles: Mapping[str, Quartiles]) -> DataFrame:
-    """Count, mean, sample deviation and extremes of each column, next to its given quartiles."""
+    It takes one scan, and Spark computes only the figures that are used.
+    """
+    blank = rows.sparkSession.range(0, 1, 1, 1).selectExpr(f"explode(sequence(0, {len(columns) - 1})) AS column_no")
+    cells = cells_of(rows, columns, ["true AS is_row"]).unionByName(blank, allowMissingColumns=True)
     figures = {
+        "column_name": of_column(columns, "string"),
+        "row_count": "count(is_row)",
         "value_count": "count(value)",
-        "mean_value": "avg(value)",
         "std_value": "stddev_samp(value)",
-        "min_value": "min(value)",
-        **quartile_columns(quartiles),
-        "max_value": "max(value)",
+        **_EXTENT,
     }
-    return top_rows(per_column(rows, quartiles, figures), "column_name", len(quartiles)).drop("rank_no")
+    return aggregate(cells, ["column_no"], {**figures, **(also or {})})
+
+
+def describe_with_outliers(rows: DataFrame, quartiles: Mapping[str, Quartiles]) -> DataFrame:
+    return describe_columns(rows, quartiles, outlier_figures(quartiles))
+
+
+def missing_values(described: DataFrame, column_count: int) -> DataFrame:
+    """The described columns that have nulls, worst first."""
+    counts = project(
+        described.where("value_count < row_count"),
+        ["column_name"],
+        {"missing_count": "row_count - value_count", "missing_pct": "100D * (row_count - value_count) / row_count"},
+    )
+    return top_rows(counts, "missing_count DESC, column_name", column_count)
+
+
+def summarize(described: DataFrame, column_count: int) -> DataFrame:
+    """Count, mean, sample deviation, extremes and quartiles of the columns from `describe_with_outliers`."""
+    figures = ("value_count", "mean_value", "std_value", "min_value", *Quartiles._fields, "max_value")
+    return described.select("column_name", *figures).orderBy("column_name").limit(column_count)
 
 
-def histograms(values: DataFrame, by: Sequence[str], bins: int) -> DataFrame:
+def histograms(values: DataFrame, by: Sequence[str], bins: int, extents: DataFrame | None = None) -> DataFrame:
     """Equal-width bins of ``value`` per group, empty ones included, with the group's ``mean_value``.
 
-    A constant group gets a range of width 1 around its value.
+    A constant group gets a range of width 1 around its value. If each group's ``min_value``, ``max_value`` and
+    ``mean_value`` are already known, passing them as `extents` saves a scan.
     """
     values = values.where("value IS NOT NULL")
-    margin = "IF(min(value) = max(value), 0.5D, 0D)"
-    ranges = materialize(
-        aggregate(
-            values, by, {"low": f"min(value) - {margin}", "high": f"max(value) + {margin}", "mean_value": "avg(value)"}
-        )
+    if extents is None:
+        extents = materialize(aggregate(values, by, _EXTENT))
+    margin = "IF(min_value = max_value, 0.5D, 0D)"
+    ranges = project(
+        extents.where("min_value IS NOT NULL"),
+        [*by, "mean_value"],
+        {"low": f"min_value - {margin}", "high": f"max_value + {margin}"},
     )
     binned = extend(join_lookup(values, ranges, by), {"bin_no": equal_width_bin("value", "low", "high", bins)})
     counts = aggregate(binned, [*by, "bin_no"], {"value_count": "count(*)"})
@@ -96,8 +116,11 @@ def histograms(values: DataFrame, by: Sequence[str], bins: int) -> DataFrame:
     )
 
 
-def column_histograms(rows: DataFrame, columns: Sequence[str], bins: int = 50) -> DataFrame:
-    counts = histograms(cells_of(rows, columns), ["column_no"], bins)
+def column_histograms(
+    rows: DataFrame, columns: Sequence[str], bins: int = 50, described: DataFrame | None = None
+) -> DataFrame:
+    """The `histograms` of each column that has values. The result of `describe_columns` can supply the extents."""
+    counts = histograms(cells_of(rows, columns), ["column_no"], bins, described)
     label = f"{of_column(columns, 'string')} AS column_name"
     return counts.selectExpr(label, "bin_no", "bin_low", "bin_high", "value_count")
 
@@ -106,7 +129,7 @@ def normal_quantile_points(rows: DataFrame, targets: Sequence[str]) -> DataFrame
     """Each target's 99 percentiles next to those of a normal distribution with its mean and deviation."""
     percents = range(1, 100)
     quantiles = exact_quantiles(rows, targets, [percent / 100 for percent in percents])
-    moments = per_column(rows, targets, {"mean": "avg(value)", "std": "stddev_samp(value)"})
+    moments = describe_columns(rows, targets).select("column_name", "mean_value", "std_value")
     points = []
     for target, mean, std in moments.collect():
         for percent, quantile in zip(percents, quantiles.get(target, ())):

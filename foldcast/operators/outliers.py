@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from foldcast.functions.expressions import number
-from foldcast.operators.frames import cells_of, of_column, per_column, project, top_rows
+from foldcast.operators.frames import cells_of, of_column, project, top_rows
 from foldcast.operators.quantiles import exact_quantiles
 
 FENCE_WIDTH = 1.5
@@ -33,14 +33,14 @@ class Quartiles(NamedTuple):
         return None if self.q3 is None else self.q3 + FENCE_WIDTH * (self.q3 - self.q1)
 
 
-def quartile_columns(quartiles: Mapping[str, Quartiles], names: Sequence[str] = Quartiles._fields) -> dict[str, str]:
+def _attributes(quartiles: Mapping[str, Quartiles], names: Sequence[str]) -> dict[str, str]:
     """For the cells of the quartiles' columns: expressions for the named attributes of their own column."""
     return {name: of_column((getattr(box, name) for box in quartiles.values()), "double") for name in names}
 
 
 def outside_fences(quartiles: Mapping[str, Quartiles]) -> tuple[str, str]:
     """For the cells of the quartiles' columns: the conditions for a low and for a high outlier."""
-    lower, upper = quartile_columns(quartiles, _FENCES).values()
+    lower, upper = _attributes(quartiles, _FENCES).values()
     return f"value < {lower} - {number(TOLERANCE)}", f"value > {upper} + {number(TOLERANCE)}"
 
 
@@ -55,25 +55,22 @@ def approximate_quartiles(rows: DataFrame, columns: Sequence[str], accuracy: int
     return {column: Quartiles(*found or ()) for column, found in zip(columns, rows.selectExpr(*sketches).first())}
 
 
-def count_outliers(rows: DataFrame, quartiles: Mapping[str, Quartiles]) -> DataFrame:
-    """Per column: its quartiles, fences, outlier counts and whiskers."""
-    box, (low, high) = quartile_columns(quartiles, [*Quartiles._fields, *_FENCES]), outside_fences(quartiles)
+def outlier_figures(quartiles: Mapping[str, Quartiles]) -> dict[str, str]:
+    """Further figures for `describe_columns`: quartiles, fences, outlier counts and whiskers."""
+    box, (low, high) = _attributes(quartiles, [*Quartiles._fields, *_FENCES]), outside_fences(quartiles)
     regular = f"IF({low} OR {high}, NULL, value)"
-    figures = {
-        "value_count": "count(value)",
+    return {
         **box,
         "outlier_count": f"count_if({low}) + count_if({high})",
         "low_outliers": f"count_if({low})",
         "high_outliers": f"count_if({high})",
         "whisker_low": f"least(min({regular}), {box['q1']})",
         "whisker_high": f"greatest(max({regular}), {box['q3']})",
-        "row_count": "count(is_row)",
     }
-    return per_column(rows, quartiles, figures)
 
 
 def rank_outliers(counts: DataFrame, column_count: int) -> DataFrame:
-    """The columns of `count_outliers` by their number of outliers, with the share of all rows that it makes."""
+    """Columns with their `outlier_figures`, by their number of outliers, with the share of all rows that it makes."""
     share = "coalesce(try_divide(100D * outlier_count, row_count), 0D)"
     summary = counts.selectExpr(
         "column_name",
@@ -87,7 +84,7 @@ def rank_outliers(counts: DataFrame, column_count: int) -> DataFrame:
 
 
 def boxplots(counts: DataFrame, top: int = 4) -> DataFrame:
-    """Box and whiskers of the `top` columns of `count_outliers` that have the most outliers."""
+    """Box and whiskers of the `top` columns whose `outlier_figures` show the most outliers."""
     worst = top_rows(counts.where("value_count > 0"), "outlier_count DESC, column_name", top)
     return worst.select(
         "column_name", "rank_no", "whisker_low", *Quartiles._fields, "whisker_high", "low_outliers", "high_outliers"

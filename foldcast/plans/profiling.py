@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from foldcast.jobs.profile import run_profile
 from foldcast.operators import correlation, distributions, outliers, regimes, spikes
+from foldcast.operators.correlation import FeatureCorrelations
 from foldcast.schema import FEATURES, MEASURES, TARGETS
 from foldcast.session import new_folder
 from foldcast.sources.tables import distinct_observations, observations, table_path
@@ -25,13 +26,18 @@ def table_overview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def missing_value_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features and targets that have missing values, worst first."""
-    return distributions.missing_values(observations(spark, data_dir), MEASURES)
+    described = distributions.describe_columns(observations(spark, data_dir), MEASURES)
+    return distributions.missing_values(described, len(MEASURES))
+
+
+def _described(spark: SparkSession, data_dir: str) -> DataFrame:
+    rows = observations(spark, data_dir)
+    return distributions.describe_with_outliers(rows, outliers.exact_quartiles(rows, MEASURES))
 
 
 def column_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean, deviation, extremes and exact quartiles of each feature and target."""
-    rows = observations(spark, data_dir)
-    return distributions.summarize(rows, outliers.exact_quartiles(rows, MEASURES))
+    return distributions.summarize(_described(spark, data_dir), len(MEASURES))
 
 
 def value_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,12 +57,12 @@ def target_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_target_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features, ranked by the strength of their correlation with the targets."""
-    return correlation.rank_features(observations(spark, data_dir), FEATURES)
+    return FeatureCorrelations.of(observations(spark, data_dir), FEATURES).with_targets()
 
 
 def feature_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correlation of each two features, with the nearly redundant pairs flagged."""
-    return correlation.correlation_matrix(observations(spark, data_dir), FEATURES)
+    return FeatureCorrelations.of(observations(spark, data_dir), FEATURES, partners=()).between_features()
 
 
 def feature_autocorrelation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,19 +85,14 @@ def approximate_spike_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return spikes.frequent_values(observations(spark, data_dir), FEATURES)
 
 
-def _outlier_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = observations(spark, data_dir)
-    return outliers.count_outliers(rows, outliers.exact_quartiles(rows, MEASURES))
-
-
 def outlier_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns, ranked by their number of values outside the interquartile fences."""
-    return outliers.rank_outliers(_outlier_counts(spark, data_dir), len(MEASURES))
+    return outliers.rank_outliers(_described(spark, data_dir), len(MEASURES))
 
 
 def boxplot_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Box and whiskers of the four columns with the most outliers."""
-    return outliers.boxplots(_outlier_counts(spark, data_dir))
+    return outliers.boxplots(_described(spark, data_dir))
 
 
 def outlier_cells(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,7 +105,7 @@ def outlier_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 def approximate_outlier_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sketched quartiles, their fences and the exact count outside them, from two scans."""
     rows = observations(spark, data_dir)
-    counts = outliers.count_outliers(rows, outliers.approximate_quartiles(rows, MEASURES))
+    counts = distributions.describe_with_outliers(rows, outliers.approximate_quartiles(rows, MEASURES))
     return counts.select(
         "column_name", "value_count", "q1", "median_value", "q3", "lower_fence", "upper_fence", "outlier_count"
     )

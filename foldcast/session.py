@@ -17,22 +17,24 @@ from pyspark.sql.types import StructType
 
 from foldcast.sources.files import qualified, write_bytes
 
+PREFERRED_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Training runs hundreds of short Python tasks, and local sockets start them sooner than TCP does.
+    "spark.python.unix.domain.socket.enabled": "true",
+    # Keep generated code for reuse, and within the method size that the JVM still compiles.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+}
+
 _setup_lock = threading.RLock()
 _shipped_to: set[str] = set()
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """A session with the library's preferred settings. Any other Spark session works as well."""
-    builder = SparkSession.builder.appName("foldcast").config(
-        map={
-            "spark.ui.enabled": "false",
-            "spark.sql.session.timeZone": "UTC",
-            "spark.sql.codegen.cache.maxEntries": "1000",
-            "spark.python.unix.domain.socket.enabled": "true",
-            "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-            **(settings or {}),
-        }
-    )
+    """A session with the `PREFERRED_SETTINGS`. Any other Spark session works as well."""
+    builder = SparkSession.builder.appName("foldcast").config(map={**PREFERRED_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 

@@ -60,9 +60,23 @@ def read_json(spark: SparkSession, path: str) -> Any:
         stream.close()
 
 
+def claim(spark: SparkSession, path: str) -> str:
+    """Return the path if it is safe to overwrite: nothing is there, or this library put it there.
+
+    A hidden file beside the path records the claim. It is written first, so an interrupted write can be repeated.
+    """
+    _, location = _locate(spark, qualified(spark, path))
+    marker = f"{location.getParent().toString()}/.{location.getName().replace('=', '-')}.foldcast"
+    if not exists(spark, marker):
+        if list_names(spark, path):
+            raise FileExistsError(f"{path} holds data that foldcast did not write; choose another output folder.")
+        write_bytes(spark, marker, b"")
+    return path
+
+
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write a Parquet table that a rerun replaces, and return it as read back."""
-    rows.write.mode("overwrite").parquet(path)
+    rows.write.mode("overwrite").parquet(claim(rows.sparkSession, path))
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 
 from foldcast.operators import neighbors, quantiles
-from foldcast.operators.correlation import correlation_matrix
+from foldcast.operators.correlation import FeatureCorrelations
 from foldcast.operators.interactions import rank_pairs, select_pairs, with_products
 from foldcast.plans import profiling, selection
 from foldcast.schema import FEATURES, TEMPORAL
@@ -67,7 +67,8 @@ def test_correlation_is_accurate_far_from_zero_and_across_tasks(spark):
     frame = pd.DataFrame({"x": 1e9 + x, "y": 1e-9 * (x + random.normal(size=2_000)), "stuck": 0.1, "gaps": x})
     frame.loc[:1_499, ["stuck", "gaps"]] = np.c_[x[:1_500], np.full(1_500, np.nan)]
     rows = spark.createDataFrame(pa.Table.from_pandas(frame)).repartitionByRange(7, "x")
-    found = {row[:2]: row.correlation for row in correlation_matrix(rows, rows.columns).collect()}
+    pairs = FeatureCorrelations.of(rows, rows.columns, partners=()).between_features()
+    found = {row[:2]: row.correlation for row in pairs.collect()}
     assert found["x", "y"] == pytest.approx(np.corrcoef(frame["x"] - 1e9, frame["y"])[0, 1], abs=1e-12)
     assert found["stuck", "gaps"] is None
 
