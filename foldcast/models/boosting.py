@@ -21,7 +21,7 @@ from pyspark import RDD, Broadcast, StorageLevel
 from pyspark.sql import SparkSession
 
 from foldcast.models.learner import ArrayLearner, Block, add_up, training_blocks
-from foldcast.models.trees import BINS, EDGE_SHARES, Sapling, Tree, to_bins
+from foldcast.models.trees import CUT_SPACING, EDGE_SHARES, EDGES, Sapling, Tree, to_bins
 from foldcast.operators.feature_matrix import Matrix
 from foldcast.schema import TARGETS
 from foldcast.sources.files import read_json, write_json
@@ -144,11 +144,14 @@ class _Growth:
 
     def plant(self) -> None:
         """Start the next tree, unless all have been started."""
-        if len(self.booster.trees) + len(self.saplings) < self.settings.trees:
+        tree_no = len(self.booster.trees) + len(self.saplings)
+        if tree_no < self.settings.trees:
             offered = max(1, round(self.settings.feature_share * self.feature_count))
             candidates = np.sort(self.random.choice(self.feature_count, offered, replace=False))
             row_seed = self.random.integers(2**64, dtype=np.uint64) | np.uint64(1)
-            self.saplings.append(Sapling(row_seed, self.settings.row_share, candidates))
+            # Steps of 3 reach every first cut while keeping those of consecutive trees apart.
+            first_cut = 3 * (tree_no + 1) % CUT_SPACING
+            self.saplings.append(Sapling(row_seed, self.settings.row_share, candidates, first_cut))
 
     def advance(self, sums: Mapping) -> None:
         """Take in a pass: note the errors of the finished trees, then stop or grow every sapling by a level."""
@@ -260,7 +263,7 @@ def fit_together(matrix: Matrix, settings: Sequence[BoostedTrees]) -> list[dict[
     def fold_mean(fold_no: int, figure: str, shape: tuple[int, ...]) -> np.ndarray:
         return described.get((fold_no, figure), np.zeros(shape)) / described.get((fold_no, "size"), 1)
 
-    edges = {no: fold_mean(no, "edges", (feature_count, BINS - 1)).astype(np.float32) for no in matrix.folds}
+    edges = {no: fold_mean(no, "edges", (feature_count, EDGES)).astype(np.float32) for no in matrix.folds}
     keys = [_Key(*key) for key in product(range(len(settings)), matrix.folds, range(len(TARGETS)))]
     bases = {key: float(fold_mean(key.fold_no, "targets", (len(TARGETS),))[key.target_no]) for key in keys}
     growths = {key: _Growth(settings[key.setting_no], key, bases[key], feature_count) for key in keys}

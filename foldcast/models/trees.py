@@ -1,15 +1,25 @@
 """Regression trees over binned features: what a task counts for them, and how counts turn into splits.
 
 A tree is complete and stored level by level. A node that does not split sends all its rows to the left.
+
+One tree may cut a feature at every eighth bin edge only, and consecutive trees start from different edges. Together
+they use them all, while a tree's histograms stay so small that one count can serve two features.
 """
 
 from typing import NamedTuple
 
 import numpy as np
 
-BINS = 32
+CUT_SPACING = 8
+CUTS_PER_TREE = 7
+EDGES = CUT_SPACING * CUTS_PER_TREE
 # Shares of the rows below each bin edge. They crowd towards the ends, where equal shares would lose the tails.
-EDGE_SHARES = (1 - np.cos(np.pi * np.arange(1, BINS) / BINS)) / 2
+EDGE_SHARES = (1 - np.cos(np.pi * np.arange(1, EDGES + 1) / (EDGES + 1))) / 2
+
+# A tree's cuts divide a feature into spans. This matrix turns sums per pair of spans of two features into each
+# feature's running sums over its own spans.
+_SPANS = CUTS_PER_TREE + 1
+_RUNNING = np.hstack([np.less_equal.outer(span, range(_SPANS)) for span in np.divmod(range(_SPANS**2), _SPANS)]) * 1.0
 
 
 def to_bins(values: np.ndarray, edges: np.ndarray) -> np.ndarray:
@@ -41,33 +51,47 @@ class Tree(NamedTuple):
 
 
 class Sapling(NamedTuple):
-    """A tree that is still growing, with its own draw of rows and features."""
+    """A tree that is still growing, with its own draw of rows, its candidate features and its first cut."""
 
     row_seed: np.uint64
     row_share: float
     candidates: np.ndarray
+    first_cut: int
     tree: Tree = Tree()
     gains: np.ndarray = np.zeros(0)
     open_leaves: np.ndarray = np.zeros(1, np.intp)
 
     def count(self, bins: np.ndarray, draws: np.ndarray, residuals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Row counts and residual sums of the drawn rows: per leaf, and left of every cut that an open leaf has."""
-        leaf, leaf_count, open_count = self.tree.locate(bins), len(self.tree.leaves), len(self.open_leaves)
+        leaf, leaf_count = self.tree.locate(bins), len(self.tree.leaves)
         drawn = (draws * self.row_seed) >> np.uint64(40) < self.row_share * 2**24
         totals = np.array([np.bincount(leaf, weights, leaf_count) for weights in (drawn, drawn * residuals)])
 
-        cells = BINS * open_count
-        starts = np.full(leaf_count, cells, np.min_scalar_type(cells + BINS))
-        starts[self.open_leaves] = np.arange(0, cells, BINS)
-        offsets = np.where(drawn, starts.take(leaf), cells)
-        # Each row adds its residual plus a unit beyond any sum of residuals, so one count yields both figures.
+        unused = len(self.open_leaves)
+        slots = np.full(leaf_count, unused)
+        slots[self.open_leaves] = np.arange(unused)
+        # Each row adds its residual plus a unit beyond any sum of residuals, so one sum yields both figures.
         unit = 4 * np.abs(residuals).sum() or 1.0
-        weights = residuals + unit
-        packed = np.array([np.bincount(line, weights, cells)[:cells] for line in bins[self.candidates] + offsets])
-        packed = packed.reshape(len(self.candidates), open_count, BINS).cumsum(axis=-1)
+        packed = self._left_of_cuts(bins, np.where(drawn, slots.take(leaf), unused), residuals + unit)
         counts = np.rint(packed / unit)
         return totals, np.array([counts, packed - counts * unit], dtype=np.float32)
 
+    def _left_of_cuts(self, bins: np.ndarray, slots: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """Sums of the weights by candidate, slot and cut. Rows in the slot after the open leaves are left out."""
+        pairs = np.resize(self.candidates, ((len(self.candidates) + 1) // 2, 2))
+        spans = bins[pairs.T]
+        spans += CUT_SPACING - 1 - self.first_cut
+        spans //= CUT_SPACING
+        spans[0] *= _SPANS
+        spans[0] += spans[1]
+
+        open_count = len(self.open_leaves)
+        cells = open_count * _SPANS**2
+        offsets = (slots * _SPANS**2).astype(np.min_scalar_type(cells + _SPANS**2))
+        joint = np.array([np.bincount(offsets + line, weights, cells)[:cells] for line in spans[0]])
+        running = (joint.reshape(-1, _SPANS**2) @ _RUNNING).reshape(len(pairs), open_count, 2, _SPANS)
+        return running.swapaxes(1, 2).reshape(pairs.size, open_count, _SPANS)[: len(self.candidates)]
+
     def grow(self, totals: np.ndarray, left: np.ndarray, min_rows: int, l1: float, l2: float) -> "Sapling":
         """Add a level from the summed results of `count`: split each open leaf where that gains the most."""
 
@@ -84,8 +108,9 @@ class Sapling(NamedTuple):
         slot, candidate, cut, gain = (values[gain > 0] for values in (slot, candidate, cut, gain))
 
         width, split = totals.shape[1], self.open_leaves[slot]
-        features, cuts, gains = np.zeros(width, np.int32), np.full(width, BINS, np.uint8), np.zeros(width)
-        features[split], cuts[split], gains[split] = self.candidates[candidate], cut, gain
+        features, cuts, gains = np.zeros(width, np.int32), np.full(width, EDGES, np.uint8), np.zeros(width)
+        features[split], gains[split] = self.candidates[candidate], gain
+        cuts[split] = self.first_cut + CUT_SPACING * cut
         children = np.zeros((2, 2 * width))
         children[:, ::2] = totals
         children[:, 2 * split] = left[:, candidate, slot, cut]

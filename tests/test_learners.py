@@ -8,7 +8,7 @@ from foldcast.models import boosting, learner, network, tuning
 from foldcast.models.boosting import BoostedTrees, fit_together
 from foldcast.models.network import JointNetwork
 from foldcast.models.spark_ml import RANDOM_FOREST, REGULARIZED_LINE
-from foldcast.models.trees import BINS, to_bins
+from foldcast.models.trees import CUT_SPACING, EDGES, to_bins
 from foldcast.models.validation import cross_validate, evaluate
 from foldcast.operators.feature_matrix import Matrix
 from foldcast.operators.frames import extend
@@ -17,7 +17,7 @@ from foldcast.schema import LABELLED, TARGETS
 from foldcast.sources.tables import distinct_observations
 from tests.compare import assert_same_rows
 
-COLUMNS = ["a", "c", "e", "g", "h", "k"]
+COLUMNS = ["a", "c", "e", "g", "h", "j", "k"]
 QUICK_TREES = BoostedTrees(trees=25, max_depth=3, learning_rate=0.2, row_share=0.7, feature_share=0.7, min_leaf_rows=10)
 QUICK_NETWORK = JointNetwork(epochs=12, batch_rows=32, learning_rate=0.005)
 
@@ -41,9 +41,9 @@ def arrays(matrix: Matrix, fold_no: int, role: str) -> tuple[np.ndarray, np.ndar
 
 
 def greedy_tree(bins: np.ndarray, target: np.ndarray, depth: int, min_rows: int) -> np.ndarray:
-    """The fitted values of a regression tree that tries every split."""
+    """The fitted values of a regression tree that tries every split on offer to a booster's first tree."""
     fitted = np.full(len(target), target.mean())
-    options = [line > cut for line in bins for cut in range(BINS)]
+    options = [line > cut for line in bins for cut in range(3, EDGES, CUT_SPACING)]
     options = [right for right in options if min(right.sum(), (~right).sum()) >= min_rows]
     if depth and options:
         right = min(options, key=lambda side: sum(target[part].var() * part.sum() for part in (side, ~side)))
@@ -61,6 +61,11 @@ def test_one_tree_equals_an_exhaustive_search(matrix):
         assert sum(model.importance(name).values()) == pytest.approx(expected.var() * len(target), rel=1e-4)
 
 
+def test_consecutive_trees_offer_all_bin_edges(matrix):
+    model = BoostedTrees(trees=CUT_SPACING, max_depth=1, feature_share=0.5).fit(matrix)[1]
+    assert sorted(tree.cuts[0] % CUT_SPACING for tree in model.boosters["y1"].trees) == list(range(CUT_SPACING))
+
+
 def test_every_tree_fits_its_leaves_to_the_residuals_of_all_earlier_trees(matrix):
     model = BoostedTrees(trees=15, max_depth=3, learning_rate=0.3, l2=2.0).fit(matrix)[1]
     values, targets = arrays(matrix, 1, "train")
