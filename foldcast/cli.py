@@ -15,7 +15,6 @@ from foldcast.jobs.profile import run_profile
 from foldcast.jobs.scoring import SavedModel, run_scoring, run_training
 from foldcast.jobs.smoke import run_smoke_check
 from foldcast.jobs.stored_forecasts import run_method_comparison, run_quality_gates, run_stored_ensemble
-from foldcast.models.learner import Learner
 from foldcast.models.spark_ml import RANDOM_FOREST, REGULARIZED_LINE
 from foldcast.operators.outliers import exact_quartiles
 from foldcast.operators.rolling import series_tails
@@ -51,8 +50,8 @@ def _live_features(spark: SparkSession, output: str, history: str) -> StreamJob:
     return RollingFeatures(spark, output, series_tails(without_copies(read_history(spark, history))))
 
 
-def _live_scoring(spark: SparkSession, output: str, model: str, learner: Learner) -> StreamJob:
-    return LiveScoring(spark, output, SavedModel.load(spark, model, learner))
+def _live_scoring(spark: SparkSession, output: str, model: str) -> StreamJob:
+    return LiveScoring(spark, output, SavedModel.load(spark, model))
 
 
 def _live_blend(spark: SparkSession, output: str) -> StreamJob:
@@ -76,7 +75,7 @@ _BATCH_JOBS = {
     "baseline": ("cross-validate the baseline, then fit and score the final model", run_baseline, ()),
     "ensemble": ("train three models, tune their blend and score the holdout", run_ensemble, ()),
     "train": ("fit and save a model on the whole history", run_training, ("learner",)),
-    "score": ("predict new rows with a saved model", run_scoring, ("model", "learner")),
+    "score": ("predict new rows with a saved model", run_scoring, ("model",)),
     "store": ("merge a forecast log into the out-of-fold store", _store, ()),
     "compare": ("compare blends of a forecast log", _on_forecasts(run_method_comparison), ("history",)),
     "blend": ("fit and apply blends of a forecast log", _on_forecasts(run_stored_ensemble), ("history",)),
@@ -86,7 +85,7 @@ _BATCH_JOBS = {
 _STREAM_JOBS = {
     "stream-files": ("upsert arriving CSV files", _deliveries, (), None),
     "stream-features": ("continue rolling features on live rows", _live_features, ("history",), schema.LIVE_TICKS),
-    "stream-score": ("predict live rows with a saved model", _live_scoring, ("model", "learner"), schema.LIVE_TICKS),
+    "stream-score": ("predict live rows with a saved model", _live_scoring, ("model",), schema.LIVE_TICKS),
     "stream-monitor": ("watch the quality of live rows", _monitor, ("history",), schema.LIVE_TICKS),
     "stream-blend": ("keep blends of arriving forecasts current", _live_blend, (), schema.FORECASTS),
     "stream-accuracy": ("keep daily scores of arriving forecasts", _daily_scores, ("history",), schema.FORECASTS),

@@ -47,10 +47,10 @@ class _Slices:
     def _sample_keys(self, rows: DataFrame) -> list[Row]:
         """One random key per wanted cut. Unlike `DataFrame.sample`, the hash filter reaches the scan."""
         wanted = min(MAX_SLICES, shuffle_width(self.spark) * BLOCKS_PER_TASK * SLICES_PER_BLOCK - 1)
-        draw = f"xxhash64({', '.join(self.order)})"
-        drawn = rows.where(f"{draw} <= {2**64 // MIN_SLICE_ROWS - 2**63 - 1}")
-        winner = {name: f"min_by({name}, {draw})" for name in self.key_types}
-        lots = extend(drawn, {"_lot": f"pmod(xxhash64({', '.join(self.key_types)}), {wanted})"})
+        drawn = rows.where(f"xxhash64({', '.join(self.order)}) <= {2**64 // MIN_SLICE_ROWS - 2**63 - 1}")
+        ticket = f"xxhash64(1, {', '.join(self.key_types)})"
+        winner = {name: f"min_by({name}, {ticket})" for name in self.key_types}
+        lots = extend(drawn, {"_lot": f"pmod({ticket}, {wanted})"})
         return aggregate(lots, ["_lot"], {**winner, "_drawn": "count(*)"}).collect()
 
     def _with_slice(self, rows: DataFrame) -> DataFrame:
@@ -65,7 +65,7 @@ class _Slices:
             cuts = constant([dict(zip(self.key_types, cut)) for cut in midpoints], cut_type)
             steps[f"_step{bit}"] = f"2 * {found} + IF(get({cuts}, {found}) < {key}, 1, 0)"
             found = f"_step{bit}"
-        # The generator keeps the optimizer from substituting the steps into each other, which doubles with each.
+        # The generator keeps the optimizer from inlining the steps, which would double the expression per step.
         return project(rows, ["*"], steps).selectExpr(*self.columns, f"explode(array({found})) AS _slice")
 
     def runs(self, total: str) -> pd.DataFrame:

@@ -119,9 +119,9 @@ def test_training_needs_both_targets(spark, history, tmp_path):
 def test_new_rows_are_scored_once_and_without_sight_of_later_ticks(spark, history, learnable_dir, tmp_path):
     model, output, feed = f"{tmp_path}/model", f"{tmp_path}/output", table_path(learnable_dir, "live_ticks")
     with pytest.raises(FileNotFoundError, match="Nothing was saved"):
-        run_scoring(spark, feed, output, model, TREES)
+        run_scoring(spark, feed, output, model)
     run_training(spark, history, model, TREES, SPEC)
-    found = run_scoring(spark, feed, output, model, TREES).toPandas().set_index("event_id").sort_index()
+    found = run_scoring(spark, feed, output, model).toPandas().set_index("event_id").sort_index()
     live = tables.cleaned(pd.read_parquet(feed)).drop_duplicates("event_id").set_index("event_id").sort_index()
     assert found.index.equals(live.index) and np.isfinite(found).all(axis=None)
     # The feed's corrections lie far outside the training range, where trees cannot follow.
@@ -129,12 +129,12 @@ def test_new_rows_are_scored_once_and_without_sight_of_later_ticks(spark, histor
 
     cut = int(live["tick"].median())
     spark.read.parquet(feed).where(f"tick <= {cut}").write.parquet(f"{tmp_path}/early")
-    rerun = run_scoring(spark, f"{tmp_path}/early", output, model, TREES).toPandas()
+    rerun = run_scoring(spark, f"{tmp_path}/early", output, model).toPandas()
     pd.testing.assert_frame_equal(rerun.set_index("event_id").sort_index(), found[found["tick"] <= cut])
 
     spark.read.parquet(feed).drop("k").write.parquet(f"{tmp_path}/narrow")
     with pytest.raises(ValueError, match="lacks the required columns: k"):
-        run_scoring(spark, f"{tmp_path}/narrow", output, model, TREES)
+        run_scoring(spark, f"{tmp_path}/narrow", output, model)
 
 
 def test_smoke_check_uses_only_the_first_rows(spark, history, tmp_path, monkeypatch):

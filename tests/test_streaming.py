@@ -96,7 +96,7 @@ def test_rolling_features(spark, awkward_dir, tmp_path, thin_slices):
 def test_scoring_equals_one_batch_over_the_admitted_rows(spark, awkward_dir, tmp_path):
     learner = BoostedTrees(trees=8, max_depth=4, learning_rate=0.5, feature_share=0.2)
     run_training(spark, table_path(awkward_dir, "observations"), f"{tmp_path}/model", learner)
-    saved = SavedModel.load(spark, f"{tmp_path}/model", learner)
+    saved = SavedModel.load(spark, f"{tmp_path}/model")
     parts = feed_parts(awkward_dir)
     job = run_with_a_crash(lambda: LiveScoring(spark, str(tmp_path), saved), parts, schema.LIVE_TICKS, tmp_path)
 
