@@ -21,8 +21,6 @@ PREFERRED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Training runs hundreds of short Python tasks, and local sockets start them sooner than TCP does.
-    "spark.python.unix.domain.socket.enabled": "true",
     # Keep generated code for reuse, and within the method size that the JVM still compiles.
     "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.sql.codegen.hugeMethodLimit": "8000",
