@@ -120,7 +120,9 @@ def _fit_classifier(sample: DataFrame) -> dict[str, float]:
     learner = LogisticRegression(
         featuresCol="vector", weightCol="weight", regParam=REGULARISATION, fitIntercept=False, standardization=False
     )
-    fitted = learner.fit(vectorizer.transform(sample).selectExpr("vector", outcomes))
+    # Spark ML ignores a feature that all examples have, so one neutral example has none.
+    examples = sample.union(local_table(sample.sparkSession, [([], 0.5)], sample.schema.toDDL())).coalesce(1)
+    fitted = learner.fit(vectorizer.transform(examples).selectExpr("vector", outcomes))
     return dict(zip(names, fitted.coefficients.toArray().tolist()))
 
 

@@ -33,7 +33,6 @@ LAYOUTS = {
     "account": re.compile(r"[0-9]{4}([ -]?)[0-9]{4}\1[0-9]{4}\1[0-9]{4}"),
     "phone": re.compile(r"\+[0-9]{1,3}[ .-].*"),
     "telephone": re.compile(r"\(.*|.{3}([.-]).{3}\1.{4}"),
-    "secret": re.compile(r"([0-9A-Fa-f]{8}){4,8}"),
 }
 
 
