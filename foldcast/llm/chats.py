@@ -23,7 +23,8 @@ from foldcast.session import materialize, ship_package
 
 CHECKS = "arguments string, needs array<string>, fault string"
 TRANSCRIPT = "n_messages long, n_calls long, problems array<string>, transcript string"
-ENTRY_FIELDS = ("undated", "turn", "level", "call_id", "role", "text", "name", "arguments", "answered", "content")
+ENTRY_ORDER = "turn IS NULL AS undated, turn, level IS NULL AS stuck, level, call_id, role, text"
+TEXT_LEVEL = -1
 # How deep a call's arguments lie within a transcript.
 ARGUMENT_DEPTH = 5
 
@@ -39,7 +40,7 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: Mapping[str,
     - ``conflicting_calls`` and ``conflicting_results``: an id has different rows, of which the smallest is used.
       Exact repeats count once and are no problem;
     - ``unknown_dependency``, ``late_dependency`` (on a later turn) and ``dependency_cycle`` (in one or waiting for one;
-      such calls come last in their turn).
+      such calls have no level and come last in their turn).
 
     Empty logs give no rows, and other columns are ignored.
     """
@@ -61,7 +62,7 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: Mapping[str,
     return linked.select(
         *("link.conv_id", "turn", "link.call_id", "name", "arguments", "content"),
         F.isnotnull("conflicting_results").alias("answered"),
-        F.coalesce("level", F.lit(0)).alias("level"),
+        F.expr("IF(waiting, NULL, coalesce(level, 0)) AS level"),
         F.array_sort(F.array_compact(named)).alias("problems"),
     )
 
@@ -80,9 +81,11 @@ def format_chats(turns: DataFrame, linked: DataFrame, part_entries: int = 1000)
     if part_entries < 1:
         raise ValueError("part_entries must be positive.")
     ship_package(turns.sparkSession)
-    texts = turns.selectExpr("conv_id", "CAST(turn AS long)", "-1 AS level", "string(role)", "string(text)")
-    both = texts.unionByName(materialize(linked), allowMissingColumns=True).withColumn("undated", F.isnull("turn"))
-    entries = both.select(F.struct("conv_id").alias("chat"), F.struct(*ENTRY_FIELDS, "problems").alias("entry"))
+    texts = turns.selectExpr("conv_id", "CAST(turn AS long)", f"{TEXT_LEVEL} AS level", "string(role)", "string(text)")
+    both = texts.unionByName(materialize(linked), allowMissingColumns=True)
+    entries = both.selectExpr(
+        "struct(conv_id) AS chat", f"struct({ENTRY_ORDER}, name, arguments, answered, content, problems) AS entry"
+    )
     long_chats = sized(entries.groupBy("chat").count().where(F.col("count") > part_entries).select("chat"))
     whole = entries.join(long_chats, "chat", "left_anti").withColumn("position", F.lit(0))
     divided = with_positions(entries.join(long_chats, "chat", "left_semi").distinct(), "chat", ["entry"])
@@ -122,7 +125,7 @@ def _checked(text: str, schema: dict | None) -> tuple[str, list[str], str | None
 def _dependency_order(asked: DataFrame) -> DataFrame:
     """For each call that needs others: its ``level``, and whether a need is unknown, late or ``waiting`` forever."""
     needed = F.col("link").withField("call_id", F.col("need")).withField("stray", F.lit(None).cast("long"))
-    needs = asked.select("link", "turn", F.explode("needs").alias("need")).select("link", "turn", needed.alias("parent"))
+    needs = asked.withColumn("need", F.explode("needs")).select("link", "turn", needed.alias("parent"))
     parents = asked.selectExpr("link AS parent", "turn AS parent_turn", "true AS known")
     needs = materialize(needs.join(parents, "parent", "left"))
     flaws = needs.groupBy("link").agg(
@@ -169,7 +172,7 @@ def _serialise(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _messages(entry: dict) -> Iterator[dict]:
-    if entry["level"] < 0:
+    if entry["level"] == TEXT_LEVEL:
         yield {"role": entry["role"], "content": entry["text"]}
     if entry["arguments"] is not None:
         call = {"id": entry["call_id"], "name": entry["name"], "arguments": json.loads(entry["arguments"])}
