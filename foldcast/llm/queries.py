@@ -21,7 +21,7 @@ END_ID = 2
 TOKEN_LIMIT = 512
 QUERY_STRIDE = 20
 NEIGHBORS = 20
-PRUNING_FACTOR = 4.0
+PRUNING_FACTOR = 1.5
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -110,4 +110,4 @@ def _spans_of(*kinds: str) -> Column:
 
 
 def _spelled(spans: Column) -> Column:
-    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
