@@ -128,7 +128,7 @@ def _cut_spans(texts: pa.BinaryArray, spans: pa.ListArray) -> list[list]:
     for row in np.flatnonzero(spans.is_valid()).tolist():
         text = texts[row].as_py()
         words = WORD_WITH_SPACE.findall(text)
-        gone = covered(*(bounds.to_numpy() for bounds in spans[row].values.flatten()), len(words))
+        gone = covered(*(spans[row].values.field(bound).to_numpy() for bound in ("start", "end")), len(words))
         indent = text[: len(text) - len(text.lstrip())]
         remaining[row], removed[row] = indent + b"".join(compress(words, (~gone).tolist())), gone.sum()
     return [remaining, removed]
