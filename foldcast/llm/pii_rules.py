@@ -167,14 +167,14 @@ def placeholder(span: Candidate) -> int:
 
 
 def well_formed(span: Candidate) -> int:
-    """Regex and arithmetic: issued ranges, check digits, and the randomness of a key."""
+    """Regex and arithmetic: issued ranges, check digits, and the randomness of a key that cannot be a digest."""
     match span.kind:
         case "ssn":
             return _vote(True, re.match(r"000|666|9|...-00|.*-0000", span.text))
         case "iban":
             rotated = (span.text[4:] + span.text[:4]).replace(" ", "")
             return _vote(True, int("".join(str(int(character, 36)) for character in rotated)) % 97 != 1)
-        case "secret":
+        case "secret" if not re.fullmatch("[0-9A-Fa-f]+", span.text):
             shares = [count / len(span.text) for count in Counter(span.text).values()]
             entropy = -sum(share * math.log2(share) for share in shares)
             return _vote(entropy > 3.2 and len(re.findall("[0-9]+", span.text)) >= 3, span.text.count("-") > 3)
