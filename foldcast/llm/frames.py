@@ -35,10 +35,10 @@ def sized(lookup: DataFrame, extra_bytes: Column | int = 0) -> DataFrame:
 def join_totals(rows: DataFrame, totals: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join rows to an aggregate over an integer key, so that adaptive execution can split the hot keys.
 
-    Spark splits only joins whose sides both come straight from a shuffle. Adding 0 to the key makes it shuffle the
-    aggregate once more, rather than join in the tasks that finish the aggregation.
+    Spark splits only joins whose sides both come straight from a shuffle. An exclusive or with 0 hides that the
+    aggregate is already partitioned by the key, so that it is shuffled once more.
     """
-    return rows.join(totals.withColumn(key, F.col(key) + 0), key, how)
+    return rows.join(totals.withColumn(key, F.col(key).bitwiseXOR(0)), key, how)
 
 
 def with_positions(rows: DataFrame, group: str, order: Sequence[Column | str]) -> DataFrame:

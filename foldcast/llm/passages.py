@@ -63,7 +63,7 @@ def routes_to_sources(passages: DataFrame, width: int) -> DataFrame:
     passages are not paired up. The later copies of a passage all read it once, as its last document.
     """
     keyed = with_results(passages, partial(_keys, width), "keys array<long>", "text", F.col("crowded"))
-    holders = keyed.select("passage", "first_doc", F.explode("keys").alias("key"))
+    holders = keyed.select("passage", "first_doc", F.explode(F.array_distinct("keys")).alias("key"))
     firsts = holders.groupBy("key").agg(
         F.min("first_doc").alias("source_doc"),
         F.min_by("passage", "first_doc").alias("source"),
