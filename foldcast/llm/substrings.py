@@ -28,6 +28,7 @@ from foldcast.session import local_table, materialize
 
 SHARD_PASSAGES = 32
 BROADCAST_PASSAGES = 256
+BROADCAST_PASSAGE_BYTES = 32 << 10
 WORD_WITH_SPACE = re.compile(rb"[^\x20\x09-\x0D]+[\x20\x09-\x0D]*")
 MATCHES = "digest binary, first_doc long, reader long, spans array<array<long>>"
 
@@ -55,8 +56,8 @@ def remove_repeats(
 def repeated_spans(docs: DataFrame, min_words: int = 50, broadcast_passages: int = BROADCAST_PASSAGES) -> DataFrame:
     """What `remove_repeats` cuts: per ``document``, half-open spans of words from ``start`` to ``end``.
 
-    Spans from different shards may overlap. `broadcast_passages` bounds the broadcast automata and has no effect on
-    the result; a passage has at most 511 words more than `min_words`.
+    Spans from different shards may overlap. The broadcast automata hold up to `broadcast_passages` passages of at most
+    `BROADCAST_PASSAGE_BYTES` each; that number has no effect on the result.
     """
     if min_words < 1:
         raise ValueError("min_words must be positive.")
@@ -81,7 +82,8 @@ def _broadcast_shards(texts: DataFrame, demand: DataFrame, limit: int) -> tuple[
     """The broadcast automata of the `limit` most-read sources, and the ``shard`` of each such ``source``."""
     spark = texts.sparkSession
     busiest = demand.orderBy(F.desc("readers"), "source").limit(limit).select(F.col("source").alias("passage"))
-    shards = list(batched(texts.join(F.broadcast(busiest), "passage").collect(), SHARD_PASSAGES))
+    chosen = texts.where(F.length("text") <= BROADCAST_PASSAGE_BYTES).join(F.broadcast(busiest), "passage")
+    shards = list(batched(chosen.collect(), SHARD_PASSAGES))
     automata = [SuffixAutomaton((row.first_doc, bytes(row.text).split()) for row in shard) for shard in shards]
     homes = [(row.passage, number) for number, shard in enumerate(shards) for row in shard]
     return spark.sparkContext.broadcast(automata), F.broadcast(local_table(spark, homes, "source long, shard long"))
