@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from foldcast.llm.frames import sized, with_positions
 from foldcast.llm.json_values import canonical, conforms, parse, references, require_supported
-from foldcast.llm.texts import decoded, with_results
-from foldcast.session import materialize, ship_package
+from foldcast.llm.texts import decoded, prepare_session, with_results
+from foldcast.session import materialize
 
 CHECKS = "arguments string, needs array<string>, fault string"
 TRANSCRIPT = "n_messages long, n_calls long, problems array<string>, transcript string"
@@ -80,7 +80,7 @@ def format_chats(turns: DataFrame, linked: DataFrame, part_entries: int = 1000)
     """
     if part_entries < 1:
         raise ValueError("part_entries must be positive.")
-    ship_package(turns.sparkSession)
+    prepare_session(turns.sparkSession)
     texts = turns.selectExpr("conv_id", "CAST(turn AS long)", f"{TEXT_LEVEL} AS level", "string(role)", "string(text)")
     both = texts.unionByName(materialize(linked), allowMissingColumns=True)
     entries = both.selectExpr(

@@ -18,8 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foldcast.llm.arrays import among, bounded_slices, changes, covered, mix
-from foldcast.llm.texts import CHUNK_BYTES, Words, with_results
-from foldcast.session import ship_package
+from foldcast.llm.texts import CHUNK_BYTES, Words, prepare_session, with_results
 
 SYMBOLS = b"#*$%&|<>"
 # ASCII white space, and the bytes that continue a UTF-8 character.
@@ -91,7 +90,7 @@ def _ngrams(words: Words, buckets: int, order: int) -> Iterator[tuple[np.ndarray
 
 def _bucket_counts(corpus: DataFrame, buckets: int, order: int) -> np.ndarray:
     """Each task counts into one array, and stripes of these arrays are added up across the cluster."""
-    ship_package(corpus.sparkSession)
+    prepare_session(corpus.sparkSession)
     schema = "first long, counts binary"
     texts = corpus.select(F.col("text").cast("binary")).dropna()
     stripes = texts.mapInArrow(partial(_count_stripes, buckets, order), schema)

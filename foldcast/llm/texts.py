@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -18,6 +18,17 @@ from foldcast.session import ship_package
 
 WORD = r"[^\x20\x09-\x0D]+"
 CHUNK_BYTES = 2 << 20
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prepare_session(spark: SparkSession) -> None:
+    """Ship the package, and bound Arrow batches by bytes unless the session has a bound of its own.
+
+    By default a batch has 10,000 rows. Of documents, that is tens of megabytes outside the heap on either side.
+    """
+    ship_package(spark)
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, str(2 * CHUNK_BYTES))
 
 
 def with_results(
@@ -28,7 +39,7 @@ def with_results(
     The kernel gets whole texts, about `CHUNK_BYTES` of them at a time, as an Arrow array of UTF-8 bytes in which
     null is empty, followed by an array for each of the `extras`. It returns one sequence of values per column.
     """
-    ship_package(rows.sparkSession)
+    prepare_session(rows.sparkSession)
     columns = StructType.fromDDL(schema)
     fields = list(to_arrow_schema(columns))
 
