@@ -1,72 +1,82 @@
-"""Gradient-boosted trees for squared error, trained from histograms that Spark adds up over all rows.
+"""Gradient-boosted trees for squared error, grown by Spark ML's ``GBTRegressor``.
 
-Spark ML's booster scans the rows once per tree level and model, which makes 10,800 passes for three folds, two
-targets and 300 trees of depth 6, and it cannot stop after a number of trees without gain. Here all folds, targets
-and settings share their passes, and consecutive trees grow in overlap: one pass counts for the root of the newest
-tree, the second level of the one before, and so on. Those 1,800 trees take 306 passes.
-
-A tree's last splits and its leaf values are fitted to the residuals of all earlier trees, as boosting requires.
-Its upper splits were chosen up to depth - 1 trees before, which makes no practical difference at small rates.
+Each tree is fitted to the residuals of all earlier ones and may split at every bin edge. The first tree counts in
+full and takes the place of a starting constant. All folds and targets are trained at the same time.
 """
 
-from collections.abc import Iterable, Iterator, Mapping, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from functools import partial
-from itertools import product
+from itertools import pairwise
 from math import sqrt
 from typing import NamedTuple
 
 import numpy as np
-from pyspark import RDD, Broadcast, StorageLevel
-from pyspark.sql import SparkSession
+from pyspark.ml import PipelineModel, Transformer
+from pyspark.ml.regression import GBTRegressionModel
+from pyspark.sql import DataFrame, SparkSession
 
-from foldcast.models.learner import ArrayLearner, Block, add_up, training_blocks
-from foldcast.models.trees import CUT_SPACING, EDGE_SHARES, EDGES, Sapling, Tree, to_bins
+from foldcast.models.spark_ml import PipelineLearner, fit_regressor, labelled_vectors
 from foldcast.operators.feature_matrix import Matrix
 from foldcast.schema import TARGETS
+from foldcast.session import in_parallel
 from foldcast.sources.files import read_json, write_json
 
-# Tasks apply the newest trees on the fly; at this many the cached residuals are brought up to date.
-MAX_UNCACHED_TREES = 20
-
 
 class Errors(NamedTuple):
-    """Root mean squared errors of a model's first trees; None for a side without rows."""
+    """Root mean squared errors of a model's first trees; None without validation rows."""
 
     train_rows: int
-    train_rmse: float | None
+    train_rmse: float
     val_rows: int
     val_rmse: float | None
 
 
-@dataclass
-class Booster:
-    """One target's trees. `trace` has the errors after each tree that was tried, also beyond the best one."""
+class Booster(NamedTuple):
+    """One target's model of `size` trees.
 
-    base: float
-    trees: list[Tree] = field(default_factory=list)
-    gains: list[float] = field(default_factory=list)
-    trace: list[Errors] = field(default_factory=list)
+    `trace` has the errors after each tree that was tried, also beyond the best one, and `variance` is the training
+    rows' mean squared error before the first.
+    """
+
+    model: Transformer
+    size: int = 0
+    variance: float = 0.0
+    trace: Sequence[Errors] = ()
 
 
 @dataclass(frozen=True)
 class BoostedModel:
     features: Sequence[str]
-    edges: np.ndarray
     boosters: Mapping[str, Booster]
 
-    def predict(self, values: np.ndarray) -> np.ndarray:
-        bins = to_bins(values, self.edges)
-        return np.array([booster.base + _sum_of(booster.trees, bins) for booster in self.boosters.values()])
+    @property
+    def pipeline(self) -> PipelineModel:
+        return PipelineModel([booster.model for booster in self.boosters.values()])
+
+    def transform(self, rows: DataFrame) -> DataFrame:
+        return self.pipeline.transform(rows)
 
     def importance(self, target: str) -> dict[str, float]:
-        """The loss reduction of each feature's splits."""
-        return dict(zip(self.features, self.boosters[target].gains))
+        """How much each feature's splits lowered the training rows' squared error.
+
+        What a tree took off that error is divided among its splits by their gains.
+        """
+        model, size, variance, trace = self.boosters[target]
+        losses = [variance, *(step.train_rmse**2 for step in trace)]
+        gains = np.zeros(len(self.features))
+        for tree, (before, after) in zip(model.trees if size else (), pairwise(losses)):
+            gains += max(before - after, 0) * trace[0].train_rows * tree.featureImportances.toArray()
+        return dict(zip(self.features, gains.tolist()))
 
 
 @dataclass(frozen=True)
-class BoostedTrees(ArrayLearner):
-    """One booster per target. With `patience`, it stops after that many trees without validation gain."""
+class BoostedTrees(PipelineLearner):
+    """One booster per target. Each feature is cut into `bins` bins at its quantiles.
+
+    With `patience`, the model ends at its best tree once that many in a row have not lowered the validation error.
+    Spark ML can only stop at the first such tree, so it grows all `trees` and the rule is applied to their errors.
+    """
 
     trees: int = 300
     max_depth: int = 6
@@ -74,203 +84,88 @@ class BoostedTrees(ArrayLearner):
     row_share: float = 1.0
     feature_share: float = 1.0
     min_leaf_rows: int = 20
-    l1: float = 0.0
-    l2: float = 0.0
+    bins: int = 32
     patience: int | None = None
     seed: int = 42
 
     def __post_init__(self):
         shares_fit = all(0 < share <= 1 for share in (self.learning_rate, self.row_share, self.feature_share))
-        if not shares_fit or min(self.trees, self.max_depth, self.min_leaf_rows) < 1:
-            raise ValueError("Rate and shares must lie in (0, 1]; trees, depth and leaf rows must be at least 1.")
+        if not shares_fit or min(self.trees, self.max_depth, self.min_leaf_rows, self.bins - 1) < 1:
+            raise ValueError("Rate and shares must lie in (0, 1]; it takes a tree, a level, a leaf row and two bins.")
 
     def fit(self, matrix: Matrix) -> dict[int, BoostedModel]:
-        return fit_together(matrix, [self])[0]
+        training = labelled_vectors(matrix, "train")
+        validation = labelled_vectors(matrix, "val") if self.patience else {}
+        steps = {
+            (no, y): partial(self._boost, training.get(no), validation.get(no), y)
+            for no in matrix.folds
+            for y in TARGETS
+        }
+        fitted = in_parallel(matrix.rows.sparkSession, steps)
+        return {no: BoostedModel(list(matrix.names), {y: fitted[no, y] for y in TARGETS}) for no in matrix.folds}
 
     def save(self, spark: SparkSession, model: BoostedModel, folder: str) -> None:
-        write_json(spark, f"{folder}/bins.json", {"features": model.features, "edges": model.edges.tolist()}, None)
-        for target, booster in model.boosters.items():
-            trees = [[part.tolist() for part in tree] for tree in booster.trees]
-            write_json(spark, f"{folder}/{target}.json", vars(booster) | {"trees": trees}, None)
+        super().save(spark, model.pipeline, f"{folder}/trees")
+        for target, (_, size, variance, trace) in model.boosters.items():
+            record = {"features": model.features, "size": size, "variance": variance, "trace": trace}
+            write_json(spark, f"{folder}/{target}.json", record, None)
 
     def load(self, spark: SparkSession, folder: str) -> BoostedModel:
-        bins, boosters = read_json(spark, f"{folder}/bins.json"), {}
-        for target in TARGETS:
-            saved = read_json(spark, f"{folder}/{target}.json")
-            trees = [Tree(*(np.array(part, like.dtype) for part, like in zip(tree, Tree()))) for tree in saved["trees"]]
-            boosters[target] = Booster(saved["base"], trees, saved["gains"], [Errors(*each) for each in saved["trace"]])
-        return BoostedModel(bins["features"], np.array(bins["edges"], np.float32), boosters)
-
-
-DEEP_TREES = BoostedTrees(300, 6, 0.03, row_share=0.7, feature_share=0.7, min_leaf_rows=50, l1=0.1, l2=1.0, patience=10)
-SHALLOW_TREES = BoostedTrees(250, 5, 0.05, row_share=0.8, feature_share=0.8, min_leaf_rows=5, l1=0.05, l2=1.5)
-
-
-def _sum_of(trees: Iterable[Tree], bins: np.ndarray) -> np.ndarray:
-    return sum((tree.predict(bins) for tree in trees), np.zeros(bins.shape[1]))
-
-
-class _Key(NamedTuple):
-    setting_no: int
-    fold_no: int
-    target_no: int
-
-
-class _Rows(NamedTuple):
-    """A binned block with the residuals of every booster of its fold."""
-
-    trains: bool
-    draws: np.ndarray
-    bins: np.ndarray
-    residuals: Mapping[_Key, np.ndarray]
-
-    def after(self, trees: Mapping[_Key, Sequence[Tree]]) -> "_Rows":
-        """The residuals after further trees. Boosters that are not named have finished and are dropped."""
-        own = [key for key in self.residuals if key in trees]
-        return self._replace(residuals={key: self.residuals[key] - _sum_of(trees[key], self.bins) for key in own})
-
-
-class _Growth:
-    """One booster while it is being trained."""
-
-    def __init__(self, settings: BoostedTrees, key: _Key, base: float, feature_count: int):
-        self.settings, self.key, self.feature_count = settings, key, feature_count
-        self.random = np.random.default_rng([settings.seed, key.target_no])
-        self.booster = Booster(base)
-        self.split_gains: list[np.ndarray] = []
-        self.saplings: list[Sapling] = []
-        self.uncached: list[Tree] = []
-        self.finished = False
-
-    def plant(self) -> None:
-        """Start the next tree, unless all have been started."""
-        tree_no = len(self.booster.trees) + len(self.saplings)
-        if tree_no < self.settings.trees:
-            offered = max(1, round(self.settings.feature_share * self.feature_count))
-            candidates = np.sort(self.random.choice(self.feature_count, offered, replace=False))
-            row_seed = self.random.integers(2**64, dtype=np.uint64) | np.uint64(1)
-            # Steps of 3 reach every first cut while keeping those of consecutive trees apart.
-            first_cut = 3 * (tree_no + 1) % CUT_SPACING
-            self.saplings.append(Sapling(row_seed, self.settings.row_share, candidates, first_cut))
-
-    def advance(self, sums: Mapping) -> None:
-        """Take in a pass: note the errors of the finished trees, then stop or grow every sapling by a level."""
-        settings, booster = self.settings, self.booster
-        if len(booster.trace) < len(booster.trees):
-            booster.trace.append(Errors(*self._error(sums, trains=True), *self._error(sums, trains=False)))
-        stalled = len(booster.trees) - self._best_size() == settings.patience
-        self.finished = stalled or (self.key, "totals", 0) not in sums
-        if self.finished:
-            return
-        limits = (settings.min_leaf_rows, settings.l1, settings.l2)
-        self.saplings = [
-            sapling.grow(sums[self.key, "totals", age], sums[self.key, "histogram", age], *limits)
-            for age, sapling in enumerate(self.saplings)
-        ]
-        if self.saplings[0].tree.depth == settings.max_depth:
-            grown = self.saplings.pop(0)
-            booster.trees.append(grown.tree._replace(leaves=grown.tree.leaves * settings.learning_rate))
-            self.uncached.append(booster.trees[-1])
-            self.split_gains.append(np.bincount(grown.tree.features, grown.gains, self.feature_count))
-
-    def _error(self, sums: Mapping, trains: bool) -> tuple[int, float | None]:
-        rows, squares = sums.get((self.key, "errors", trains), (0, 0))
-        return int(rows), sqrt(squares / rows) if rows else None
-
-    def _best_size(self) -> int:
-        errors = [step.val_rmse for step in self.booster.trace]
-        if self.settings.patience is None or not errors or None in errors:
-            return len(errors)
-        return 1 + errors.index(min(errors))
-
-    def result(self) -> Booster:
-        size = self._best_size()
-        gains = sum(self.split_gains[:size], np.zeros(self.feature_count))
-        return Booster(self.booster.base, self.booster.trees[:size], gains.tolist(), self.booster.trace)
-
-
-def _describe(blocks: Iterable[Block]) -> Iterator:
-    """Blocks are random samples of their fold, so the mean of their quantiles makes good bin edges."""
-    for block in blocks:
-        if block.trains:
-            size = len(block.draws)
-            edges = np.sort(block.features, axis=1)[:, (EDGE_SHARES * size).astype(int)]
-            yield (block.fold_no, "size"), size
-            yield (block.fold_no, "edges"), size * edges.astype(float)
-            yield (block.fold_no, "targets"), block.targets.sum(axis=1)
-
-
-def _to_rows(edges: Mapping[int, np.ndarray], bases: Mapping[_Key, float], block: Block) -> _Rows:
-    residuals = {key: block.targets[key.target_no] - bases[key] for key in bases if key.fold_no == block.fold_no}
-    return _Rows(block.trains, block.draws, to_bins(block.features, edges[block.fold_no]), residuals)
-
-
-def _refresh(trees: Broadcast, rows: _Rows) -> _Rows:
-    return rows.after(trees.value)
-
-
-def _count(
-    uncached: Mapping[_Key, Sequence[Tree]], saplings: Mapping[_Key, Sequence[Sapling]], shard: Iterable[_Rows]
-) -> Iterator:
-    for rows in shard:
-        for key, residuals in rows.after(uncached).residuals.items():
-            yield (key, "errors", rows.trains), np.array([len(residuals), residuals @ residuals])
-            for age, sapling in enumerate(saplings[key] if rows.trains else ()):
-                totals, histogram = sapling.count(rows.bins, rows.draws, residuals)
-                yield (key, "totals", age), totals
-                yield (key, "histogram", age), histogram
-
-
-def _make_pass(cached: RDD, growing: Sequence[_Growth]) -> list[_Growth]:
-    """Advance the boosters by one pass over the rows, and return those that have not finished."""
-    for growth in growing:
-        growth.plant()
-    uncached = {growth.key: growth.uncached for growth in growing}
-    saplings = {growth.key: growth.saplings for growth in growing}
-    sums = add_up(cached, partial(_count, uncached, saplings))
-    for growth in growing:
-        growth.advance(sums)
-    return [growth for growth in growing if not growth.finished]
-
-
-def _boost(rows: RDD, growing: Sequence[_Growth]) -> None:
-    """Make passes until every booster has finished.
-
-    Residuals follow from the checkpointed features and the broadcast trees, so a lost cache is simply rebuilt.
-    """
-    caches = [rows.persist(StorageLevel.MEMORY_AND_DISK)]
-    try:
-        while growing := _make_pass(caches[-1], growing):
-            if len(caches) > 1:
-                caches.pop(0).unpersist()
-            if max(len(growth.uncached) for growth in growing) >= MAX_UNCACHED_TREES:
-                trees = rows.context.broadcast({growth.key: growth.uncached for growth in growing})
-                caches.append(caches[-1].map(partial(_refresh, trees)).persist(StorageLevel.MEMORY_AND_DISK))
-                for growth in growing:
-                    growth.uncached = []
-    finally:
-        for cache in caches:
-            cache.unpersist()
-
-
-def fit_together(matrix: Matrix, settings: Sequence[BoostedTrees]) -> list[dict[int, BoostedModel]]:
-    """For each of the settings, one model per fold, all trained in the same passes over the rows."""
-    if all(setting.patience is None for setting in settings):
-        matrix = matrix.training_part()
-    blocks, feature_count = training_blocks(matrix), len(matrix.names)
-    described = add_up(blocks, _describe)
-
-    def fold_mean(fold_no: int, figure: str, shape: tuple[int, ...]) -> np.ndarray:
-        return described.get((fold_no, figure), np.zeros(shape)) / described.get((fold_no, "size"), 1)
-
-    edges = {no: fold_mean(no, "edges", (feature_count, EDGES)).astype(np.float32) for no in matrix.folds}
-    keys = [_Key(*key) for key in product(range(len(settings)), matrix.folds, range(len(TARGETS)))]
-    bases = {key: float(fold_mean(key.fold_no, "targets", (len(TARGETS),))[key.target_no]) for key in keys}
-    growths = {key: _Growth(settings[key.setting_no], key, bases[key], feature_count) for key in keys}
-    _boost(blocks.map(partial(_to_rows, edges, bases)), list(growths.values()))
-
-    def model(setting_no: int, fold_no: int) -> BoostedModel:
-        boosters = {y: growths[setting_no, fold_no, target_no].result() for target_no, y in enumerate(TARGETS)}
-        return BoostedModel(list(matrix.names), edges[fold_no], boosters)
-
-    return [{fold_no: model(setting_no, fold_no) for fold_no in matrix.folds} for setting_no in range(len(settings))]
+        records = [read_json(spark, f"{folder}/{target}.json") for target in TARGETS]
+        boosters = {
+            target: Booster(model, record["size"], record["variance"], [Errors(*step) for step in record["trace"]])
+            for target, record, model in zip(TARGETS, records, super().load(spark, f"{folder}/trees").stages)
+        }
+        return BoostedModel(records[0]["features"], boosters)
+
+    def _boost(self, training: DataFrame | None, validation: DataFrame | None, target: str) -> Booster:
+        parameters = {
+            "maxIter": self.trees,
+            "maxDepth": self.max_depth,
+            # Spark ML fits its trees to twice the residuals.
+            "stepSize": self.learning_rate / 2,
+            "subsamplingRate": self.row_share,
+            "featureSubsetStrategy": str(float(self.feature_share)),
+            "minInstancesPerNode": self.min_leaf_rows,
+            "maxBins": self.bins,
+            "seed": self.seed,
+        }
+        model = fit_regressor("GBTRegressor", parameters, training, target)
+        if training is None:
+            return Booster(model)
+        train_rows, variance = training.selectExpr("count(*)", f"var_pop({target})").first()
+        size, val_rows, val_errors = self.trees, 0, [None] * self.trees
+        if validation is not None:
+            val_rows, val_errors = validation.count(), _until_stalled(_errors(model, validation), self.patience)
+            size = 1 + val_errors.index(min(val_errors))
+        trace = [Errors(train_rows, own, val_rows, held) for own, held in zip(_errors(model, training), val_errors)]
+        return Booster(_first_trees(training.sparkSession, model, size), size, variance, trace)
+
+
+DEEP_TREES = BoostedTrees(300, 6, 0.03, row_share=0.7, feature_share=0.7, min_leaf_rows=50, patience=10)
+SHALLOW_TREES = BoostedTrees(250, 5, 0.05, row_share=0.8, feature_share=0.8, min_leaf_rows=5)
+
+
+def _errors(model: GBTRegressionModel, rows: DataFrame) -> list[float]:
+    return [sqrt(loss) for loss in model.evaluateEachIteration(rows, "squared")]
+
+
+def _until_stalled(errors: list[float], patience: int) -> list[float]:
+    """The errors up to where `patience` in a row have brought no new lowest."""
+    best = 0
+    for at, error in enumerate(errors):
+        if error < errors[best]:
+            best = at
+        elif at - best == patience:
+            return errors[: at + 1]
+    return errors
+
+
+def _first_trees(spark: SparkSession, model: GBTRegressionModel, size: int) -> GBTRegressionModel:
+    """The model cut back to its first trees, which takes the constructor that only the JVM class has."""
+    if size == model.getNumTrees:
+        return model
+    whole, classes = model._java_obj, spark._jvm.org.apache.spark.ml.regression
+    cut = classes.GBTRegressionModel(whole.uid(), whole.trees()[:size], whole.treeWeights()[:size], whole.numFeatures())
+    cut.setFeaturesCol(model.getFeaturesCol()).setPredictionCol(model.getPredictionCol())
+    return GBTRegressionModel._from_java(cut)

@@ -1,16 +1,15 @@
-"""What all learners offer, and the partitioned training rows of those that compute with arrays.
+"""What all learners offer, and the sharded training rows of those that compute with arrays.
 
-An iterative learner makes hundreds of passes over the same rows. The rows are therefore shuffled once into random
-shards, packed into arrays and cached on the executors as an RDD, where a pass costs no query planning. Each pass
-adds up statistics whose size depends on the model alone. Everything random follows from row ids and seeds, so a
-task that is repeated after a lost executor returns the same sums.
+An iterative learner makes many passes over the same rows. The rows are therefore shuffled once into random shards,
+packed into arrays and cached on the executors as an RDD, where a pass costs no query planning. Each pass adds up
+statistics whose size depends on the model alone. The shards, like everything else that is random, follow from row
+ids and settings. So neither the size of the cluster nor a repeated task changes the sums.
 """
 
-import gc
 import pickle
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Hashable, Iterable, Iterator, Mapping, Sequence
-from functools import cache, partial
+from itertools import accumulate
 from math import ceil, log
 from typing import Any, NamedTuple
 
@@ -20,15 +19,12 @@ from pyspark import RDD
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from foldcast.functions.expressions import switch
 from foldcast.operators.batches import as_matrix, from_lists, to_lists
 from foldcast.operators.feature_matrix import TRAINING_ROWS, Matrix
-from foldcast.operators.frames import project, shard_number
+from foldcast.operators.frames import extend, project
 from foldcast.schema import LABELLED, PREDICTIONS, TARGETS
-from foldcast.session import ship_package
-
-MIN_SHARD_ROWS = 3_000
-MAX_SHARD_ROWS = 1_000_000
-BLOCK_ROWS = 16_384
+from foldcast.session import ship_package, shuffle_width
 
 Measure = Callable[[Iterator], Iterable[tuple[Hashable, np.ndarray]]]
 
@@ -74,7 +70,7 @@ class ArrayLearner(Learner):
 
 
 class Block(NamedTuple):
-    """Labelled rows of one fold and role. `features` and `targets` have one array row per column."""
+    """A shard of the labelled rows of one fold and role. `features` and `targets` have one array row per column."""
 
     fold_no: int
     trains: bool
@@ -88,51 +84,27 @@ def _single_precision(features: pa.ListArray) -> np.ndarray:
     return np.clip(from_lists(features), -limit, limit).astype(np.float32)
 
 
-def _pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        values, targets = _single_precision(batch["features"]), as_matrix(batch, TARGETS)
-        draws = batch["_draw"].to_numpy().view(np.uint64)
-        parts = 2 * batch["fold_no"].to_numpy() + batch["_validates"].to_numpy()
-        for part in np.unique(parts).tolist():
-            members = np.flatnonzero(parts == part)
-            for rows in np.array_split(members, ceil(len(members) / BLOCK_ROWS)):
-                block = Block(part // 2, part % 2 == 0, draws[rows], values[:, rows], targets[:, rows])
-                yield pa.record_batch([[pickle.dumps(block)]], ["block"])
-
-
-def _shard_counts(sizes: Sequence[int], cores: int) -> list[int]:
-    """Shards per fold: none too large, and spare cores go to the fold whose shards are the largest."""
-    counts = [ceil(size / MAX_SHARD_ROWS) for size in sizes]
-    for _ in range(cores - sum(counts)):
-        fold = max(range(len(sizes)), key=lambda index: sizes[index] / counts[index])
-        counts[fold] += sizes[fold] / (counts[fold] + 1) >= MIN_SHARD_ROWS
-    return counts
+def _pack(shard: pa.Table) -> pa.Table:
+    shard = shard.sort_by("_draw")
+    fold_no, trains = divmod(shard["_side"][0].as_py(), 2)
+    draws, values = shard["_draw"].to_numpy().view(np.uint64), _single_precision(shard["features"].combine_chunks())
+    return pa.table({"block": [pickle.dumps(Block(fold_no, bool(trains), draws, values, as_matrix(shard, TARGETS)))]})
 
 
-def training_blocks(matrix: Matrix) -> RDD:
-    """The labelled rows as `Block`s. Each partition is a random shard of one fold, training rows first."""
+def training_blocks(matrix: Matrix, shard_rows: int) -> RDD:
+    """The labelled rows as `Block`s: each side of a fold is dealt by row id into shards of about `shard_rows`."""
     spark = matrix.rows.sparkSession
     ship_package(spark)
-    sizes = dict.fromkeys(matrix.folds, 1) | dict(matrix.rows.where(TRAINING_ROWS).groupBy("fold_no").count().collect())
-    shards = _shard_counts(list(sizes.values()), spark.sparkContext.defaultParallelism)
-    rows = project(
-        matrix.rows.where(LABELLED),
-        ["fold_no", "features", *TARGETS],
-        {
-            "_shard": shard_number(dict(zip(sizes, shards))),
-            "_validates": f"int(NOT {TRAINING_ROWS})",
-            "_draw": "xxhash64(obs_id)",
-        },
-    )
-    shuffled = rows.repartitionById(sum(shards), "_shard").sortWithinPartitions("_validates", "_draw")
-    return shuffled.mapInArrow(_pack, "block binary").rdd.map(lambda row: pickle.loads(row.block))
-
-
-@cache
-def _exempt_imports_from_collection() -> None:
-    """Spark runs a full garbage collection after every Python task. Over the objects of the imported libraries
-    that takes longer than a small shard's whole pass, so each worker process sets them aside once."""
-    gc.freeze()
+    marks = {"_side": f"2 * fold_no + int({TRAINING_ROWS})", "_draw": "xxhash64(obs_id)"}
+    rows = project(matrix.rows.where(LABELLED), ["features", *TARGETS], marks)
+    shards = {side: ceil(size / shard_rows) for side, size in sorted(rows.groupBy("_side").count().collect())}
+    if not shards:
+        return spark.sparkContext.emptyRDD()
+    firsts = accumulate(shards.values(), initial=0)
+    numbers = {side: f"int({first} + pmod(_draw, {count}))" for (side, count), first in zip(shards.items(), firsts)}
+    dealt = extend(rows, {"_shard": switch("_side", numbers)})
+    dealt = dealt.repartitionById(min(sum(shards.values()), shuffle_width(spark)), "_shard")
+    return dealt.groupBy("_shard").applyInArrow(_pack, "block binary").rdd.map(lambda row: pickle.loads(row.block))
 
 
 def _merge(sums: dict, parts: Iterable[tuple[Hashable, np.ndarray]]) -> dict:
@@ -141,16 +113,11 @@ def _merge(sums: dict, parts: Iterable[tuple[Hashable, np.ndarray]]) -> dict:
     return sums
 
 
-def _measure_shard(measure: Measure, shard: Iterator) -> list[dict]:
-    _exempt_imports_from_collection()
-    return [_merge({}, measure(shard))]
-
-
 def add_up(blocks: RDD, measure: Measure) -> dict:
-    """One pass: the sum, per key, of the arrays that `measure` yields for the blocks of every shard.
+    """One pass: the sum, per key, of the arrays that `measure` yields for the blocks of every task.
 
-    Many shards are merged in a tree on the executors, so only a few dozen partial sums are ever collected.
+    Many tasks are merged in a tree on the executors, so only a few dozen partial sums are ever collected.
     """
-    partials = blocks.mapPartitions(partial(_measure_shard, measure))
+    partials = blocks.mapPartitions(lambda own: [_merge({}, measure(own))])
     depth = max(1, ceil(log(max(1, blocks.getNumPartitions()), 32)))
     return partials.treeAggregate({}, lambda _, sums: sums, lambda left, right: _merge(left, right.items()), depth)

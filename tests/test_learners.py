@@ -4,28 +4,26 @@ import numpy as np
 import pytest
 from pyspark import TaskContext
 
-from foldcast.models import boosting, learner, network, tuning
-from foldcast.models.boosting import BoostedTrees, fit_together
+from foldcast.models import learner, network, spark_ml, tuning
+from foldcast.models.boosting import BoostedTrees
 from foldcast.models.network import JointNetwork
 from foldcast.models.spark_ml import RANDOM_FOREST, REGULARIZED_LINE
-from foldcast.models.trees import CUT_SPACING, EDGES, to_bins
 from foldcast.models.validation import cross_validate, evaluate
 from foldcast.operators.feature_matrix import Matrix
 from foldcast.operators.frames import extend
 from foldcast.operators.splits import split_rows
-from foldcast.schema import LABELLED, TARGETS
+from foldcast.schema import LABELLED, PREDICTIONS, TARGETS
 from foldcast.sources.tables import distinct_observations
 from tests.compare import assert_same_rows
 
 COLUMNS = ["a", "c", "e", "g", "h", "j", "k"]
-QUICK_TREES = BoostedTrees(trees=25, max_depth=3, learning_rate=0.2, row_share=0.7, feature_share=0.7, min_leaf_rows=10)
-QUICK_NETWORK = JointNetwork(epochs=12, batch_rows=32, learning_rate=0.005)
+QUICK_TREES = BoostedTrees(trees=12, max_depth=3, learning_rate=0.2, row_share=0.7, feature_share=0.7, min_leaf_rows=10)
+QUICK_NETWORK = JointNetwork(epochs=12, shard_rows=500, batch_rows=32, learning_rate=0.005)
 
 
 @pytest.fixture(autouse=True)
-def several_shards_and_caches(monkeypatch):
-    monkeypatch.setattr(boosting, "MAX_UNCACHED_TREES", 5)
-    monkeypatch.setattr(learner, "MIN_SHARD_ROWS", 400)
+def several_partitions(monkeypatch):
+    monkeypatch.setattr(spark_ml, "MIN_PARTITION_ROWS", 300)
 
 
 @pytest.fixture(scope="module")
@@ -35,65 +33,74 @@ def matrix(spark, learnable_dir):
     return Matrix.of_columns(split.assign(rows), COLUMNS, split.fold_numbers)
 
 
+def side_of(matrix: Matrix, fold_no: int, role: str):
+    return matrix.rows.where(f"fold_no = {fold_no} AND split_role = '{role}' AND {LABELLED}")
+
+
 def arrays(matrix: Matrix, fold_no: int, role: str) -> tuple[np.ndarray, np.ndarray]:
-    rows = matrix.rows.where(f"fold_no = {fold_no} AND split_role = '{role}' AND {LABELLED}").toPandas()
+    rows = side_of(matrix, fold_no, role).toPandas().sort_values("obs_id")
     return np.stack(rows["features"], axis=1).astype(np.float32), rows[list(TARGETS)].to_numpy().T
 
 
-def greedy_tree(bins: np.ndarray, target: np.ndarray, depth: int, min_rows: int) -> np.ndarray:
-    """The fitted values of a regression tree that tries every split on offer to a booster's first tree."""
+def predicted(settings, models, matrix: Matrix, fold_no: int, role: str) -> np.ndarray:
+    rows = settings.predict(models, side_of(matrix, fold_no, role), ["obs_id"]).toPandas()
+    return rows.sort_values("obs_id")[list(PREDICTIONS)].to_numpy().T
+
+
+def greedy_tree(values: np.ndarray, target: np.ndarray, depth: int, min_rows: int, gains: np.ndarray) -> np.ndarray:
+    """The fitted values of a regression tree that tries every split. Each split's gain is added to its feature's."""
     fitted = np.full(len(target), target.mean())
-    options = [line > cut for line in bins for cut in range(3, EDGES, CUT_SPACING)]
-    options = [right for right in options if min(right.sum(), (~right).sum()) >= min_rows]
+    options = [(feature, line > cut) for feature, line in enumerate(values) for cut in np.unique(line)]
+    options = [(feature, right) for feature, right in options if min(right.sum(), (~right).sum()) >= min_rows]
     if depth and options:
-        right = min(options, key=lambda side: sum(target[part].var() * part.sum() for part in (side, ~side)))
+        losses = [sum(target[part].var() * part.sum() for part in (right, ~right)) for _, right in options]
+        feature, right = options[np.argmin(losses)]
+        gains[feature] += target.var() * len(target) - min(losses)
         for part in (right, ~right):
-            fitted[part] = greedy_tree(bins[:, part], target[part], depth - 1, min_rows)
+            fitted[part] = greedy_tree(values[:, part], target[part], depth - 1, min_rows, gains)
     return fitted
 
 
-def test_one_tree_equals_an_exhaustive_search(matrix):
-    model = BoostedTrees(trees=1, max_depth=4, learning_rate=1.0, min_leaf_rows=90).fit(matrix)[2]
+def test_trees_errors_and_gains_equal_those_of_a_sequential_exhaustive_booster(matrix):
+    coarse = extend(matrix.rows, {"features": "transform(features, x -> greatest(-20, least(20, rint(8 * x))) + 0D)"})
+    matrix = replace(matrix, rows=coarse, folds=[2])
+    settings = BoostedTrees(trees=15, max_depth=3, learning_rate=0.3, min_leaf_rows=60, bins=64)
+    models = settings.fit(matrix)
     values, targets = arrays(matrix, 2, "train")
-    for name, found, target in zip(TARGETS, model.predict(values), targets):
-        expected = greedy_tree(to_bins(values, model.edges), target, 4, 90)
-        np.testing.assert_allclose(found, expected, atol=1e-5)
-        assert sum(model.importance(name).values()) == pytest.approx(expected.var() * len(target), rel=1e-4)
-
-
-def test_consecutive_trees_offer_all_bin_edges(matrix):
-    model = BoostedTrees(trees=CUT_SPACING, max_depth=1, feature_share=0.5).fit(matrix)[1]
-    assert sorted(tree.cuts[0] % CUT_SPACING for tree in model.boosters["y1"].trees) == list(range(CUT_SPACING))
-
-
-def test_every_tree_fits_its_leaves_to_the_residuals_of_all_earlier_trees(matrix):
-    model = BoostedTrees(trees=15, max_depth=3, learning_rate=0.3, l2=2.0).fit(matrix)[1]
-    values, targets = arrays(matrix, 1, "train")
-    bins, booster = to_bins(values, model.edges), model.boosters["y1"]
-    residuals = targets[0] - targets[0].mean()
-    assert len(booster.trees) == 15
-    for tree, step in zip(booster.trees, booster.trace, strict=True):
-        leaf = tree.locate(bins)
-        shrunk_means = np.bincount(leaf, residuals, 8) / (np.bincount(leaf, None, 8) + 2)
-        np.testing.assert_allclose(tree.leaves, 0.3 * shrunk_means, atol=1e-5)
-        residuals = residuals - tree.leaves[leaf]
-        assert step.train_rmse == pytest.approx(np.sqrt(np.mean(residuals**2)))
+    for name, found, target in zip(TARGETS, predicted(settings, models, matrix, 2, "train"), targets):
+        fitted, reductions = np.zeros(len(target)), np.zeros(len(values))
+        for rate, step in zip([1.0] + [0.3] * 14, models[2].boosters[name].trace, strict=True):
+            gains = np.zeros(len(values))
+            fitted += rate * greedy_tree(values, target - fitted, 3, 60, gains)
+            reductions += rate * (2 - rate) * gains
+            assert step.train_rmse == pytest.approx(np.sqrt(np.mean((target - fitted) ** 2)))
+        np.testing.assert_allclose(found, fitted, atol=1e-9)
+        np.testing.assert_allclose(list(models[2].importance(name).values()), reductions, rtol=1e-6)
+        assert reductions.sum() == pytest.approx(len(target) * (target.var() - np.mean((target - found) ** 2)))
 
 
 def test_boosting_stops_after_its_patience_and_keeps_the_best(spark, matrix):
-    model = BoostedTrees(trees=60, max_depth=4, learning_rate=0.8, min_leaf_rows=2, patience=3).fit(matrix)[1]
-    curves = tuning.learning_curves(spark, model).toPandas()
-    values, targets = arrays(matrix, 1, "val")
-    for (_, curve), found, target in zip(curves.groupby("target_name"), model.predict(values), targets):
+    settings = BoostedTrees(trees=30, max_depth=4, learning_rate=1.0, min_leaf_rows=2, patience=3)
+    models = settings.fit(replace(matrix, folds=[1]))
+    curves = tuning.learning_curves(spark, models[1]).toPandas().groupby("target_name")
+    _, targets = arrays(matrix, 1, "val")
+    for (_, curve), found, target in zip(curves, predicted(settings, models, matrix, 1, "val"), targets):
         (best,) = curve[curve["is_best"]].itertuples()
         assert curve["round_no"].tolist() == list(range(1, best.round_no + 4))
         assert best.val_rmse == curve["val_rmse"].min() == pytest.approx(np.sqrt(np.mean((found - target) ** 2)))
         assert best.val_rows == len(target)
 
 
-def test_trees_ignore_validation_targets_other_settings_and_failed_tasks(matrix, monkeypatch):
-    settings = replace(QUICK_TREES, trees=12)
-    values, _ = arrays(matrix, 2, "val")
+def test_trees_ignore_validation_targets_and_the_partitioning_of_their_input(matrix):
+    settings, matrix = replace(QUICK_TREES, trees=5), replace(matrix, folds=[2])
+    altered = replace(matrix, rows=extend(matrix.rows, {"y1": "IF(split_role = 'val', -y1, y1)"}).repartition(5))
+    expected, found = (predicted(settings, settings.fit(rows), matrix, 2, "val") for rows in (matrix, altered))
+    np.testing.assert_allclose(found, expected, atol=1e-9)
+
+
+def test_network_ignores_the_number_of_tasks_lost_caches_and_failed_tasks(matrix, monkeypatch):
+    settings, (values, _) = replace(QUICK_NETWORK, epochs=3), arrays(matrix, 2, "val")
+    monkeypatch.setattr(learner, "shuffle_width", lambda _: 1)
     expected = settings.fit(matrix)[2].predict(values)
 
     def fail_at_first(shard):
@@ -104,10 +111,9 @@ def test_trees_ignore_validation_targets_other_settings_and_failed_tasks(matrix,
     def add_up_without_cache(blocks, measure):
         return learner.add_up(blocks.unpersist(blocking=True).mapPartitions(fail_at_first), measure)
 
-    monkeypatch.setattr(boosting, "add_up", add_up_without_cache)
-    altered = replace(matrix, rows=extend(matrix.rows, {"y1": "IF(split_role = 'val', -y1, y1)"}))
-    _, found = fit_together(altered, [BoostedTrees(trees=2, max_depth=2, patience=1), settings])
-    np.testing.assert_array_equal(found[2].predict(values), expected)
+    monkeypatch.setattr(learner, "shuffle_width", lambda _: 5)
+    monkeypatch.setattr(network, "add_up", add_up_without_cache)
+    np.testing.assert_allclose(settings.fit(matrix)[2].predict(values), expected, atol=1e-5)
 
 
 def test_many_shards_are_added_up_in_a_tree(spark):
