@@ -42,3 +42,10 @@ def joint_loss() -> str:
     own = f"avg({squared_error('y1', 'pred_y1')}) + avg({squared_error('y2', 'pred_y2')})"
     shared = f"avg({squared_error('(y1 + y2) / 2', '(pred_y1 + pred_y2) / 2')})"
     return f"{TARGET_LOSS_WEIGHT}D * ({own}) + {SHARED_LOSS_WEIGHT}D * {shared}"
+
+
+def digamma(value: str) -> str:
+    """The digamma function from 1 on, to nine digits: six steps of its recurrence, then its asymptotic series."""
+    far = f"({value} + 6D)"
+    series = f"ln({far}) - 1 / (2 * {far}) - pow({far}, -2) / 12 + pow({far}, -4) / 120 - pow({far}, -6) / 252"
+    return f"({' - '.join([series, *(f'1 / ({value} + {step}D)' for step in range(6))])})"

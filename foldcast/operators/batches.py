@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 
 
-def as_matrix(batch: pa.RecordBatch, columns: Sequence[str]) -> np.ndarray:
+def as_matrix(batch: pa.RecordBatch | pa.Table, columns: Sequence[str]) -> np.ndarray:
     """The columns' values, with NaN for null."""
     arrays = [batch[name].to_numpy(zero_copy_only=False) for name in columns]
     return np.array(arrays).reshape(len(columns), batch.num_rows)
@@ -20,6 +20,14 @@ def by_group(batches: Iterable[pa.RecordBatch], key: str, columns: Sequence[str]
             yield found, values.compress(keys == found, axis=1)
 
 
+def split_by(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """For each batch and each value of an integer key in it, that value and its rows."""
+    for batch in batches:
+        keys = batch[key].to_numpy()
+        for found in np.unique(keys).tolist():
+            yield found, batch.filter(keys == found)
+
+
 def from_lists(lists: pa.ListArray) -> np.ndarray:
     """A column of equally long arrays, with NaN for null."""
     return lists.flatten().to_numpy(zero_copy_only=False).reshape(len(lists), -1).T

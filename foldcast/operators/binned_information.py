@@ -13,14 +13,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from foldcast.functions.expressions import array_of
-from foldcast.operators.batches import by_group, fill_zero, to_lists
-from foldcast.operators.frames import aggregate
+from foldcast.functions.expressions import array_of, zero_filled
+from foldcast.operators.batches import by_group, fill_zero
+from foldcast.operators.frames import aggregate, cells_of, extend
 from foldcast.session import ship_package
 
 BINS = 16
-SKETCHED_ROWS = 5_000
-MAX_STRIDE = 64
+# Quantile edges are off by at most one part in so many of the rows.
+EDGE_ACCURACY = 2_000
 
 # Two features, and the target that their product is held against.
 Probe = tuple[str, str, str]
@@ -41,14 +41,10 @@ def _of_fold(fold_no: int, **columns: Sequence) -> pa.RecordBatch:
     return batch.add_column(0, "fold_no", pa.repeat(fold_no, len(batch)))
 
 
-def _ranges(rows: DataFrame, terms: Sequence[_Term]) -> DataFrame:
-    def extremes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for fold_no, lines in _term_values(batches, terms):
-            low, high = np.transpose([(line.min(), line.max()) for line in lines])
-            yield _of_fold(fold_no, term_no=range(len(terms)), low=low, high=high)
-
-    partial = rows.mapInArrow(extremes, "fold_no bigint, term_no bigint, low double, high double")
-    return aggregate(partial, ["fold_no", "term_no"], {"edges": "array(min(low), max(high))"})
+def _edges_by(figure: str, rows: DataFrame, terms: Sequence[_Term]) -> DataFrame:
+    """Per fold and term, an aggregate over every zero-filled ``value`` of the term."""
+    cells = cells_of(rows, [" * ".join(term) for term in terms], ["fold_no"])
+    return aggregate(extend(cells, {"value": zero_filled("value")}), ["fold_no", "column_no"], {"edges": figure})
 
 
 def _bin_by_range(values: np.ndarray, edges: Sequence[float]) -> np.ndarray:
@@ -56,30 +52,14 @@ def _bin_by_range(values: np.ndarray, edges: Sequence[float]) -> np.ndarray:
     return np.minimum((values - low) / (high - low or 1) * BINS, BINS - 1).astype(np.uint8)
 
 
-def _quantiles(rows: DataFrame, terms: Sequence[_Term]) -> DataFrame:
-    """Each batch is sorted, and every few of its values stand for it in the sketch, which is the costly part."""
-    strides = {no: min(MAX_STRIDE, 1 + size // SKETCHED_ROWS) for no, size in rows.groupBy("fold_no").count().collect()}
-
-    def summarize(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for fold_no, lines in _term_values(batches, terms):
-            stride = strides[fold_no]
-            points = np.array([np.sort(line)[min(stride, len(line)) // 2 :: stride] for line in lines])
-            yield _of_fold(fold_no, term_no=range(len(terms)), points=to_lists(points.T))
-
-    summaries = rows.mapInArrow(summarize, "fold_no bigint, term_no bigint, points array<double>")
-    shares = array_of(f"{step / BINS}D" for step in range(1, BINS))
-    points = summaries.selectExpr("fold_no", "term_no", "explode(points) AS point")
-    return aggregate(points, ["fold_no", "term_no"], {"edges": f"approx_percentile(point, {shares})"})
-
-
 def _bin_by_quantiles(values: np.ndarray, edges: Sequence[float]) -> np.ndarray:
     return np.less.outer(edges, values).sum(axis=0, dtype=np.uint8)
 
 
 class Binning(NamedTuple):
-    """How the edges of every fold and term are found, and how they turn values into bins."""
+    """The SQL aggregate that finds the edges of a term, and how they turn values into bins."""
 
-    find_edges: Callable[[DataFrame, Sequence[_Term]], DataFrame]
+    edges: str
     to_bins: Callable[[np.ndarray, Sequence[float]], np.ndarray]
 
     def information(self, training: DataFrame, probes: Sequence[Probe]) -> dict[int, dict[Probe, float]]:
@@ -87,7 +67,7 @@ class Binning(NamedTuple):
         ship_package(training.sparkSession)
         rows = training.select("fold_no", *sorted({name for probe in probes for name in probe}))
         terms = list(dict.fromkeys(part for probe in probes for part in (probe[:2], probe[2:])))
-        edges = {(fold_no, terms[term_no]): found for fold_no, term_no, found in self.find_edges(rows, terms).collect()}
+        edges = {(no, terms[term_no]): found for no, term_no, found in _edges_by(self.edges, rows, terms).collect()}
 
         def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             tables = defaultdict(lambda: np.zeros((len(probes), BINS * BINS), np.int64))
@@ -115,5 +95,6 @@ def _nats(counts: np.ndarray) -> list[float]:
     return ((tables * surprise).sum(axis=(1, 2)) / size).tolist()
 
 
-EQUAL_WIDTH = Binning(_ranges, _bin_by_range)
-EQUAL_SIZE = Binning(_quantiles, _bin_by_quantiles)
+_SHARES = array_of(f"{step / BINS}D" for step in range(1, BINS))
+EQUAL_WIDTH = Binning("array(min(value), max(value))", _bin_by_range)
+EQUAL_SIZE = Binning(f"approx_percentile(value, {_SHARES}, {EDGE_ACCURACY})", _bin_by_quantiles)

@@ -1,12 +1,11 @@
 """Reshaping, ranking and joining steps that the other operators share."""
 
 from collections.abc import Iterable, Mapping, Sequence
-from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foldcast.functions.expressions import aliased, array_of, constant, record, switch
+from foldcast.functions.expressions import aliased, array_of, constant, record
 from foldcast.session import materialize
 
 BROADCAST_ROWS = 200_000
@@ -59,15 +58,6 @@ def top_rows(rows: DataFrame, order: str, limit: int, by: Sequence[str] = ()) ->
     return ranked.where(f"rank_no <= {limit}")
 
 
-def shard_number(shards: Mapping[int, int]) -> str:
-    """An expression that deals each ``fold_no`` by ``obs_id`` into its number of random shards, counted from 0."""
-    numbers = {
-        fold_no: f"({end - count} + int(pmod(hash(obs_id), {count})))"
-        for (fold_no, count), end in zip(shards.items(), accumulate(shards.values()))
-    }
-    return switch("fold_no", numbers)
-
-
 def join_lookup(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
     """Join many rows to a narrow table with one row per key, however unevenly the keys are used.
 

@@ -1,151 +1,196 @@
 """Mutual information from nearest neighbours: the first estimator of Kraskov, Stögbauer and Grassberger (2004).
 
-Neighbours in the plane of a product and a target would need one two-dimensional partitioning of the table per
-product. Instead the rows are shuffled once into random shards of bounded size. Each is a fair sample of the table,
-every row is in exactly one, the search within a shard is exact, and the estimates are averaged by their rows.
-That agrees with a search over all rows unless a product fixes its target almost without noise. The estimate then
-grows with the logarithm of the rows searched, so it is lower than over all rows, but still ranks at the top.
+For each fold and probe, the rows are points in a *plane* of product and target. The estimate is exact over all of
+them, although no task holds more than a bounded part of a plane:
+
+1. The plane is divided into cells, and each point finds its third neighbour within its own cell.
+2. A point whose radius reaches into other cells visits them all, and the distances found there are merged.
+3. Each axis is divided into ranges. How many points lie within a radius along the axis is the difference of the
+   global ranks of its two ends, each taken in the range that the end falls into.
 """
 
-from collections.abc import Sequence
-from math import ceil, isqrt
+import pickle
+from collections.abc import Iterable, Iterator, Sequence
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from numpy.lib.stride_tricks import sliding_window_view
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from foldcast.operators.batches import fill_zero
+from foldcast.functions.expressions import array_of, switch, zero_filled
+from foldcast.functions.statistics import digamma
+from foldcast.operators.batches import as_matrix, fill_zero, split_by
 from foldcast.operators.binned_information import Probe
-from foldcast.operators.frames import aggregate, project, shard_number
-from foldcast.session import ship_package
+from foldcast.operators.frames import aggregate, extend, project, top_rows
+from foldcast.operators.plane import Cells, kth_distances, nearest_distances
+from foldcast.operators.scaling import summarize
+from foldcast.session import materialize, ship_package
 
 NEIGHBORS = 3
-SHARD_ROWS = 200_000
+CELL_POINTS = 1_000_000
+MIN_DEPTH = 2
+SAMPLE_PER_CELL = 64
 _TIE_NOISE = 1e-10
-_CELLS_AT_ONCE = 1 << 13
-
-
-def _inverse(order: np.ndarray) -> np.ndarray:
-    places = np.empty_like(order)
-    places[order] = np.arange(len(order))
-    return places
-
-
-class _Axis:
-    """One coordinate of the points, scaled to unit variance, with negligible noise that breaks ties."""
-
-    def __init__(self, values: np.ndarray, random: np.random.Generator):
-        self.values = (values - values.mean()) / values.std() + _TIE_NOISE * random.standard_normal(len(values))
-        self.order = np.argsort(self.values)
-        self.line, self.ranks = self.values[self.order], _inverse(self.order)
-
-    def others_within(self, radius: np.ndarray) -> np.ndarray:
-        """How many other points lie strictly within each point's radius, in the order of `line`."""
-        reach = radius[self.order]
-        # Stop just short of the radius, so that rounding cannot count the neighbour that set it.
-        reach = np.maximum(0, reach - 2 * np.spacing(np.abs(self.line) + reach))
-        return self.line.searchsorted(self.line + reach, "right") - self.line.searchsorted(self.line - reach) - 1
-
-
-class _Sweep:
-    """The points cut into strips of `width` points across one axis, each strip sorted along the other axis."""
-
-    def __init__(self, along: _Axis, across: _Axis, width: int, stagger: int = 0):
-        strip = ((across.ranks + stagger) // width).astype(np.uint16)
-        order = along.order[np.argsort(strip[along.order], kind="stable")]
-        self.along, self.across, self.strip = along.values[order], across.values[order], strip[order]
-        self.places = _inverse(order)
-        borders = np.concatenate([[-np.inf], across.line[width - stagger :: width], [np.inf]])
-        self.room = np.minimum(self.across - borders[self.strip], borders[self.strip + 1] - self.across)
-
-    def covered(self, points: np.ndarray, reach: int) -> np.ndarray:
-        """The distance within which each point finds all others among the `reach` on either side of it."""
-        gaps = np.where(self.strip[reach:] == self.strip[:-reach], self.along[reach:] - self.along[:-reach], np.inf)
-        covered = self.room.copy()
-        for side in (covered[reach:], covered[:-reach]):
-            np.minimum(side, gaps, out=side)
-        return covered[self.places[points]]
-
-    def kth_distance(self, points: np.ndarray, reach: int, k: int) -> np.ndarray:
-        """Each point's distance to the k-th nearest of the `reach` on either side of it."""
-        lines = (np.pad(line, reach, constant_values=np.inf) for line in (self.along, self.across))
-        windows, found = [sliding_window_view(line, 2 * reach + 1) for line in lines], []
-        for spots in np.array_split(self.places[points], 1 + len(points) * reach // _CELLS_AT_ONCE):
-            first, second = (window[spots] for window in windows)
-            gaps = np.maximum(np.abs(first - first[:, reach, None]), np.abs(second - second[:, reach, None]))
-            found.append(np.partition(gaps, k, axis=1)[:, k])
-        return np.concatenate(found)
-
-
-def _neighbor_distances(x: _Axis, y: _Axis, k: int) -> np.ndarray:
-    """Each point's exact distance, in the maximum norm, to its k-th nearest neighbour.
-
-    A point searches the sweep that covers the widest distance around it, which settles it if the neighbour found
-    lies within that distance. The others try again with twice the reach.
-    """
-    size = len(x.values)
-    sweeps = [_Sweep(x, y, size), _Sweep(y, x, size)]
-    for width in (2 * isqrt(size), 8 * isqrt(size)):
-        sweeps += [_Sweep(x, y, width), _Sweep(x, y, width, width // 2)]
-    distances, unsettled, reach = np.empty(size), np.arange(size), 5 * k
-    while len(unsettled):
-        covered = np.array([sweep.covered(unsettled, reach) for sweep in sweeps])
-        choice = covered.argmax(axis=0)
-        for number in np.unique(choice):
-            points = unsettled[choice == number]
-            distances[points] = sweeps[number].kth_distance(points, reach, k)
-        unsettled, reach = unsettled[distances[unsettled] > covered.max(axis=0)], 2 * reach
-    return distances
-
-
-def kraskov_information(x: np.ndarray, y: np.ndarray, random: np.random.Generator, k: int = NEIGHBORS) -> float:
-    """The estimate in nats for one sample. It may be slightly negative; constants give 0."""
-    if len(x) <= k or np.ptp(x) == 0 or np.ptp(y) == 0:
-        return 0.0
-    axes = _Axis(x, random), _Axis(y, random)
-    radius = _neighbor_distances(*axes, k)
-    # harmonic[n] is digamma(n + 1) up to a constant that cancels.
-    harmonic = np.concatenate([[0.0], np.cumsum(1 / np.arange(1, len(x)))])
-    crowding = sum(harmonic[axis.others_within(radius)].mean() for axis in axes)
-    return float(harmonic[len(x) - 1] + harmonic[k - 1] - crowding)
+_POINTS = "plane bigint, obs_id bigint, x double, y double, radius double"
+_ENDS = "plane bigint, axis bigint, range_no bigint, obs_id bigint, value double, low double, high double"
+_RANKS = "plane bigint, axis bigint, range_no bigint, size bigint, obs_id bigint, side bigint, rank bigint, n bigint"
+
+
+class _Plane(NamedTuple):
+    """A fold's points for one probe, with what brings its two axes to unit variance and near to 0."""
+
+    fold_no: int
+    probe: Probe
+    size: int
+    scales: np.ndarray
+    shifts: np.ndarray
+
+    @property
+    def depth(self) -> int:
+        return max(MIN_DEPTH, (self.size // CELL_POINTS).bit_length())
+
+
+class _Layout(NamedTuple):
+    """How a plane is divided. It is fitted on a sample, and only decides which task does what."""
+
+    cells: Cells
+    range_cuts: np.ndarray
 
 
 def neighbor_information(training: DataFrame, probes: Sequence[Probe]) -> dict[int, dict[Probe, float]]:
     """Per ``fold_no`` and probe, the information in nats; never negative. Missing values count as 0.
 
-    Shards and noise follow from the row ids, so a rerun gives the same result.
+    The noise that breaks ties follows from the row ids, so a rerun gives the same result.
     """
-    shards = {fold_no: ceil(size / SHARD_ROWS) for fold_no, size in training.groupBy("fold_no").count().collect()}
-    if not shards:
-        return {}
-    columns = sorted({name for probe in probes for name in probe})
-    # With fewer shards than cores, each shard's probes are divided among several tasks.
-    lanes = min(len(probes), ceil(training.sparkSession.sparkContext.defaultParallelism / sum(shards.values())))
-
-    def estimate(shard: pa.Table) -> pa.Table:
-        shard = shard.sort_by("obs_id")
-        (first,) = shard[:1].to_pylist()
-        values, found = {name: shard[name].fill_null(0.0).to_numpy() for name in columns}, []
-        for probe_no in range(first["_task"] % lanes, len(probes), lanes):
-            a, b, target = (values[name] for name in probes[probe_no])
-            random = np.random.default_rng([abs(first["obs_id"]), probe_no])
-            nats = kraskov_information(fill_zero(a * b), target, random)
-            found.append({"fold_no": first["fold_no"], "size": len(shard), "probe_no": probe_no, "nats": nats})
-        return pa.Table.from_pylist(found)
-
     ship_package(training.sparkSession)
-    first_task = f"{shard_number(shards)} * {lanes}"
-    tasks = {"_task": f"explode(sequence({first_task}, {first_task} + {lanes - 1}))"}
-    estimates = (
-        project(training, ["fold_no", "obs_id", *columns], tasks)
-        .repartitionById(sum(shards.values()) * lanes, "_task")
-        .groupBy("_task")
-        .applyInArrow(estimate, "fold_no bigint, size bigint, probe_no bigint, nats double")
-    )
-    # Decimals add up to the same total in any order.
-    mean = "double(sum(CAST(nats * size AS decimal(28, 12)))) / sum(size)"
-    information = {fold_no: {} for fold_no in shards}
-    for fold_no, probe_no, nats in aggregate(estimates, ["fold_no", "probe_no"], {"nats": mean}).collect():
-        information[fold_no][probes[probe_no]] = max(0.0, nats)
+    noise = {f"_noise_{axis}": f"xxhash64(obs_id, '{axis}') * {_TIE_NOISE / 2**63}D" for axis in "xy"}
+    columns = sorted({name for probe in probes for name in probe})
+    rows = materialize(project(training, ["fold_no", "obs_id", *columns], noise))
+    planes, folds = _find_planes(rows, probes)
+    information = {fold_no: dict.fromkeys(probes, 0.0) for fold_no in folds}
+    if planes:
+        layouts = rows.sparkSession.sparkContext.broadcast(_fit_layouts(rows, planes))
+        counts = _counts_within(_with_radii(rows, planes, layouts), layouts)
+        # Decimals add up to the same total in any order.
+        crowding = f"double(sum(CAST({digamma('within')} AS decimal(16, 13)) * n))"
+        nats = f"{digamma(str(NEIGHBORS))} + {digamma('(sum(n) / 2)')} - {crowding} / (sum(n) / 2)"
+        for plane, found in aggregate(counts, ["plane"], {"nats": nats}).collect():
+            information[planes[plane].fold_no][planes[plane].probe] = max(0.0, found)
     return information
+
+
+def _find_planes(rows: DataFrame, probes: Sequence[Probe]) -> tuple[list[_Plane], list[int]]:
+    """The planes that have enough points and vary along both axes, and all folds."""
+    axes = array_of(zero_filled(term) for a, b, target in probes for term in (f"{a} * {b}", target))
+    summaries, planes = summarize(rows, F.expr(axes)), []
+    for fold_no, (size, means, deviations) in summaries.items():
+        # Rounding removes the last digits, which depend on the order of summing.
+        scales = np.array([float(f"{deviation:.8g}") for deviation in deviations]).reshape(-1, 2)
+        for probe, centre, scale in zip(probes, means.reshape(-1, 2), scales):
+            if size > NEIGHBORS and scale.all():
+                planes.append(_Plane(fold_no, probe, size, scale[:, None], np.rint(centre / scale)[:, None]))
+    return planes, list(summaries)
+
+
+def _to_points(planes: Sequence[_Plane], batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for fold_no, rows in split_by(batches, "fold_no"):
+        noise = as_matrix(rows, ["_noise_x", "_noise_y"])
+        for number, plane in enumerate(planes):
+            if plane.fold_no == fold_no:
+                a, b, target = as_matrix(rows, plane.probe)
+                x, y = fill_zero(np.array([a * b, target])) / plane.scales - plane.shifts + noise
+                yield _batch(plane=number, obs_id=rows["obs_id"].to_numpy(), x=x, y=y, radius=0.0)
+
+
+def _batch(**columns: np.ndarray | float) -> pa.RecordBatch:
+    return pa.record_batch(dict(zip(columns, map(np.ascontiguousarray, np.broadcast_arrays(*columns.values())))))
+
+
+def _fit_layouts(rows: DataFrame, planes: Sequence[_Plane]) -> dict[int, _Layout]:
+    def fit(sample: pa.Table) -> pa.Table:
+        points, depth = as_matrix(sample, "xy"), planes[sample["plane"][0].as_py()].depth
+        layout = _Layout(Cells.fit(points, depth), np.quantile(points, np.arange(1, 2**depth) / 2**depth, axis=1).T)
+        return pa.table({"plane": sample["plane"][:1], "layout": [pickle.dumps(layout)]})
+
+    strides = {plane.fold_no: str(max(1, plane.size // (SAMPLE_PER_CELL << plane.depth))) for plane in planes}
+    sample = rows.where(f"pmod(xxhash64(obs_id), {switch('fold_no', strides)}) = 0")
+    points = sample.mapInArrow(partial(_to_points, planes), _POINTS)
+    fitted = points.groupBy("plane").applyInArrow(fit, "plane bigint, layout binary")
+    return {plane: pickle.loads(layout) for plane, layout in fitted.collect()}
+
+
+def _with_radii(rows: DataFrame, planes: Sequence[_Plane], layouts: Broadcast) -> DataFrame:
+    """Every point with the ``radius`` at which it finds its k-th neighbour in the whole plane."""
+
+    def to_cells(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for plane, batch in split_by(batches, "plane"):
+            point, cell = layouts.value[plane].cells.touched(as_matrix(batch, "xy"), batch["radius"].to_numpy())
+            yield batch.take(point).append_column("cell", cell)
+
+    def search_own_cell(cell: pa.Table) -> pa.Table:
+        points = as_matrix(cell, "xy")
+        radius = kth_distances(points, NEIGHBORS)
+        point, _ = layouts.value[cell["plane"][0].as_py()].cells.touched(points, radius)
+        searched = cell.drop_columns("radius").append_column("radius", [radius])
+        return searched.append_column("settled", [np.bincount(point) == 1])
+
+    def search_again(cell: pa.Table, guests: pa.Table) -> pa.Table:
+        # A point's own cell also finds the point itself.
+        radius = guests["radius"].to_numpy()
+        found = nearest_distances(as_matrix(cell, "xy"), as_matrix(guests, "xy"), radius, NEIGHBORS + 1)
+        return guests.append_column("distances", pa.array(found, pa.list_(pa.float64())))
+
+    in_cells, place = f"{_POINTS}, cell bigint", ["plane", "obs_id", "x", "y"]
+    at_home = rows.mapInArrow(lambda batches: to_cells(_to_points(planes, batches)), in_cells).groupBy("plane", "cell")
+    searched = materialize(at_home.applyInArrow(search_own_cell, f"{in_cells}, settled boolean"))
+    visitors = searched.where("NOT settled").select(*place, "radius").mapInArrow(to_cells, in_cells)
+    hosts = searched.select("plane", "cell", "x", "y").groupBy("plane", "cell")
+    visits = hosts.cogroup(visitors.groupBy("plane", "cell"))
+    found = visits.applyInArrow(search_again, f"{in_cells}, distances array<double>")
+    nearest = top_rows(project(found, place, {"radius": "explode(distances)"}), "radius", NEIGHBORS + 1, place[:2])
+    crossing = nearest.where(f"rank_no = {NEIGHBORS + 1}").drop("rank_no")
+    return searched.where("settled").select(*place, "radius").union(crossing)
+
+
+def _counts_within(points: DataFrame, layouts: Broadcast) -> DataFrame:
+    """Per plane: ``n`` times, a point has ``within`` points, itself included, inside its radius along an axis."""
+    ends = points.mapInArrow(partial(_to_ranges, layouts), _ENDS)
+    where = ["plane", "axis", "range_no"]
+    ranks = materialize(ends.groupBy(*where).applyInArrow(_rank_in_range, _RANKS))
+    before = "sum(size) OVER (PARTITION BY plane, axis ORDER BY range_no) - size"
+    ranges = extend(ranks.select(*where, "size").distinct(), {"before": before})
+    figures = {"within": "sum(side * (before + rank))", "n": "1L"}
+    across = aggregate(ranks.where("side != 0").join(ranges, where), ["plane", "axis", "obs_id"], figures)
+    return across.select("plane", *figures).union(ranks.where("side = 0 AND n > 0").select("plane", "rank", "n"))
+
+
+def _to_ranges(layouts: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Send each value and the two ends of its radius to their ranges, in one row where they share a range."""
+    for plane, batch in split_by(batches, "plane"):
+        ids, radius = batch["obs_id"].to_numpy(), batch["radius"].to_numpy()
+        for axis, (values, cuts) in enumerate(zip(as_matrix(batch, "xy"), layouts.value[plane].range_cuts)):
+            # Stop just short of the radius, so that rounding cannot count the neighbour that set it.
+            reach = np.maximum(0, radius - 2 * np.spacing(np.abs(values) + radius))
+            marks = np.array([values, values - reach, values + reach])
+            homes = cuts.searchsorted(marks, "right")
+            for mark, home in enumerate(homes):
+                sent = (home != homes[0]) | (mark == 0)
+                fields = dict(zip(("value", "low", "high"), np.where(homes == home, marks, np.nan)[:, sent]))
+                yield _batch(plane=plane, axis=axis, range_no=home[sent], obs_id=ids[sent], **fields)
+
+
+def _rank_in_range(marks: pa.Table) -> pa.Table:
+    """The local ``rank`` of each lone end, whose ``side`` is -1 or 1; and with side 0, a histogram of the rest."""
+    values, low, high = as_matrix(marks, ["value", "low", "high"])
+    line = np.sort(values[~np.isnan(values)])
+    below, up_to = line.searchsorted(low), line.searchsorted(high, "right")
+    side = np.isnan(low).astype(int) - np.isnan(high)
+    shared = {name: marks[name][0].as_py() for name in ("plane", "axis", "range_no")} | {"size": len(line)}
+    lone = _batch(**shared, obs_id=marks["obs_id"].to_numpy(), side=side, rank=np.where(side > 0, up_to, below), n=1)
+    within, times = np.unique((up_to - below)[low <= high], return_counts=True)
+    # The empty bin reports the size of a range that has nothing else to report.
+    whole = _batch(**shared, obs_id=0, side=0, rank=np.append(within, 0), n=np.append(times, 0))
+    return pa.Table.from_batches([lone.filter(side != 0), whole])

@@ -26,16 +26,27 @@ def filled_vector(columns: Sequence[str]) -> Column:
     return F.expr(array_of(f"coalesce({name}, 0D)" for name in columns))
 
 
-def fit_scaling(training: DataFrame, vector: Column) -> dict[int, Scaling]:
-    """Per ``fold_no`` that has rows: mean and population deviation of each entry; 1 for a constant."""
+def summarize(rows: DataFrame, vector: Column) -> dict[int, tuple[int, np.ndarray, np.ndarray]]:
+    """Per ``fold_no`` that has rows: their count, and each entry's mean and population deviation.
+
+    A constant entry has exactly its value and exactly 0.
+    """
     summary = Summarizer.metrics("count", "mean", "variance", "min", "max").summary(array_to_vector(vector))
-    scalings = {}
-    for fold_no, (count, *figures) in training.groupBy("fold_no").agg(summary).collect():
+    summaries = {}
+    for fold_no, (count, *figures) in rows.groupBy("fold_no").agg(summary).collect():
         mean, variance, low, high = (figure.toArray() for figure in figures)
         varies = (low < high) & (variance > 0)
-        deviation = np.sqrt(np.where(varies, variance * (count - 1) / count, 1))
-        scalings[fold_no] = Scaling(np.where(varies, mean, low).tolist(), deviation.tolist())
-    return dict(sorted(scalings.items()))
+        deviation = np.sqrt(np.where(varies, variance * (count - 1) / count, 0))
+        summaries[fold_no] = count, np.where(varies, mean, low), deviation
+    return dict(sorted(summaries.items()))
+
+
+def fit_scaling(training: DataFrame, vector: Column) -> dict[int, Scaling]:
+    """Per ``fold_no`` that has rows: mean and population deviation of each entry; 1 for a constant."""
+    return {
+        fold_no: Scaling(means.tolist(), np.where(deviations > 0, deviations, 1).tolist())
+        for fold_no, (_, means, deviations) in summarize(training, vector).items()
+    }
 
 
 def standardize(rows: DataFrame, columns: Sequence[str], scalings: Mapping[int, Scaling]) -> DataFrame:

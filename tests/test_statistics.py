@@ -94,33 +94,45 @@ def information_from_all_distances(x: np.ndarray, y: np.ndarray) -> float:
     return digamma[len(x)] + digamma[3] - sum(digamma[(gap < radius).sum(axis=1)].mean() for gap in gaps)
 
 
-def test_quantile_scores_are_close_to_those_of_exact_edges(spark, awkward_dir):
-    history = tables.cleaned(tables.awkward_history())
-    found = selection.interaction_scores_quantile(spark, awkward_dir).collect()
+@pytest.mark.parametrize("folder", ["awkward_dir", "data_dir"])
+def test_quantile_scores_are_close_to_those_of_exact_edges(spark, request, folder):
+    folder = request.getfixturevalue(folder)
+    history = distinct_observations(spark, folder).toPandas()
+    found = selection.interaction_scores_quantile(spark, folder).collect()
     assert (len(found), sum(row.selected for row in found)) == (91, 35)
     for first, second, score, _ in found:
         assert score == pytest.approx(pair_score(history, first, second, information_on_quantile_bins), abs=0.003)
 
 
-@pytest.mark.parametrize("size", [5, 40, 900])
-@pytest.mark.parametrize("shape", [lambda x, e: e, lambda x, e: x + 0.01 * e, lambda x, e: np.exp(3 * x) * e])
-def test_neighbor_search_is_exact(size, shape):
-    x, noise = np.random.default_rng(size).standard_t(5, size=(2, size))
-    y = shape(np.clip(x, -3, 3), noise)
-    found = neighbors.kraskov_information(x, y, np.random.default_rng(0))
-    assert found == pytest.approx(information_from_all_distances(x, y), abs=1e-9)
-
-
-def test_neighbor_scores_from_shards_are_close_to_those_of_all_rows(spark, learnable_dir, monkeypatch):
-    monkeypatch.setattr(neighbors, "SHARD_ROWS", 750)
+def test_neighbor_information_is_exact_across_many_cells(spark, monkeypatch):
+    monkeypatch.setattr(neighbors, "CELL_POINTS", 60)
+    shapes = {
+        "unrelated": lambda x, e: e,
+        "close": lambda x, e: x + 0.01 * e,
+        "fanned": lambda x, e: np.exp(3 * np.clip(x, -3, 3)) * e,
+        "noise_free": lambda x, e: x**3 + x,
+    }
+    folds = {}
+    for size in (5, 40, 1_500):
+        x, noise = np.random.default_rng(size).standard_t(5, size=(2, size))
+        targets = {name: shape(x, noise) for name, shape in shapes.items()}
+        folds[size] = pd.DataFrame({"fold_no": size, "obs_id": range(size), "a": x, "b": 1.0, **targets})
+    rows = spark.createDataFrame(pa.table(pd.concat(folds.values(), ignore_index=True)))
+    found = neighbors.neighbor_information(rows, [("a", "b", name) for name in shapes])
+    for size, fold in folds.items():
+        expected = [max(0, information_from_all_distances(fold["a"].values, fold[name].values)) for name in shapes]
+        assert list(found[size].values()) == pytest.approx(expected, abs=1e-5)
+
+
+def test_neighbor_scores_with_ties_are_repeatable_and_close_to_brute_force(spark, learnable_dir):
     history = tables.cleaned(tables.learnable_history())
-    spec = FeatureSpec(("a", "k"), ("c", "g"), estimator="neighbors")
+    spec = FeatureSpec(("a",), ("c", "g"), estimator="neighbors")
     rows = distinct_observations(spark, learnable_dir)
     found = rank_pairs(rows, spec)
     assert found == rank_pairs(rows.repartition(5), spec)
     for first, second, _, score in found:
         exact = pair_score(history, first, second, lambda x, y: max(0, information_from_all_distances(x, y)))
-        assert score == pytest.approx(exact, abs=0.02 + 3 / np.sqrt(len(history)))
+        assert score == pytest.approx(exact, abs=0.02)
 
 
 def test_neighbor_scores_of_degenerate_columns(spark, awkward_dir):
