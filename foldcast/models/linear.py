@@ -15,6 +15,7 @@ from foldcast.schema import LABELLED, TARGETS
 
 # The one feature that each target's straight line uses.
 LINE_FEATURES = {"y1": "c", "y2": "a"}
+MAX_SWEEPS = 50_000
 
 
 def straight_line_predictions(
@@ -73,14 +74,14 @@ def fit_elastic_net(
 def _descend_coordinates(gram: np.ndarray, pull: np.ndarray, l1: float, l2: float) -> np.ndarray:
     """Cyclic coordinate descent on standardised terms (Friedman, Hastie and Tibshirani, 2010)."""
     b = np.zeros(len(pull))
-    for _ in range(50_000):
+    for _ in range(MAX_SWEEPS):
         before = b.copy()
         for term in range(len(b)):
             free = pull[term] - gram[term] @ b + gram[term, term] * b[term]
             b[term] = (max(free - l1, 0) + min(free + l1, 0)) / (1 + l2)
         if np.abs(b - before).max() <= 1e-11 * max(1, np.abs(b).max()):
-            break
-    return b
+            return b
+    raise ArithmeticError(f"The elastic net did not settle in {MAX_SWEEPS} sweeps; a larger l2 would help.")
 
 
 class RidgeBlend(NamedTuple):

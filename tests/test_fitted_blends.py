@@ -7,6 +7,7 @@ import pandas as pd
 import pytest
 
 from foldcast.functions import blends
+from foldcast.models import ensemble, linear
 from foldcast.models.ensemble import BlendErrors, Ensemble, weight_grid
 from foldcast.operators.blending import middle_average
 from foldcast.plans.blends import BOUNDED_MODELS, CORE_MODELS, bounded_weight_fit, ridge_stacking
@@ -116,7 +117,24 @@ def test_middle_fraction_must_be_reasonable(fraction):
         blends.middle_average("values", fraction)
 
 
-def test_weight_grid_and_its_fallback():
+def test_weight_grid():
     assert [len(weight_grid(count)) for count in (1, 2, 3)] == [1, 9, 36]
-    errors = BlendErrors(10, np.ones(2), np.ones(2), {0.5: np.ones(2), 0.7: np.ones(2)}, np.ones((4, 4, 2)))
-    assert Ensemble.fit(errors, list("wxyz")) == Ensemble(list("wxyz"), 0.5, [0.25] * 4)
+
+
+def independent_errors(sizes: list[float]) -> BlendErrors:
+    return BlendErrors(10, np.ones(2), np.ones(2), {0.5: np.ones(2)}, np.diag(sizes)[..., None] * np.ones(2))
+
+
+@pytest.mark.parametrize("weights", [[0.1, 0.2, 0.3, 0.4], [0.05] * 10 + [0.5]])
+def test_any_number_of_independent_models_is_weighted_by_precision(weights):
+    fitted = Ensemble.fit(independent_errors([1 / weight for weight in weights]), list(map(str, weights)))
+    assert fitted.weights == pytest.approx(weights, abs=1e-6)
+
+
+def test_solvers_that_do_not_settle_say_so(monkeypatch):
+    monkeypatch.setattr(ensemble, "MAX_SOLVER_STEPS", 1)
+    monkeypatch.setattr(linear, "MAX_SWEEPS", 1)
+    with pytest.raises(ArithmeticError):
+        independent_errors([1, 2, 3]).bounded_weights()
+    with pytest.raises(ArithmeticError):
+        linear._descend_coordinates(np.array([[1, 0.9], [0.9, 1]]), np.ones(2), 0.01, 0.01)
