@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from foldcast.functions.expressions import text
 from foldcast.operators import forecast_log
-from foldcast.operators.frames import extend
+from foldcast.session import local_table
 from foldcast.sources.stores import BatchTable, KeyedTable
 
 
@@ -12,28 +12,25 @@ class OutOfFoldStore:
     """The current out-of-fold forecast per model and observation, stored with one folder per model."""
 
     _SCHEMA = "model_name string, obs_id bigint, fold_no int, forecast_id bigint, pred_y1 double, pred_y2 double"
+    # A folder name that any file system accepts. Rows keep the exact name, so models may share a folder.
+    _FOLDER = "coalesce(nullif(left(regexp_replace(lower(model_name), '[^a-z0-9_]', '-'), 64), ''), '-')"
 
     def __init__(self, spark: SparkSession, path: str):
-        batches = BatchTable(spark, path, f"{self._SCHEMA}, model string")
-        self._table = KeyedTable(batches, ["obs_id", "model_name"], forecast_log.NEWEST, ["model"])
-
-    @staticmethod
-    def _folder(model_name: str) -> str:
-        """A folder name that any file system accepts. Rows keep the exact name, so models may share a folder."""
-        return f"coalesce(nullif(left(regexp_replace(lower({model_name}), '[^a-z0-9_]', '-'), 64), ''), '-')"
+        self._spark, batches = spark, BatchTable(spark, path, self._SCHEMA)
+        self._table = KeyedTable(batches, ["obs_id", "model_name"], forecast_log.NEWEST, self._FOLDER)
 
     def merge(self, forecasts: DataFrame) -> None:
         """Upsert the usable validation forecasts fold by fold. Repeating or reordering folds changes nothing."""
-        usable = extend(forecast_log.usable(forecasts), {"model": self._folder("model_name")})
+        usable = forecast_log.usable(forecasts)
         for (fold_no,) in sorted(usable.select("fold_no").distinct().collect()):
             self._table.upsert(usable.where(f"fold_no = {fold_no}"))
 
     def read(self, model_name: str | None = None) -> DataFrame:
-        """All current forecasts, or one model's, for which only its folder is read."""
+        """All current forecasts, or one model's, for which only its folders are read."""
         if model_name is None:
-            return self._table.read().drop("model")
-        wanted = f"model = {self._folder(text(model_name))} AND model_name = {text(model_name)}"
-        return self._table.read(lambda rows: rows.where(wanted)).drop("model")
+            return self._table.read()
+        folders = self._table.buckets_of(local_table(self._spark, [(model_name,)], "model_name string"))
+        return self._table.read(folders, lambda rows: rows.where(f"model_name = {text(model_name)}"))
 
 
 def run_store_update(forecasts: DataFrame, output: str) -> DataFrame:

@@ -10,11 +10,11 @@ from pyspark.sql import DataFrame
 
 from foldcast.functions import features
 from foldcast.functions.expressions import text
-from foldcast.operators.frames import aggregate, extend, join_lookup, project, stack, top_rows
+from foldcast.operators.frames import aggregate, extend, join_lookup, project, stack
 from foldcast.operators.ordering import number_rows
 from foldcast.operators.trailing import STATISTICS, trailing_statistics
 from foldcast.schema import PERIOD, SERIES, TIME_ORDER
-from foldcast.session import materialize
+from foldcast.session import materialize, shuffle_width
 from foldcast.settings import DEFAULT_FEATURES, FeatureSpec
 
 _FEATURE_STATISTICS = ("mean", "std", "range", "past")
@@ -81,25 +81,25 @@ def with_temporal_features(
 
 
 def series_tails(rows: DataFrame, spec: FeatureSpec = DEFAULT_FEATURES, by: Sequence[str] = SERIES) -> DataFrame:
-    """The last `spec.history` rows of each series. Materialize or store them before continuing from them."""
-    newest_first = ", ".join(f"{name} DESC" for name in TIME_ORDER)
-    last_rows = top_rows(rows.select(*by, *TIME_ORDER, *spec.temporal), newest_first, spec.history, by)
-    sized = last_rows.join(aggregate(rows, by, {"row_count": "count(*)"}), list(by))
-    places = {"row_id": "obs_id", "series_pos": "row_count - rank_no", "age": "rank_no"}
-    return project(sized, [*by, "tick", *spec.temporal], places)
+    """The last `spec.history` rows of each series. Materialize or store them before continuing from them.
 
-
-def advance_tails(
-    tails: DataFrame,
-    continued: DataFrame,
-    row_id: str,
-    spec: FeatureSpec = DEFAULT_FEATURES,
-    by: Sequence[str] = SERIES,
-) -> DataFrame:
-    """The tails after the rows that `continue_series` returned."""
-    earlier = tails.drop("age")
-    extended = earlier.unionByName(continued.withColumnRenamed(row_id, "row_id").select(earlier.columns))
-    return top_rows(extended, "series_pos DESC", spec.history, by).withColumnRenamed("rank_no", "age")
+    Each series is first dealt into lanes, which are counted and cut down apart, so that a hot series is sorted by
+    many tasks however long its tail is.
+    """
+    series, newest_first = ", ".join(by), ", ".join(f"{name} DESC" for name in TIME_ORDER)
+    lane = {"_lane": f"pmod(xxhash64(obs_id), {shuffle_width(rows.sparkSession)})"}
+    in_lane = {
+        "_place": f"row_number() OVER (PARTITION BY {series}, _lane ORDER BY {newest_first})",
+        "_lane_rows": f"count(*) OVER (PARTITION BY {series}, _lane)",
+    }
+    lanes = extend(project(rows, [*by, *TIME_ORDER, *spec.temporal], lane), in_lane)
+    in_series = {
+        "age": f"row_number() OVER (PARTITION BY {series} ORDER BY {newest_first})",
+        "_rows": f"sum(IF(_place = 1, _lane_rows, 0)) OVER (PARTITION BY {series})",
+    }
+    last_rows = extend(lanes.where(f"_place <= {spec.history}"), in_series).where(f"age <= {spec.history}")
+    places = {"row_id": "obs_id", "series_pos": "_rows - age", "age": "age"}
+    return project(last_rows, [*by, "tick", *spec.temporal], places)
 
 
 def _after_tails(

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from foldcast.schema import MEASURES, doubles
 from foldcast.session import in_parallel
 from foldcast.sources.csv_files import TEXT_OPTIONS, describe_text, number_lines, sort_out
-from foldcast.sources.stores import KeyedTable
+from foldcast.sources.stores import BUCKETS
 from foldcast.streaming.base import StreamJob, file_stream
 
 _ROWS = {
@@ -34,10 +34,10 @@ class DeliveryUpsert(StreamJob):
     Rejected lines go to `quarantine`.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        self.rows = KeyedTable(self._table("rows", _ROWS), ["tick", "series_id"], _NEWEST)
-        self.quarantine = KeyedTable(self._table("quarantine", _REJECTED), ["line_id", "file_name"], [])
+    def __init__(self, spark: SparkSession, folder: str, buckets: int = BUCKETS):
+        super().__init__(spark, folder, buckets)
+        self.rows = self._keyed("rows", _ROWS, ["series_id", "tick"], _NEWEST)
+        self.quarantine = self._keyed("quarantine", _REJECTED, ["file_name", "line_id"], [])
 
     def process(self, batch: DataFrame, batch_no: int) -> None:
         numbered = "line_id" in batch.columns

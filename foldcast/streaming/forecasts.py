@@ -7,32 +7,34 @@ touched. A replaced forecast thus drops out by itself, and one that is read twic
 from pyspark.sql import DataFrame, SparkSession
 
 from foldcast.operators import blending, forecast_log, scoring
-from foldcast.operators.frames import extend, join_lookup
-from foldcast.schema import FORECASTS, TARGETS, doubles
+from foldcast.operators.frames import extend
+from foldcast.schema import FORECASTS, LABELLED, TARGETS, doubles
 from foldcast.session import materialize
-from foldcast.sources.stores import KeyedTable
-from foldcast.streaming.base import StreamJob, range_of
+from foldcast.sources.stores import BUCKETS
+from foldcast.streaming.base import StreamJob
 
 _FORECAST_KEY = ["obs_id", "model_name"]
 _FORECAST = {name: kind for name, kind in FORECASTS.items() if name != "stage"}
+_TRUTH = {"obs_id": "bigint", **doubles(TARGETS), "day_no": "int"}
 
 
 class ForecastBlend(StreamJob):
     """Keeps each observation's middle average over the models' current out-of-fold forecasts."""
 
-    def __init__(self, spark: SparkSession, folder: str, fraction: float = blending.MIDDLE_FRACTION):
-        super().__init__(spark, folder)
+    def __init__(
+        self, spark: SparkSession, folder: str, fraction: float = blending.MIDDLE_FRACTION, buckets: int = BUCKETS
+    ):
+        super().__init__(spark, folder, buckets)
         self._fraction = fraction
-        self.forecasts = KeyedTable(self._table("forecasts", _FORECAST), _FORECAST_KEY, forecast_log.NEWEST)
+        self.forecasts = self._keyed("forecasts", _FORECAST, _FORECAST_KEY, forecast_log.NEWEST)
         columns = {"obs_id": "bigint", "model_count": "int", "last_forecast_id": "bigint"}
         columns |= doubles(["blend_y1", "blend_y2"]) | {"batch_no": "bigint"}
-        self.blends = KeyedTable(self._table("blends", columns), ["obs_id"], ["batch_no"])
+        self.blends = self._keyed("blends", columns, ["obs_id"], ["batch_no"])
 
     def process(self, batch: DataFrame, batch_no: int) -> None:
         changes = forecast_log.usable(batch)
         self.forecasts.upsert(changes)
-        touched, span = changes.select("obs_id").distinct(), range_of(changes, "obs_id")
-        current = self.forecasts.read(lambda rows: rows.where(span).join(touched, "obs_id", "left_semi"))
+        current = self.forecasts.matching(changes.select("obs_id"))
         panel = blending.gather(current, also={"last_forecast_id": "max(forecast_id)"})
         self.blends.upsert(extend(blending.middle_average(panel, self._fraction), {"batch_no": f"{batch_no}L"}))
 
@@ -41,25 +43,28 @@ class ForecastBlend(StreamJob):
 
 
 class DailyScores(StreamJob):
-    """Keeps each model's out-of-fold accuracy per day, against observations that are at rest."""
+    """Keeps each model's out-of-fold accuracy per day, against observations that are at rest.
 
-    def __init__(self, spark: SparkSession, folder: str, observations: DataFrame):
-        super().__init__(spark, folder)
+    The first batch stores their targets in buckets by id, and later ones look them up there.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, observations: DataFrame, buckets: int = BUCKETS):
+        super().__init__(spark, folder, buckets)
         self._observations = observations
-        scored = _FORECAST | doubles(TARGETS) | {"day_no": "int"}
-        self.forecasts = KeyedTable(self._table("forecasts", scored), _FORECAST_KEY, forecast_log.NEWEST)
+        self._truth = self._keyed("truth", _TRUTH, ["obs_id"], [])
+        self.forecasts = self._keyed("forecasts", _FORECAST | _TRUTH, ["day_no", *_FORECAST_KEY], forecast_log.NEWEST)
         columns = {"model_name": "string", "day_no": "int", "scored_rows": "bigint"}
         columns |= doubles(["rmse_y1", "rmse_y2", "mean_r2"]) | {"batch_no": "bigint"}
-        self.scores = KeyedTable(self._table("scores", columns), ["day_no", "model_name"], ["batch_no"])
+        self.scores = self._keyed("scores", columns, ["day_no", "model_name"], ["batch_no"])
 
     def process(self, batch: DataFrame, batch_no: int) -> None:
-        nearby = self._observations.where(range_of(batch, "obs_id"))
-        changes = materialize(forecast_log.with_truth(forecast_log.out_of_fold(batch), nearby, ["day_no"]))
+        if self._truth.batches.last_batch() < 0:
+            self._truth.upsert(self._observations.where(LABELLED))
+        truth = self._truth.read(self._truth.buckets_of(batch))
+        changes = materialize(forecast_log.out_of_fold(batch).join(truth, "obs_id"))
         self.forecasts.upsert(changes)
-        key = self.scores.key
-        touched, span = changes.select(*key).distinct(), range_of(changes, "day_no")
-        current = self.forecasts.read(lambda rows: join_lookup(rows.where(span), touched, key, "left_semi"))
-        self.scores.upsert(extend(scoring.score(current, key), {"batch_no": f"{batch_no}L"}))
+        current = self.forecasts.matching(changes.select(*self.scores.key))
+        self.scores.upsert(extend(scoring.score(current, self.scores.key), {"batch_no": f"{batch_no}L"}))
 
     def result(self) -> DataFrame:
         return self.scores.read().drop("batch_no")

@@ -14,6 +14,8 @@ from foldcast.streaming.base import StreamJob, range_of
 
 MAX_DELAY_SECONDS = 24 * 3600
 
+_MICROSECONDS_PER_DAY = TICKS_PER_DAY * 10**6
+_DAYS_PER_BUCKET = 100
 _KEY = {"day_no": "bigint", "feature_name": "string"}
 _TOTALS = {"row_count": "bigint", "missing_count": "bigint", "value_sum": "double", "outlier_count": "bigint"}
 
@@ -31,8 +33,10 @@ class FeedMonitor(StreamJob):
         super().__init__(spark, folder)
         self._quartiles, self._max_delay = quartiles, max_delay
         self.too_late = self._table("too_late", LIVE_TICKS)
-        self._counted = self._table("counted", {"event_id": "bigint", "arrival": "bigint"})
-        self.days = KeyedTable(self._table("days", _KEY | _TOTALS | {"batch_no": "bigint"}), list(_KEY), ["batch_no"])
+        counted = self._table("counted", {"event_id": "bigint", "arrival": "bigint"})
+        self._counted = KeyedTable(counted, ["event_id"], ["arrival"], f"arrival div {_MICROSECONDS_PER_DAY}")
+        days = self._table("days", _KEY | _TOTALS | {"batch_no": "bigint"})
+        self.days = KeyedTable(days, list(_KEY), ["batch_no"], f"day_no div {_DAYS_PER_BUCKET}")
 
     def process(self, batch: DataFrame, batch_no: int) -> None:
         # Each batch upserts the totals once, and last, so a batch that got that far is complete.
@@ -41,12 +45,13 @@ class FeedMonitor(StreamJob):
         rows = extend(batch, {"arrival": "unix_micros(received_at)"})
         seconds_rounded_up = "(arrival + pmod(-arrival, 1000000)) div 1000000"
         late = f"{seconds_rounded_up} - {TICK_ORIGIN + self._max_delay} > tick"
-        counted = self._counted.read_before(batch_no).where(range_of(rows, "arrival"))
+        span = range_of(rows, "arrival")
+        counted = self._counted.read(self._counted.buckets_of(rows), lambda ids: ids.where(span), batch_no - 1)
         on_time = rows.where(f"NOT {late}").dropDuplicates(["event_id"])
         fresh = materialize(on_time.join(counted, "event_id", "left_anti"))
         writes = {
             "too_late": partial(self.too_late.write, rows.where(late), batch_no),
-            "counted": partial(self._counted.write, fresh, batch_no),
+            "counted": partial(self._counted.upsert, fresh, batch_no),
         }
         in_parallel(self.spark, writes)
         self.days.upsert(extend(self._add_to_totals(fresh), {"batch_no": f"{batch_no}L"}))
@@ -62,7 +67,7 @@ class FeedMonitor(StreamJob):
             "outlier_count": f"count_if({' OR '.join(outside_fences(self._quartiles))})",
         }
         added = aggregate(cells_of(dated, self._quartiles, ["day_no"]), ["day_no", "column_no"], figures)
-        both = added.unionByName(self.days.read(), allowMissingColumns=True)
+        both = added.unionByName(self.days.read(self.days.buckets_of(dated)), allowMissingColumns=True)
         sums = {name: f"sum({name})" for name in _TOTALS}
         return aggregate(both, list(_KEY), {**sums, "changed": "bool_or(batch_no IS NULL)"}).where("changed")
 

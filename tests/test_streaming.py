@@ -1,6 +1,7 @@
 """Each stream ends in the same table however it is batched, stopped and replayed."""
 
 import os
+from collections import Counter
 from collections.abc import Callable, Sequence
 from pathlib import Path
 
@@ -15,9 +16,12 @@ from foldcast import schema
 from foldcast.cli import main
 from foldcast.jobs.scoring import SavedModel, run_training
 from foldcast.models.boosting import BoostedTrees
+from foldcast.operators.forecast_log import usable
 from foldcast.operators.outliers import exact_quartiles
 from foldcast.operators.rolling import series_tails
 from foldcast.plans import streams_sql
+from foldcast.session import materialize
+from foldcast.sources.stores import KeyedTable
 from foldcast.sources.tables import distinct_observations, observations, read_table, table_path, without_copies
 from foldcast.streaming.base import StreamJob, table_stream
 from foldcast.streaming.deliveries import DeliveryUpsert
@@ -89,8 +93,7 @@ def test_rolling_features(spark, awkward_dir, tmp_path, thin_slices):
     job = run_with_a_crash(lambda: RollingFeatures(spark, str(tmp_path), tails), parts, schema.LIVE_TICKS, tmp_path)
     assert_same_rows(job.result(), run_sql(streams_sql.LIVE_ROLLING_FEATURES, awkward_dir))
     assert job.result().count() + job.set_aside.read().selectExpr("sum(copies)").first()[0] == sum(map(len, parts))
-    for kept in (tmp_path / "job").glob("tails*"):
-        assert pq.read_table(kept).to_pandas()["series_id"].value_counts().max() == 96
+    assert job.tails.read().toPandas()["series_id"].value_counts().max() == 96
 
 
 def test_scoring_equals_one_batch_over_the_admitted_rows(spark, awkward_dir, tmp_path):
@@ -109,16 +112,36 @@ def test_scoring_equals_one_batch_over_the_admitted_rows(spark, awkward_dir, tmp
 
 def test_forecast_blend(spark, awkward_dir, tmp_path):
     parts = forecast_parts(awkward_dir)
-    job = run_with_a_crash(lambda: ForecastBlend(spark, str(tmp_path)), parts, schema.FORECASTS, tmp_path)
+    job = run_with_a_crash(lambda: ForecastBlend(spark, str(tmp_path), buckets=4), parts, schema.FORECASTS, tmp_path)
     assert_same_rows(job.result(), run_sql(streams_sql.CURRENT_BLENDS, awkward_dir))
 
 
 def test_daily_scores(spark, awkward_dir, tmp_path):
     history, parts = observations(spark, awkward_dir), forecast_parts(awkward_dir)
-    job = run_with_a_crash(lambda: DailyScores(spark, str(tmp_path), history), parts, schema.FORECASTS, tmp_path)
+    job = run_with_a_crash(lambda: DailyScores(spark, str(tmp_path), history, 4), parts, schema.FORECASTS, tmp_path)
     assert_same_rows(job.result(), run_sql(streams_sql.DAILY_SCORES, awkward_dir))
 
 
+@pytest.mark.parametrize("stream", ["features", "blend", "scores"])
+def test_a_batch_with_one_key_reads_and_writes_only_its_buckets(spark, awkward_dir, tmp_path, monkeypatch, stream):
+    history, folder = distinct_observations(spark, awkward_dir), str(tmp_path)
+    if stream == "features":
+        job = RollingFeatures(spark, folder, series_tails(history), buckets=8)
+        rows = read_table(spark, table_path(awkward_dir, "live_ticks"), schema.LIVE_TICKS)
+        single = rows.orderBy(rows.tick.desc()).limit(1).withColumn("tick", rows.tick + 1)
+    else:
+        job = ForecastBlend(spark, folder, buckets=8) if stream == "blend" else DailyScores(spark, folder, history, 8)
+        rows = usable(read_table(spark, table_path(awkward_dir, "forecasts"), schema.FORECASTS))
+        single = rows.join(history.where(schema.LABELLED), "obs_id", "left_semi").limit(1)
+    job.process(rows, 0)
+    before, opened, scan = set(tmp_path.glob("*/batch=*/bucket=*")), [], KeyedTable._scan
+    monkeypatch.setattr(KeyedTable, "_scan", lambda table, layers: opened.append(len(layers)) or scan(table, layers))
+    job.process(materialize(single), 1)
+    written = Counter(path.parts[-3] for path in set(tmp_path.glob("*/batch=*/bucket=*")) - before)
+    assert len({path.name for path in before}) > 2
+    assert set(opened) == set(written.values()) == {1}
+
+
 def test_feed_monitor(spark, awkward_dir, tmp_path):
     quartiles, parts = exact_quartiles(observations(spark, awkward_dir), schema.FEATURES), feed_parts(awkward_dir)
     parts.append(parts[0])
