@@ -5,11 +5,9 @@ A row's features travel as one array column: a hundred separate columns would sw
 and slow down the planning of every later step.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
 
-import numpy as np
-import pyarrow as pa
 from pyspark.ml import Estimator, Model
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
@@ -17,15 +15,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldcast.functions import features
-from foldcast.functions.expressions import array_of, is_finite, number
-from foldcast.operators.batches import fill_zero, from_lists, to_lists
+from foldcast.functions.expressions import array_of, constant, is_finite, number, switch, zero_filled
 from foldcast.operators.frames import aggregate, extend, project
 from foldcast.operators.interactions import select_pairs
 from foldcast.operators.rolling import continue_series, series_tails, with_temporal_features
 from foldcast.operators.scaling import Scaling, filled_vector, fit_scaling
 from foldcast.operators.splits import FINAL_FIT, Split
 from foldcast.schema import SERIES, TARGETS, TIME_ORDER, require_columns
-from foldcast.session import materialize, ship_package
+from foldcast.session import materialize
 from foldcast.settings import DEFAULT_FEATURES, FeatureSpec
 from foldcast.sources.files import read_json, write_json, write_table
 
@@ -109,7 +106,7 @@ def _derived(spec: FeatureSpec) -> dict[str, str]:
 def _gather_derived(windowed: DataFrame, spec: FeatureSpec) -> DataFrame:
     derived = _derived(spec)
     others = [name for name in windowed.columns if name not in derived]
-    return project(windowed, others, {"_derived": array_of(derived.values())})
+    return project(windowed, others, {"_raw": array_of(spec.columns), "_derived": array_of(derived.values())})
 
 
 @dataclass(frozen=True)
@@ -153,21 +150,21 @@ class FeatureFit:
 
 def _feature_vector(fit: FeatureFit) -> Column:
     """The array of a row's features, with its own fold's products and scaling, after `_gather_derived`."""
-    columns, width = fit.spec.columns, len(fit.names)
+    columns, width, products = fit.spec.columns, len(fit.names), max(map(len, fit.pairs.values()))
 
-    @F.arrow_udf("array<double>")
-    def assemble(fold: pa.Array, raw: pa.Array, derived: pa.Array) -> pa.Array:
-        folds, rest, values = fold.to_numpy(), from_lists(derived), np.zeros((width, len(fold)), order="F")
-        values[: len(columns)], values[-len(rest) :] = from_lists(raw), rest
-        for fold_no in np.unique(folds).tolist():
-            own = values[:, folds == fold_no]
-            for place, (a, b) in enumerate(fit.pairs[fold_no], len(columns)):
-                own[place] = own[columns.index(a)] * own[columns.index(b)]
-            means, scales = fit.scalings.get(fold_no, (0.0, 1.0))
-            values[:, folds == fold_no] = ((fill_zero(own).T - means) / scales).T
-        return to_lists(values)
+    def per_fold(values: Callable[[int], Sequence], kind: str) -> str:
+        return switch("fold_no", {no: constant(list(values(no)), f"array<{kind}>") for no in fit.pairs})
 
-    return assemble("fold_no", F.expr(array_of(columns)), "_derived")
+    def factors(fold_no: int) -> list:
+        places = [[columns.index(name) for name in pair] for pair in fit.pairs[fold_no]]
+        return places + [None] * (products - len(places))
+
+    multiplied = f"transform({per_fold(factors, 'array<int>')}, pair -> _raw[pair[0]] * _raw[pair[1]])"
+    unscaled = Scaling([0.0] * width, [1.0] * width)
+    means = per_fold(lambda no: fit.scalings.get(no, unscaled).means, "double")
+    scales = per_fold(lambda no: fit.scalings.get(no, unscaled).scales, "double")
+    centred = f"zip_with(concat(_raw, {multiplied}, _derived), {means}, (cell, mean) -> {zero_filled('cell')} - mean)"
+    return F.expr(f"zip_with({centred}, {scales}, (cell, scale) -> cell / scale)")
 
 
 def _learn(training: DataFrame, folds: Sequence[int], spec: FeatureSpec) -> FeatureFit:
@@ -176,8 +173,7 @@ def _learn(training: DataFrame, folds: Sequence[int], spec: FeatureSpec) -> Feat
 
 
 def _apply(fit: FeatureFit, gathered: DataFrame) -> DataFrame:
-    ship_package(gathered.sparkSession)
-    return gathered.withColumn("features", _feature_vector(fit)).drop("_derived", *fit.spec.columns)
+    return gathered.withColumn("features", _feature_vector(fit)).drop("_raw", "_derived", *fit.spec.columns)
 
 
 def _model_inputs(rows: DataFrame, spec: FeatureSpec) -> DataFrame:
@@ -205,7 +201,7 @@ class FeatureModel(Model):
         """New rows are distinct and identified by ``event_id`` or, without that column, by ``obs_id``."""
         row_id = "event_id" if "event_id" in dataset.columns else "obs_id"
         require_columns(dataset, [row_id, *SERIES, "tick", *self.fitted.spec.columns], "The table of new rows")
-        return self.finish(continue_series(self.tails, dataset, row_id, self.fitted.spec))
+        return self.finish(continue_series(materialize(self.tails), dataset, row_id, self.fitted.spec))
 
     def finish(self, windowed: DataFrame) -> DataFrame:
         """The features of rows whose windows have already been continued."""
@@ -232,7 +228,7 @@ class FeatureEngineer(Estimator):
         rows = extend(_model_inputs(history, self.spec), {"fold_no": str(FINAL_FIT), "split_role": "'train'"})
         gathered = materialize(_gather_derived(with_temporal_features(rows, self.spec), self.spec))
         fit = _learn(gathered, [FINAL_FIT], self.spec)
-        model = FeatureModel(fit, materialize(series_tails(gathered, self.spec)))
+        model = FeatureModel(fit, series_tails(gathered, self.spec))
         return model, Matrix(_apply(fit, gathered), fit.names, [FINAL_FIT])
 
     def _fit(self, dataset: DataFrame) -> FeatureModel:

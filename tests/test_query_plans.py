@@ -4,8 +4,10 @@ import re
 
 import pytest
 
+from foldcast.operators.rolling import series_tails
 from foldcast.operators.splits import HOLDOUT, split_rows
 from foldcast.plans import blends, evaluation, features, folds, profiling
+from foldcast.settings import FeatureSpec
 from foldcast.sources.tables import distinct_observations
 
 
@@ -39,8 +41,16 @@ def test_no_step_runs_in_one_task_or_pairs_all_rows(spark, data_dir, query):
     assert not re.search("SinglePartition|CartesianProduct|NestedLoop", plan_of(query(spark, data_dir)))
 
 
-def test_tails_are_cut_before_the_shuffle(spark, data_dir):
-    assert re.search(r"WindowGroupLimit .* 96, Partial", plan_of(features.training_tail_state(spark, data_dir)))
+@pytest.mark.parametrize("period", [96, 1_440])
+def test_tails_take_one_scan_and_are_cut_in_lanes_before_a_series_is_gathered(spark, data_dir, period):
+    plan = plan_of(series_tails(distinct_observations(spark, data_dir), FeatureSpec(period=period)))
+    assert plan.count("FileScan") == 1
+    by_series, by_lane = r"hashpartitioning\(series_id#\w+, \d", r"hashpartitioning\(series_id#\w+, _lane"
+    assert re.search(rf"{by_series}.*_place#\d+ <= {period}.*{by_lane}", plan, re.DOTALL)
+
+
+def test_features_are_assembled_without_python(spark, learnable_dir):
+    assert not re.search("Python|Arrow|from_json", plan_of(features.feature_matrix_fit(spark, learnable_dir)))
 
 
 def test_fold_bounds_reach_the_scan(spark, data_dir):
