@@ -15,7 +15,7 @@ ODD_TEXTS = [
     "Two WORDS",
     "  leading and   trailing\n\n",
     "it's  'LL 12 345.6, (x)\r\n\ty",
-    "no-break space and em   space\u0085 here 　x \x1c y",
+    "no-break\u00a0space and\u2003em \u00a0 space\u0085 here \u3000x \x1c y",
     "ÉCOLE école naïve 東京 🙂👍🏽 \x00 end",
     "a<|endoftext|>b  <|endoftext|> <|endoftext| <s> </s> <unk>",
     "x" * 3000 + " " * 70 + "y",

@@ -96,8 +96,8 @@ def test_canonical_json_does_not_depend_on_spelling(value):
 
 
 def test_canonical_numbers_and_key_order():
-    text = '{"דּ": [1E30, 4.50, 2e-3, 1e-7, -0.0, 1e20, 12345678901234567891], "😀": true}'
-    expected = '{"😀":true,"דּ":[1e+30,4.5,0.002,1e-7,0,100000000000000000000,12345678901234567891]}'
+    text = '{"\ufb33": [1E30, 4.50, 2e-3, 1e-7, -0.0, 1e20, 12345678901234567891], "😀": true}'
+    expected = '{"😀":true,"\ufb33":[1e+30,4.5,0.002,1e-7,0,100000000000000000000,12345678901234567891]}'
     assert canonical(parse(text)) == expected
 
 

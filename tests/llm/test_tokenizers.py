@@ -15,7 +15,7 @@ from foldcast.llm.piece_model import PieceModel
 from foldcast.session import local_table
 from tests.llm.corpus import clashes_intact, documents, in_order, odd_rows, with_clashes
 
-SNIPPETS = [" ", "  ", "\n", "\t", "a", "the", "'s", "'", "1", ".", "é", " ", " ", "▁", "<|endoftext|>", "<|"]
+SNIPPETS = [" ", "  ", "\n", "\t", "a", "the", "'s", "'", "1", ".", "é", "\u00a0", "\u2003", "▁", "<|endoftext|>", "<|"]
 TEXTS = st.lists(st.lists(st.sampled_from(SNIPPETS) | st.text(max_size=3), max_size=12).map("".join), min_size=1)
 ROWS = [*odd_rows(), (99, "A long text, repeated. " * 6000 + "ab" * 20_000)]
 
