@@ -1,8 +1,11 @@
 """The command line: ``python -m foldcast <job> ...``."""
 
 import argparse
+import json
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import replace
+from inspect import signature
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,7 +22,9 @@ from foldcast.models.spark_ml import RANDOM_FOREST, REGULARIZED_LINE
 from foldcast.operators.outliers import exact_quartiles
 from foldcast.operators.rolling import series_tails
 from foldcast.session import build_session
+from foldcast.settings import DEFAULT_FEATURES, DEFAULT_FOLDS, DEFAULT_THRESHOLDS
 from foldcast.sources.inputs import read_history
+from foldcast.sources.stores import BUCKETS
 from foldcast.sources.tables import read_table, without_copies
 from foldcast.streaming.base import StreamJob, table_stream
 from foldcast.streaming.deliveries import DeliveryUpsert, csv_folder_stream
@@ -28,6 +33,12 @@ from foldcast.streaming.monitor import FeedMonitor
 from foldcast.streaming.series import LiveScoring, RollingFeatures
 
 _LEARNERS = {**LEARNERS, "forest": RANDOM_FOREST, "linear": REGULARIZED_LINE}
+# The groups of settings besides the learners: the parameter of a job that takes each, and its defaults.
+_GROUPS = {
+    "features": ("spec", DEFAULT_FEATURES),
+    "folds": ("folds", DEFAULT_FOLDS),
+    "thresholds": ("limits", DEFAULT_THRESHOLDS),
+}
 _SHOWN_ROWS = 30
 
 
@@ -42,82 +53,114 @@ def _store(spark: SparkSession, source: str, output: str) -> DataFrame:
     return run_store_update(read_table(spark, source, schema.FORECASTS), output)
 
 
-def _deliveries(spark: SparkSession, output: str) -> StreamJob:
-    return DeliveryUpsert(spark, output)
-
-
-def _live_features(spark: SparkSession, output: str, history: str) -> StreamJob:
-    return RollingFeatures(spark, output, series_tails(without_copies(read_history(spark, history))))
-
+def _live_features(spark: SparkSession, output: str, history: str, buckets: int) -> StreamJob:
+    return RollingFeatures(spark, output, series_tails(without_copies(read_history(spark, history))), buckets=buckets)
 
-def _live_scoring(spark: SparkSession, output: str, model: str) -> StreamJob:
-    return LiveScoring(spark, output, SavedModel.load(spark, model))
 
+def _live_scoring(spark: SparkSession, output: str, model: str, buckets: int) -> StreamJob:
+    return LiveScoring(spark, output, SavedModel.load(spark, model), buckets)
 
-def _live_blend(spark: SparkSession, output: str) -> StreamJob:
-    return ForecastBlend(spark, output)
 
-
-def _daily_scores(spark: SparkSession, output: str, history: str) -> StreamJob:
-    return DailyScores(spark, output, read_table(spark, history, schema.OBSERVATIONS))
+def _daily_scores(spark: SparkSession, output: str, history: str, buckets: int) -> StreamJob:
+    return DailyScores(spark, output, read_table(spark, history, schema.OBSERVATIONS), buckets)
 
 
 def _monitor(spark: SparkSession, output: str, history: str) -> StreamJob:
     return FeedMonitor(spark, output, exact_quartiles(read_history(spark, history), schema.FEATURES))
 
 
-# Command -> what it does, its function, and its options besides source and output.
+# Command -> what it does, and its function, whose further parameters become the command's options.
 _BATCH_JOBS = {
-    "ingest": ("validate CSV files and write the training table", run_ingest, ()),
-    "profile": ("write the profile reports of a history", run_profile, ()),
-    "smoke": ("try splitting, features and training on the first rows", run_smoke_check, ()),
-    "cross-validate": ("cross-validate one learner", run_cross_validation, ("learner",)),
-    "baseline": ("cross-validate the baseline, then fit and score the final model", run_baseline, ()),
-    "ensemble": ("train three models, tune their blend and score the holdout", run_ensemble, ()),
-    "train": ("fit and save a model on the whole history", run_training, ("learner",)),
-    "score": ("predict new rows with a saved model", run_scoring, ("model",)),
-    "store": ("merge a forecast log into the out-of-fold store", _store, ()),
-    "compare": ("compare blends of a forecast log", _on_forecasts(run_method_comparison), ("history",)),
-    "blend": ("fit and apply blends of a forecast log", _on_forecasts(run_stored_ensemble), ("history",)),
-    "gates": ("apply the quality gates to a forecast log", _on_forecasts(run_quality_gates), ("history",)),
+    "ingest": ("validate CSV files and write the training table", run_ingest),
+    "profile": ("write the profile reports of a history", run_profile),
+    "smoke": ("try splitting, features and training on the first rows", run_smoke_check),
+    "cross-validate": ("cross-validate one learner", run_cross_validation),
+    "baseline": ("cross-validate the baseline, then fit and score the final model", run_baseline),
+    "ensemble": ("train three models, tune their blend and score the holdout", run_ensemble),
+    "train": ("fit and save a model on the whole history", run_training),
+    "score": ("predict new rows with a saved model", run_scoring),
+    "store": ("merge a forecast log into the out-of-fold store", _store),
+    "compare": ("compare blends of a forecast log", _on_forecasts(run_method_comparison)),
+    "blend": ("fit and apply blends of a forecast log", _on_forecasts(run_stored_ensemble)),
+    "gates": ("apply the quality gates to a forecast log", _on_forecasts(run_quality_gates)),
 }
 # The same for streams, followed by the schema of the arriving Parquet files, or None for CSV files.
 _STREAM_JOBS = {
-    "stream-files": ("upsert arriving CSV files", _deliveries, (), None),
-    "stream-features": ("continue rolling features on live rows", _live_features, ("history",), schema.LIVE_TICKS),
-    "stream-score": ("predict live rows with a saved model", _live_scoring, ("model",), schema.LIVE_TICKS),
-    "stream-monitor": ("watch the quality of live rows", _monitor, ("history",), schema.LIVE_TICKS),
-    "stream-blend": ("keep blends of arriving forecasts current", _live_blend, (), schema.FORECASTS),
-    "stream-accuracy": ("keep daily scores of arriving forecasts", _daily_scores, ("history",), schema.FORECASTS),
+    "stream-files": ("upsert arriving CSV files", DeliveryUpsert, None),
+    "stream-features": ("continue rolling features on live rows", _live_features, schema.LIVE_TICKS),
+    "stream-score": ("predict live rows with a saved model", _live_scoring, schema.LIVE_TICKS),
+    "stream-monitor": ("watch the quality of live rows", _monitor, schema.LIVE_TICKS),
+    "stream-blend": ("keep blends of arriving forecasts current", ForecastBlend, schema.FORECASTS),
+    "stream-accuracy": ("keep daily scores of arriving forecasts", _daily_scores, schema.FORECASTS),
 }
 _OPTIONS = {
-    "learner": {"choices": list(_LEARNERS), "default": "deep"},
-    "model": {"required": True, "help": "folder that the train command wrote"},
-    "history": {"required": True, "help": "the labelled history"},
+    "model": {"help": "output folder of the train, baseline or ensemble command"},
+    "history": {"help": "the labelled history"},
+    "buckets": {"type": int, "default": BUCKETS, "required": False, "help": "parts of the stored state"},
 }
+_SETTINGS_HELP = (
+    "change a setting, as in folds.count=5, folds.strict=true, features.products=20, thresholds.min_cv_score=0.7 "
+    "or deep.trees=100; may be repeated"
+)
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="foldcast", epilog="The exit status is 1 if a printed check failed.")
     parser.add_argument("--master", help="Spark master; by default that of the Spark configuration")
     commands = parser.add_subparsers(dest="command", required=True)
-    for name, (summary, _, options, *_) in (_BATCH_JOBS | _STREAM_JOBS).items():
-        command = commands.add_parser(name, help=summary, description=summary)
+    for name, (summary, job, *_) in (_BATCH_JOBS | _STREAM_JOBS).items():
+        command, parameters = commands.add_parser(name, help=summary, description=summary), signature(job).parameters
         command.add_argument("source", help="input file or folder")
         command.add_argument("output", help="output folder")
-        for option in options:
-            command.add_argument(f"--{option}", **_OPTIONS[option])
+        for option in filter(_OPTIONS.get, parameters):
+            required = parameters[option].default is parameters[option].empty
+            command.add_argument(f"--{option}", **{"required": required} | _OPTIONS[option])
+        if "learner" in parameters:
+            kind = parameters["learner"].annotation
+            choices = [choice for choice, learner in _LEARNERS.items() if isinstance(learner, kind)]
+            command.add_argument("--learner", choices=choices, default="deep")
+        if "spec" in parameters:
+            command.add_argument("--set", action="append", default=[], metavar="GROUP.NAME=VALUE", help=_SETTINGS_HELP)
         if name in _STREAM_JOBS:
             command.add_argument("--every", help="keep running at this interval, such as '1 minute'")
             command.add_argument("--files-per-batch", type=int)
     return parser
 
 
-def _run_stream(
-    spark: SparkSession, command: str, source: str, every: str | None, files_per_batch: int | None, **options
-) -> DataFrame:
-    _, make_job, _, columns = _STREAM_JOBS[command]
-    job = make_job(spark, **options)
+def _settings(job: Callable, learner: str | None, changes: Sequence[str]) -> dict:
+    """A training job's arguments: the defaults of the groups that it takes, with the changes applied."""
+    taken = {group: place for group, place in _GROUPS.items() if place[0] in signature(job).parameters}
+    learners = [learner] if learner else list(LEARNERS)
+    groups = {group: defaults for group, (_, defaults) in taken.items()} | {name: _LEARNERS[name] for name in learners}
+    changed = {group: {} for group in groups}
+    for change in changes:
+        path, _, written = change.partition("=")
+        group, _, name = path.partition(".")
+        if group not in groups or name not in vars(groups[group]):
+            raise ValueError(f"There is no setting {path}; this command has the groups {', '.join(groups)}.")
+        changed[group][name] = _value(written)
+    for group, values in changed.items():
+        try:
+            groups[group] = replace(groups[group], **values)
+        except TypeError as problem:
+            raise ValueError(f"A setting of {group} has the wrong type: {problem}") from problem
+    models = {"learner": groups[learner]} if learner else {"learners": {name: groups[name] for name in learners}}
+    return {parameter: groups[group] for group, (parameter, _) in taken.items()} | models
+
+
+def _value(written: str) -> object:
+    """A setting's value, written as JSON or as a bare word."""
+    try:
+        value = json.loads(written)
+    except ValueError:
+        return written
+    return tuple(value) if isinstance(value, list) else value
+
+
+def _run_stream(spark: SparkSession, command: str, source: str, output: str, **options) -> DataFrame:
+    _, make_job, columns = _STREAM_JOBS[command]
+    every, files_per_batch = options.pop("every"), options.pop("files_per_batch")
+    job = make_job(spark, output, **options)
     if columns:
         stream = table_stream(spark, source, columns, files_per_batch)
     else:
@@ -133,10 +176,10 @@ def main(argv: Sequence[str] | None = None) -> int:
     options = vars(parser.parse_args(argv))
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     command, master = options.pop("command"), options.pop("master")
-    spark = SparkSession.getActiveSession() or build_session(master)
-    if "learner" in options:
-        options["learner"] = _LEARNERS[options["learner"]]
     try:
+        if "set" in options:
+            options |= _settings(_BATCH_JOBS[command][1], options.get("learner"), options.pop("set"))
+        spark = SparkSession.getActiveSession() or build_session(master)
         if command in _STREAM_JOBS:
             result = _run_stream(spark, command, **options)
         else:

@@ -1,4 +1,4 @@
-"""The choices that shape features and decide whether a run may go on."""
+"""The choices that shape features and folds, and decide whether a run may go on."""
 
 from dataclasses import dataclass
 
@@ -46,6 +46,46 @@ class FeatureSpec:
         return max(self.window, self.period)
 
 
+@dataclass(frozen=True)
+class FoldPlan:
+    """How a run divides its history. Sizes are shares of all rows in time order.
+
+    Attributes:
+        count: the number of walk-forward folds. Each trains on all rows up to the end of the fold before it.
+        gap: the rows left out between a fold's training and its validation.
+        validation: the rows that a fold validates on.
+        end: where the last fold's validation ends.
+        holdout: the last rows, on which the final model is scored.
+        strict: whether a fold that is empty or not properly purged stops the run, rather than causing a warning.
+        min_gap_rows: a gap that every fold must have under `strict`, however small the table.
+    """
+
+    count: int = 3
+    gap: float = 0.05
+    validation: float = 0.125
+    end: float = 0.775
+    holdout: float = 0.15
+    strict: bool = False
+    min_gap_rows: int = 0
+
+    def __post_init__(self):
+        if self.count < 1 or self.gap < 0 or self.validation <= 0 or self.holdout <= 0:
+            raise ValueError("A fold plan needs a fold, validation rows, a holdout and no negative gap.")
+        if self.walk_forward[1][0] <= 0 or self.end > self.holdout_start:
+            raise ValueError("The folds must leave rows for the first training and end before the holdout.")
+
+    @property
+    def walk_forward(self) -> dict[int, tuple[float, ...]]:
+        """By fold number: the end of training, and the start and end of validation."""
+        step = self.gap + self.validation
+        ends = {fold_no: self.end - (self.count - fold_no) * step for fold_no in range(1, self.count + 1)}
+        return {no: tuple(round(end - back, 12) for back in (step, self.validation, 0)) for no, end in ends.items()}
+
+    @property
+    def holdout_start(self) -> float:
+        return round(1 - self.holdout, 12)
+
+
 @dataclass(frozen=True)
 class Thresholds:
     """The go or no-go limits of a training run."""
@@ -58,4 +98,5 @@ class Thresholds:
 
 
 DEFAULT_FEATURES = FeatureSpec()
+DEFAULT_FOLDS = FoldPlan()
 DEFAULT_THRESHOLDS = Thresholds()

@@ -5,6 +5,8 @@ handled as a table of their lines: each file's header is reduced to a few number
 still parsed by many tasks. Fields are separated by commas and never quoted.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from foldcast import schema
@@ -14,14 +16,12 @@ from foldcast.operators.ordering import number_rows
 from foldcast.schema import MEASURES
 from foldcast.session import materialize
 
-# The names that a header must hold exactly once: the time, then the measures.
-REQUIRED_COLUMNS = ("time", *(name.upper() for name in MEASURES))
 # Spellings of a missing value, in lower case.
 MISSING_SPELLINGS = ("", "na", "n/a", "nan", "null")
 # What can become of a line after the header, in the order in which the checks apply.
 VERDICTS = ("blank", "bad_header", "bad_width", "bad_time", "bad_number", "accepted")
 # A file belongs to the series that a folder such as ``s42`` in its path names, or else to series 0.
-SERIES_IN_PATH = r"/s([0-9]{1,18})/[^/]*$"
+SERIES_IN_PATH = r"/s(-?[0-9]{1,18})/[^/]*$"
 TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true", "pathGlobFilter": "*.{csv,csv.gz}"}
 
 _BYTE_ORDER_MARK = "\ufeff"
@@ -63,10 +63,13 @@ def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
     return number_lines(describe_text(spark.read.options(**TEXT_OPTIONS).schema("value string").text(path)))
 
 
-def file_headers(lines: DataFrame) -> DataFrame:
-    """Per file: its header's line, field count, the places of the required columns, and those that are wrong."""
+def file_headers(lines: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
+    """Per file: its header's line, field count, the places of the required columns, and those that are wrong.
+
+    A header must hold ``time`` and each of the `measures` in upper case exactly once.
+    """
     names = f"transform(split(coalesce(min_by(raw_line, line_id), ''), ',', -1), name -> {_trimmed('name')})"
-    required = array_of(map(text, REQUIRED_COLUMNS))
+    required = array_of(map(text, ["time", *map(str.upper, measures)]))
     return project(
         aggregate(lines, ["file_name"], {"header_line_id": "min(line_id)", "names": names}),
         ["file_name", "header_line_id"],
@@ -78,16 +81,16 @@ def file_headers(lines: DataFrame) -> DataFrame:
     )
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
+def parse_lines(lines: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
     """Add each line's ``verdict`` ('header' or one of `VERDICTS`), its tick and measures, and ``bad_columns``."""
-    joined = join_lookup(lines, materialize(file_headers(lines)), ["file_name"])
+    joined = join_lookup(lines, materialize(file_headers(lines, measures)), ["file_name"])
     # The measures are put into schema order and joined again, so that one pattern and one cast serve them all.
     arranged = extend(
         extend(joined, {"fields": "split(raw_line, ',', -1)"}),
         {
             "field_count": "size(fields)",
             "time_text": _trimmed("get(fields, places[0])"),
-            "measures": f"array_join(transform(slice(places, 2, {len(MEASURES)}), at -> get(fields, at)), ',')",
+            "measures": f"array_join(transform(slice(places, 2, {len(measures)}), at -> get(fields, at)), ',')",
         },
     )
     numbers = f"try_cast(split(replace(measures, {text(_BYTE_ORDER_MARK)}, ''), ',', -1) AS array<double>)"
@@ -100,7 +103,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         WHEN measures NOT RLIKE {text(_ALL_MEASURES)}
             OR array_contains(numbers, double('inf')) OR array_contains(numbers, double('-inf')) THEN 'bad_number'
         ELSE 'accepted' END"""
-    values = {name: finite(f"get(numbers, {index})") for index, name in enumerate(MEASURES)}
+    values = {name: finite(f"get(numbers, {index})") for index, name in enumerate(measures)}
     return project(
         extend(arranged, {"numbers": numbers}),
         [*lines.columns, "bad_columns"],
@@ -108,9 +111,9 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def sort_out(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+def sort_out(lines: DataFrame, measures: Sequence[str] = MEASURES) -> tuple[DataFrame, DataFrame]:
     """Parse the lines once. Return the accepted rows, and the rejected lines with their ``reason``."""
-    parsed = materialize(extend(parse_lines(lines), {"raw_line": "IF(verdict = 'accepted', NULL, raw_line)"}))
+    parsed = materialize(extend(parse_lines(lines, measures), {"raw_line": "IF(verdict = 'accepted', NULL, raw_line)"}))
     accepted = parsed.where("verdict = 'accepted'").drop("raw_line", "bad_columns", "verdict")
     rejected = parsed.where("verdict NOT IN ('accepted', 'header', 'blank')")
     return accepted, rejected.selectExpr("file_name", "line_id", "verdict AS reason", "raw_line")

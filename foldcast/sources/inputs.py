@@ -25,14 +25,23 @@ def read_history(spark: SparkSession, path: str, features: Sequence[str] = schem
 
     Fails if a required column is absent. Of CSV files, only the lines that pass validation are used.
     """
+    return _read_rows(spark, path, schema.ROW_KEYS, [*features, *schema.TARGETS])
+
+
+def read_new_rows(spark: SparkSession, path: str, features: Sequence[str] = schema.FEATURES) -> DataFrame:
+    """Like `read_history` for rows that need no targets. Without an ``event_id``, their ``obs_id`` or line serves."""
+    return _read_rows(spark, path, schema.EVENT_KEYS, features)
+
+
+def _read_rows(spark: SparkSession, path: str, keys: dict[str, str], measures: Sequence[str]) -> DataFrame:
     if holds_csv(spark, path):
         lines = read_csv_lines(spark, path)
-        unfit = file_headers(lines).where("bad_columns != ''").first()
+        unfit = file_headers(lines, measures).where("bad_columns != ''").first()
         if unfit:
             raise ValueError(f"{unfit.file_name} lacks the required columns: {unfit.bad_columns}.")
-        rows, _ = sort_out(lines)
+        rows, _ = sort_out(lines, measures)
     else:
         rows = spark.read.parquet(path)
-    if "obs_id" not in rows.columns:
-        rows = rows.withColumnRenamed("line_id", "obs_id")
-    return conform(rows, schema.ROW_KEYS | schema.doubles([*features, *schema.TARGETS]), path)
+    row_id, *_ = keys
+    present = next((name for name in (row_id, "obs_id") if name in rows.columns), "line_id")
+    return conform(rows.withColumnRenamed(present, row_id), keys | schema.doubles(measures), path)

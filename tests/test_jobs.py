@@ -17,13 +17,14 @@ from foldcast.jobs.ingest import run_ingest
 from foldcast.jobs.scoring import run_scoring, run_training
 from foldcast.models.boosting import BoostedTrees
 from foldcast.models.network import JointNetwork
-from foldcast.schema import MEASURES, TARGETS
-from foldcast.settings import FeatureSpec, Thresholds
+from foldcast.operators.splits import WALK_FORWARD
+from foldcast.schema import MEASURES, PREDICTIONS, TARGETS
+from foldcast.settings import FeatureSpec, FoldPlan, Thresholds
 from foldcast.sources.inputs import read_history
 from foldcast.sources.tables import table_path
 from tests import tables
 
-TREES = BoostedTrees(trees=14, max_depth=3, learning_rate=0.3, min_leaf_rows=10, patience=3)
+TREES = BoostedTrees(trees=8, max_depth=3, learning_rate=0.3, min_leaf_rows=10, patience=3)
 LEARNERS = {
     "deep": TREES,
     "shallow": replace(TREES, max_depth=2, patience=None),
@@ -42,6 +43,20 @@ def r2(predictions: pd.DataFrame, target: str) -> float:
     return 1 - ((scored[target] - scored[f"pred_{target}"]) ** 2).mean() / scored[target].var(ddof=0)
 
 
+def holdout_scored_again(model: Path) -> pd.DataFrame:
+    """The holdout's rows, predicted by the saved model from a CSV file without targets for each series."""
+    rows = tables.cleaned(tables.learnable_history())
+    earlier, holdout, folder = rows[:2_550], rows[2_550:], model / "again"
+    for series_id, own in holdout.groupby("series_id"):
+        (folder / f"new/s{series_id}").mkdir(parents=True)
+        header = ["time", *map(str.upper, SPEC.columns)]
+        own[["tick", *SPEC.columns]].to_csv(folder / f"new/s{series_id}/rows.csv", index=False, header=header)
+    earlier.to_parquet(folder / "earlier.parquet", index=False)
+    options = ["--model", str(model), "--history", f"{folder}/earlier.parquet"]
+    assert main(["score", f"{folder}/new", str(folder), *options]) == 0
+    return holdout.merge(pd.read_parquet(folder / "predictions"), "left", ["series_id", "tick"], validate="1:1")
+
+
 @pytest.fixture
 def history(learnable_dir) -> str:
     return table_path(learnable_dir, "observations")
@@ -62,6 +77,8 @@ def test_baseline_scores_follow_from_the_written_predictions(spark, history, tmp
     assert summary["cv"]["summary"]["mean_r2"]["std"] == pytest.approx(scores["mean_r2"][:3].std())
     assert summary["first_fold_importance"]["top_features"][0]["feature"] in ("a", "c")
     assert {"y1.json", "y2.json"} <= {path.name for path in (tmp_path / "final/models/fold_0").iterdir()}
+    again, first = holdout_scored_again(tmp_path), written.query("fold_no == 0")
+    np.testing.assert_allclose(*(rows.sort_values("obs_id")[list(PREDICTIONS)] for rows in (again, first)))
 
 
 def test_baseline_skips_the_final_fit_behind_a_failed_gate(spark, awkward_dir, tmp_path):
@@ -91,6 +108,8 @@ def test_ensemble_blend_follows_from_the_written_predictions(spark, history, tmp
     assert scores.loc["blend", "middle_fraction"].tolist() == [fraction] * 2
     assert scores.loc["blend", "mean_r2"].tolist() == pytest.approx([out_of_fold[fraction], holdout[fraction]])
     assert report(tmp_path / "ensemble.json")["middle_fraction"] == fraction
+    again = holdout_scored_again(tmp_path)
+    assert (r2(again, "y1") + r2(again, "y2")) / 2 == pytest.approx(holdout[fraction])
     summary = report(tmp_path / "report.json")
     assert list(summary["blends"]["methods"]) == ["mean", "median", "middle", "weighted"]
     assert [gate["name"] for gate in summary["gates"] if gate["measured"] is not None] == [
@@ -110,6 +129,33 @@ def test_ensemble_stops_after_a_failed_baseline(spark, tmp_path):
     assert not (tmp_path / "cv/shallow").exists()
 
 
+def test_command_line_takes_fold_model_feature_and_gate_settings(spark, history, tmp_path):
+    changes = ["folds.count=5", "folds.gap=0.02", "folds.validation=0.1", "deep.trees=2", "thresholds.min_cv_score=1"]
+    changes += ['features.temporal=["a"]', 'features.non_temporal=["c"]', "features.estimator=quantile"]
+    assert main(["baseline", history, str(tmp_path), *(f"--set={change}" for change in changes)]) == 1
+    summary = report(tmp_path / "report.json")
+    bounds = [(fold["train_end"], fold["val_start"], fold["val_end"]) for fold in summary["fold_checks"]]
+    assert bounds == [(end, end + 60, end + 360) for end in (525, 885, 1_245, 1_605, 1_965)]
+    assert len(summary["cv"]["folds"]) == 5 and summary["cv"]["settings"]["trees"] == 2
+    assert summary["features"]["temporal"] == ["a"] and not summary["gate"]["passed"]
+    assert FoldPlan().walk_forward == WALK_FORWARD
+
+
+@pytest.mark.parametrize(
+    "change, complaint",
+    [
+        ("folds.strict=true", "not properly purged: 1, 2."),
+        ("folds.count=5", "must leave rows"),
+        ("folds.count=many", "wrong type"),
+        ("net.epochs=1", "no setting net.epochs"),
+    ],
+)
+def test_leaking_folds_and_bad_settings_stop_the_command(spark, awkward_dir, tmp_path, capsys, change, complaint):
+    with pytest.raises(SystemExit, match="2"):
+        main(["cross-validate", table_path(awkward_dir, "observations"), str(tmp_path), "--set", change])
+    assert complaint in capsys.readouterr().err and not list(tmp_path.iterdir())
+
+
 def test_training_needs_both_targets(spark, history, tmp_path):
     spark.read.parquet(history).drop("y2").write.parquet(f"{tmp_path}/input")
     with pytest.raises(ValueError, match="lacks the required columns: y2"):
