@@ -2,18 +2,15 @@ import os
 
 import pytest
 
-from foldcast.operators import ordering
 from foldcast.session import build_session
 from tests import tables
+from tests.sessions import SETTINGS, thinly_sliced
 
 
 @pytest.fixture(scope="session")
 def spark():
     # The second number lets a failed task be tried again, as on a cluster.
-    session = build_session(
-        "local[*, 2]",
-        {"spark.sql.shuffle.partitions": "8", "spark.ui.showConsoleProgress": "false", "spark.driver.memory": "4g"},
-    )
+    session = build_session("local[*, 2]", SETTINGS)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
@@ -21,6 +18,8 @@ def spark():
 @pytest.fixture(scope="session")
 def data_dir() -> str:
     """The shared data set with 15,000 observations."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
@@ -43,9 +42,6 @@ def learnable_dir(tmp_path_factory) -> str:
 
 
 @pytest.fixture
-def thin_slices(spark, monkeypatch):
-    """Cut even small tables into many blocks and Arrow batches, so that every kind of seam occurs."""
-    monkeypatch.setattr(ordering, "MIN_SLICE_ROWS", 4)
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "70")
-    yield
-    spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+def thin_slices(spark):
+    with thinly_sliced(spark):
+        yield

@@ -6,17 +6,38 @@ import pytest
 
 from foldcast.models.boosting import DEEP_TREES, SHALLOW_TREES
 from foldcast.plans import streams, training
-from foldcast.schema import PREDICTIONS, TARGETS
+from foldcast.schema import FEATURES, PREDICTIONS, TARGETS
 from foldcast.sources.tables import table_path
 from tests import tables
+from tests.sessions import run_selected
 
+# For each fold of the 3,000 rows: where training ends and where validation starts.
+FOLD_BOUNDS = {750: 900, 1_275: 1_425, 1_800: 1_950}
 
-@pytest.fixture(autouse=True)
-def fewer_and_larger_steps(monkeypatch):
-    """Every tree costs a Spark job, so the presets take ten large steps here instead of hundreds of small ones."""
-    for preset in (DEEP_TREES, SHALLOW_TREES):
-        monkeypatch.setitem(vars(preset), "trees", 10)
-        monkeypatch.setitem(vars(preset), "learning_rate", 0.3)
+
+@pytest.fixture(scope="module")
+def results(request, spark, learnable_dir) -> dict:
+    """Every tree costs Spark jobs, so the presets take ten large steps here instead of hundreds of small ones."""
+    with pytest.MonkeyPatch.context() as patch:
+        for preset in (DEEP_TREES, SHALLOW_TREES):
+            patch.setitem(vars(preset), "trees", 10)
+            patch.setitem(vars(preset), "learning_rate", 0.3)
+        return run_selected(request, "query", lambda query: query(spark, learnable_dir).toPandas())
+
+
+@pytest.fixture
+def found(results, query) -> pd.DataFrame:
+    return results[query].result()
+
+
+def least_squares_errors(history: pd.DataFrame) -> pd.Series:
+    """Each target's mean squared validation error under least squares on the zero-filled raw features."""
+    errors = []
+    for end, start in FOLD_BOUNDS.items():
+        known, new = history[:end].dropna(subset=list(TARGETS)), history[start : start + 375]
+        inputs = [side[list(FEATURES)].fillna(0).assign(one=1).to_numpy() for side in (known, new)]
+        errors.append(new[list(TARGETS)] - inputs[1] @ np.linalg.lstsq(inputs[0], known[list(TARGETS)])[0])
+    return (pd.concat(errors) ** 2).mean()
 
 
 @pytest.mark.parametrize(
@@ -29,45 +50,48 @@ def fewer_and_larger_steps(monkeypatch):
         training.regularized_linear_cv,
     ],
 )
-def test_every_validation_row_gets_a_useful_prediction(spark, learnable_dir, query):
+def test_every_validation_row_gets_a_useful_prediction(found):
     history = tables.cleaned(tables.learnable_history())
-    expected = pd.concat(history[start : start + 375] for start in (900, 1_425, 1_950)).sort_values("obs_id")
-    found = query(spark, learnable_dir).toPandas().sort_values("obs_id")
+    expected = pd.concat(history[start : start + 375] for start in FOLD_BOUNDS.values()).sort_values("obs_id")
+    found = found.sort_values("obs_id")
     assert found["obs_id"].tolist() == expected["obs_id"].tolist()
     np.testing.assert_array_equal(found[list(TARGETS)], expected[list(TARGETS)])
     assert np.isfinite(found[list(PREDICTIONS)]).all(axis=None)
     for target in TARGETS:
-        assert ((found[target] - found[f"pred_{target}"]) ** 2).mean() < 0.35 * found[target].var()
+        error, variance = ((found[target] - found[f"pred_{target}"]) ** 2).mean(), found[target].var()
+        assert error < min(0.35 * variance, least_squares_errors(history)[target] + 0.1 * variance)
 
 
 @pytest.mark.parametrize("query, rows", [(training.baseline_training_run, 4), (training.ensemble_training_run, 8)])
-def test_runs_get_through_to_the_holdout(spark, learnable_dir, query, rows):
-    assert query(spark, learnable_dir).where("mean_r2 > 0.65").count() == rows
+def test_runs_get_through_to_the_holdout(found, rows):
+    assert (found["mean_r2"] > 0.65).sum() == rows
 
 
 @pytest.mark.parametrize("query", [training.score_new_rows, streams.stream_scoring])
-def test_live_predictions_follow_the_signal(spark, learnable_dir, query):
+def test_live_predictions_follow_the_signal(learnable_dir, found):
     live = tables.cleaned(pd.read_parquet(table_path(learnable_dir, "live_ticks"))).drop_duplicates("event_id")
-    found = query(spark, learnable_dir).toPandas().merge(live, on=["event_id", "series_id", "tick"], validate="1:1")
+    found = found.merge(live, on=["event_id", "series_id", "tick"], validate="1:1")
     assert len(found) > 550
     assert found["pred_y1"].corr(found.eval("c + 0.5 * e + 0.5 * c * g")) > 0.9
 
 
-def test_learning_curve_falls_to_its_marked_best(spark, learnable_dir):
-    for _, curve in training.boosting_early_stopping(spark, learnable_dir).toPandas().groupby("target_name"):
+@pytest.mark.parametrize("query", [training.boosting_early_stopping])
+def test_learning_curve_falls_to_its_marked_best(found):
+    for _, curve in found.groupby("target_name"):
         assert curve["train_rmse"].is_monotonic_decreasing
         assert curve.loc[curve["is_best"], "val_rmse"].tolist() == [curve["val_rmse"].min()]
         assert curve["val_rmse"].min() < 0.6
 
 
-def test_importance_ranks_the_true_causes_first(spark, learnable_dir):
-    found = training.learned_feature_importance(spark, learnable_dir).toPandas()
+@pytest.mark.parametrize("query", [training.learned_feature_importance])
+def test_importance_ranks_the_true_causes_first(found):
     assert len(found) == 218
     assert found.query("rank_no == 1")["feature_name"].tolist() == ["c", "a"]
 
 
-def test_search_prefers_the_rate_that_converges_in_fifty_trees(spark, learnable_dir):
-    (best,) = training.boosting_parameter_search(spark, learnable_dir).where("is_best").collect()
+@pytest.mark.parametrize("query", [training.boosting_parameter_search])
+def test_search_prefers_the_rate_that_converges_in_fifty_trees(found):
+    (best,) = found.query("is_best").itertuples()
     assert best.learning_rate == 0.1 and best.mean_r2 > 0.8
 
 
