@@ -12,14 +12,14 @@ from foldcast.settings import DEFAULT_THRESHOLDS
 
 TOO_SIMILAR = 0.95
 EXCELLENT = 0.5
+MAX_MODELS = 500
 
 
 def model_names(predictions: DataFrame) -> list[str]:
-    """The models in code point order. Like Spark's own pivot, this refuses more than ``spark.sql.pivotMaxValues``."""
-    limit = int(predictions.sparkSession.conf.get("spark.sql.pivotMaxValues"))
-    found = predictions.select("model_name").distinct().orderBy("model_name").limit(limit + 1).collect()
-    if len(found) > limit:
-        raise ValueError(f"There are more than {limit} models; raise spark.sql.pivotMaxValues to compare them.")
+    """The models in code point order. More than `MAX_MODELS` are refused, as every task holds sums for all pairs."""
+    found = predictions.select("model_name").distinct().orderBy("model_name").limit(MAX_MODELS + 1).collect()
+    if len(found) > MAX_MODELS:
+        raise ValueError(f"There are more than {MAX_MODELS} models; compare them in smaller groups.")
     return [row.model_name for row in found]
 
 
