@@ -63,10 +63,10 @@ class ByteBpe:
         cuts[:-1] |= (data[:-1] == ord(" ")) & takes_space[1:]
         return cuts
 
-    def _encode(self, fragments: list[str]) -> np.ndarray:
+    def _encode(self, fragments: list[str]) -> pa.BinaryArray:
         encoding = self.tokenizer.encode(fragments, is_pretokenized=True, add_special_tokens=False)
         offsets = np.searchsorted(encoding.word_ids, np.arange(len(fragments) + 1))
-        return cut_bytes(np.array(encoding.ids, "<u4"), 4 * offsets).to_numpy(zero_copy_only=False)
+        return cut_bytes(np.array(encoding.ids, "<u4"), 4 * offsets)
 
 
 def _flags(members: set[int]) -> bytes:

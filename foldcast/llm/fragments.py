@@ -6,16 +6,18 @@ worker remembers the results for a bounded number of them.
 
 import os
 from collections.abc import Callable, Iterable
-from itertools import compress
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from foldcast.llm.arrays import cut_bytes, flat_bytes
+from foldcast.llm.texts import decoded
 
-MEMO_ENTRIES = 600_000
+MEMO_ENTRIES = 400_000
 MEMO_BYTES = 48
+SOLVED_AT_ONCE = 1024
 
 
 def read_vocabulary(path: str) -> bytes:
@@ -34,7 +36,7 @@ class Fragments:
         self, find_cuts: Callable[[np.ndarray], np.ndarray], solve: Callable[[list[str]], Iterable], kind: pa.DataType
     ):
         self._find_cuts, self._solve, self._kind = find_cuts, solve, kind
-        self._memo: dict[bytes, object] = {}
+        self._known, self._remembered = pa.array([], pa.binary()), pa.array([], kind)
 
     def solve(self, texts: pa.BinaryArray) -> tuple[pa.Array, np.ndarray]:
         """The result of each fragment in order, and the offsets of the texts among the fragments."""
@@ -43,8 +45,7 @@ class Fragments:
         cuts[offsets] = True
         cuts = np.flatnonzero(cuts)
         coded = cut_bytes(data, cuts).dictionary_encode()
-        results = self._results(coded.dictionary.to_numpy(zero_copy_only=False).tolist())
-        return pa.array(results, self._kind).take(coded.indices), np.searchsorted(cuts, offsets)
+        return self._results(coded.dictionary).take(coded.indices), np.searchsorted(cuts, offsets)
 
     def ids(self, texts: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray]:
         """Where results are packed 32-bit ids: all ids end to end, and the offsets of the texts among them."""
@@ -52,15 +53,19 @@ class Fragments:
         data, offsets = flat_bytes(packed)
         return data.view("<u4"), offsets[firsts] // 4
 
-    def _results(self, fragments: list[bytes]) -> list:
-        results = list(map(self._memo.get, fragments))
-        missing = [at for at, result in enumerate(results) if result is None]
-        unknown = [fragments[at] for at in missing]
-        solved = list(self._solve([fragment.decode(errors="replace") for fragment in unknown]))
-        for at, result in zip(missing, solved, strict=True):
-            results[at] = result
+    def _results(self, distinct: pa.BinaryArray) -> pa.Array:
+        """Look up the fragments that are remembered, solve the others, and remember the short ones among those."""
+        places = pc.index_in(self._known, value_set=distinct)
+        source = np.full(len(distinct), -1)
+        source[places.drop_null().to_numpy()] = np.flatnonzero(places.is_valid())
+        unknown = distinct.filter(source < 0)
+        source[source < 0] = len(self._known) + np.arange(len(unknown))
+        lots = (list(decoded(unknown[at : at + SOLVED_AT_ONCE])) for at in range(0, len(unknown), SOLVED_AT_ONCE))
+        results = pa.concat_arrays([self._remembered, *(pa.array(self._solve(lot), self._kind) for lot in lots)])
+
+        short = pc.less_equal(pc.binary_length(unknown), MEMO_BYTES)
         # The entries that came first are the frequent words, so the newest make room.
-        for _ in range(min(len(self._memo), len(self._memo) + len(unknown) - MEMO_ENTRIES)):
-            self._memo.popitem()
-        self._memo.update(compress(zip(unknown, solved), (len(fragment) <= MEMO_BYTES for fragment in unknown)))
-        return results
+        staying = slice(max(0, MEMO_ENTRIES - len(unknown)))
+        self._remembered = pa.concat_arrays([self._remembered[staying], results[len(self._known) :].filter(short)])
+        self._known = pa.concat_arrays([self._known[staying], unknown.filter(short)])
+        return results.take(source)

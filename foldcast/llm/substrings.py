@@ -78,15 +78,16 @@ def repeated_spans(docs: DataFrame, min_words: int = 50, broadcast_passages: int
     return own.selectExpr("document", "first_word + span[0] AS start", "first_word + span[1] AS end")
 
 
-def _broadcast_shards(texts: DataFrame, demand: DataFrame, limit: int) -> tuple[Broadcast, DataFrame]:
+def _broadcast_shards(texts: DataFrame, demand: DataFrame, limit: int) -> tuple[list[Broadcast], DataFrame]:
     """The broadcast automata of the `limit` most-read sources, and the ``shard`` of each such ``source``."""
     spark = texts.sparkSession
     busiest = demand.orderBy(F.desc("readers"), "source").limit(limit).select(F.col("source").alias("passage"))
     chosen = texts.where(F.length("text") <= BROADCAST_PASSAGE_BYTES).join(F.broadcast(busiest), "passage")
     shards = list(batched(chosen.collect(), SHARD_PASSAGES))
-    automata = [SuffixAutomaton((row.first_doc, bytes(row.text).split()) for row in shard) for shard in shards]
+    automata = (SuffixAutomaton((row.first_doc, bytes(row.text).split()) for row in shard) for shard in shards)
     homes = [(row.passage, number) for number, shard in enumerate(shards) for row in shard]
-    return spark.sparkContext.broadcast(automata), F.broadcast(local_table(spark, homes, "source long, shard long"))
+    directory = F.broadcast(local_table(spark, homes, "source long, shard long"))
+    return list(map(spark.sparkContext.broadcast, automata)), directory
 
 
 def _deal_to_shards(routes: DataFrame, demand: DataFrame) -> DataFrame:
@@ -103,10 +104,10 @@ def _deal_to_shards(routes: DataFrame, demand: DataFrame) -> DataFrame:
 
 
 def _stream_broadcast(
-    automata: Broadcast, min_words: int, batches: Iterable[pa.RecordBatch]
+    automata: list[Broadcast], min_words: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        yield _with_spans(batch, [automata.value[shard] for shard in batch["shard"].to_pylist()], min_words)
+        yield _with_spans(batch, [automata[shard].value for shard in batch["shard"].to_pylist()], min_words)
 
 
 def _stream_shard(min_words: int, shard: pa.Table) -> pa.Table:

@@ -28,7 +28,7 @@ def prepare_session(spark: SparkSession) -> None:
     """
     ship_package(spark)
     if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
-        spark.conf.set(BATCH_BYTES_SETTING, str(2 * CHUNK_BYTES))
+        spark.conf.set(BATCH_BYTES_SETTING, str(CHUNK_BYTES))
 
 
 def with_results(
@@ -52,6 +52,9 @@ def with_results(
                 results = kernel(texts.fill_null(b"").cast(pa.binary()), *others)
                 arrays = [pa.array(values, field.type) for values, field in zip(results, fields, strict=True)]
                 yield pa.StructArray.from_arrays(arrays, fields=fields)
+            # Workers outlive their tasks, and would otherwise hold on to the peaks of all earlier kernels.
+            for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+                pool.release_unused()
 
     result = on_texts(F.struct((F.col(text) if isinstance(text, str) else text).cast("binary"), *extras))
     slot = unused_name()
