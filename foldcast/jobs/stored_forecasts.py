@@ -22,7 +22,7 @@ CORE_MODELS = ("deep_a", "shallow_a", "net_a")
 
 def stage_panel(forecasts: DataFrame, models: Sequence[str], stage: str) -> DataFrame:
     """The models' current forecasts of one stage, side by side."""
-    return side_by_side(forecast_log.per_stage(forecasts, [stage]), models)
+    return forecast_log.stage_panels(forecasts, models, [stage]).drop("stage")
 
 
 def run_stored_ensemble(

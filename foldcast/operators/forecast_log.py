@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foldcast.operators.frames import aggregate, extend, latest
-from foldcast.schema import LABELLED
+from foldcast.functions.expressions import array_of, text
+from foldcast.operators.frames import aggregate, extend, latest, project, stack
+from foldcast.schema import LABELLED, PREDICTIONS, TARGETS
 
 NEWEST = ("fold_no", "forecast_id")
 MIN_GAP_DAYS = 10
@@ -22,9 +23,21 @@ def out_of_fold(forecasts: DataFrame) -> DataFrame:
     return latest(usable(forecasts).drop("stage"), ["obs_id", "model_name"], NEWEST)
 
 
-def per_stage(forecasts: DataFrame, stages: Sequence[str]) -> DataFrame:
-    """Per observation, model and stage, the forecast of the latest fold and write."""
-    return latest(usable(forecasts, stages), ["obs_id", "model_name", "stage"], NEWEST)
+def stage_panels(forecasts: DataFrame, models: Sequence[str], stages: Sequence[str]) -> DataFrame:
+    """Per observation and stage that all the models predict: their latest forecasts in ``preds_y1`` and ``preds_y2``.
+
+    Copies and rewrites shrink before the only shuffle, whose partitioning also serves a join with the truth.
+    """
+    newest = f"max(struct({', '.join([*NEWEST, *PREDICTIONS])}))"
+
+    def winners(stage: str) -> str:
+        return array_of(f"{newest} FILTER (WHERE stage = {text(stage)} AND model_name = {text(m)})" for m in models)
+
+    wanted = usable(forecasts, stages).where(F.col("model_name").isin(*models))
+    found = aggregate(wanted, ["obs_id"], {"winners": array_of(map(winners, stages))})
+    variants = ({"stage": text(stage), "winners": f"winners[{index}]"} for index, stage in enumerate(stages))
+    complete = stack(found, ["obs_id"], variants).where("forall(winners, winner -> winner IS NOT NULL)")
+    return project(complete, ["obs_id", "stage"], {f"preds_{y}": f"winners.pred_{y}" for y in TARGETS})
 
 
 def per_fit(forecasts: DataFrame, stages: Sequence[str]) -> DataFrame:

@@ -5,13 +5,12 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from foldcast.functions.expressions import number
 from foldcast.jobs.stored_forecasts import CORE_MODELS, run_method_comparison, run_stored_ensemble, stage_panel
 from foldcast.models import blend_search
 from foldcast.models.ensemble import Ensemble
 from foldcast.operators import blending
-from foldcast.operators.forecast_log import out_of_fold, per_stage, with_truth
-from foldcast.operators.frames import extend
+from foldcast.operators.backtest import return_curves
+from foldcast.operators.forecast_log import out_of_fold, stage_panels, with_truth
 from foldcast.operators.regimes import day_regimes
 from foldcast.session import in_parallel, new_folder
 from foldcast.sources.tables import forecasts, model_catalog, observations, without_copies
@@ -28,6 +27,11 @@ def _labelled_panel(spark: SparkSession, data_dir: str, models: Sequence[str]) -
     return with_truth(stage_panel(forecasts(spark, data_dir), models, "val"), observations(spark, data_dir))
 
 
+def _core_panels(spark: SparkSession, data_dir: str, also: Sequence[str] = ()) -> DataFrame:
+    panels = stage_panels(forecasts(spark, data_dir), CORE_MODELS, ["val", "holdout"])
+    return with_truth(panels, observations(spark, data_dir), also)
+
+
 def mean_median_blend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per observation, the mean and the median of the models' out-of-fold predictions."""
     return blending.mean_and_median(_panel(spark, data_dir))
@@ -77,14 +81,17 @@ def bounded_weight_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ridge_stacking(spark: SparkSession, data_dir: str) -> DataFrame:
     """A ridge blend of the core models per target, learned out of fold and scored on the holdout as well."""
-    current = per_stage(forecasts(spark, data_dir), ["val", "holdout"])
-    panel = with_truth(blending.side_by_side(current, CORE_MODELS, ["obs_id", "stage"]), observations(spark, data_dir))
     coefficients = (f"coefficients[{index}] AS coef_{name}" for index, name in enumerate(_CORE_NAMES))
-    return blend_search.stack_with_ridge(panel, len(CORE_MODELS)).selectExpr(
+    return blend_search.stack_with_ridge(_core_panels(spark, data_dir), len(CORE_MODELS)).selectExpr(
         "target_name", "fit_rows", "holdout_rows", "intercept", *coefficients, "fit_r2", "holdout_r2"
     )
 
 
+def cumulative_return_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily and cumulative trading returns of the core models' median and of the baseline, out of fold and held out."""
+    return return_curves(_core_panels(spark, data_dir, ["day_no", "trade_weight"]), ["stage"])
+
+
 def ensemble_method_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean, median, tuned middle average and tuned weights of the core models, the best method marked."""
     log, history = forecasts(spark, data_dir), observations(spark, data_dir)
@@ -95,6 +102,4 @@ def stored_forecast_ensemble_run(spark: SparkSession, data_dir: str) -> DataFram
     """The holdout forecasts of the core models, blended with a fraction and weights fitted out of fold."""
     folder = new_folder(spark, "stored-ensemble")
     blended = run_stored_ensemble(forecasts(spark, data_dir), observations(spark, data_dir), folder)
-    saved = Ensemble.load(spark, f"{folder}/ensemble.json")
-    weights = {f"w_{name}": number(weight) for name, weight in zip(_CORE_NAMES, saved.weights)}
-    return extend(blended, {"middle_fraction": number(saved.middle_fraction), **weights})
+    return Ensemble.load(spark, f"{folder}/ensemble.json").with_parameters(blended, _CORE_NAMES)

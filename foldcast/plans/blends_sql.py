@@ -124,3 +124,22 @@ SELECT obs_id, {each(TARGETS, lambda y: f"{_middle_of_three(y)} AS middle_{y}")}
        {each(TARGETS, lambda y: f"{_weighted(y)} AS weighted_{y}")}, middle_fraction,
        deep_tenths / 10 AS w_deep, shallow_tenths / 10 AS w_shallow, net_tenths / 10 AS w_net
 FROM panel, chosen WHERE stage = 'holdout' AND net_y1 IS NOT NULL"""
+
+RETURN_CURVES = f"""
+WITH {TRUTH},
+newest AS ({current_forecasts("'val', 'holdout'", "stage, model_name, obs_id")}),
+core AS (SELECT * FROM newest JOIN truth USING (obs_id) WHERE model_name IN ('deep_a', 'shallow_a', 'net_a')),
+by_target AS (
+    SELECT *, 'y1' AS target_name, y1 AS actual, pred_y1 AS predicted FROM core
+    UNION ALL SELECT *, 'y2', y2, pred_y2 FROM core),
+trades AS (
+    SELECT stage, target_name, day_no, obs_id, CASE WHEN trade_weight > 0 THEN trade_weight * actual END AS earning,
+           median(predicted) AS blend, max(predicted) FILTER (WHERE model_name = 'deep_a') AS baseline
+    FROM by_target GROUP BY ALL HAVING count(*) = 3),
+daily AS (
+    SELECT stage, target_name, day_no, count(*) AS scored_rows,
+           coalesce(sum(earning) FILTER (WHERE blend > 0), 0) AS blend_return,
+           coalesce(sum(earning) FILTER (WHERE baseline > 0), 0) AS baseline_return
+    FROM trades GROUP BY ALL)
+SELECT *, sum(blend_return) OVER so_far AS blend_cumulative, sum(baseline_return) OVER so_far AS baseline_cumulative
+FROM daily WINDOW so_far AS (PARTITION BY stage, target_name ORDER BY day_no)"""
