@@ -12,6 +12,7 @@ from foldcast.operators.frames import aggregate, stack
 from foldcast.operators.ordering import Ranks, number_rows
 from foldcast.schema import TIME_ORDER
 from foldcast.session import local_table
+from foldcast.settings import FoldPlan
 
 
 class Fold(NamedTuple):
@@ -38,6 +39,8 @@ DAY_FOLDS = (Fold(1, 457, 467, 500), Fold(2, 424, 434, 466), Fold(3, 391, 401, 4
 FULL_SIZE_FOLDS = (Fold(1, 20_000, 24_000, 34_000), Fold(2, 34_000, 38_000, 48_000), Fold(3, 48_000, 52_000, 62_000))
 FULL_GAP = 4_000
 MIN_GAP_SHARE = 0.02
+# The share of the usable rows towards which the training of scaled folds grows.
+SCALED_TRAINING = 0.6
 
 _FOLD_REPORT = (
     "fold_no int, train_end bigint, val_start bigint, val_end bigint, gap_rows bigint, last_train_tick bigint, "
@@ -54,6 +57,36 @@ def share_folds(size: int, shares: Shares) -> list[Fold]:
     return [Fold(fold_no, *(share_of(size, share) for share in bounds)) for fold_no, bounds in shares.items()]
 
 
+def planned_folds(plan: FoldPlan, size: int) -> list[Fold]:
+    """The plan's folds for a table of `size` rows. Fails with `ValueError` if one of them would leak."""
+    gap = int(size * plan.gap) if plan.layout == "scaled" else share_of(size, plan.gap)
+    if plan.bounds:
+        folds = [Fold(fold_no, *bounds) for fold_no, bounds in enumerate(plan.bounds, 1)]
+    elif plan.layout == "scaled":
+        usable, steps = size * plan.end, plan.count + 1
+        ends = {fold_no: int(usable * (fold_no / steps) * SCALED_TRAINING) for fold_no in range(1, steps)}
+        folds = [Fold(no, end, end + gap, end + gap + int(usable * plan.validation)) for no, end in ends.items()]
+    else:
+        folds = share_folds(size, plan.walk_forward)
+    folds = [fold for fold in folds if not 0 <= fold.train_end < plan.min_train_rows]
+    for fold in folds:
+        require_purged(fold, max(gap, plan.min_gap_rows), share_of(size, plan.holdout_start))
+    return folds
+
+
+def require_purged(fold: Fold, gap_rows: int, holdout_start: int) -> None:
+    """The strict check of a fold by row position: training, the gap, validation and the holdout follow each other."""
+    fold_no, train_end, val_start, val_end = fold
+    if train_end < 0 or val_end < val_start:
+        raise ValueError(f"Fold {fold_no} has its bounds in the wrong order: {train_end}, {val_start}, {val_end}.")
+    if val_start < train_end:
+        raise ValueError(f"Fold {fold_no} validates from row {val_start}, within its {train_end} training rows.")
+    if val_start - train_end < gap_rows:
+        raise ValueError(f"Fold {fold_no} leaves a gap of {val_start - train_end} rows instead of {gap_rows}.")
+    if val_end > holdout_start:
+        raise ValueError(f"Fold {fold_no} reaches into the holdout, which starts at row {holdout_start}.")
+
+
 @dataclass(frozen=True)
 class Split:
     """Folds, with the SQL condition for lying before each of their bounds.
@@ -153,7 +186,7 @@ class SizedFolds:
         usable = "(row_count * 0.775D)"
         scaled = []
         for step in range(1, self.count + 1):
-            train_end = f"floor({usable} * ({step}D / {self.count + 1}D) * 0.6D)"
+            train_end = f"floor({usable} * ({step}D / {self.count + 1}D) * {SCALED_TRAINING}D)"
             val_start = f"{train_end} + least({self.max_gap}, floor(row_count * 0.05D))"
             val_end = f"least({val_start} + least({self.max_val_rows}, floor({usable} * 0.15D)), floor({usable}))"
             scaled.append((train_end, val_start, val_end))

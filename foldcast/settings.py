@@ -1,5 +1,6 @@
 """The choices that shape features and folds, and decide whether a run may go on."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from foldcast.schema import NON_TEMPORAL, PERIOD, TEMPORAL
@@ -50,14 +51,24 @@ class FeatureSpec:
 class FoldPlan:
     """How a run divides its history. Sizes are shares of all rows in time order.
 
+    A fold whose row positions are out of order, overlap, fall short of the gap or reach into the holdout always stops
+    the run before anything is trained.
+
     Attributes:
-        count: the number of walk-forward folds. Each trains on all rows up to the end of the fold before it.
+        count: the number of walk-forward folds.
         gap: the rows left out between a fold's training and its validation.
         validation: the rows that a fold validates on.
-        end: where the last fold's validation ends.
+        end: where the rows that folds may use end.
         holdout: the last rows, on which the final model is scored.
-        strict: whether a fold that is empty or not properly purged stops the run, rather than causing a warning.
-        min_gap_rows: a gap that every fold must have under `strict`, however small the table.
+        layout: in 'chained' folds, each trains on all rows up to the end of the fold before it, and the last ends at
+            `end`. In 'scaled' ones, training grows in even steps towards 60% of the rows before `end`, `validation` is
+            a share of those rows too, and several folds may validate the same row.
+        bounds: folds given by hand in place of a layout, each as three row positions: the end of training, and the
+            start and end of validation.
+        min_train_rows: folds with fewer training rows are left out; the others keep their numbers.
+        strict: whether a fold that is empty, has a tick on both sides or has a narrow gap (see `check_folds`) stops
+            the run as well, rather than causing a warning.
+        min_gap_rows: a gap that every fold must have, however small the table.
     """
 
     count: int = 3
@@ -65,18 +76,26 @@ class FoldPlan:
     validation: float = 0.125
     end: float = 0.775
     holdout: float = 0.15
+    layout: str = "chained"
+    bounds: tuple[Sequence[int], ...] = ()
+    min_train_rows: int = 0
     strict: bool = False
     min_gap_rows: int = 0
 
     def __post_init__(self):
         if self.count < 1 or self.gap < 0 or self.validation <= 0 or self.holdout <= 0:
             raise ValueError("A fold plan needs a fold, validation rows, a holdout and no negative gap.")
-        if self.walk_forward[1][0] <= 0 or self.end > self.holdout_start:
+        if self.layout not in ("chained", "scaled"):
+            raise ValueError("The layout must be 'chained' or 'scaled'.")
+        if any(len(fold) != 3 or not all(isinstance(place, int) for place in fold) for fold in self.bounds):
+            raise ValueError("A fold's bounds are three whole row positions.")
+        chained = self.layout == "chained" and not self.bounds
+        if chained and (self.walk_forward[1][0] <= 0 or self.end > self.holdout_start):
             raise ValueError("The folds must leave rows for the first training and end before the holdout.")
 
     @property
     def walk_forward(self) -> dict[int, tuple[float, ...]]:
-        """By fold number: the end of training, and the start and end of validation."""
+        """The chained folds by number: the end of training, and the start and end of validation."""
         step = self.gap + self.validation
         ends = {fold_no: self.end - (self.count - fold_no) * step for fold_no in range(1, self.count + 1)}
         return {no: tuple(round(end - back, 12) for back in (step, self.validation, 0)) for no, end in ends.items()}
@@ -88,13 +107,14 @@ class FoldPlan:
 
 @dataclass(frozen=True)
 class Thresholds:
-    """The go or no-go limits of a training run."""
+    """The go or no-go limits of a training run. Without `enforce`, a weak baseline is reported but stops nothing."""
 
     min_cv_score: float = 0.68
     max_model_correlation: float = 0.9
     min_blend_gain: float = 0.02
     max_holdout_gap: float = 0.03
     max_train_val_gap: float = 0.05
+    enforce: bool = True
 
 
 DEFAULT_FEATURES = FeatureSpec()
