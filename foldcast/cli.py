@@ -15,7 +15,7 @@ from foldcast.jobs.ensemble import LEARNERS, run_ensemble
 from foldcast.jobs.forecast_store import run_store_update
 from foldcast.jobs.ingest import run_ingest
 from foldcast.jobs.profile import run_profile
-from foldcast.jobs.scoring import SavedModel, run_scoring, run_training
+from foldcast.jobs.scoring import SavedModel, run_file_scoring, run_scoring, run_training
 from foldcast.jobs.smoke import run_smoke_check
 from foldcast.jobs.stored_forecasts import run_method_comparison, run_quality_gates, run_stored_ensemble
 from foldcast.models.spark_ml import RANDOM_FOREST, REGULARIZED_LINE
@@ -79,6 +79,7 @@ _BATCH_JOBS = {
     "ensemble": ("train three models, tune their blend and score the holdout", run_ensemble),
     "train": ("fit and save a model on the whole history", run_training),
     "score": ("predict new rows with a saved model", run_scoring),
+    "score-files": ("predict each delivered CSV file on its own, and quarantine bad lines", run_file_scoring),
     "store": ("merge a forecast log into the out-of-fold store", _store),
     "compare": ("compare blends of a forecast log", _on_forecasts(run_method_comparison)),
     "blend": ("fit and apply blends of a forecast log", _on_forecasts(run_stored_ensemble)),

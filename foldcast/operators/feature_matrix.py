@@ -24,7 +24,7 @@ from foldcast.operators.splits import FINAL_FIT, Split
 from foldcast.schema import SERIES, TARGETS, TIME_ORDER, require_columns
 from foldcast.session import materialize
 from foldcast.settings import DEFAULT_FEATURES, FeatureSpec
-from foldcast.sources.files import read_json, write_json, write_table
+from foldcast.sources.files import read_json, require_saved, write_json, write_table
 
 TRAINING_ROWS = "split_role = 'train'"
 
@@ -203,6 +203,14 @@ class FeatureModel(Model):
         require_columns(dataset, [row_id, *SERIES, "tick", *self.fitted.spec.columns], "The table of new rows")
         return self.finish(continue_series(materialize(self.tails), dataset, row_id, self.fitted.spec))
 
+    def transform_files(self, lines: DataFrame) -> DataFrame:
+        """The features of accepted CSV lines. Each file continues the tails on its own, in the order of its lines."""
+        by = ("file_name", *SERIES)
+        tails = materialize(materialize(lines.select(*by).distinct()).join(self.tails, list(SERIES)))
+        in_line_order = project(lines, ["line_id", *by, *self.fitted.spec.columns], {"_time": "tick", "tick": "0L"})
+        continued = continue_series(tails, in_line_order, "line_id", self.fitted.spec, by)
+        return self.finish(continued.drop("tick").withColumnRenamed("_time", "tick"))
+
     def finish(self, windowed: DataFrame) -> DataFrame:
         """The features of rows whose windows have already been continued."""
         return _apply(self.fitted, extend(_gather_derived(windowed, self.fitted.spec), {"fold_no": str(FINAL_FIT)}))
@@ -213,7 +221,8 @@ class FeatureModel(Model):
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "FeatureModel":
-        return cls(FeatureFit.load(spark, f"{folder}/features.json"), spark.read.parquet(f"{folder}/tails"))
+        fit = FeatureFit.load(spark, f"{folder}/features.json")
+        return cls(fit, spark.read.parquet(require_saved(spark, f"{folder}/tails")))
 
 
 class FeatureEngineer(Estimator):

@@ -1,22 +1,25 @@
 """Queries that train models on the history. Models and reports go to a new folder in the shared one."""
 
+from dataclasses import replace
 from itertools import combinations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from foldcast.jobs.baseline import run_baseline, run_cross_validation
+from foldcast.jobs.baseline import TrainingData, fit_final_model, run_baseline, run_cross_validation, train_baseline
 from foldcast.jobs.ensemble import run_ensemble
-from foldcast.jobs.scoring import run_scoring, run_training
+from foldcast.jobs.scoring import run_file_scoring, run_scoring, run_training
 from foldcast.jobs.smoke import run_smoke_check
 from foldcast.models import tuning
 from foldcast.models.boosting import DEEP_TREES, SHALLOW_TREES, BoostedTrees
+from foldcast.models.ensemble import Ensemble
 from foldcast.models.linear import fit_elastic_net, straight_line_predictions
 from foldcast.models.network import JointNetwork
 from foldcast.models.spark_ml import RANDOM_FOREST, REGULARIZED_LINE
 from foldcast.operators.feature_matrix import Matrix, engineered_matrix
 from foldcast.operators.splits import FINAL_FIT, HOLDOUT, WALK_FORWARD, split_rows
-from foldcast.schema import FEATURES
+from foldcast.schema import FEATURES, PREDICTIONS
 from foldcast.session import local_table, new_folder
+from foldcast.settings import FeatureSpec, FoldPlan, Thresholds
 from foldcast.sources.tables import distinct_observations, table_path
 
 
@@ -34,6 +37,14 @@ def baseline_training_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_baseline(spark, _history(data_dir), new_folder(spark, "baseline"))
 
 
+def configured_training_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The baseline's predictions under other settings: five overlapping folds, longer windows and fewer trees."""
+    folds = FoldPlan(count=5, gap=0.025, validation=0.15, layout="scaled", min_train_rows=101)
+    data = TrainingData(spark, _history(data_dir), FeatureSpec(products=30, window=150), folds)
+    trees = replace(DEEP_TREES, trees=50, max_depth=4, learning_rate=0.1, patience=None)
+    return train_baseline(data, new_folder(spark, "configured"), trees, Thresholds(min_cv_score=0.5)).predictions()
+
+
 def ensemble_training_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scores of three models and their tuned blend, under cross-validation and on the holdout."""
     return run_ensemble(spark, _history(data_dir), new_folder(spark, "ensemble"))
@@ -46,6 +57,22 @@ def score_new_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_scoring(spark, table_path(data_dir, "live_ticks"), folder, model=folder)
 
 
+def ensemble_scoring_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train and save the ensemble whatever its gates say, load it, and predict the live rows by model and by blend."""
+    folder = new_folder(spark, "ensemble-scoring")
+    run_ensemble(spark, _history(data_dir), folder, limits=Thresholds(enforce=False))
+    predicted = run_scoring(spark, table_path(data_dir, "live_ticks"), folder, model=folder)
+    ensemble = Ensemble.load(spark, f"{folder}/ensemble.json")
+    return ensemble.with_parameters(predicted.drop(*PREDICTIONS), ensemble.models)
+
+
+def csv_scoring_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit and save the baseline's final model, load it, and predict the valid lines of the delivered files."""
+    folder = new_folder(spark, "file-scoring")
+    fit_final_model(TrainingData(spark, _history(data_dir)), folder)
+    return run_file_scoring(spark, table_path(data_dir, "csv_lines"), folder, model=folder)
+
+
 def deep_boosting_cv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Out-of-fold predictions of the baseline: up to 300 boosted trees of depth 6, stopped early."""
     return run_cross_validation(spark, _history(data_dir), new_folder(spark, "deep"), DEEP_TREES)

@@ -49,10 +49,15 @@ def write_json(spark: SparkSession, path: str, document: Any, indent: int | None
     write_bytes(spark, path, json.dumps(document, indent=indent).encode())
 
 
-def read_json(spark: SparkSession, path: str) -> Any:
-    file_system, location = _locate(spark, path)
-    if not file_system.exists(location):
+def require_saved(spark: SparkSession, path: str) -> str:
+    """Return the path of something that an earlier run should have written, or fail if it is absent."""
+    if not exists(spark, path):
         raise FileNotFoundError(f"Nothing was saved at {path}.")
+    return path
+
+
+def read_json(spark: SparkSession, path: str) -> Any:
+    file_system, location = _locate(spark, require_saved(spark, path))
     stream = file_system.open(location)
     try:
         return json.loads(bytes(stream.readAllBytes()))

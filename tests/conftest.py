@@ -38,7 +38,7 @@ def empty_dir(tmp_path_factory) -> str:
 def learnable_dir(tmp_path_factory) -> str:
     history = tables.learnable_history()
     contents = {"observations": tables.stored(history), "live_ticks": tables.live_ticks(history)}
-    return tables.write_all(tmp_path_factory.mktemp("learnable"), contents)
+    return tables.write_all(tmp_path_factory.mktemp("learnable"), contents | {"csv_lines": tables.csv_lines()})
 
 
 @pytest.fixture

@@ -2,6 +2,7 @@
 
 import gzip
 import json
+import shutil
 from dataclasses import replace
 from pathlib import Path
 
@@ -11,12 +12,13 @@ import pytest
 
 from foldcast.cli import main
 from foldcast.jobs import smoke
-from foldcast.jobs.baseline import run_baseline, run_cross_validation
+from foldcast.jobs.baseline import TrainingData, fit_final_model, run_baseline, run_cross_validation
 from foldcast.jobs.ensemble import run_ensemble
 from foldcast.jobs.ingest import run_ingest
-from foldcast.jobs.scoring import run_scoring, run_training
+from foldcast.jobs.scoring import SavedModel, run_file_scoring, run_scoring, run_training
 from foldcast.models.boosting import BoostedTrees
 from foldcast.models.network import JointNetwork
+from foldcast.models.spark_ml import SparkRegressor
 from foldcast.operators.splits import WALK_FORWARD
 from foldcast.schema import MEASURES, PREDICTIONS, TARGETS
 from foldcast.settings import FeatureSpec, FoldPlan, Thresholds
@@ -91,7 +93,7 @@ def test_baseline_skips_the_final_fit_behind_a_failed_gate(spark, awkward_dir, t
     assert not report(tmp_path / "report.json")["fold_checks"][0]["passed"]
 
 
-def test_ensemble_blend_follows_from_the_written_predictions(spark, history, tmp_path):
+def test_ensemble_blend_follows_from_the_written_predictions(spark, history, tmp_path, tmp_path_factory):
     scores = run_ensemble(spark, history, str(tmp_path), LEARNERS, SPEC).toPandas()
     scores = scores.set_index(["model_name", "split_name"])
     assert len(scores) == 8 and (scores["mean_r2"] > 0.5).all()
@@ -110,6 +112,17 @@ def test_ensemble_blend_follows_from_the_written_predictions(spark, history, tmp
     assert report(tmp_path / "ensemble.json")["middle_fraction"] == fraction
     again = holdout_scored_again(tmp_path)
     assert (r2(again, "y1") + r2(again, "y2")) / 2 == pytest.approx(holdout[fraction])
+    members = [pd.read_parquet(tmp_path / "final" / name / "predictions").sort_values("obs_id") for name in LEARNERS]
+    again, weights = again.sort_values("obs_id"), report(tmp_path / "ensemble.json")["weights"]
+    for y in TARGETS:
+        expected = np.array([member[f"pred_{y}"] for member in members])
+        np.testing.assert_allclose(again[[f"{name}_{y}" for name in LEARNERS]].T, expected, atol=1e-5)
+        np.testing.assert_allclose(again[f"weighted_{y}"], weights @ expected, atol=1e-5)
+    for part in ("ensemble.json", "features.json", "tails", "trees"):
+        incomplete = tmp_path_factory.mktemp("incomplete") / "model"
+        shutil.copytree(tmp_path, incomplete, ignore=shutil.ignore_patterns(part, "cv", "again"))
+        with pytest.raises(FileNotFoundError, match=f"Nothing was saved at .*{part}"):
+            SavedModel.load(spark, str(incomplete))
     summary = report(tmp_path / "report.json")
     assert list(summary["blends"]["methods"]) == ["mean", "median", "middle", "weighted"]
     assert [gate["name"] for gate in summary["gates"] if gate["measured"] is not None] == [
@@ -145,6 +158,7 @@ def test_command_line_takes_fold_model_feature_and_gate_settings(spark, history,
     "change, complaint",
     [
         ("folds.strict=true", "not properly purged: 1, 2."),
+        ("folds.bounds=[[900, 899, 1200]]", "within its 900 training rows"),
         ("folds.count=5", "must leave rows"),
         ("folds.count=many", "wrong type"),
         ("net.epochs=1", "no setting net.epochs"),
@@ -183,6 +197,29 @@ def test_new_rows_are_scored_once_and_without_sight_of_later_ticks(spark, histor
         run_scoring(spark, f"{tmp_path}/narrow", output, model)
 
 
+def test_each_delivered_file_continues_the_training_rows_in_its_own_line_order(spark, history, tmp_path):
+    # A ridge regression reacts to every feature, so any wrong window or phase would show.
+    ridge = SparkRegressor("LinearRegression", {"regParam": 0.01})
+    final = fit_final_model(TrainingData(spark, history, SPEC), f"{tmp_path}/model", ridge)
+    holdout = tables.cleaned(tables.learnable_history())[2_550:].merge(final.predictions.toPandas(), on="obs_id")
+    rows, folder = holdout.query("series_id == -5"), tmp_path / "delivered/s-5"
+    folder.mkdir(parents=True)
+    # The falling times, the unreadable targets and the broken lines are made up for the test.
+    fields = rows[list(SPEC.columns)].rename(columns=str.upper).assign(time=np.arange(len(rows), 0, -1) // 2)
+    header, *lines = fields.to_csv(index=False).splitlines()
+    (folder / "whole.csv").write_text("\n".join([header, *lines[:9], "1,2", "x,1,1,1,1,7", "", *lines[9:]]))
+    fields[:20].assign(Y1="unknown").to_csv(folder / "start.csv", index=False)
+    fields[:1].drop(columns="K").to_csv(folder / "narrow.csv", index=False)
+
+    found = run_file_scoring(spark, str(folder.parent), f"{tmp_path}/output", f"{tmp_path}/model").toPandas()
+    assert sorted(found["file_name"].value_counts()) == [20, len(rows)]
+    for _, own in found.sort_values("line_id").groupby("file_name"):
+        assert own["tick"].tolist() == fields["time"][: len(own)].tolist()
+        np.testing.assert_allclose(own[list(PREDICTIONS)], rows[list(PREDICTIONS)][: len(own)], atol=1e-9)
+    reasons = pd.read_parquet(tmp_path / "output/quarantine")["reason"]
+    assert sorted(reasons) == ["bad_header", "bad_number", "bad_width"]
+
+
 def test_smoke_check_uses_only_the_first_rows(spark, history, tmp_path, monkeypatch):
     monkeypatch.setattr(smoke, "TRIAL_ROWS", 2_000)
     checks = {row.check_name: row for row in smoke.run_smoke_check(spark, history, str(tmp_path)).collect()}

@@ -61,6 +61,42 @@ def test_live_predictions_follow_the_signal(learnable_dir, found):
     assert found["pred_y1"].corr(found.eval("c + 0.5 * e + 0.5 * c * g")) > 0.9
 
 
+@pytest.mark.parametrize("query", [training.ensemble_scoring_run])
+def test_live_blends_follow_from_the_members_and_the_fitted_parameters(learnable_dir, found):
+    live = tables.cleaned(pd.read_parquet(table_path(learnable_dir, "live_ticks"))).drop_duplicates("event_id")
+    assert len(found) == len(live) and found.shape[1] == 17 and np.isfinite(found).all(axis=None)
+    ((fraction, *weights),) = found[["middle_fraction", "w_deep", "w_shallow", "w_net"]].drop_duplicates().to_numpy()
+    for y in TARGETS:
+        members = found[[f"deep_{y}", f"shallow_{y}", f"net_{y}"]].to_numpy()
+        kept = {0.5: [1], 0.7: [0, 1]}[fraction]
+        np.testing.assert_allclose(found[f"middle_{y}"], np.sort(members)[:, kept].mean(axis=1))
+        np.testing.assert_allclose(found[f"weighted_{y}"], members @ weights)
+    found = found.merge(live, on=["event_id", "series_id", "tick"], validate="1:1")
+    assert found["weighted_y1"].corr(found.eval("c + 0.5 * e + 0.5 * c * g")) > 0.9
+
+
+@pytest.mark.parametrize("query", [training.csv_scoring_run])
+def test_valid_lines_are_scored_whatever_their_targets(found):
+    counts = {"s1/numbers.csv": 13, "s1/shapes.csv": 1, "s1/times.csv": 2, "s2/long.csv": 900}
+    assert found["file_name"].value_counts().to_dict() == counts and found["line_id"].is_unique
+    assert np.isfinite(found[list(PREDICTIONS)]).all(axis=None)
+
+
+@pytest.mark.parametrize("query", [training.configured_training_run])
+def test_configured_folds_overlap_and_share_the_score_of_their_predictions(found):
+    ids = tables.learnable_history()["obs_id"]
+    expected = {no: set(ids[start : start + 348]) for no, start in enumerate((307, 540, 772, 1_005, 1_237), 1)}
+    assert found.groupby("fold_no")["obs_id"].agg(set).to_dict() == {0: set(ids[2_550:]), **expected}
+    folds = [fold for _, fold in found.query("fold_no > 0").dropna().groupby("fold_no")]
+    scores = [1 - ((fold[y] - fold[f"pred_{y}"]) ** 2).mean() / fold[y].var(ddof=0) for fold in folds for y in TARGETS]
+    np.testing.assert_allclose(found["cv_score"], np.mean(scores))
+    assert found["gate_passed"].all()
+
+
+def test_configured_run_without_folds_has_no_rows(spark, empty_dir):
+    assert training.configured_training_run(spark, empty_dir).collect() == []
+
+
 @pytest.mark.parametrize("query", [training.boosting_early_stopping])
 def test_learning_curve_falls_to_its_marked_best(found):
     for _, curve in found.groupby("target_name"):
