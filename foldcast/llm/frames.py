@@ -10,6 +10,7 @@ from foldcast.session import materialize
 
 BROADCAST_BYTES = 32 << 20
 ROW_BYTES = 128
+SIEVE_WORDS = 1 << 20
 
 
 def unused_name() -> str:
@@ -28,8 +29,42 @@ def sized(lookup: DataFrame, extra_bytes: Column | int = 0) -> DataFrame:
     `extra_bytes` is the size of a row's arrays. In a shuffled join, adaptive execution splits the hot keys.
     """
     lookup = materialize(lookup)
-    size = lookup.agg(F.sum(F.lit(ROW_BYTES) + extra_bytes)).first()[0] or 0
-    return lookup.hint("broadcast" if size <= BROADCAST_BYTES else "merge")
+    return lookup.hint("broadcast" if _fits_broadcast(lookup, extra_bytes) else "merge")
+
+
+def join_sparse(
+    rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner", extra_bytes: Column | int = 0
+) -> DataFrame:
+    """Join wide rows, such as texts, to a lookup that has only some of their keys: 'inner', 'left_semi' or 'left'.
+
+    A lookup within the bound of `sized` is broadcast. Of a larger one, only a Bloom filter of `SIEVE_WORDS` 64-bit
+    words is, and just the rows that pass it are shuffled. With ten million keys, about 6% of other rows pass too;
+    with far more, all do. The result is the same in every case.
+    """
+    lookup = materialize(lookup)
+    if _fits_broadcast(lookup, extra_bytes):
+        return rows.join(F.broadcast(lookup), key, how)
+    sieve, passes = _bloom_filter(lookup, key)
+    joined = rows.join(sieve, passes, "left_semi").join(lookup.hint("merge"), key, how)
+    if how != "left":
+        return joined
+    return joined.unionByName(rows.join(sieve, passes, "left_anti"), allowMissingColumns=True)
+
+
+def _fits_broadcast(lookup: DataFrame, extra_bytes: Column | int) -> bool:
+    return (lookup.agg(F.sum(F.lit(ROW_BYTES) + extra_bytes)).first()[0] or 0) <= BROADCAST_BYTES
+
+
+def _bloom_filter(lookup: DataFrame, key: str) -> tuple[DataFrame, Column]:
+    """A table of words in one of which each key sets three bits, and the join condition of rows that find theirs."""
+    place, word = unused_name(), unused_name()
+    digest = F.xxhash64(F.col(key).try_cast(lookup.schema[key].dataType.simpleString()))
+    own_place = F.pmod(digest, F.lit(SIEVE_WORDS))
+    numbers = (F.shiftright(digest, shift).bitwiseAND(63).cast("int") for shift in (46, 52, 58))
+    first, second, third = (F.call_function("shiftleft", F.lit(1).cast("long"), number) for number in numbers)
+    own_bits = first.bitwiseOR(second).bitwiseOR(third)
+    words = materialize(lookup.groupBy(own_place.alias(place)).agg(F.bit_or(own_bits).alias(word)))
+    return F.broadcast(words), (F.col(place) == own_place) & (F.col(word).bitwiseAND(own_bits) == own_bits)
 
 
 def join_totals(rows: DataFrame, totals: DataFrame, key: str, how: str = "inner") -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foldcast.llm.arrays import among, changes, nested, offsets_of, ranges, slide
-from foldcast.llm.frames import document_key, join_totals, sized
+from foldcast.llm.frames import document_key, join_sparse, join_totals
 from foldcast.llm.texts import Words, with_results
 from foldcast.session import materialize
 
@@ -38,7 +38,7 @@ def suspect_excerpts(docs: DataFrame, width: int) -> DataFrame:
         F.expr("collect_set(anchor) FILTER (WHERE count = 2) AS paired"),
         F.expr("collect_set(anchor) FILTER (WHERE count > 2) AS crowded"),
     )
-    found = texts.join(sized(suspects, 8 * (F.size("paired") + F.size("crowded"))), "row")
+    found = join_sparse(texts, suspects, "row", extra_bytes=8 * (F.size("paired") + F.size("crowded")))
     schema = "excerpts array<struct<first_word: long, text: binary, crowded: array<long>>>"
     cut = with_results(found, partial(_excerpts, width), schema, "text", F.col("paired"), F.col("crowded"))
     return cut.select("document", F.inline("excerpts")).withColumn("digest", F.unhex(F.sha2("text", 256)))

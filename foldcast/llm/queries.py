@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldcast.llm import licenses, packing, piece_codec, pii, quality, simhash, substrings, token_counts, vantage_trees
-from foldcast.llm.frames import sized
+from foldcast.llm.frames import join_sparse
 from foldcast.llm.piece_model import PieceModel
 from foldcast.llm.pii_rules import BASE_KINDS
 from foldcast.llm.texts import WORD
@@ -32,7 +32,7 @@ def trusted_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that are labelled as good, and neither as bad nor as toxic. Null labels say nothing."""
     verdicts = labels.groupBy("doc_id").agg(F.min("quality").alias("quality"), F.max("toxic").alias("toxic"))
     good = verdicts.where("quality = 1 AND toxic IS DISTINCT FROM 1").select("doc_id")
-    return docs.join(sized(good), "doc_id", "left_semi")
+    return join_sparse(docs, good, "doc_id", "left_semi")
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:

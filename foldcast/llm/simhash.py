@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from foldcast.llm.arrays import bounded_slices, changes, ranges
 from foldcast.llm.components import connected_components, merge_roots
-from foldcast.llm.frames import document_key, join_totals, sized, unused_name
+from foldcast.llm.frames import document_key, join_sparse, join_totals, sized, unused_name
 from foldcast.llm.texts import with_results
 from foldcast.session import materialize, ship_package
 
@@ -61,8 +61,8 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
     grouped = materialize(_members(docs, shingle_words, max_distance).where("members > 1"))
     leaders = grouped.where("document.doc_id <=> component_id").groupBy("root").agg(F.min("document").alias("document"))
     verdicts = grouped.select("document", F.lit(False)).union(leaders.select("document", F.lit(True))).toDF(key, leads)
-    verdicts = sized(verdicts.groupBy(key).agg(F.max(leads).alias(leads)))
-    judged = docs.withColumn(key, document_key()).join(verdicts, key, "left")
+    verdicts = verdicts.groupBy(key).agg(F.max(leads).alias(leads))
+    judged = join_sparse(docs.withColumn(key, document_key()), verdicts, key, "left")
     return judged.where(F.isnull(leads)).union(judged.where(leads).dropDuplicates([key])).drop(key, leads)
 
 

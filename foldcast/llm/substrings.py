@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foldcast.llm.arrays import covered
-from foldcast.llm.frames import document_key, sized, unused_name
+from foldcast.llm.frames import document_key, join_sparse, sized, unused_name
 from foldcast.llm.passages import distinct_passages, routes_to_sources, suspect_excerpts
 from foldcast.llm.suffix_automaton import SuffixAutomaton
 from foldcast.llm.texts import with_results
@@ -47,7 +47,7 @@ def remove_repeats(
     key, spans, cut = unused_name(), unused_name(), unused_name()
     found = repeated_spans(docs, min_words, broadcast_passages)
     per_document = found.groupBy("document").agg(F.collect_set(F.struct("start", "end"))).toDF(key, spans)
-    marked = docs.withColumn(key, document_key()).join(sized(per_document, 32 * F.size(spans)), key, "left")
+    marked = join_sparse(docs.withColumn(key, document_key()), per_document, key, "left", 32 * F.size(spans))
     touched = F.when(F.col(spans).isNotNull(), F.col("text"))
     rewritten = with_results(marked, _cut_spans, f"{cut} binary, {count_as} long", touched, F.col(spans))
     return rewritten.withColumn("text", F.coalesce(F.col(cut).cast("string"), "text")).drop(key, spans, cut)

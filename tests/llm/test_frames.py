@@ -1,3 +1,7 @@
+from collections import Counter
+
+import pytest
+
 from foldcast.llm import frames
 
 SPLIT_EAGERLY = {
@@ -26,3 +30,22 @@ def test_a_lookup_is_broadcast_only_within_the_bound(spark):
     rows = spark.range(10)
     assert "BroadcastHashJoin" in plan_of(rows.join(frames.sized(rows), "id"))
     assert "SortMergeJoin" in plan_of(rows.join(frames.sized(rows, frames.BROADCAST_BYTES // 10), "id"))
+
+
+@pytest.mark.parametrize("how", ["inner", "left_semi", "left"])
+@pytest.mark.parametrize("words", [1, 16])
+def test_a_sieved_join_equals_a_plain_one_however_full_the_sieve(spark, monkeypatch, how, words):
+    monkeypatch.setattr(frames, "BROADCAST_BYTES", -1)
+    monkeypatch.setattr(frames, "SIEVE_WORDS", words)
+    rows = spark.range(900).selectExpr("id AS `odd.name`", "int(nullif(id % 600, 7)) AS key")
+    lookup = spark.range(0, 600, 3).selectExpr("IF(id = 0, 1e12, id)::bigint AS key", "-id AS value")
+    assert Counter(frames.join_sparse(rows, lookup, "key", how).collect()) == Counter(
+        rows.join(lookup, "key", how).collect()
+    )
+
+
+def test_at_ten_keys_a_word_the_sieve_stops_most_strangers(spark, monkeypatch):
+    monkeypatch.setattr(frames, "SIEVE_WORDS", 1_024)
+    sieve, passes = frames._bloom_filter(spark.range(10_000), "id")
+    assert spark.range(10_000).join(sieve, passes, "left_semi").count() == 10_000
+    assert spark.range(10_000, 20_000).join(sieve, passes, "left_semi").count() < 700
