@@ -49,6 +49,10 @@ def test_tails_take_one_scan_and_are_cut_in_lanes_before_a_series_is_gathered(sp
     assert re.search(rf"{by_series}.*_place#\d+ <= {period}.*{by_lane}", plan, re.DOTALL)
 
 
+def test_a_backtest_shuffles_the_log_and_the_truth_once_each(spark, data_dir):
+    assert plan_of(blends.cumulative_return_curves(spark, data_dir)).count("Exchange hashpartitioning(obs_id") == 2
+
+
 def test_features_are_assembled_without_python(spark, learnable_dir):
     assert not re.search("Python|Arrow|from_json", plan_of(features.feature_matrix_fit(spark, learnable_dir)))
 

@@ -7,7 +7,7 @@ import pytest
 
 from foldcast import schema
 from foldcast.models.ensemble import Score, best
-from foldcast.operators import forecast_log, rolling, scoring
+from foldcast.operators import backtest, forecast_log, rolling, scoring
 from foldcast.operators.gates import quality_gates
 from foldcast.operators.splits import check_folds, split_rows
 from foldcast.session import local_table, materialize
@@ -76,6 +76,22 @@ def test_a_later_fold_beats_a_later_write_and_unusable_forecasts_replace_nothing
     assert current.forecast_id == 2
 
 
+def test_returns_add_up_over_days_and_only_positive_predictions_and_weights_trade(spark):
+    panel = local_table(
+        spark,
+        [
+            (3, 2.0, 1.5, 9.0, [-1.0, 0.1, 5.0], [0.0] * 3),
+            (3, None, 7.0, 9.0, [1.0, 1.0, 1.0], [0.0] * 3),
+            (4, -1.0, 7.0, 9.0, [1.0, 1.0, 1.0], [0.0] * 3),
+            (8, 0.5, -4.0, 9.0, [1.0, 0.0, -1.0], [0.0] * 3),
+        ],
+        "day_no int, trade_weight double, y1 double, y2 double, preds_y1 array<double>, preds_y2 array<double>",
+    )
+    curves = sorted(backtest.return_curves(panel).collect())
+    assert curves[:3] == [("y1", 3, 2, 3, 0, 3, 0), ("y1", 4, 1, 0, 0, 3, 0), ("y1", 8, 1, 0, -2, 3, -2)]
+    assert curves[-1] == ("y2", 8, 1, 0, 0, 0, 0)
+
+
 def test_r2_compares_errors_with_the_spread_and_can_be_negative(spark):
     rows = [(0.0, 4.0, 2.0, 4.0), (2.0, 4.0, 4.0, 4.0)]
     found = scoring.score(local_table(spark, rows, "y1 double, y2 double, pred_y1 double, pred_y2 double")).first()
