@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foldcast.llm.arrays import among, bounded_slices, changes, covered, mix
+from foldcast.llm.copies import distinct_texts
 from foldcast.llm.texts import CHUNK_BYTES, Words, prepare_session, with_results
 
 SYMBOLS = b"#*$%&|<>"
@@ -45,6 +46,14 @@ class RatioModel:
     order: int
 
 
+def fit_quality_model(trusted: DataFrame, raw: DataFrame) -> RatioModel:
+    """The ratio model of corpora that may hold copies: in both, a group of exact and near copies counts once.
+
+    Otherwise the n-grams of a clean text would be common in the raw corpus only, like junk, once it is copied often.
+    """
+    return fit_ratio_model(distinct_texts(trusted), distinct_texts(raw))
+
+
 def fit_ratio_model(
     trusted: DataFrame, raw: DataFrame, bucket_bits: int = 20, order: int = 2, smoothing: float = 4.0
 ) -> RatioModel:

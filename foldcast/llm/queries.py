@@ -57,7 +57,7 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality counts and verdict, with the documents labelled as good for the trusted corpus."""
     docs = _texts(spark, data_dir)
-    model = quality.fit_ratio_model(trusted_documents(docs, read(spark, data_dir, "labels")), docs)
+    model = quality.fit_quality_model(trusted_documents(docs, read(spark, data_dir, "labels")), docs)
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     return quality.judge_quality(docs, model).select("doc_id", *counts, "base_failed", "kept", "log_ratio")
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from foldcast.llm import queries
+from foldcast.session import materialize
 from tests.llm.corpus import clashes_intact, documents, odd_rows, prose, with_clashes
 from tests.llm.test_packing import assert_gapless
 from tests.llm.test_tokenizers import library_ids
@@ -52,6 +53,22 @@ def test_all_that_is_left_is_packed(stages):
     assert sum(len(row.ids) for row in stages[4]) == 4 * sum(len(library_ids(row.text)) + 1 for row in stages[3])
 
 
+@pytest.mark.parametrize("copies", [20, 2000])
+def test_a_clean_text_with_unlabelled_copies_passes_and_is_left_once(spark, data_dir, copies):
+    docs, labels = (queries.read(spark, data_dir, table) for table in ("documents", "labels"))
+    docs = docs.select("doc_id", "text")
+    clean = queries.trusted_documents(docs, labels).where("length(text) BETWEEN 1500 AND 3000")
+    exact, near = (row.text for row in clean.orderBy("doc_id").take(2))
+    words = near.split(" ")
+    places = [number % len(words) for number in range(copies)]
+    edited = [" ".join([*words[:at], f"edit{number}", *words[at + 1 :]]) for number, at in enumerate(places)]
+    added = documents(spark, enumerate([exact] * copies + edited, -2 * copies))
+    passed = materialize(corpus_pipeline.filter_quality(spark, docs.union(added), data_dir))
+    assert passed.where("doc_id < 0").count() == 2 * copies
+    assert {exact, near} <= {row.text for row in passed.where("doc_id >= 0").collect()}
+    assert corpus_pipeline.drop_near_duplicates(spark, passed, data_dir).where(F.col("text") == exact).count() == 1
+
+
 def test_empty_tables(spark, data_dir, tmp_path):
     for table in ("documents", "labels"):
         queries.read(spark, data_dir, table).where("false").write.parquet(f"{tmp_path}/{table}.parquet")

@@ -45,6 +45,15 @@ def test_scores_match_unhashed_multinomials(spark):
     assert found == pytest.approx([np.mean([ratios[gram] for gram in ngrams(text)]) for text in raw])
 
 
+def test_copies_count_once_in_both_corpora(spark):
+    texts = [*(" ".join(prose(seed, 100)) for seed in range(4)), "one", "two words", "", None]
+    once = documents(spark, enumerate(texts))
+    spaced = [(0, texts[0] + " " * number) for number in range(30)]
+    copied = documents(spark, [*enumerate(texts), *spaced, *[(1, texts[1]), (3, texts[3]), (4, "one")] * 30])
+    expected = quality.fit_ratio_model(once.where("doc_id < 2"), once)
+    assert np.array_equal(quality.fit_quality_model(copied.where("doc_id < 2"), copied).log_ratios, expected.log_ratios)
+
+
 def test_held_out_documents_are_told_apart(spark, data_dir):
     docs, labels = (queries.read(spark, Path(data_dir).with_name("sf0.1"), table) for table in ("documents", "labels"))
     model = quality.fit_ratio_model(queries.trusted_documents(docs, labels.where("doc_id % 2 = 0")), docs)
