@@ -3,11 +3,15 @@
 Words and word pairs are hashed into buckets. A trusted and a raw corpus each give a multinomial over the buckets,
 as in Xie et al. (2023), and a document's score is the mean log ratio of the two over its n-grams. Text like the
 trusted corpus scores about 0 or more; text that is common in the raw corpus only scores well below.
+
+A small corpus says little about most n-grams, so smoothing them towards a ratio of 1 would shrink all scores to 0.
+They back off to the ratio of their words' shapes instead, such as ``w,`` or ``w###``. Shapes are so few that a handful
+of documents measures them, and so one threshold serves small and large corpora.
 """
 
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import partial
 
 import numpy as np
@@ -26,6 +30,8 @@ SYMBOLS = b"#*$%&|<>"
 NOT_WORD_CHARACTERS = b" \t\n\v\f\r" + bytes(range(0x80, 0xC0))
 REPEAT_WORDS = 5
 STRIPE_BUCKETS = 1024
+SHAPE_BUCKETS = 1 << 16
+LETTERS_AND_DIGITS = r"[\pL\pM\pN]+"
 MEASURES = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, log_ratio double"
 
 
@@ -40,10 +46,16 @@ class QualityRules:
 
 @dataclass(frozen=True)
 class RatioModel:
-    """Per bucket, the log of its trusted probability over its raw one, for n-grams of up to `order` words."""
+    """Per bucket, the log of its trusted probability over its raw one, for n-grams of up to `order` words.
+
+    `backoff` is the share of each bucket's raw mass that is only smoothing. With this weight, an n-gram also gets the
+    mean of its words' `shape_log_ratios`. Without it, shapes play no part.
+    """
 
     log_ratios: np.ndarray
     order: int
+    backoff: np.ndarray | float = 0.0
+    shape_log_ratios: np.ndarray = field(default_factory=partial(np.zeros, SHAPE_BUCKETS))
 
 
 def fit_quality_model(trusted: DataFrame, raw: DataFrame) -> RatioModel:
@@ -60,14 +72,15 @@ def fit_ratio_model(
     """Count the n-grams of every ``text`` of both corpora, repeated rows included, into 2^`bucket_bits` buckets.
 
     The counts of the larger corpus are scaled down to the size of the other before both get `smoothing` added, so
-    that a rare n-gram says little either way. If either corpus has no words, every ratio is 1.
+    that a rare n-gram is judged by its shape. If either corpus has no words, every ratio is 1.
     """
     if order < 1 or smoothing <= 0:
         raise ValueError("order and smoothing must be positive.")
-    counts = [_bucket_counts(corpus, 1 << bucket_bits, order) for corpus in (trusted, raw)]
-    size = min(found.sum() for found in counts)
-    trusted_mass, raw_mass = (found * (size / max(found.sum(), 1)) + smoothing for found in counts)
-    return RatioModel(np.log(trusted_mass / raw_mass), order)
+    buckets = 1 << bucket_bits
+    counts = np.stack([_bucket_counts(corpus, buckets, order) for corpus in (trusted, raw)])
+    trusted_mass, raw_mass = _masses(counts[:, :buckets], smoothing)
+    trusted_shapes, raw_shapes = _masses(counts[:, buckets:], smoothing)
+    return RatioModel(np.log(trusted_mass / raw_mass), order, smoothing / raw_mass, np.log(trusted_shapes / raw_shapes))
 
 
 def judge_quality(docs: DataFrame, model: RatioModel, rules: QualityRules = QualityRules()) -> DataFrame:
@@ -97,26 +110,41 @@ def _ngrams(words: Words, buckets: int, order: int) -> Iterator[tuple[np.ndarray
         yield starts, words.window_hashes(width)[starts].view(np.int64) & (buckets - 1)
 
 
+def _shapes(words: Words) -> np.ndarray:
+    """For each word, the bucket of its shape: the word with every run of letters and digits replaced by ``w``."""
+    coded = words.values.dictionary_encode()
+    shapes = pc.replace_substring_regex(coded.dictionary.view(pa.string()), LETTERS_AND_DIGITS, "w")
+    return Words(shapes.view(pa.binary())).hashes.view(np.int64)[coded.indices.to_numpy()] & (SHAPE_BUCKETS - 1)
+
+
+def _masses(counts: np.ndarray, smoothing: float) -> np.ndarray:
+    """Each corpus's row of counts, scaled to the smallest total and smoothed."""
+    totals = counts.sum(axis=1, keepdims=True)
+    return counts * (totals.min() / np.maximum(totals, 1)) + smoothing
+
+
 def _bucket_counts(corpus: DataFrame, buckets: int, order: int) -> np.ndarray:
-    """Each task counts into one array, and stripes of these arrays are added up across the cluster."""
+    """The counts of n-grams, then of shapes. Each task fills one array, whose stripes are added across the cluster."""
     prepare_session(corpus.sparkSession)
     schema = "first long, counts binary"
     texts = corpus.select(F.col("text").cast("binary")).dropna()
     stripes = texts.mapInArrow(partial(_count_stripes, buckets, order), schema)
-    counts = np.zeros(buckets, np.int64)
+    counts = np.zeros(buckets + SHAPE_BUCKETS, np.int64)
     for first, stripe in stripes.repartition("first").mapInArrow(_add_stripes, schema).collect():
         counts[first : first + STRIPE_BUCKETS] = np.frombuffer(stripe, np.int64)
     return counts
 
 
 def _count_stripes(buckets: int, order: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros(buckets, np.int64)
+    counts = np.zeros(buckets + SHAPE_BUCKETS, np.int64)
     for batch in batches:
         texts = batch.column(0).cast(pa.binary())
         for part in bounded_slices(pc.binary_length(texts).to_numpy(), CHUNK_BYTES):
-            for _, found in _ngrams(Words(texts[part]), buckets, order):
+            words = Words(texts[part])
+            np.add.at(counts, buckets + _shapes(words), 1)
+            for _, found in _ngrams(words, buckets, order):
                 np.add.at(counts, found, 1)
-    yield _as_batch({first: counts[first : first + STRIPE_BUCKETS] for first in range(0, buckets, STRIPE_BUCKETS)})
+    yield _as_batch({first: counts[first : first + STRIPE_BUCKETS] for first in range(0, len(counts), STRIPE_BUCKETS)})
 
 
 def _add_stripes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -162,8 +190,10 @@ def _repeated_words(words: Words) -> np.ndarray:
 def _mean_log_ratios(words: Words, model: RatioModel) -> np.ndarray:
     """Each text's terms are added in their own order, so its score does not depend on the texts around it."""
     totals, sizes = np.zeros((2, len(words.counts)))
-    for starts, found in _ngrams(words, len(model.log_ratios), model.order):
+    by_shape, backoff = model.shape_log_ratios[_shapes(words)], np.broadcast_to(model.backoff, len(model.log_ratios))
+    for width, (starts, found) in enumerate(_ngrams(words, len(model.log_ratios), model.order), 1):
         owners = words.text_no[starts]
-        totals += np.bincount(owners, model.log_ratios[found], len(totals))
+        shaped = sum(by_shape[starts + skip] for skip in range(width)) / width
+        totals += np.bincount(owners, model.log_ratios[found] + backoff[found] * shaped, len(totals))
         sizes += np.bincount(owners, minlength=len(sizes))
     return totals / np.maximum(sizes, 1)

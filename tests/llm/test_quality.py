@@ -63,6 +63,17 @@ def test_held_out_documents_are_told_apart(spark, data_dir):
     assert shares[1] >= 0.98 and shares[0] <= 0.1
 
 
+@pytest.mark.parametrize(("size", "stride"), [("sf0.001", 1), ("sf0.01", 1), ("sf0.1", 1), ("sf0.1", 10)])
+def test_one_threshold_serves_small_and_large_trusted_sets(spark, data_dir, size, stride):
+    docs, labels = (queries.read(spark, Path(data_dir).with_name(size), table) for table in ("documents", "labels"))
+    model = quality.fit_quality_model(queries.trusted_documents(docs, labels.where(f"doc_id % {stride} = 0")), docs)
+    judged = quality.judge_quality(docs, model).where("NOT base_failed").join(labels, "doc_id", "left")
+    spam = "contains(text, '### ') AND contains(text, '$$$ ')"
+    shares = (f"avg(int(kept)) FILTER (WHERE {kind})" for kind in ("quality = 1", "quality = 0", spam))
+    clean_kept, junk_kept, spam_kept = judged.selectExpr(*shares).first()
+    assert clean_kept >= 0.99 and junk_kept <= 0.03 and spam_kept <= 0.01
+
+
 def test_filtering_keeps_rows_and_columns_as_they_are(spark):
     good = (None, " ".join(prose(1, 10)))
     docs = with_clashes(documents(spark, [*odd_rows(), good, good]))
