@@ -1,16 +1,16 @@
 """Finds licence texts and notices in documents by the Dice coefficient of their word bigrams with templates.
 
-A notice is usually a small part of a document, so every run of consecutive lines and sentences is a candidate. With
+A notice is usually a small part of a document or even of a sentence, so every run of words is a candidate. With
 a and b bigrams on the two sides, Dice cannot exceed 2 min(a, b) / (a + b). That bounds the sizes of the templates
 worth comparing with a run, how far a run is extended, and how many bigrams a text must share with a template at all.
 """
 
 import re
 import string
-from bisect import bisect_left, bisect_right
+from bisect import bisect_left
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
-from itertools import accumulate, chain, pairwise
+from itertools import chain, pairwise, starmap
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -26,7 +26,6 @@ FOLDING = bytes.maketrans(
 )
 # In UTF-8: the Latin-1 signs from the no-break space on, and the general punctuation with its quotes and dashes.
 WIDE_PUNCTUATION = re.compile(rb"\xc2[\xa0-\xbf]|\xe2\x80[\x80-\xbf]")
-SENTENCE_END = re.compile(rb"[\r\n]|[.!?;:|]\s")
 ROUNDING = 1e-9
 
 
@@ -81,16 +80,13 @@ class LicenseScanner:
         possible = self._possible_templates(words)
         if not possible:
             return []
-        borders = sorted({0, *accumulate(len(normalised_words(part)) for part in SENTENCE_END.split(text))})
-        # A bigram that no possible template has only adds to a run's size.
-        useful = {
-            bigram: holders
-            for bigram in self._postings.keys() & pairwise(words)
-            if (holders := [pair for pair in self._postings[bigram].items() if pair[0] in possible])
-        }
-        hits = [(at, bigram) for at, bigram in enumerate(pairwise(words)) if bigram in useful]
+        hits = defaultdict(list)
+        for at, bigram in enumerate(pairwise(words)):
+            if bigram in self._postings:
+                for template in self._postings[bigram].keys() & possible:
+                    hits[template].append((at, bigram))
         taken, matches = bytearray(len(words)), []
-        for _, _, match in sorted(self._compare_runs(borders, hits, useful, sorted(possible))):
+        for _, _, match in sorted(chain.from_iterable(starmap(self._compare_runs, hits.items()))):
             if taken.find(1, match.start, match.end) < 0:
                 taken[match.start : match.end] = b"\x01" * (match.end - match.start)
                 matches.append(match)
@@ -105,24 +101,21 @@ class LicenseScanner:
             reachable[template] += times
         return {template for template, most in reachable.items() if most >= self._size_ratio * self._sizes[template]}
 
-    def _compare_runs(
-        self, borders: list[int], hits: list[tuple], useful: dict, possible: list[int]
-    ) -> Iterator[tuple[int, int, Match]]:
-        """Every run between two borders that matches a template, after the keys that rank it."""
-        sizes = [self._sizes[template] for template in possible]
-        for first, start in enumerate(borders):
-            seen, shared = Counter(), Counter()
-            hit = bisect_left(hits, (start,))
-            for end in borders[first + 1 : bisect_right(borders, start + 1 + sizes[-1] / self._size_ratio)]:
-                while hit < len(hits) and hits[hit][0] < end - 1:
-                    bigram = hits[hit][1]
-                    seen[bigram] += 1
-                    shared.update(template for template, times in useful[bigram] if seen[bigram] <= times)
-                    hit += 1
-                size = end - start - 1
-                alike = slice(bisect_left(sizes, size * self._size_ratio), bisect_right(sizes, size / self._size_ratio))
-                for template in possible[alike]:
-                    total = size + self._sizes[template]
-                    if (dice := 2 * shared[template] / total) >= self._min_dice:
-                        differing = total - 2 * shared[template]
-                        yield differing - shared[template], start, Match(self._names[template], dice, start, end)
+    def _compare_runs(self, template: int, hits: list[tuple]) -> Iterator[tuple[int, int, Match]]:
+        """Every run from one of the template's bigrams to another that matches it, after the keys that rank it.
+
+        Any other run is outranked by a part of itself, so it could never stand.
+        """
+        size = self._sizes[template]
+        for first, (start, _) in enumerate(hits):
+            beyond = bisect_left(hits, (start + size / self._size_ratio,))
+            if beyond - first < size * self._size_ratio:
+                continue
+            seen, shared = Counter(), 0
+            for at, bigram in hits[first:beyond]:
+                seen[bigram] += 1
+                shared += seen[bigram] <= self._postings[bigram][template]
+                total = at - start + 1 + size
+                if (dice := 2 * shared / total) >= self._min_dice:
+                    differing = total - 2 * shared
+                    yield differing - shared, start, Match(self._names[template], dice, start, at + 2)

@@ -1,6 +1,6 @@
 import textwrap
 from collections import Counter
-from itertools import accumulate, combinations, pairwise
+from itertools import combinations, pairwise
 
 import pyarrow.parquet as pq
 import pytest
@@ -16,7 +16,7 @@ WORDS = st.lists(st.sampled_from("abc"), min_size=2, max_size=7)
 
 def brute_force(lines: list[list[str]], templates: list[list[str]], min_dice: float) -> list[tuple]:
     words, ranked, matches = sum(lines, []), [], []
-    for start, end in combinations([0, *accumulate(map(len, lines))], 2):
+    for start, end in combinations(range(len(words) + 1), 2):
         for number, template in enumerate(templates):
             own, other = Counter(pairwise(words[start:end])), Counter(pairwise(template))
             shared, total = (own & other).total(), own.total() + other.total()
@@ -44,6 +44,14 @@ def test_every_template_is_recognised_when_rewrapped_as_a_comment():
         assert [match[:2] for match in scanner.scan(text.encode())] == [(name, 1.0)]
 
 
+def test_notices_are_found_inside_longer_sentences():
+    scanner = LicenseScanner(license_texts.TEMPLATES, 0.9)
+    # These notices are made up for the test.
+    assert scanner.scan(b"This file is licensed under the MIT License.") == [("MIT", 1.0, 3, 8)]
+    assert scanner.scan(b"Released under the MIT License by its authors.") == [("MIT", 1.0, 0, 5)]
+    assert scanner.scan(b"Copyright 2020 Acme, all rights reserved.") == [("All-Rights-Reserved", 1.0, 3, 6)]
+
+
 def test_odd_long_and_edited_texts(spark):
     edited = license_texts.MIT.replace("AUTHORS", "MAKERS")
     long_text = f"{' '.join(prose(1, 50_000))}\nAll rights reserved. {edited}\n{' '.join(prose(2, 50_000))}"
