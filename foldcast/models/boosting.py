@@ -1,27 +1,42 @@
-"""Gradient-boosted trees for squared error, grown by Spark ML's ``GBTRegressor``.
+"""Gradient-boosted trees for squared error, from histograms that Spark adds up over all rows.
 
-Each tree is fitted to the residuals of all earlier ones and may split at every bin edge. The first tree counts in
-full and takes the place of a starting constant. All folds and targets are trained at the same time.
+A booster starts from the mean and fits each tree to the residuals of all earlier ones, shrunk by one rate. Every
+level of a tree takes a pass over the rows, and all folds, targets and settings that are fitted together share their
+passes. Each moves at its own pace and leaves when it is done, so a run takes as many passes as its longest booster.
+
+If no fold has more than one shard of `SHARD_ROWS` on either side, there is nothing to add up between tasks. The same
+passes then run within one Spark job instead of one each, and give the same trees.
+
+Spark ML's ``GBTRegressor`` would scan the rows for each booster on its own. It also counts its first tree in full and
+cannot wait out several trees without gain.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Hashable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
-from math import sqrt
+from itertools import count, starmap
+from math import inf, sqrt
+from operator import attrgetter
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.ml import PipelineModel, Transformer
-from pyspark.ml.regression import GBTRegressionModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import RDD
+from pyspark.sql import SparkSession
 
-from foldcast.models.spark_ml import PipelineLearner, fit_regressor, labelled_vectors
+from foldcast.models.binning import MAX_BINS, Grid, quantile_edges
+from foldcast.models.learner import ArrayLearner, Assignment, ShardCache, training_blocks
+from foldcast.models.passes import HeldShards, target_moments
+from foldcast.models.trees import Request, Sample, Sapling, Shard, SplitRules, Start, Tree, answer, catch_up, to_shards
 from foldcast.operators.feature_matrix import Matrix
 from foldcast.schema import TARGETS
-from foldcast.session import in_parallel
 from foldcast.sources.files import read_json, write_json
 
+SHARD_ROWS = 32_768
+# Bounds the histograms of a level: 57 MB for a booster with 109 features of 32 bins, against 0.9 MB at depth 6.
+MAX_DEPTH = 12
+# Tasks apply the newest trees on the fly. After so many passes, the residuals are updated and checkpointed.
+CHECKPOINT_PASSES = 60
+
 
 class Errors(NamedTuple):
     """Root mean squared errors of a model's first trees; None without validation rows."""
@@ -33,16 +48,23 @@ class Errors(NamedTuple):
 
 
 class Booster(NamedTuple):
-    """One target's model of `size` trees.
+    """One target's model. `trace` has the errors after each tree that was tried, also beyond the best one.
 
-    `trace` has the errors after each tree that was tried, also beyond the best one, and `variance` is the training
-    rows' mean squared error before the first.
+    `gains` tells, per feature, what its splits took off the squared error of the rows that their trees saw.
     """
 
-    model: Transformer
-    size: int = 0
-    variance: float = 0.0
-    trace: Sequence[Errors] = ()
+    mean: float
+    trees: Sequence[Tree]
+    gains: Sequence[float]
+    trace: Sequence[Errors]
+
+    @property
+    def size(self) -> int:
+        return len(self.trees)
+
+    def predict(self, values: np.ndarray) -> np.ndarray:
+        rows = np.arange(values.shape[1])
+        return sum((tree.predict(values, rows) for tree in self.trees), np.full(len(rows), self.mean))
 
 
 @dataclass(frozen=True)
@@ -50,32 +72,22 @@ class BoostedModel:
     features: Sequence[str]
     boosters: Mapping[str, Booster]
 
-    @property
-    def pipeline(self) -> PipelineModel:
-        return PipelineModel([booster.model for booster in self.boosters.values()])
-
-    def transform(self, rows: DataFrame) -> DataFrame:
-        return self.pipeline.transform(rows)
+    def predict(self, values: np.ndarray) -> np.ndarray:
+        values = np.ascontiguousarray(values)
+        return np.array([booster.predict(values) for booster in self.boosters.values()])
 
     def importance(self, target: str) -> dict[str, float]:
-        """How much each feature's splits lowered the training rows' squared error.
-
-        What a tree took off that error is divided among its splits by their gains.
-        """
-        model, size, variance, trace = self.boosters[target]
-        losses = [variance, *(step.train_rmse**2 for step in trace)]
-        gains = np.zeros(len(self.features))
-        for tree, (before, after) in zip(model.trees if size else (), pairwise(losses)):
-            gains += max(before - after, 0) * trace[0].train_rows * tree.featureImportances.toArray()
-        return dict(zip(self.features, gains.tolist()))
+        """How much each feature's splits lowered the squared error in training."""
+        return dict(zip(self.features, self.boosters[target].gains))
 
 
 @dataclass(frozen=True)
-class BoostedTrees(PipelineLearner):
-    """One booster per target. Each feature is cut into `bins` bins at its quantiles.
+class BoostedTrees(ArrayLearner):
+    """One booster per target. Each feature is cut into `bins` bins at its quantiles, and every edge is tried.
 
-    With `patience`, the model ends at its best tree once that many in a row have not lowered the validation error.
-    Spark ML can only stop at the first such tree, so it grows all `trees` and the rule is applied to their errors.
+    A tree sees its own `row_share` of the rows and `feature_share` of the features. `l1` and `l2` penalise its leaf
+    values. With `patience` and validation rows, growing stops once that many trees in a row have not lowered the
+    validation error, and the model ends at its best tree. A fold without training rows predicts 0.
     """
 
     trees: int = 300
@@ -86,86 +98,158 @@ class BoostedTrees(PipelineLearner):
     min_leaf_rows: int = 20
     bins: int = 32
     patience: int | None = None
+    l1: float = 0.0
+    l2: float = 0.0
     seed: int = 42
 
     def __post_init__(self):
-        shares_fit = all(0 < share <= 1 for share in (self.learning_rate, self.row_share, self.feature_share))
-        if not shares_fit or min(self.trees, self.max_depth, self.min_leaf_rows, self.bins - 1) < 1:
-            raise ValueError("Rate and shares must lie in (0, 1]; it takes a tree, a level, a leaf row and two bins.")
+        if not all(0 < share <= 1 for share in (self.learning_rate, self.row_share, self.feature_share)):
+            raise ValueError("The rate and the shares must lie in (0, 1].")
+        if min(self.trees, self.min_leaf_rows) < 1 or min(self.l1, self.l2, self.patience or 0, self.seed) < 0:
+            raise ValueError("It takes a tree and a row per leaf; penalties, patience and seed must not be negative.")
+        if not (1 <= self.max_depth <= MAX_DEPTH and 2 <= self.bins <= MAX_BINS):
+            raise ValueError(f"A tree has 1 to {MAX_DEPTH} levels, and a feature 2 to {MAX_BINS} bins.")
 
     def fit(self, matrix: Matrix) -> dict[int, BoostedModel]:
-        training = labelled_vectors(matrix, "train")
-        validation = labelled_vectors(matrix, "val") if self.patience else {}
-        steps = {
-            (no, y): partial(self._boost, training.get(no), validation.get(no), y)
-            for no in matrix.folds
-            for y in TARGETS
-        }
-        fitted = in_parallel(matrix.rows.sparkSession, steps)
-        return {no: BoostedModel(list(matrix.names), {y: fitted[no, y] for y in TARGETS}) for no in matrix.folds}
+        return self.fit_together(matrix, {self: Assignment(self, matrix.folds)})[self]
+
+    @classmethod
+    def fit_together(cls, matrix: Matrix, assignments: Mapping[Hashable, Assignment]) -> dict[Hashable, dict]:
+        """Grow all their boosters in shared passes. Each comes out as it would alone."""
+        boosters = _boost(matrix.only({no for _, folds in assignments.values() for no in folds}), assignments)
+        untrained = Booster(0.0, [], [0.0] * len(matrix.names), [])
+
+        def model(name: Hashable, fold_no: int) -> BoostedModel:
+            return BoostedModel(list(matrix.names), {y: boosters.get((name, fold_no, y), untrained) for y in TARGETS})
+
+        return {name: {no: model(name, no) for no in folds} for name, (_, folds) in assignments.items()}
 
     def save(self, spark: SparkSession, model: BoostedModel, folder: str) -> None:
-        super().save(spark, model.pipeline, f"{folder}/trees")
-        for target, (_, size, variance, trace) in model.boosters.items():
-            record = {"features": model.features, "size": size, "variance": variance, "trace": trace}
+        for target, booster in model.boosters.items():
+            trees = [{name: part.tolist() for name, part in tree._asdict().items()} for tree in booster.trees]
+            record = {"features": model.features, **booster._replace(trees=trees)._asdict()}
             write_json(spark, f"{folder}/{target}.json", record, None)
 
     def load(self, spark: SparkSession, folder: str) -> BoostedModel:
-        records = [read_json(spark, f"{folder}/{target}.json") for target in TARGETS]
-        boosters = {
-            target: Booster(model, record["size"], record["variance"], [Errors(*step) for step in record["trace"]])
-            for target, record, model in zip(TARGETS, records, super().load(spark, f"{folder}/trees").stages)
-        }
-        return BoostedModel(records[0]["features"], boosters)
-
-    def _boost(self, training: DataFrame | None, validation: DataFrame | None, target: str) -> Booster:
-        parameters = {
-            "maxIter": self.trees,
-            "maxDepth": self.max_depth,
-            # Spark ML fits its trees to twice the residuals.
-            "stepSize": self.learning_rate / 2,
-            "subsamplingRate": self.row_share,
-            "featureSubsetStrategy": str(float(self.feature_share)),
-            "minInstancesPerNode": self.min_leaf_rows,
-            "maxBins": self.bins,
-            "seed": self.seed,
-        }
-        model = fit_regressor("GBTRegressor", parameters, training, target)
-        if training is None:
-            return Booster(model)
-        train_rows, variance = training.selectExpr("count(*)", f"var_pop({target})").first()
-        size, val_rows, val_errors = self.trees, 0, [None] * self.trees
-        if validation is not None:
-            val_rows, val_errors = validation.count(), _until_stalled(_errors(model, validation), self.patience)
-            size = 1 + val_errors.index(min(val_errors))
-        trace = [Errors(train_rows, own, val_rows, held) for own, held in zip(_errors(model, training), val_errors)]
-        return Booster(_first_trees(training.sparkSession, model, size), size, variance, trace)
+        records = {target: read_json(spark, f"{folder}/{target}.json") for target in TARGETS}
+        return BoostedModel(records[TARGETS[0]]["features"], {y: _from_record(record) for y, record in records.items()})
 
 
 DEEP_TREES = BoostedTrees(300, 6, 0.03, row_share=0.7, feature_share=0.7, min_leaf_rows=50, patience=10)
 SHALLOW_TREES = BoostedTrees(250, 5, 0.05, row_share=0.8, feature_share=0.8, min_leaf_rows=5)
 
 
-def _errors(model: GBTRegressionModel, rows: DataFrame) -> list[float]:
-    return [sqrt(loss) for loss in model.evaluateEachIteration(rows, "squared")]
+def _from_record(record: Mapping) -> Booster:
+    trees = [Tree(np.int32(t["features"]), np.float32(t["cuts"]), np.float64(t["leaves"])) for t in record["trees"]]
+    return Booster(record["mean"], trees, record["gains"], [Errors(*step) for step in record["trace"]])
+
+
+class _Growth:
+    """One booster between passes. The pass that counts for a tree's root also measures the tree before it."""
+
+    def __init__(self, settings: BoostedTrees, start: Start, width: int):
+        self.settings, self.start, self._width = settings, start, width
+        self._trees: list[Tree] = []
+        self._gains: list[np.ndarray] = []
+        self._trace: list[Errors] = []
+        self._cached, self._best_size, self._best_error = 0, 0, inf
+        self._sapling = self._plant()
+
+    def _plant(self) -> Sapling | None:
+        settings = self.settings
+        if len(self._trees) == settings.trees:
+            return None
+        sample = Sample.draw([settings.seed, len(self._trees)], self._width, settings.feature_share, settings.row_share)
+        rules = SplitRules(settings.max_depth, settings.min_leaf_rows, settings.l1, settings.l2)
+        return Sapling(rules, sample, self._width)
+
+    def request(self) -> Request:
+        request = Request(self.start.grid, self._trees[self._cached :], len(self._trace) < len(self._trees))
+        if not self._sapling:
+            return request
+        return request._replace(sample=self._sapling.sample, router=self._sapling.router())
+
+    def hand_over(self) -> Request:
+        """The recent trees, which the shards' residuals include from now on."""
+        recent, self._cached = self._trees[self._cached :], len(self._trees)
+        return Request(self.start.grid, recent)
+
+    def advance(self, train: np.ndarray | None, val: np.ndarray | None, histograms: np.ndarray | None) -> bool:
+        """Take in the sums that answer `request`, and tell whether the booster needs another pass."""
+        if train is not None:
+            self._note_errors(Errors(*_rows_and_rmse(train), *_rows_and_rmse(val)))
+        if not self._sapling or len(self._trace) - self._best_size >= (self.settings.patience or inf):
+            return False
+        self._sapling.add_level(histograms)
+        if self._sapling.grown:
+            tree, rate = self._sapling.tree, self.settings.learning_rate
+            self._trees.append(tree._replace(leaves=rate * tree.leaves))
+            self._gains.append(rate * (2 - rate) * self._sapling.gains)
+            self._sapling = self._plant()
+        return True
+
+    def _note_errors(self, errors: Errors) -> None:
+        self._trace.append(errors)
+        if errors.val_rmse is None or errors.val_rmse < self._best_error:
+            self._best_size, self._best_error = len(self._trace), errors.val_rmse
+
+    def booster(self, edges: Mapping[Grid, np.ndarray]) -> Booster:
+        trees = [tree.on_values(edges[self.start.grid]) for tree in self._trees[: self._best_size]]
+        gains = sum(self._gains[: self._best_size], np.zeros(self._width))
+        return Booster(self.start.mean, trees, gains.tolist(), self._trace)
+
+
+def _rows_and_rmse(rows_and_squares: np.ndarray | None) -> tuple[int, float | None]:
+    if rows_and_squares is None:
+        return 0, None
+    rows, squares = rows_and_squares
+    return int(rows), sqrt(squares / rows)
+
+
+def _boost(matrix: Matrix, assignments: Mapping[Hashable, Assignment]) -> dict[tuple, Booster]:
+    """The booster of each assignment, fold with training rows, and target."""
+    width, growths, training_rows = len(matrix.names), {}, {}
+    with ShardCache(matrix.rows.sparkSession, training_blocks(matrix, SHARD_ROWS)) as cache:
+        moments = cache.add_up(target_moments)
+        for name, (settings, folds) in assignments.items():
+            for fold_no in moments.keys() & folds:
+                grid, (rows, sums, _) = Grid(fold_no, settings.bins), moments[fold_no]
+                training_rows[grid] = int(rows[0])
+                for target_no, mean in enumerate((sums / rows).tolist()):
+                    growths[name, fold_no, TARGETS[target_no]] = _Growth(settings, Start(grid, target_no, mean), width)
+        if not growths:
+            return {}
+        shards_per_side = cache.shards.map(attrgetter("fold_no", "trains")).countByValue()
+        edges, numbered = quantile_edges(cache.shards, training_rows, width), dict(enumerate(growths.values()))
+        prepare = partial(to_shards, {number: growth.start for number, growth in numbered.items()}, edges)
+        if max(shards_per_side.values()) > 1:
+            cache.rewrite(prepare)
+            _grow(cache, numbered, CHECKPOINT_PASSES)
+        else:
+            numbered = _grow_beside_shards(cache.shards.mapPartitions(prepare), numbered)
+    return {key: numbered[number].booster(edges) for number, key in enumerate(growths)}
+
+
+def _grow(shards: ShardCache | HeldShards, growing: Mapping[int, _Growth], passes_per_update: int) -> None:
+    for pass_no in count(1):
+        sums = shards.add_up(partial(answer, {number: growth.request() for number, growth in growing.items()}))
+        growing = {
+            number: growth
+            for number, growth in growing.items()
+            if growth.advance(*(sums.get((number, part)) for part in ("train", "val", "histograms")))
+        }
+        if not growing:
+            return
+        if pass_no % passes_per_update == 0:
+            shards.rewrite(partial(catch_up, {number: growth.hand_over() for number, growth in growing.items()}))
 
 
-def _until_stalled(errors: list[float], patience: int) -> list[float]:
-    """The errors up to where `patience` in a row have brought no new lowest."""
-    best = 0
-    for at, error in enumerate(errors):
-        if error < errors[best]:
-            best = at
-        elif at - best == patience:
-            return errors[: at + 1]
-    return errors
+def _grow_beside_shards(shards: RDD, growths: Mapping[int, _Growth]) -> dict[int, _Growth]:
+    """For folds with one shard a side: each booster makes the same passes in a task that holds those shards."""
 
+    def grow(number: int, own: Iterable[Shard]) -> tuple[int, _Growth]:
+        _grow(HeldShards(own), {number: growths[number]}, passes_per_update=1)
+        return number, growths[number]
 
-def _first_trees(spark: SparkSession, model: GBTRegressionModel, size: int) -> GBTRegressionModel:
-    """The model cut back to its first trees, which takes the constructor that only the JVM class has."""
-    if size == model.getNumTrees:
-        return model
-    whole, classes = model._java_obj, spark._jvm.org.apache.spark.ml.regression
-    cut = classes.GBTRegressionModel(whole.uid(), whole.trees()[:size], whole.treeWeights()[:size], whole.numFeatures())
-    cut.setFeaturesCol(model.getFeaturesCol()).setPredictionCol(model.getPredictionCol())
-    return GBTRegressionModel._from_java(cut)
+    by_booster = shards.flatMap(lambda shard: ((number, shard) for number in shard.residuals)).groupByKey(len(growths))
+    return by_booster.mapPartitions(partial(starmap, grow)).collectAsMap()

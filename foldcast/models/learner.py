@@ -8,25 +8,34 @@ ids and settings. So neither the size of the cluster nor a repeated task changes
 
 import pickle
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Hashable, Iterable, Iterator, Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Hashable, Iterator, Mapping, Sequence
+from functools import partial
 from itertools import accumulate
-from math import ceil, log
-from typing import Any, NamedTuple
+from math import ceil
+from typing import Any, NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark import RDD
+from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldcast.functions.expressions import switch
+from foldcast.models.passes import Block, Measure, add_up
 from foldcast.operators.batches import as_matrix, from_lists, to_lists
 from foldcast.operators.feature_matrix import TRAINING_ROWS, Matrix
 from foldcast.operators.frames import extend, project
 from foldcast.schema import LABELLED, PREDICTIONS, TARGETS
-from foldcast.session import ship_package, shuffle_width
+from foldcast.session import in_parallel, shared_folder, ship_package, shuffle_width
+from foldcast.sources.files import remove_own
 
-Measure = Callable[[Iterator], Iterable[tuple[Hashable, np.ndarray]]]
+
+class Assignment(NamedTuple):
+    """A learner, and the folds that it is to fit."""
+
+    learner: "Learner"
+    folds: Sequence[int]
 
 
 class Learner(ABC):
@@ -36,6 +45,12 @@ class Learner(ABC):
     def fit(self, matrix: Matrix) -> dict[int, Any]:
         """Learn from each fold's labelled training rows. Validation rows may only decide when to stop."""
 
+    @classmethod
+    def fit_together(cls, matrix: Matrix, assignments: Mapping[Hashable, Assignment]) -> dict[Hashable, dict]:
+        """What `fit` gives for each of several learners of this class, which may share their work."""
+        steps = {name: partial(learner.fit, matrix.only(folds)) for name, (learner, folds) in assignments.items()}
+        return in_parallel(matrix.rows.sparkSession, steps)
+
     @abstractmethod
     def predict(self, models: Mapping[int, Any], rows: DataFrame, keep: Sequence[str]) -> DataFrame:
         """The kept columns with ``pred_y1`` and ``pred_y2`` from the model of each row's ``fold_no``."""
@@ -49,6 +64,16 @@ class Learner(ABC):
         """Read what `save` stored."""
 
 
+def fit_all(matrix: Matrix, assignments: Mapping[Hashable, Assignment]) -> dict[Hashable, dict]:
+    """Each assignment's model per fold. All are fitted at once, and learners of one class together."""
+    kinds = defaultdict(dict)
+    for name, assignment in assignments.items():
+        kinds[type(assignment.learner)][name] = assignment
+    steps = {kind: partial(kind.fit_together, matrix, own) for kind, own in kinds.items()}
+    fitted = in_parallel(matrix.rows.sparkSession, steps)
+    return {name: fitted[type(learner)][name] for name, (learner, _) in assignments.items()}
+
+
 class ArrayLearner(Learner):
     """A learner whose models have a ``predict`` from one array row per feature to one per target."""
 
@@ -69,16 +94,6 @@ class ArrayLearner(Learner):
         return project(predicted, keep, {name: f"_both[{index}]" for index, name in enumerate(PREDICTIONS)})
 
 
-class Block(NamedTuple):
-    """A shard of the labelled rows of one fold and role. `features` and `targets` have one array row per column."""
-
-    fold_no: int
-    trains: bool
-    draws: np.ndarray
-    features: np.ndarray
-    targets: np.ndarray
-
-
 def _single_precision(features: pa.ListArray) -> np.ndarray:
     limit = np.finfo(np.float32).max
     return np.clip(from_lists(features), -limit, limit).astype(np.float32)
@@ -97,27 +112,51 @@ def training_blocks(matrix: Matrix, shard_rows: int) -> RDD:
     ship_package(spark)
     marks = {"_side": f"2 * fold_no + int({TRAINING_ROWS})", "_draw": "xxhash64(obs_id)"}
     rows = project(matrix.rows.where(LABELLED), ["features", *TARGETS], marks)
-    shards = {side: ceil(size / shard_rows) for side, size in sorted(rows.groupBy("_side").count().collect())}
-    if not shards:
+    # Training shards are most of the work, so they are numbered first and set the number of tasks.
+    sizes = sorted(rows.groupBy("_side").count().collect(), key=lambda found: (-(found[0] % 2), found[0]))
+    shards = {side: ceil(size / shard_rows) for side, size in sizes}
+    tasks = min(sum(count for side, count in shards.items() if side % 2), shuffle_width(spark))
+    if not tasks:
         return spark.sparkContext.emptyRDD()
     firsts = accumulate(shards.values(), initial=0)
     numbers = {side: f"int({first} + pmod(_draw, {count}))" for (side, count), first in zip(shards.items(), firsts)}
-    dealt = extend(rows, {"_shard": switch("_side", numbers)})
-    dealt = dealt.repartitionById(min(sum(shards.values()), shuffle_width(spark)), "_shard")
+    dealt = extend(rows, {"_shard": switch("_side", numbers)}).repartitionById(tasks, "_shard")
     return dealt.groupBy("_shard").applyInArrow(_pack, "block binary").rdd.map(lambda row: pickle.loads(row.block))
 
 
-def _merge(sums: dict, parts: Iterable[tuple[Hashable, np.ndarray]]) -> dict:
-    for key, part in parts:
-        sums[key] = sums[key] + part if key in sums else part
-    return sums
+class ShardCache:
+    """Keeps shards on the executors while a learner passes over them and, now and then, rewrites them.
 
+    Each rewritten version is checkpointed, so a lost executor costs one read however long the fit has run. A version
+    is released as soon as the next one is safe, and the last on leaving the ``with`` block.
+    """
 
-def add_up(blocks: RDD, measure: Measure) -> dict:
-    """One pass: the sum, per key, of the arrays that `measure` yields for the blocks of every task.
+    def __init__(self, spark: SparkSession, shards: RDD):
+        shared_folder(spark)
+        self._spark, self._versions = spark, [shards.persist(StorageLevel.MEMORY_AND_DISK)]
 
-    Many tasks are merged in a tree on the executors, so only a few dozen partial sums are ever collected.
-    """
-    partials = blocks.mapPartitions(lambda own: [_merge({}, measure(own))])
-    depth = max(1, ceil(log(max(1, blocks.getNumPartitions()), 32)))
-    return partials.treeAggregate({}, lambda _, sums: sums, lambda left, right: _merge(left, right.items()), depth)
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_) -> None:
+        self._release(keep=0)
+
+    @property
+    def shards(self) -> RDD:
+        return self._versions[-1]
+
+    def rewrite(self, change: Callable[[Iterator], Iterator]) -> None:
+        """Replace each task's shards by what `change` makes of them. The next pass does the work."""
+        self._versions.append(self.shards.mapPartitions(change).persist(StorageLevel.MEMORY_AND_DISK))
+        self.shards.checkpoint()
+
+    def add_up(self, measure: Measure) -> dict:
+        sums = add_up(self.shards, measure)
+        self._release(keep=1)
+        return sums
+
+    def _release(self, keep: int) -> None:
+        while len(self._versions) > keep:
+            version = self._versions.pop(0).unpersist()
+            if checkpoint := version.getCheckpointFile():
+                remove_own(self._spark, checkpoint)

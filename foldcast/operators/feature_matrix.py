@@ -5,7 +5,7 @@ A row's features travel as one array column: a hundred separate columns would sw
 and slow down the planning of every later step.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
 
 from pyspark.ml import Estimator, Model
@@ -50,6 +50,16 @@ class Matrix:
     def training_part(self) -> "Matrix":
         return replace(self, rows=self.rows.where(TRAINING_ROWS))
 
+    def only(self, folds: Collection[int]) -> "Matrix":
+        kept = [fold_no for fold_no in self.folds if fold_no in folds]
+        return replace(self, rows=self.rows.where(F.col("fold_no").isin(kept)), folds=kept)
+
+    def with_folds_of(self, other: "Matrix") -> "Matrix":
+        """The folds of both matrices, so that learners can fit them in the same passes."""
+        if list(self.names) != list(other.names) or set(self.folds) & set(other.folds):
+            raise ValueError("Matrices can only be combined if they have the same features and different folds.")
+        return Matrix(self.rows.unionByName(other.rows), self.names, [*self.folds, *other.folds])
+
     def as_columns(self, keep: Sequence[str]) -> DataFrame:
         """The kept columns, followed by one column per feature."""
         return project(self.rows, keep, {name: f"get(features, {index})" for index, name in enumerate(self.names)})

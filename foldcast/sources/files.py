@@ -44,6 +44,12 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         stream.close()
 
 
+def remove_own(spark: SparkSession, folder: str) -> None:
+    """Remove a working folder that the caller made itself in this run, under a name that it or Spark made up."""
+    file_system, location = _locate(spark, folder)
+    file_system.delete(location, True)
+
+
 def write_json(spark: SparkSession, path: str, document: Any, indent: int | None = 2) -> None:
     """Write a report or a model's parameters as one JSON file."""
     write_bytes(spark, path, json.dumps(document, indent=indent).encode())

@@ -16,6 +16,7 @@ from foldcast.jobs.baseline import TrainingData, fit_final_model, run_baseline,
 from foldcast.jobs.ensemble import run_ensemble
 from foldcast.jobs.ingest import run_ingest
 from foldcast.jobs.scoring import SavedModel, run_file_scoring, run_scoring, run_training
+from foldcast.models import boosting
 from foldcast.models.boosting import BoostedTrees
 from foldcast.models.network import JointNetwork
 from foldcast.models.spark_ml import SparkRegressor
@@ -25,6 +26,7 @@ from foldcast.settings import FeatureSpec, FoldPlan, Thresholds
 from foldcast.sources.inputs import read_history
 from foldcast.sources.tables import table_path
 from tests import tables
+from tests.compare import assert_same_rows
 
 TREES = BoostedTrees(trees=8, max_depth=3, learning_rate=0.3, min_leaf_rows=10, patience=3)
 LEARNERS = {
@@ -118,7 +120,7 @@ def test_ensemble_blend_follows_from_the_written_predictions(spark, history, tmp
         expected = np.array([member[f"pred_{y}"] for member in members])
         np.testing.assert_allclose(again[[f"{name}_{y}" for name in LEARNERS]].T, expected, atol=1e-5)
         np.testing.assert_allclose(again[f"weighted_{y}"], weights @ expected, atol=1e-5)
-    for part in ("ensemble.json", "features.json", "tails", "trees"):
+    for part in ("ensemble.json", "features.json", "tails", "y2.json"):
         incomplete = tmp_path_factory.mktemp("incomplete") / "model"
         shutil.copytree(tmp_path, incomplete, ignore=shutil.ignore_patterns(part, "cv", "again"))
         with pytest.raises(FileNotFoundError, match=f"Nothing was saved at .*{part}"):
@@ -134,6 +136,24 @@ def test_ensemble_blend_follows_from_the_written_predictions(spark, history, tmp
     ]
 
 
+def test_ensemble_fits_everything_at_once_unless_a_gate_is_enforced(spark, history, tmp_path, monkeypatch):
+    runs, boost = [], boosting._boost
+
+    def recorded(matrix, assignments):
+        runs.append({assignment.learner: set(assignment.folds) for assignment in assignments.values()})
+        return boost(matrix, assignments)
+
+    monkeypatch.setattr(boosting, "_boost", recorded)
+    trees = {name: LEARNERS[name] for name in ("deep", "shallow")}
+    gated, free = (
+        run_ensemble(spark, history, f"{tmp_path}/{enforce}", trees, SPEC, Thresholds(enforce=enforce))
+        for enforce in (True, False)
+    )
+    (deep, shallow), every = trees.values(), {0, 1, 2, 3}
+    assert runs == [{deep: {1, 2, 3}}, {deep: {0}, shallow: every}, {deep: every, shallow: every}]
+    assert_same_rows(free, gated)
+
+
 def test_ensemble_stops_after_a_failed_baseline(spark, tmp_path):
     folder = tables.write_all(tmp_path / "input", {"observations": tables.stored(tables.learnable_history(3))})
     scores = run_ensemble(spark, table_path(folder, "observations"), str(tmp_path), LEARNERS, SPEC).toPandas()

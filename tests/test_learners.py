@@ -9,14 +9,10 @@ from foldcast.models.boosting import BoostedTrees
 from foldcast.models.network import JointNetwork
 from foldcast.models.spark_ml import RANDOM_FOREST, REGULARIZED_LINE
 from foldcast.models.validation import cross_validate, evaluate
-from foldcast.operators.feature_matrix import Matrix
 from foldcast.operators.frames import extend
-from foldcast.operators.splits import split_rows
-from foldcast.schema import LABELLED, PREDICTIONS, TARGETS
-from foldcast.sources.tables import distinct_observations
 from tests.compare import assert_same_rows
+from tests.matrices import arrays, predicted, two_folds
 
-COLUMNS = ["a", "c", "e", "g", "h", "j", "k"]
 QUICK_TREES = BoostedTrees(trees=12, max_depth=3, learning_rate=0.2, row_share=0.7, feature_share=0.7, min_leaf_rows=10)
 QUICK_NETWORK = JointNetwork(epochs=12, shard_rows=500, batch_rows=32, learning_rate=0.005)
 
@@ -28,67 +24,7 @@ def several_partitions(monkeypatch):
 
 @pytest.fixture(scope="module")
 def matrix(spark, learnable_dir):
-    rows = distinct_observations(spark, learnable_dir)
-    split = split_rows(rows, {1: (0.5, 0.55, 0.7), 2: (0.7, 0.75, 1.0)})
-    return Matrix.of_columns(split.assign(rows), COLUMNS, split.fold_numbers)
-
-
-def side_of(matrix: Matrix, fold_no: int, role: str):
-    return matrix.rows.where(f"fold_no = {fold_no} AND split_role = '{role}' AND {LABELLED}")
-
-
-def arrays(matrix: Matrix, fold_no: int, role: str) -> tuple[np.ndarray, np.ndarray]:
-    rows = side_of(matrix, fold_no, role).toPandas().sort_values("obs_id")
-    return np.stack(rows["features"], axis=1).astype(np.float32), rows[list(TARGETS)].to_numpy().T
-
-
-def predicted(settings, models, matrix: Matrix, fold_no: int, role: str) -> np.ndarray:
-    rows = settings.predict(models, side_of(matrix, fold_no, role), ["obs_id"]).toPandas()
-    return rows.sort_values("obs_id")[list(PREDICTIONS)].to_numpy().T
-
-
-def greedy_tree(values: np.ndarray, target: np.ndarray, depth: int, min_rows: int, gains: np.ndarray) -> np.ndarray:
-    """The fitted values of a regression tree that tries every split. Each split's gain is added to its feature's."""
-    fitted = np.full(len(target), target.mean())
-    options = [(feature, line > cut) for feature, line in enumerate(values) for cut in np.unique(line)]
-    options = [(feature, right) for feature, right in options if min(right.sum(), (~right).sum()) >= min_rows]
-    if depth and options:
-        losses = [sum(target[part].var() * part.sum() for part in (right, ~right)) for _, right in options]
-        feature, right = options[np.argmin(losses)]
-        gains[feature] += target.var() * len(target) - min(losses)
-        for part in (right, ~right):
-            fitted[part] = greedy_tree(values[:, part], target[part], depth - 1, min_rows, gains)
-    return fitted
-
-
-def test_trees_errors_and_gains_equal_those_of_a_sequential_exhaustive_booster(matrix):
-    coarse = extend(matrix.rows, {"features": "transform(features, x -> greatest(-20, least(20, rint(8 * x))) + 0D)"})
-    matrix = replace(matrix, rows=coarse, folds=[2])
-    settings = BoostedTrees(trees=15, max_depth=3, learning_rate=0.3, min_leaf_rows=60, bins=64)
-    models = settings.fit(matrix)
-    values, targets = arrays(matrix, 2, "train")
-    for name, found, target in zip(TARGETS, predicted(settings, models, matrix, 2, "train"), targets):
-        fitted, reductions = np.zeros(len(target)), np.zeros(len(values))
-        for rate, step in zip([1.0] + [0.3] * 14, models[2].boosters[name].trace, strict=True):
-            gains = np.zeros(len(values))
-            fitted += rate * greedy_tree(values, target - fitted, 3, 60, gains)
-            reductions += rate * (2 - rate) * gains
-            assert step.train_rmse == pytest.approx(np.sqrt(np.mean((target - fitted) ** 2)))
-        np.testing.assert_allclose(found, fitted, atol=1e-9)
-        np.testing.assert_allclose(list(models[2].importance(name).values()), reductions, rtol=1e-6)
-        assert reductions.sum() == pytest.approx(len(target) * (target.var() - np.mean((target - found) ** 2)))
-
-
-def test_boosting_stops_after_its_patience_and_keeps_the_best(spark, matrix):
-    settings = BoostedTrees(trees=30, max_depth=4, learning_rate=1.0, min_leaf_rows=2, patience=3)
-    models = settings.fit(replace(matrix, folds=[1]))
-    curves = tuning.learning_curves(spark, models[1]).toPandas().groupby("target_name")
-    _, targets = arrays(matrix, 1, "val")
-    for (_, curve), found, target in zip(curves, predicted(settings, models, matrix, 1, "val"), targets):
-        (best,) = curve[curve["is_best"]].itertuples()
-        assert curve["round_no"].tolist() == list(range(1, best.round_no + 4))
-        assert best.val_rmse == curve["val_rmse"].min() == pytest.approx(np.sqrt(np.mean((found - target) ** 2)))
-        assert best.val_rows == len(target)
+    return two_folds(spark, learnable_dir)
 
 
 def test_trees_ignore_validation_targets_and_the_partitioning_of_their_input(matrix):

@@ -1,10 +1,9 @@
-"""The ready-made training queries on made-up rows with a known signal, judged by held-out accuracy."""
+"""The ready-made training queries at their full settings, on made-up rows with a known signal."""
 
 import numpy as np
 import pandas as pd
 import pytest
 
-from foldcast.models.boosting import DEEP_TREES, SHALLOW_TREES
 from foldcast.plans import streams, training
 from foldcast.schema import PREDICTIONS, TARGETS
 from foldcast.sources.tables import table_path
@@ -14,12 +13,7 @@ from tests.sessions import run_selected
 
 @pytest.fixture(scope="module")
 def results(request, spark, learnable_dir) -> dict:
-    """Every tree costs Spark jobs, so the presets take ten large steps here instead of hundreds of small ones."""
-    with pytest.MonkeyPatch.context() as patch:
-        for preset in (DEEP_TREES, SHALLOW_TREES):
-            patch.setitem(vars(preset), "trees", 10)
-            patch.setitem(vars(preset), "learning_rate", 0.3)
-        return run_selected(request, "query", lambda query: query(spark, learnable_dir).toPandas())
+    return run_selected(request, "query", lambda query: query(spark, learnable_dir).toPandas())
 
 
 @pytest.fixture
@@ -103,6 +97,7 @@ def test_learning_curve_falls_to_its_marked_best(found):
         assert curve["train_rmse"].is_monotonic_decreasing
         assert curve.loc[curve["is_best"], "val_rmse"].tolist() == [curve["val_rmse"].min()]
         assert curve["val_rmse"].min() < 0.6
+        assert len(curve) == min(300, curve.loc[curve["is_best"], "round_no"].item() + 10)
 
 
 @pytest.mark.parametrize("query", [training.learned_feature_importance])
