@@ -24,9 +24,8 @@ from foldcast.operators.rolling import series_tails
 from foldcast.session import build_session
 from foldcast.settings import DEFAULT_FEATURES, DEFAULT_FOLDS, DEFAULT_THRESHOLDS
 from foldcast.sources.inputs import read_history
-from foldcast.sources.stores import BUCKETS
 from foldcast.sources.tables import read_table, without_copies
-from foldcast.streaming.base import StreamJob, table_stream
+from foldcast.streaming.base import PARTITION_DAYS, PARTITION_IDS, StreamJob, table_stream
 from foldcast.streaming.deliveries import DeliveryUpsert, csv_folder_stream
 from foldcast.streaming.forecasts import DailyScores, ForecastBlend
 from foldcast.streaming.monitor import FeedMonitor
@@ -53,16 +52,16 @@ def _store(spark: SparkSession, source: str, output: str) -> DataFrame:
     return run_store_update(read_table(spark, source, schema.FORECASTS), output)
 
 
-def _live_features(spark: SparkSession, output: str, history: str, buckets: int) -> StreamJob:
-    return RollingFeatures(spark, output, series_tails(without_copies(read_history(spark, history))), buckets=buckets)
+def _live_features(spark: SparkSession, output: str, history: str) -> StreamJob:
+    return RollingFeatures(spark, output, series_tails(without_copies(read_history(spark, history))))
 
 
-def _live_scoring(spark: SparkSession, output: str, model: str, buckets: int) -> StreamJob:
-    return LiveScoring(spark, output, SavedModel.load(spark, model), buckets)
+def _live_scoring(spark: SparkSession, output: str, model: str) -> StreamJob:
+    return LiveScoring(spark, output, SavedModel.load(spark, model))
 
 
-def _daily_scores(spark: SparkSession, output: str, history: str, buckets: int) -> StreamJob:
-    return DailyScores(spark, output, read_table(spark, history, schema.OBSERVATIONS), buckets)
+def _daily_scores(spark: SparkSession, output: str, history: str, partition_days: int, partition_ids: int) -> StreamJob:
+    return DailyScores(spark, output, read_table(spark, history, schema.OBSERVATIONS), partition_days, partition_ids)
 
 
 def _monitor(spark: SparkSession, output: str, history: str) -> StreamJob:
@@ -97,7 +96,8 @@ _STREAM_JOBS = {
 _OPTIONS = {
     "model": {"help": "output folder of the train, baseline or ensemble command"},
     "history": {"help": "the labelled history"},
-    "buckets": {"type": int, "default": BUCKETS, "required": False, "help": "parts of the stored state"},
+    "partition_days": {"type": int, "default": PARTITION_DAYS, "required": False, "help": "days in a partition"},
+    "partition_ids": {"type": int, "default": PARTITION_IDS, "required": False, "help": "ids in a run of a partition"},
 }
 _SETTINGS_HELP = (
     "change a setting, as in folds.count=5, folds.strict=true, features.products=20, thresholds.min_cv_score=0.7 "
@@ -115,7 +115,7 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("output", help="output folder")
         for option in filter(_OPTIONS.get, parameters):
             required = parameters[option].default is parameters[option].empty
-            command.add_argument(f"--{option}", **{"required": required} | _OPTIONS[option])
+            command.add_argument(f"--{option.replace('_', '-')}", **{"required": required} | _OPTIONS[option])
         if "learner" in parameters:
             kind = parameters["learner"].annotation
             choices = [choice for choice, learner in _LEARNERS.items() if isinstance(learner, kind)]
@@ -163,7 +163,7 @@ def _run_stream(spark: SparkSession, command: str, source: str, output: str, **o
     every, files_per_batch = options.pop("every"), options.pop("files_per_batch")
     job = make_job(spark, output, **options)
     if columns:
-        stream = table_stream(spark, source, columns, files_per_batch)
+        stream = table_stream(spark, source, columns, files_per_batch, job.bytes_per_batch)
     else:
         stream = csv_folder_stream(spark, source, files_per_batch)
     if not every:

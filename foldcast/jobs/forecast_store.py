@@ -1,36 +1,40 @@
 """A stored table of out-of-fold forecasts in which later folds and rewrites replace earlier rows."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from foldcast.functions.expressions import text
 from foldcast.operators import forecast_log
+from foldcast.schema import PREDICTIONS, doubles
 from foldcast.session import local_table
-from foldcast.sources.stores import BatchTable, KeyedTable
+from foldcast.sources.stores import PartitionedTable, Partitioning
 
+_KEY = {"model_name": "string", "obs_id": "bigint"}
+_COLUMNS = _KEY | {"fold_no": "int", "forecast_id": "bigint"} | doubles(PREDICTIONS)
+# A folder name that any file system accepts. Rows keep the exact name, so models may share a folder.
+_FOLDER = "coalesce(nullif(left(regexp_replace(lower(model_name), '[^a-z0-9_]', '-'), 64), ''), '-')"
 
-class OutOfFoldStore:
-    """The current out-of-fold forecast per model and observation, stored with one folder per model."""
 
-    _SCHEMA = "model_name string, obs_id bigint, fold_no int, forecast_id bigint, pred_y1 double, pred_y2 double"
-    # A folder name that any file system accepts. Rows keep the exact name, so models may share a folder.
-    _FOLDER = "coalesce(nullif(left(regexp_replace(lower(model_name), '[^a-z0-9_]', '-'), 64), ''), '-')"
+class OutOfFoldStore:
+    """The current out-of-fold forecast per model and observation: a Parquet table partitioned by ``model``."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._spark, batches = spark, BatchTable(spark, path, self._SCHEMA)
-        self._table = KeyedTable(batches, ["obs_id", "model_name"], forecast_log.NEWEST, self._FOLDER)
+        self._table = PartitionedTable(spark, path, _COLUMNS, Partitioning("model", "string", _FOLDER))
 
     def merge(self, forecasts: DataFrame) -> None:
-        """Upsert the usable validation forecasts fold by fold. Repeating or reordering folds changes nothing."""
+        """Upsert the usable validation forecasts fold by fold. Repeating or reordering folds changes nothing.
+
+        Only the folders of the models that a fold has are rewritten.
+        """
         usable = forecast_log.usable(forecasts)
         for (fold_no,) in sorted(usable.select("fold_no").distinct().collect()):
-            self._table.upsert(usable.where(f"fold_no = {fold_no}"))
+            self._table.upsert(usable.where(f"fold_no = {fold_no}"), list(_KEY), forecast_log.NEWEST)
 
     def read(self, model_name: str | None = None) -> DataFrame:
-        """All current forecasts, or one model's, for which only its folders are read."""
+        """All current forecasts, or one model's, for which only its folder is read."""
         if model_name is None:
             return self._table.read()
-        folders = self._table.buckets_of(local_table(self._spark, [(model_name,)], "model_name string"))
-        return self._table.read(folders, lambda rows: rows.where(f"model_name = {text(model_name)}"))
+        named = local_table(self._table.spark, [(model_name,)], "model_name string")
+        return self._table.partitions_of(named).where(F.col("model_name") == model_name)
 
 
 def run_store_update(forecasts: DataFrame, output: str) -> DataFrame:

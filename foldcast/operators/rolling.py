@@ -17,7 +17,7 @@ from foldcast.schema import PERIOD, SERIES, TIME_ORDER
 from foldcast.session import materialize, shuffle_width
 from foldcast.settings import DEFAULT_FEATURES, FeatureSpec
 
-_FEATURE_STATISTICS = ("mean", "std", "range", "past")
+FEATURE_STATISTICS = ("mean", "std", "range", "past")
 
 
 def rolling_features(
@@ -75,7 +75,7 @@ def with_temporal_features(
 ) -> DataFrame:
     """Add ``series_pos`` and all rolling and seasonal features."""
     found = trailing_statistics(
-        rows, spec.temporal, _FEATURE_STATISTICS, TIME_ORDER, by, window=spec.window, lag=spec.period
+        rows, spec.temporal, FEATURE_STATISTICS, TIME_ORDER, by, window=spec.window, lag=spec.period
     )
     return project(found, rows.columns, {"series_pos": "_position", **features.temporal(spec.temporal, spec.period)})
 
@@ -134,7 +134,7 @@ def continue_series(
 
     A series without a tail starts afresh.
     """
-    found = _after_tails(tails, rows, row_id, _FEATURE_STATISTICS, spec, by)
+    found = _after_tails(tails, rows, row_id, FEATURE_STATISTICS, spec, by)
     return project(found, rows.columns, {"series_pos": "_position", **features.temporal(spec.temporal, spec.period)})
 
 

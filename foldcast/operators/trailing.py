@@ -80,6 +80,13 @@ def _summarize(values: np.ndarray, depth: np.ndarray, size: int, skip: int) -> d
     }
 
 
+def window_statistics(
+    values: np.ndarray, depth: np.ndarray, window: int, skip: int = 0, lag: int = 0
+) -> dict[str, np.ndarray]:
+    """All `STATISTICS` of consecutive rows, each of which has `depth` rows of its own series before it."""
+    return _summarize(values, depth, window, skip) | {"past": _shift(values, lag, depth, np.nan)}
+
+
 def trailing_statistics(
     rows: DataFrame,
     columns: Sequence[str],
@@ -108,7 +115,7 @@ def trailing_statistics(
 
     def add_statistics(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, values, depth in with_history(batches, columns, lookback):
-            found = _summarize(values, depth, window, skip) | {"past": _shift(values, lag, depth, np.nan)}
+            found = window_statistics(values, depth, window, skip, lag)
             added = [pa.array(line[lookback:], from_pandas=True) for name in statistics for line in found[name]]
             yield pa.record_batch([*(batch[name] for name in kept), *added], list(schema)).filter(batch["_own"])
 

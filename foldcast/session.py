@@ -24,6 +24,11 @@ PREFERRED_SETTINGS = {
     # Keep generated code for reuse, and within the method size that the JVM still compiles.
     "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Keep the state of streams off the heap, and upload only what a batch changed.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 _setup_lock = threading.RLock()

@@ -1,6 +1,7 @@
 """Small files and output tables on any file system that Spark can reach."""
 
 import json
+from collections.abc import Callable
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,6 +45,13 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         stream.close()
 
 
+def move_into(spark: SparkSession, path: str, folder: str) -> None:
+    file_system, source = _locate(spark, path)
+    _, target = _locate(spark, f"{folder}/{source.getName()}")
+    if not (file_system.mkdirs(target.getParent()) and file_system.rename(source, target)):
+        raise OSError(f"{path} could not be moved into {folder}.")
+
+
 def remove_own(spark: SparkSession, folder: str) -> None:
     """Remove a working folder that the caller made itself in this run, under a name that it or Spark made up."""
     file_system, location = _locate(spark, folder)
@@ -62,15 +70,26 @@ def require_saved(spark: SparkSession, path: str) -> str:
     return path
 
 
-def read_json(spark: SparkSession, path: str) -> Any:
+def read_bytes(spark: SparkSession, path: str) -> bytes:
     file_system, location = _locate(spark, require_saved(spark, path))
     stream = file_system.open(location)
     try:
-        return json.loads(bytes(stream.readAllBytes()))
+        return bytes(stream.readAllBytes())
     finally:
         stream.close()
 
 
+def read_json(spark: SparkSession, path: str) -> Any:
+    return json.loads(read_bytes(spark, path))
+
+
+def write_once(spark: SparkSession, folder: str, write: Callable[[], object]) -> None:
+    """Call what fills a folder, unless an earlier call has got through with that."""
+    if not exists(spark, f"{folder}/_COMPLETE"):
+        write()
+        write_bytes(spark, f"{folder}/_COMPLETE", b"")
+
+
 def claim(spark: SparkSession, path: str) -> str:
     """Return the path if it is safe to overwrite: nothing is there, or this library put it there.
 

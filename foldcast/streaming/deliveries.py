@@ -4,11 +4,11 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from foldcast.schema import MEASURES, doubles
+from foldcast.schema import MEASURES, TICKS_PER_DAY, doubles
 from foldcast.session import in_parallel
 from foldcast.sources.csv_files import TEXT_OPTIONS, describe_text, number_lines, sort_out
-from foldcast.sources.stores import BUCKETS
-from foldcast.streaming.base import StreamJob, file_stream
+from foldcast.sources.stores import by_runs
+from foldcast.streaming.base import PARTITION_DAYS, StreamJob, file_stream
 
 _ROWS = {
     "series_id": "bigint",
@@ -31,21 +31,30 @@ class DeliveryUpsert(StreamJob):
     """Keeps one row per series and tick: that of the latest delivery, and within it of the last line.
 
     The stream is either `csv_folder_stream` or a table of lines in which no file spans two micro-batches.
-    Rejected lines go to `quarantine`.
+    Lines can only be parsed together with their file's header, so a batch is merged straight into the table ``rows``,
+    which is all the state that the job needs. Ticks of `partition_days` days share a partition of it. Rejected lines
+    go to ``quarantine``.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, buckets: int = BUCKETS):
-        super().__init__(spark, folder, buckets)
-        self.rows = self._keyed("rows", _ROWS, ["series_id", "tick"], _NEWEST)
-        self.quarantine = self._keyed("quarantine", _REJECTED, ["file_name", "line_id"], [])
+    def __init__(self, spark: SparkSession, folder: str, partition_days: int = PARTITION_DAYS):
+        super().__init__(spark, folder)
+        self.rows = self._partitioned("rows", _ROWS, by_runs("days", "tick", partition_days * TICKS_PER_DAY))
+        self._rejected = self._appended("quarantine", _REJECTED)
 
     def process(self, batch: DataFrame, batch_no: int) -> None:
         numbered = "line_id" in batch.columns
         accepted, rejected = sort_out(batch if numbered else number_lines(batch))
         # Ids that are given here only order the lines of one batch, so file names decide before them.
         rows = accepted.selectExpr("*", "'' AS tie_break" if numbered else "file_name AS tie_break")
-        writes = {"rows": partial(self.rows.upsert, rows), "quarantine": partial(self.quarantine.upsert, rejected)}
+        writes = {
+            "rows": partial(self.rows.upsert, rows, ["series_id", "tick"], _NEWEST),
+            "quarantine": partial(self._rejected.write, rejected, batch_no),
+        }
         in_parallel(self.spark, writes)
 
+    def quarantine(self) -> DataFrame:
+        """The rejected lines with their ``reason``, each once even if its file was read twice."""
+        return self._rejected.read().distinct()
+
     def result(self) -> DataFrame:
         return self.rows.read().drop("tie_break")

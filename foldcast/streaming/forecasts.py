@@ -1,70 +1,86 @@
 """Keeps blends and scores current while forecasts arrive, in any order, and get rewritten.
 
-Both jobs upsert each batch into a table of the current forecasts and then recompute just the results that the batch
-touched. A replaced forecast thus drops out by itself, and one that is read twice counts once.
+A streaming aggregation remembers the newest forecast per observation and model; its partial step shrinks copies and
+rewrites before the shuffle. Its updates replace their rows in the table ``forecasts``, and the results of the touched
+partitions are computed afresh from there. A replaced forecast thus drops out exactly, which running sums would not
+achieve after a wild prediction.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from foldcast.operators import blending, forecast_log, scoring
-from foldcast.operators.frames import extend
-from foldcast.schema import FORECASTS, LABELLED, TARGETS, doubles
-from foldcast.session import materialize
-from foldcast.sources.stores import BUCKETS
-from foldcast.streaming.base import StreamJob
+from foldcast.schema import FORECASTS, TARGETS, doubles
+from foldcast.sources.files import write_once
+from foldcast.sources.stores import by_runs
+from foldcast.streaming.base import PARTITION_DAYS, PARTITION_IDS, StreamJob
 
 _FORECAST_KEY = ["obs_id", "model_name"]
 _FORECAST = {name: kind for name, kind in FORECASTS.items() if name != "stage"}
 _TRUTH = {"obs_id": "bigint", **doubles(TARGETS), "day_no": "int"}
+_BLENDS = {"obs_id": "bigint", "model_count": "int", "last_forecast_id": "bigint", **doubles(["blend_y1", "blend_y2"])}
+_SCORE_KEY = {"model_name": "string", "day_no": "int"}
+_SCORES = {**_SCORE_KEY, "scored_rows": "bigint", **doubles(["rmse_y1", "rmse_y2", "mean_r2"])}
 
 
 class ForecastBlend(StreamJob):
-    """Keeps each observation's middle average over the models' current out-of-fold forecasts."""
+    """Keeps each observation's middle average over the models' current out-of-fold forecasts in ``blends``.
+
+    Runs of `partition_ids` observation ids share a partition of the tables.
+    """
 
     def __init__(
-        self, spark: SparkSession, folder: str, fraction: float = blending.MIDDLE_FRACTION, buckets: int = BUCKETS
+        self,
+        spark: SparkSession,
+        folder: str,
+        fraction: float = blending.MIDDLE_FRACTION,
+        partition_ids: int = PARTITION_IDS,
     ):
-        super().__init__(spark, folder, buckets)
-        self._fraction = fraction
-        self.forecasts = self._keyed("forecasts", _FORECAST, _FORECAST_KEY, forecast_log.NEWEST)
-        columns = {"obs_id": "bigint", "model_count": "int", "last_forecast_id": "bigint"}
-        columns |= doubles(["blend_y1", "blend_y2"]) | {"batch_no": "bigint"}
-        self.blends = self._keyed("blends", columns, ["obs_id"], ["batch_no"])
+        super().__init__(spark, folder)
+        self._fraction, by_id = fraction, by_runs("ids", "obs_id", partition_ids)
+        self.forecasts = self._partitioned("forecasts", _FORECAST, by_id)
+        self.blends = self._partitioned("blends", _BLENDS, by_id)
+
+    def changes(self, stream: DataFrame) -> DataFrame:
+        return forecast_log.out_of_fold(stream)
 
     def process(self, batch: DataFrame, batch_no: int) -> None:
-        changes = forecast_log.usable(batch)
-        self.forecasts.upsert(changes)
-        current = self.forecasts.matching(changes.select("obs_id"))
+        current = self.forecasts.upsert(batch, _FORECAST_KEY)
         panel = blending.gather(current, also={"last_forecast_id": "max(forecast_id)"})
-        self.blends.upsert(extend(blending.middle_average(panel, self._fraction), {"batch_no": f"{batch_no}L"}))
+        self.blends.replace(blending.middle_average(panel, self._fraction))
 
     def result(self) -> DataFrame:
-        return self.blends.read().drop("batch_no")
+        return self.blends.read()
 
 
 class DailyScores(StreamJob):
-    """Keeps each model's out-of-fold accuracy per day, against observations that are at rest.
+    """Keeps each model's out-of-fold accuracy per day in ``scores``, against observations that are at rest.
 
-    The first batch stores their targets in buckets by id, and later ones look them up there.
+    The first start stores their targets in partitions of `partition_ids` ids, so that a batch reads only those that
+    it needs. Forecasts and scores are stored in partitions of `partition_days` days.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, observations: DataFrame, buckets: int = BUCKETS):
-        super().__init__(spark, folder, buckets)
-        self._observations = observations
-        self._truth = self._keyed("truth", _TRUTH, ["obs_id"], [])
-        self.forecasts = self._keyed("forecasts", _FORECAST | _TRUTH, ["day_no", *_FORECAST_KEY], forecast_log.NEWEST)
-        columns = {"model_name": "string", "day_no": "int", "scored_rows": "bigint"}
-        columns |= doubles(["rmse_y1", "rmse_y2", "mean_r2"]) | {"batch_no": "bigint"}
-        self.scores = self._keyed("scores", columns, ["day_no", "model_name"], ["batch_no"])
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        observations: DataFrame,
+        partition_days: int = PARTITION_DAYS,
+        partition_ids: int = PARTITION_IDS,
+    ):
+        super().__init__(spark, folder)
+        self._observations, by_day = observations, by_runs("days", "day_no", partition_days)
+        self._truth = self._partitioned(f"truth-{partition_ids}", _TRUTH, by_runs("ids", "obs_id", partition_ids))
+        self.forecasts = self._partitioned("forecasts", _FORECAST | _TRUTH, by_day)
+        self.scores = self._partitioned("scores", _SCORES, by_day)
+
+    def changes(self, stream: DataFrame) -> DataFrame:
+        truth = forecast_log.labelled(self._observations.select(*_TRUTH))
+        write_once(self.spark, self._truth.path, lambda: self._truth.replace(truth))
+        return forecast_log.out_of_fold(stream)
 
     def process(self, batch: DataFrame, batch_no: int) -> None:
-        if self._truth.batches.last_batch() < 0:
-            self._truth.upsert(self._observations.where(LABELLED))
-        truth = self._truth.read(self._truth.buckets_of(batch))
-        changes = materialize(forecast_log.out_of_fold(batch).join(truth, "obs_id"))
-        self.forecasts.upsert(changes)
-        current = self.forecasts.matching(changes.select(*self.scores.key))
-        self.scores.upsert(extend(scoring.score(current, self.scores.key), {"batch_no": f"{batch_no}L"}))
+        observed = self._truth.partitions_of(batch).join(batch, "obs_id")
+        self.scores.replace(scoring.score(self.forecasts.upsert(observed, _FORECAST_KEY), list(_SCORE_KEY)))
 
     def result(self) -> DataFrame:
-        return self.scores.read().drop("batch_no")
+        return self.scores.read()

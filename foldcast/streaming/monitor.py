@@ -1,76 +1,67 @@
 """Watches the live feed day by day for missing values, level changes and outliers."""
 
 from collections.abc import Mapping
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from foldcast.operators.frames import aggregate, cells_of, extend, of_column, project
 from foldcast.operators.outliers import Quartiles, outside_fences
 from foldcast.schema import LIVE_TICKS, TICK_ORIGIN, TICKS_PER_DAY
-from foldcast.session import in_parallel, materialize
-from foldcast.sources.stores import KeyedTable
-from foldcast.streaming.base import StreamJob, range_of
+from foldcast.sources.stores import by_runs
+from foldcast.streaming.base import FEED_BATCH_BYTES, StreamJob
 
 MAX_DELAY_SECONDS = 24 * 3600
+ID_MEMORY = "7 days"
 
-_MICROSECONDS_PER_DAY = TICKS_PER_DAY * 10**6
-_DAYS_PER_BUCKET = 100
+_DAYS_PER_PARTITION = 100
 _KEY = {"day_no": "bigint", "feature_name": "string"}
-_TOTALS = {"row_count": "bigint", "missing_count": "bigint", "value_sum": "double", "outlier_count": "bigint"}
+_FIGURES = {"row_count": "bigint", "missing_count": "bigint", "mean_value": "double", "outlier_count": "bigint"}
 
 
 class FeedMonitor(StreamJob):
-    """Keeps running totals per event day and feature. Outliers are judged by the history's `quartiles`.
+    """Keeps figures per event day and feature in ``days``. Outliers are judged by the history's `quartiles`.
 
-    Rows that are received more than `max_delay` seconds after their tick go to `too_late`. A message counts once:
-    its copies share its time of arrival, so a batch is only compared with the ids that arrived during its own span.
+    Rows that are received more than `max_delay` seconds after their tick go to ``too_late``. A message counts once:
+    the state store holds the ids that arrived within `id_memory` of the newest arrival. The feed comes in order of
+    arrival, so a row that lies further back can only be a repeat, and is skipped as one.
     """
 
+    bytes_per_batch = FEED_BATCH_BYTES
+
     def __init__(
-        self, spark: SparkSession, folder: str, quartiles: Mapping[str, Quartiles], max_delay: int = MAX_DELAY_SECONDS
+        self,
+        spark: SparkSession,
+        folder: str,
+        quartiles: Mapping[str, Quartiles],
+        max_delay: int = MAX_DELAY_SECONDS,
+        id_memory: str = ID_MEMORY,
     ):
         super().__init__(spark, folder)
-        self._quartiles, self._max_delay = quartiles, max_delay
-        self.too_late = self._table("too_late", LIVE_TICKS)
-        counted = self._table("counted", {"event_id": "bigint", "arrival": "bigint"})
-        self._counted = KeyedTable(counted, ["event_id"], ["arrival"], f"arrival div {_MICROSECONDS_PER_DAY}")
-        days = self._table("days", _KEY | _TOTALS | {"batch_no": "bigint"})
-        self.days = KeyedTable(days, list(_KEY), ["batch_no"], f"day_no div {_DAYS_PER_BUCKET}")
+        self._quartiles, self._max_delay, self._id_memory = quartiles, max_delay, id_memory
+        self.too_late = self._appended("too_late", LIVE_TICKS)
+        self.days = self._partitioned("days", _KEY | _FIGURES, by_runs("days", "day_no", _DAYS_PER_PARTITION))
 
-    def process(self, batch: DataFrame, batch_no: int) -> None:
-        # Each batch upserts the totals once, and last, so a batch that got that far is complete.
-        if self.days.batches.last_batch() >= batch_no:
-            return
-        rows = extend(batch, {"arrival": "unix_micros(received_at)"})
-        seconds_rounded_up = "(arrival + pmod(-arrival, 1000000)) div 1000000"
+    def changes(self, stream: DataFrame) -> DataFrame:
+        """The figures of the days that got rows and, with a null ``day_no``, the rows that came too late."""
+        arrival = "unix_micros(received_at)"
+        seconds_rounded_up = f"({arrival} + pmod(-{arrival}, 1000000)) div 1000000"
         late = f"{seconds_rounded_up} - {TICK_ORIGIN + self._max_delay} > tick"
-        span = range_of(rows, "arrival")
-        counted = self._counted.read(self._counted.buckets_of(rows), lambda ids: ids.where(span), batch_no - 1)
-        on_time = rows.where(f"NOT {late}").dropDuplicates(["event_id"])
-        fresh = materialize(on_time.join(counted, "event_id", "left_anti"))
-        writes = {
-            "too_late": partial(self.too_late.write, rows.where(late), batch_no),
-            "counted": partial(self._counted.upsert, fresh, batch_no),
-        }
-        in_parallel(self.spark, writes)
-        self.days.upsert(extend(self._add_to_totals(fresh), {"batch_no": f"{batch_no}L"}))
-
-    def _add_to_totals(self, fresh: DataFrame) -> DataFrame:
-        """The new totals of the days that the rows fall on."""
-        dated = extend(fresh, {"day_no": f"(tick - pmod(tick, {TICKS_PER_DAY})) div {TICKS_PER_DAY}"})
+        on_time = stream.where(f"NOT {late}").withWatermark("received_at", self._id_memory)
+        day = {"day_no": f"(tick - pmod(tick, {TICKS_PER_DAY})) div {TICKS_PER_DAY}"}
+        cells = cells_of(extend(on_time.dropDuplicates(["event_id", "received_at"]), day), self._quartiles, ["day_no"])
         figures = {
-            "feature_name": of_column(self._quartiles, "string"),
             "row_count": "count(*)",
             "missing_count": "count_if(value IS NULL)",
-            "value_sum": "sum(value)",
+            "mean_value": "avg(value)",
             "outlier_count": f"count_if({' OR '.join(outside_fences(self._quartiles))})",
         }
-        added = aggregate(cells_of(dated, self._quartiles, ["day_no"]), ["day_no", "column_no"], figures)
-        both = added.unionByName(self.days.read(self.days.buckets_of(dated)), allowMissingColumns=True)
-        sums = {name: f"sum({name})" for name in _TOTALS}
-        return aggregate(both, list(_KEY), {**sums, "changed": "bool_or(batch_no IS NULL)"}).where("changed")
+        totals = aggregate(cells, ["day_no", "column_no"], figures)
+        days = project(totals, ["day_no", *figures], {"feature_name": of_column(self._quartiles, "string")})
+        return days.unionByName(stream.where(late), allowMissingColumns=True)
+
+    def process(self, batch: DataFrame, batch_no: int) -> None:
+        self.too_late.write(batch.where("day_no IS NULL"), batch_no)
+        self.days.upsert(batch.where("day_no IS NOT NULL"), list(_KEY))
 
     def result(self) -> DataFrame:
-        figures = {"mean_value": "try_divide(value_sum, row_count - missing_count)", "outlier_count": "outlier_count"}
-        return project(self.days.read(), [*_KEY, "row_count", "missing_count"], figures)
+        return self.days.read()

@@ -1,8 +1,8 @@
 """Each stream ends in the same table however it is batched, stopped and replayed."""
 
 import os
-from collections import Counter
 from collections.abc import Callable, Sequence
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -11,22 +11,24 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrame
 
 from foldcast import schema
 from foldcast.cli import main
 from foldcast.jobs.scoring import SavedModel, run_training
 from foldcast.models.boosting import BoostedTrees
 from foldcast.operators.forecast_log import usable
+from foldcast.operators.frames import extend
 from foldcast.operators.outliers import exact_quartiles
 from foldcast.operators.rolling import series_tails
 from foldcast.plans import streams_sql
-from foldcast.session import materialize
-from foldcast.sources.stores import KeyedTable
 from foldcast.sources.tables import distinct_observations, observations, read_table, table_path, without_copies
+from foldcast.streaming import tails as tail_state
 from foldcast.streaming.base import StreamJob, table_stream
 from foldcast.streaming.deliveries import DeliveryUpsert
 from foldcast.streaming.forecasts import DailyScores, ForecastBlend
 from foldcast.streaming.monitor import FeedMonitor
+from foldcast.streaming.replay import replay_feed
 from foldcast.streaming.series import LiveScoring, RollingFeatures
 from tests import tables
 from tests.compare import assert_same_rows, run_sql
@@ -72,7 +74,7 @@ def test_file_upsert(spark, awkward_dir, tmp_path):
     parts = [lines.filter(pc.field("file_name").isin(chosen)) for chosen in (names[1:2], names[2:], names[:3])]
     job = run_with_a_crash(lambda: DeliveryUpsert(spark, str(tmp_path)), parts, schema.CSV_LINES, tmp_path)
     assert_same_rows(job.result(), run_sql(streams_sql.CURRENT_TRAINING_ROWS, awkward_dir))
-    reasons = dict(job.quarantine.read().groupBy("reason").count().collect())
+    reasons = dict(job.quarantine().groupBy("reason").count().collect())
     assert reasons == {"bad_number": 15, "bad_time": 8, "bad_width": 3, "bad_header": 4}
 
 
@@ -88,12 +90,27 @@ def test_file_upsert_from_a_folder_lets_no_older_delivery_win(spark, tmp_path):
     assert sorted(map(tuple, rows)) == [(7, 1, 2e9), (7, 2, 2e9), (7, 3, 1e3)]
 
 
-def test_rolling_features(spark, awkward_dir, tmp_path, thin_slices):
+def test_rolling_features(spark, awkward_dir, tmp_path, thin_slices, monkeypatch):
+    monkeypatch.setattr(tail_state, "PIECE_ROWS", 50)
     tails, parts = series_tails(distinct_observations(spark, awkward_dir)), feed_parts(awkward_dir)
     job = run_with_a_crash(lambda: RollingFeatures(spark, str(tmp_path), tails), parts, schema.LIVE_TICKS, tmp_path)
-    assert_same_rows(job.result(), run_sql(streams_sql.LIVE_ROLLING_FEATURES, awkward_dir))
-    assert job.result().count() + job.set_aside.read().selectExpr("sum(copies)").first()[0] == sum(map(len, parts))
-    assert job.tails.read().toPandas()["series_id"].value_counts().max() == 96
+    found, set_aside = job.result().toArrow(), job.set_aside.read().toPandas()
+    assert_same_rows(found, run_sql(streams_sql.LIVE_ROLLING_FEATURES, awkward_dir))
+    assert len(found) + len(set_aside) == sum(map(len, parts))
+    assert set(set_aside["reason"]) == {"late", "same_tick", "copy"}
+    assert ((set_aside["reason"] == "copy") == set_aside["event_id"].isin(found["event_id"].to_pylist())).all()
+    remembered = [row.value.groupState for row in job.state().collect()]
+    assert all(len(column) == min(96, tail.rows_seen) for tail in remembered for column in tail.recent)
+    assert sum(tail.rows_seen for tail in remembered) == len(tables.awkward_history()) + len(found)
+
+
+def test_a_stored_feed_is_replayed_in_bounded_batches_in_its_order_of_arrival(spark, awkward_dir, tmp_path):
+    job = RollingFeatures(spark, str(tmp_path), series_tails(distinct_observations(spark, awkward_dir)))
+    found = replay_feed(job, table_path(awkward_dir, "live_ticks"), batch_rows=400)
+    assert_same_rows(found, run_sql(streams_sql.LIVE_ROLLING_FEATURES, awkward_dir))
+    written = (spark.read.parquet(f"{tmp_path}/{name}").select("batch") for name in ("output", "set_aside"))
+    sizes = DataFrame.union(*written).toPandas()["batch"].value_counts()
+    assert len(sizes) > 1 and sizes.max() <= 400
 
 
 def test_scoring_equals_one_batch_over_the_admitted_rows(spark, awkward_dir, tmp_path):
@@ -110,43 +127,50 @@ def test_scoring_equals_one_batch_over_the_admitted_rows(spark, awkward_dir, tmp
     assert np.isfinite(found["pred_y1"]).all() and np.std(found["pred_y1"].to_numpy()) > 0.3
 
 
+def id_span(folder: str) -> int:
+    """A run of ids that divides the observations into a few partitions."""
+    return int(np.ptp(pq.read_table(table_path(folder, "observations"))["obs_id"].to_numpy())) // 3
+
+
 def test_forecast_blend(spark, awkward_dir, tmp_path):
-    parts = forecast_parts(awkward_dir)
-    job = run_with_a_crash(lambda: ForecastBlend(spark, str(tmp_path), buckets=4), parts, schema.FORECASTS, tmp_path)
-    assert_same_rows(job.result(), run_sql(streams_sql.CURRENT_BLENDS, awkward_dir))
+    make_job = partial(ForecastBlend, spark, str(tmp_path), partition_ids=id_span(awkward_dir))
+    run_with_a_crash(make_job, forecast_parts(awkward_dir), schema.FORECASTS, tmp_path)
+    stored = spark.read.parquet(f"{tmp_path}/blends").drop("ids")
+    assert_same_rows(stored, run_sql(streams_sql.CURRENT_BLENDS, awkward_dir))
 
 
 def test_daily_scores(spark, awkward_dir, tmp_path):
-    history, parts = observations(spark, awkward_dir), forecast_parts(awkward_dir)
-    job = run_with_a_crash(lambda: DailyScores(spark, str(tmp_path), history, 4), parts, schema.FORECASTS, tmp_path)
+    make_job = partial(DailyScores, spark, str(tmp_path), observations(spark, awkward_dir), 7, id_span(awkward_dir))
+    job = run_with_a_crash(make_job, forecast_parts(awkward_dir), schema.FORECASTS, tmp_path)
     assert_same_rows(job.result(), run_sql(streams_sql.DAILY_SCORES, awkward_dir))
 
 
-@pytest.mark.parametrize("stream", ["features", "blend", "scores"])
-def test_a_batch_with_one_key_reads_and_writes_only_its_buckets(spark, awkward_dir, tmp_path, monkeypatch, stream):
-    history, folder = distinct_observations(spark, awkward_dir), str(tmp_path)
-    if stream == "features":
-        job = RollingFeatures(spark, folder, series_tails(history), buckets=8)
-        rows = read_table(spark, table_path(awkward_dir, "live_ticks"), schema.LIVE_TICKS)
-        single = rows.orderBy(rows.tick.desc()).limit(1).withColumn("tick", rows.tick + 1)
-    else:
-        job = ForecastBlend(spark, folder, buckets=8) if stream == "blend" else DailyScores(spark, folder, history, 8)
-        rows = usable(read_table(spark, table_path(awkward_dir, "forecasts"), schema.FORECASTS))
-        single = rows.join(history.where(schema.LABELLED), "obs_id", "left_semi").limit(1)
-    job.process(rows, 0)
-    before, opened, scan = set(tmp_path.glob("*/batch=*/bucket=*")), [], KeyedTable._scan
-    monkeypatch.setattr(KeyedTable, "_scan", lambda table, layers: opened.append(len(layers)) or scan(table, layers))
-    job.process(materialize(single), 1)
-    written = Counter(path.parts[-3] for path in set(tmp_path.glob("*/batch=*/bucket=*")) - before)
-    assert len({path.name for path in before}) > 2
-    assert set(opened) == set(written.values()) == {1}
+@pytest.mark.parametrize("results", ["blends", "scores"])
+def test_one_rewritten_forecast_replaces_one_partition_of_each_table(spark, awkward_dir, tmp_path, results):
+    history, ids = observations(spark, awkward_dir), id_span(awkward_dir)
+    log = read_table(spark, table_path(awkward_dir, "forecasts"), schema.FORECASTS)
+    job = DailyScores(spark, str(tmp_path), history, 7, ids)
+    job = ForecastBlend(spark, str(tmp_path), partition_ids=ids) if results == "blends" else job
+
+    def files_after(delivery: DataFrame) -> set[Path]:
+        delivery.coalesce(1).write.mode("append").parquet(f"{tmp_path}/in")
+        job.catch_up(table_stream(spark, f"{tmp_path}/in", schema.FORECASTS))
+        return set(tmp_path.glob("*/*=*/*.parquet"))
+
+    before = files_after(log)
+    rewrite = usable(log).join(history.where(schema.LABELLED), "obs_id", "left_semi").limit(1)
+    written = files_after(extend(rewrite, {"fold_no": "9"})) - before
+    assert len({path.parent for path in before if path.parts[-3] == results}) > 1
+    assert sorted(path.parts[-3] for path in written) == sorted(["forecasts", results])
 
 
 def test_feed_monitor(spark, awkward_dir, tmp_path):
     quartiles, parts = exact_quartiles(observations(spark, awkward_dir), schema.FEATURES), feed_parts(awkward_dir)
     parts.append(parts[0])
-    job = run_with_a_crash(lambda: FeedMonitor(spark, str(tmp_path), quartiles), parts, schema.LIVE_TICKS, tmp_path)
+    make_job = partial(FeedMonitor, spark, str(tmp_path), quartiles, id_memory="1 hour")
+    job = run_with_a_crash(make_job, parts, schema.LIVE_TICKS, tmp_path)
     assert_same_rows(job.result(), run_sql(streams_sql.FEED_HEALTH, awkward_dir))
     counted = job.result().where("feature_name = 'a'").selectExpr("sum(row_count)").first()[0]
     too_late = job.too_late.read().select("event_id").distinct().count()
     assert too_late > 0 and counted + too_late == len(pa.concat_tables(parts)["event_id"].unique())
+    assert 0 < job.state(operator_no=1).select("key.event_id").count() < counted / 2
