@@ -7,17 +7,20 @@ them, although no task holds more than a bounded part of a plane:
 2. A point whose radius reaches into other cells visits them all, and the distances found there are merged.
 3. Each axis is divided into ranges. How many points lie within a radius along the axis is the difference of the
    global ranks of its two ends, each taken in the range that the end falls into.
+
+The planes are worked through in *waves*, and all that a wave stored or shuffled is released before the next. Disk use
+therefore follows from the size of a wave, or of one plane if that is larger, and not from the number of planes.
 """
 
 import pickle
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from foldcast.functions.expressions import array_of, switch, zero_filled
@@ -27,11 +30,14 @@ from foldcast.operators.binned_information import Probe
 from foldcast.operators.frames import aggregate, extend, project, top_rows
 from foldcast.operators.plane import Cells, kth_distances, nearest_distances
 from foldcast.operators.scaling import summarize
-from foldcast.session import materialize, ship_package
+from foldcast.session import scratch, ship_package, shuffle_width
 
 NEIGHBORS = 3
 CELL_POINTS = 1_000_000
+WAVE_POINTS_PER_TASK = 500_000
 MIN_DEPTH = 2
+# A million cells. This bounds the layout of a plane, which is collected and broadcast, to some tens of megabytes.
+MAX_DEPTH = 20
 SAMPLE_PER_CELL = 64
 _TIE_NOISE = 1e-10
 _POINTS = "plane bigint, obs_id bigint, x double, y double, radius double"
@@ -50,7 +56,7 @@ class _Plane(NamedTuple):
 
     @property
     def depth(self) -> int:
-        return max(MIN_DEPTH, (self.size // CELL_POINTS).bit_length())
+        return min(MAX_DEPTH, max(MIN_DEPTH, (self.size // CELL_POINTS).bit_length()))
 
 
 class _Layout(NamedTuple):
@@ -68,20 +74,42 @@ def neighbor_information(training: DataFrame, probes: Sequence[Probe]) -> dict[i
     ship_package(training.sparkSession)
     noise = {f"_noise_{axis}": f"xxhash64(obs_id, '{axis}') * {_TIE_NOISE / 2**63}D" for axis in "xy"}
     columns = sorted({name for probe in probes for name in probe})
-    rows = materialize(project(training, ["fold_no", "obs_id", *columns], noise))
-    planes, folds = _find_planes(rows, probes)
-    information = {fold_no: dict.fromkeys(probes, 0.0) for fold_no in folds}
-    if planes:
-        layouts = rows.sparkSession.sparkContext.broadcast(_fit_layouts(rows, planes))
-        counts = _counts_within(_with_radii(rows, planes, layouts), layouts)
-        # Decimals add up to the same total in any order.
-        crowding = f"double(sum(CAST({digamma('within')} AS decimal(16, 13)) * n))"
-        nats = f"{digamma(str(NEIGHBORS))} + {digamma('(sum(n) / 2)')} - {crowding} / (sum(n) / 2)"
-        for plane, found in aggregate(counts, ["plane"], {"nats": nats}).collect():
-            information[planes[plane].fold_no][planes[plane].probe] = max(0.0, found)
+    with scratch(training.sparkSession) as store:
+        rows = store(project(training, ["fold_no", "obs_id", *columns], noise))
+        planes, folds = _find_planes(rows, probes)
+        information = {fold_no: dict.fromkeys(probes, 0.0) for fold_no in folds}
+        for wave in _waves(planes, WAVE_POINTS_PER_TASK * shuffle_width(rows.sparkSession)):
+            for number, nats in _estimate(rows, wave):
+                information[wave[number].fold_no][wave[number].probe] = max(0.0, nats)
     return information
 
 
+def _waves(planes: Sequence[_Plane], points: int) -> list[list[_Plane]]:
+    """Consecutive planes that have at most so many points together; a larger one is a wave of its own."""
+    waves, room = [], 0
+    for plane in planes:
+        if plane.size > room:
+            waves.append([])
+            room = points
+        waves[-1].append(plane)
+        room -= plane.size
+    return waves
+
+
+def _estimate(rows: DataFrame, planes: Sequence[_Plane]) -> list[Row]:
+    """The number and the information of each plane of a wave."""
+    layouts = rows.sparkSession.sparkContext.broadcast(_fit_layouts(rows, planes))
+    # Decimals add up to the same total in any order.
+    crowding = f"double(sum(CAST({digamma('within')} AS decimal(16, 13)) * n))"
+    nats = f"{digamma(str(NEIGHBORS))} + {digamma('(sum(n) / 2)')} - {crowding} / (sum(n) / 2)"
+    try:
+        with scratch(rows.sparkSession) as store:
+            counts = _counts_within(_with_radii(rows, planes, layouts, store), layouts, store)
+            return aggregate(counts, ["plane"], {"nats": nats}).collect()
+    finally:
+        layouts.destroy()
+
+
 def _find_planes(rows: DataFrame, probes: Sequence[Probe]) -> tuple[list[_Plane], list[int]]:
     """The planes that have enough points and vary along both axes, and all folds."""
     axes = array_of(zero_filled(term) for a, b, target in probes for term in (f"{a} * {b}", target))
@@ -122,7 +150,7 @@ def _fit_layouts(rows: DataFrame, planes: Sequence[_Plane]) -> dict[int, _Layout
     return {plane: pickle.loads(layout) for plane, layout in fitted.collect()}
 
 
-def _with_radii(rows: DataFrame, planes: Sequence[_Plane], layouts: Broadcast) -> DataFrame:
+def _with_radii(rows: DataFrame, planes: Sequence[_Plane], layouts: Broadcast, store: Callable) -> DataFrame:
     """Every point with the ``radius`` at which it finds its k-th neighbour in the whole plane."""
 
     def to_cells(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -145,7 +173,7 @@ def _with_radii(rows: DataFrame, planes: Sequence[_Plane], layouts: Broadcast) -
 
     in_cells, place = f"{_POINTS}, cell bigint", ["plane", "obs_id", "x", "y"]
     at_home = rows.mapInArrow(lambda batches: to_cells(_to_points(planes, batches)), in_cells).groupBy("plane", "cell")
-    searched = materialize(at_home.applyInArrow(search_own_cell, f"{in_cells}, settled boolean"))
+    searched = store(at_home.applyInArrow(search_own_cell, f"{in_cells}, settled boolean"))
     visitors = searched.where("NOT settled").select(*place, "radius").mapInArrow(to_cells, in_cells)
     hosts = searched.select("plane", "cell", "x", "y").groupBy("plane", "cell")
     visits = hosts.cogroup(visitors.groupBy("plane", "cell"))
@@ -155,11 +183,11 @@ def _with_radii(rows: DataFrame, planes: Sequence[_Plane], layouts: Broadcast) -
     return searched.where("settled").select(*place, "radius").union(crossing)
 
 
-def _counts_within(points: DataFrame, layouts: Broadcast) -> DataFrame:
+def _counts_within(points: DataFrame, layouts: Broadcast, store: Callable) -> DataFrame:
     """Per plane: ``n`` times, a point has ``within`` points, itself included, inside its radius along an axis."""
     ends = points.mapInArrow(partial(_to_ranges, layouts), _ENDS)
     where = ["plane", "axis", "range_no"]
-    ranks = materialize(ends.groupBy(*where).applyInArrow(_rank_in_range, _RANKS))
+    ranks = store(ends.groupBy(*where).applyInArrow(_rank_in_range, _RANKS))
     before = "sum(size) OVER (PARTITION BY plane, axis ORDER BY range_no) - size"
     ranges = extend(ranks.select(*where, "size").distinct(), {"before": before})
     figures = {"within": "sum(side * (before + rank))", "n": "1L"}

@@ -5,8 +5,9 @@ import tempfile
 import threading
 import uuid
 import zipfile
-from collections.abc import Callable, Hashable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Hashable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from pathlib import Path
 
 import pyarrow as pa
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from foldcast.sources.files import qualified, write_bytes
+from foldcast.sources.files import qualified, remove_own, write_bytes
 
 PREFERRED_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -31,6 +32,7 @@ PREFERRED_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _setup_lock = threading.RLock()
 _shipped_to: set[str] = set()
 
@@ -69,6 +71,31 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+@contextmanager
+def scratch(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Give a function like `materialize` whose tables are removed at the end of the ``with`` block.
+
+    Queries that start from such a table run in a copy of the session in which Spark frees their shuffle files as soon
+    as they finish, instead of at some later garbage collection.
+    """
+    folder, session = new_folder(spark, "scratch"), spark
+    if spark.conf.get(_SHUFFLE_CLEANUP, "false") != "true":
+        session = spark.newSession()
+        for name, value in (spark.conf.getAll | {_SHUFFLE_CLEANUP: "true"}).items():
+            if session.conf.isModifiable(name):
+                session.conf.set(name, value)
+
+    def store(rows: DataFrame) -> DataFrame:
+        path = f"{folder}/{uuid.uuid4().hex}"
+        rows.write.parquet(path)
+        return session.read.schema(rows.schema).parquet(path)
+
+    try:
+        yield store
+    finally:
+        remove_own(spark, folder)
+
+
 def shuffle_width(spark: SparkSession) -> int:
     """The number of tasks that a shuffled stage can be expected to have."""
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)

@@ -1,6 +1,10 @@
 """Quantiles, sketches, moments and mutual information against brute force."""
 
+import re
+import time
 from dataclasses import replace
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pandas as pd
@@ -12,6 +16,7 @@ from foldcast.operators.correlation import FeatureCorrelations
 from foldcast.operators.interactions import rank_pairs, select_pairs, with_products
 from foldcast.plans import profiling, selection
 from foldcast.schema import FEATURES, TEMPORAL
+from foldcast.session import shared_folder, shuffle_width
 from foldcast.settings import FeatureSpec
 from foldcast.sources.tables import distinct_observations, observations
 from tests import tables
@@ -124,6 +129,29 @@ def test_neighbor_information_is_exact_across_many_cells(spark, monkeypatch):
         assert list(found[size].values()) == pytest.approx(expected, abs=1e-5)
 
 
+def test_planes_in_waves_score_the_same_and_release_their_storage(spark, monkeypatch):
+    x, *targets = np.random.default_rng(2).normal(size=(4, 1_000)).cumsum(axis=0)
+    columns = {"fold_no": [1] * len(x), "obs_id": range(len(x)), "a": x, "b": np.ones(len(x)), **dict(zip("uvw", targets))}
+    disk, left_behind, estimate = spark._jsc.sc().env().blockManager().diskBlockManager(), [], neighbors._estimate
+
+    def stored() -> set:
+        shuffles = re.findall(r"shuffle_\d+", disk.getAllBlocks().toString())
+        return {*shuffles, *Path(urlparse(shared_folder(spark)).path).rglob("scratch-*")}
+
+    def watched(rows, wave):
+        before, found = stored(), estimate(rows, wave)
+        # Spark removes shuffle files in the background.
+        time.sleep(0.5)
+        left_behind.append((len(wave), stored() - before))
+        return found
+
+    monkeypatch.setattr(neighbors, "WAVE_POINTS_PER_TASK", 2_500 // shuffle_width(spark))
+    monkeypatch.setattr(neighbors, "_estimate", watched)
+    found = neighbors.neighbor_information(spark.createDataFrame(pa.table(columns)), [("a", "b", y) for y in "uvw"])
+    assert list(found[1].values()) == pytest.approx([information_from_all_distances(x, y) for y in targets], abs=1e-5)
+    assert left_behind == [(2, set()), (1, set())]
+
+
 def test_neighbor_scores_with_ties_are_repeatable_and_close_to_brute_force(spark, learnable_dir):
     history = tables.cleaned(tables.learnable_history())
     spec = FeatureSpec(("a",), ("c", "g"), estimator="neighbors")
