@@ -7,6 +7,7 @@ and slow down the planning of every later step.
 
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
+from typing import Self
 
 from pyspark.ml import Estimator, Model
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -16,11 +17,12 @@ from pyspark.sql import functions as F
 
 from foldcast.functions import features
 from foldcast.functions.expressions import array_of, constant, is_finite, number, switch, zero_filled
-from foldcast.operators.frames import aggregate, extend, project
+from foldcast.operators.frames import aggregate, extend, join_lookup, project
 from foldcast.operators.interactions import select_pairs
 from foldcast.operators.rolling import continue_series, series_tails, with_temporal_features
 from foldcast.operators.scaling import Scaling, filled_vector, fit_scaling
 from foldcast.operators.splits import FINAL_FIT, Split
+from foldcast.operators.stages import SavableStage
 from foldcast.schema import SERIES, TARGETS, TIME_ORDER, require_columns
 from foldcast.session import materialize
 from foldcast.settings import DEFAULT_FEATURES, FeatureSpec
@@ -113,6 +115,10 @@ def _derived(spec: FeatureSpec) -> dict[str, str]:
     }
 
 
+def _spec_from_json(saved: Mapping) -> FeatureSpec:
+    return FeatureSpec(**{name: tuple(value) if isinstance(value, list) else value for name, value in saved.items()})
+
+
 def _gather_derived(windowed: DataFrame, spec: FeatureSpec) -> DataFrame:
     derived = _derived(spec)
     others = [name for name in windowed.columns if name not in derived]
@@ -150,9 +156,8 @@ class FeatureFit:
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "FeatureFit":
         saved = read_json(spark, path)
-        spec = {name: tuple(value) if isinstance(value, list) else value for name, value in saved["spec"].items()}
         return cls(
-            FeatureSpec(**spec),
+            _spec_from_json(saved["spec"]),
             {fold["fold_no"]: [tuple(pair) for pair in fold["pairs"]] for fold in saved["folds"]},
             {fold["fold_no"]: Scaling(*fold["scaling"]) for fold in saved["folds"] if fold["scaling"]},
         )
@@ -200,18 +205,31 @@ def engineered_matrix(rows: DataFrame, split: Split, spec: FeatureSpec = DEFAULT
     return Matrix(_apply(fit, gathered), fit.names, split.fold_numbers), fit
 
 
-class FeatureModel(Model):
-    """Fitted features that continue each series of the history into new rows, and add the array ``features``."""
+class FeatureModel(SavableStage, Model):
+    """Fitted features that continue each series of the history into new rows, and add the array ``features``.
 
-    def __init__(self, fit: FeatureFit, tails: DataFrame):
+    With a `vector_column`, `transform` also adds them under that name in the form that ``pyspark.ml`` learners take.
+    """
+
+    def __init__(self, fit: FeatureFit, tails: DataFrame, vector_column: str | None = None):
         super().__init__()
-        self.fitted, self.tails = fit, tails
+        self.fitted, self.tails, self.vector_column = fit, tails, vector_column
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        """New rows are distinct and identified by ``event_id`` or, without that column, by ``obs_id``."""
+        """Rows are distinct and identified by ``event_id`` or, without that column, by ``obs_id``.
+
+        A series that comes with the last observation of its tail is the history itself, and starts from its beginning.
+        That is how the later stages of a pipeline get the features of their training rows.
+        """
         row_id = "event_id" if "event_id" in dataset.columns else "obs_id"
         require_columns(dataset, [row_id, *SERIES, "tick", *self.fitted.spec.columns], "The table of new rows")
-        return self.finish(continue_series(materialize(self.tails), dataset, row_id, self.fitted.spec))
+        tails = materialize(self.tails)
+        if row_id == "obs_id":
+            ends = project(tails.where("age = 1"), [*SERIES, "tick"], {"obs_id": "row_id"})
+            given_whole = join_lookup(dataset.select(ends.columns), ends, ends.columns, "left_semi")
+            tails = materialize(tails.join(given_whole.select(*SERIES), list(SERIES), "left_anti"))
+        rows = self.finish(continue_series(tails, dataset, row_id, self.fitted.spec))
+        return rows.withColumn(self.vector_column, array_to_vector(rows["features"])) if self.vector_column else rows
 
     def transform_files(self, lines: DataFrame) -> DataFrame:
         """The features of accepted CSV lines. Each file continues the tails on its own, in the order of its lines."""
@@ -225,29 +243,37 @@ class FeatureModel(Model):
         """The features of rows whose windows have already been continued."""
         return _apply(self.fitted, extend(_gather_derived(windowed, self.fitted.spec), {"fold_no": str(FINAL_FIT)}))
 
-    def save(self, folder: str) -> None:
+    def save_parts(self, spark: SparkSession, folder: str) -> dict:
         write_table(self.tails, f"{folder}/tails")
-        self.fitted.save(self.tails.sparkSession, f"{folder}/features.json")
+        self.fitted.save(spark, f"{folder}/features.json")
+        return {"vector_column": self.vector_column}
 
     @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> "FeatureModel":
+    def from_parts(cls, spark: SparkSession, folder: str, vector_column: str | None = None) -> Self:
         fit = FeatureFit.load(spark, f"{folder}/features.json")
-        return cls(fit, spark.read.parquet(require_saved(spark, f"{folder}/tails")))
+        return cls(fit, spark.read.parquet(require_saved(spark, f"{folder}/tails")), vector_column)
 
 
-class FeatureEngineer(Estimator):
-    """Fits features on a whole history of distinct rows. It can be a stage of a ``pyspark.ml`` pipeline."""
+class FeatureEngineer(SavableStage, Estimator):
+    """Fits a `FeatureModel` on a whole history of distinct rows. Both can be stages of a saved pipeline."""
 
-    def __init__(self, spec: FeatureSpec = DEFAULT_FEATURES):
+    def __init__(self, spec: FeatureSpec = DEFAULT_FEATURES, vector_column: str | None = None):
         super().__init__()
-        self.spec = spec
+        self.spec, self.vector_column = spec, vector_column
+
+    def save_parts(self, spark: SparkSession, folder: str) -> dict:
+        return {"spec": asdict(self.spec), "vector_column": self.vector_column}
+
+    @classmethod
+    def from_parts(cls, spark: SparkSession, folder: str, spec: Mapping, vector_column: str | None) -> Self:
+        return cls(_spec_from_json(spec), vector_column)
 
     def fit_transform(self, history: DataFrame) -> tuple[FeatureModel, Matrix]:
         """The fitted model, and the history's own features."""
         rows = extend(_model_inputs(history, self.spec), {"fold_no": str(FINAL_FIT), "split_role": "'train'"})
         gathered = materialize(_gather_derived(with_temporal_features(rows, self.spec), self.spec))
         fit = _learn(gathered, [FINAL_FIT], self.spec)
-        model = FeatureModel(fit, series_tails(gathered, self.spec))
+        model = FeatureModel(fit, series_tails(gathered, self.spec), self.vector_column)
         return model, Matrix(_apply(fit, gathered), fit.names, [FINAL_FIT])
 
     def _fit(self, dataset: DataFrame) -> FeatureModel:

@@ -1,7 +1,9 @@
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import LinearRegression
 
 from foldcast.operators.feature_matrix import FeatureEngineer, FeatureModel, Matrix, engineered_matrix
 from foldcast.operators.scaling import filled_vector, fit_scaling, standardize
@@ -80,14 +82,31 @@ def test_a_saved_model_continues_the_history_as_one_table_would(spark, rows, hol
     split, matrix, _ = holdout
     trains = split.condition(split.folds[0], "train")
     (model,) = Pipeline(stages=[FeatureEngineer()]).fit(rows.where(trains)).stages
-    model.save(str(tmp_path))
-    loaded = FeatureModel.load(spark, str(tmp_path))
+    model.save(f"{tmp_path}/model")
+    loaded = FeatureModel.load(f"{tmp_path}/model")
     continued = loaded.transform(rows.where(f"NOT {trains}")).select("obs_id", "features")
     assert_same_rows(continued, matrix.rows.where(f"NOT {trains}").select("obs_id", "features"))
     with pytest.raises(ValueError, match="lacks the required columns: k"):
         loaded.transform(rows.drop("k"))
 
 
+def test_a_pipeline_with_the_features_trains_saves_and_loads(spark, rows, holdout, tmp_path):
+    split, spec = holdout[0], FeatureSpec(("a", "k"), ("c", "g"), products=2)
+    rows, trains = rows.fillna(0, ["y1"]), split.condition(split.folds[0], "train")
+    ridge = LinearRegression(featuresCol="x", labelCol="y1", regParam=0.01)
+    Pipeline(stages=[FeatureEngineer(spec, vector_column="x"), ridge]).save(f"{tmp_path}/plan")
+    fitted = Pipeline.load(f"{tmp_path}/plan").fit(rows.where(trains))
+    fitted.write().overwrite().save(f"{tmp_path}/fitted")
+    loaded = PipelineModel.load(f"{tmp_path}/fitted")
+    assert [stage.uid for stage in loaded.stages] == [stage.uid for stage in fitted.stages]
+
+    whole = engineered_matrix(rows, split, spec)[0].rows
+    whole = whole.withColumn("x", array_to_vector(whole["features"]))
+    expected = ridge.fit(whole.where(trains)).transform(whole.where(f"NOT {trains}"))
+    found = loaded.transform(rows.where(f"NOT {trains}"))
+    assert_same_rows(found.select("obs_id", "prediction"), expected.select("obs_id", "prediction"), tolerance=1e-7)
+
+
 def test_awkward_rows_leave_no_missing_cell(spark, awkward_dir):
     report = feature_matrix_report(spark, awkward_dir).orderBy("fold_no", "split_role").collect()
     assert [row.row_count for row in report] == [600, 300, 1_020, 300, 1_440, 300]
