@@ -10,80 +10,82 @@ Key columns hold numbers or text and are never null. The order columns must iden
 so drop or count copies first.
 """
 
-from collections import Counter
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foldcast.functions.expressions import constant, literal, precedes
+from foldcast.functions.expressions import literal, precedes
+from foldcast.operators.cuts import count_cuts_below
 from foldcast.operators.frames import aggregate, extend, project
 from foldcast.schema import ddl
 from foldcast.session import shuffle_width
 
 MIN_SLICE_ROWS = 64
-MAX_SLICES = (1 << 18) - 1
+MAX_SLICE_ROWS = 65_536
+MAX_SLICES = (1 << 22) - 1
 SLICES_PER_BLOCK = 16
 BLOCKS_PER_TASK = 8
 
 
 class _Slices:
-    """Rows cut after sampled keys. `MAX_SLICES` bounds everything that is collected or broadcast from here."""
+    """Rows cut after sampled keys, or after every `stride`-th of them.
 
-    def __init__(self, rows: DataFrame, order: Sequence[str], by: Sequence[str]):
+    There are enough cuts to give each task several blocks, and more in a table whose slices would otherwise exceed
+    `MAX_SLICE_ROWS`. Up to some 270 billion rows, a block thus has about a million at most. `MAX_SLICES` bounds
+    everything that is collected or broadcast from here.
+    """
+
+    def __init__(self, rows: DataFrame, order: Sequence[str], by: Sequence[str], stride: int = 1):
         self.columns, self.order, self.by = rows.columns, list(order), list(by)
         self.spark = rows.sparkSession
         self.key_types = dict(rows.select(*by, *order).dtypes)
-        sample = self._sample_keys(rows)
-        keys = sorted(tuple(row[name] for name in self.key_types) for row in sample)
-        per_series = Counter(key[: len(by)] for key in keys)
-        self.cuts = [key for key in keys if per_series[key[: len(by)]] > SLICES_PER_BLOCK]
-        self.slice_rows = MIN_SLICE_ROWS * max(1, sum(row["_drawn"] for row in sample)) // max(1, len(sample))
-        self.rows = self._with_slice(rows)
-
-    def _sample_keys(self, rows: DataFrame) -> list[Row]:
-        """One random key per wanted cut. Unlike `DataFrame.sample`, the hash filter reaches the scan."""
         wanted = min(MAX_SLICES, shuffle_width(self.spark) * BLOCKS_PER_TASK * SLICES_PER_BLOCK - 1)
+        keys, size = self._sample_keys(rows, wanted)
+        if (needed := min(MAX_SLICES, size // MAX_SLICE_ROWS)) > wanted:
+            keys, size = self._sample_keys(rows, needed)
+        self.slice_rows = max(MIN_SLICE_ROWS, size // max(1, len(keys)))
+        if by:
+            keys = keys[keys.groupby(self.by)[self.order[0]].transform("size") > SLICES_PER_BLOCK]
+        self.cuts = keys.sort_values(list(self.key_types), ignore_index=True)[stride - 1 :: stride]
+        self.rows = count_cuts_below(rows, pa.Table.from_pandas(self.cuts, preserve_index=False), "_slice")
+
+    def _sample_keys(self, rows: DataFrame, wanted: int) -> tuple[pd.DataFrame, int]:
+        """One random key per wanted cut, and an estimate of the number of rows.
+
+        Unlike `DataFrame.sample`, the hash filter reaches the scan.
+        """
         drawn = rows.where(f"xxhash64({', '.join(self.order)}) <= {2**64 // MIN_SLICE_ROWS - 2**63 - 1}")
         ticket = f"xxhash64(1, {', '.join(self.key_types)})"
         winner = {name: f"min_by({name}, {ticket})" for name in self.key_types}
         lots = extend(drawn, {"_lot": f"pmod({ticket}, {wanted})"})
-        return aggregate(lots, ["_lot"], {**winner, "_drawn": "count(*)"}).collect()
+        sample = aggregate(lots, ["_lot"], {**winner, "_drawn": "count(*)"}).toArrow().to_pandas()
+        return sample[list(self.key_types)], MIN_SLICE_ROWS * int(sample["_drawn"].sum())
 
-    def _with_slice(self, rows: DataFrame) -> DataFrame:
-        """Add ``_slice``, the number of cuts below the row's key.
+    def _broadcast(self, rows: pd.DataFrame, columns: Mapping[str, str]) -> DataFrame:
+        table = pa.Table.from_pandas(rows[list(columns)], preserve_index=False)
+        return F.broadcast(self.spark.createDataFrame(table, ddl(columns)))
 
-        This is a binary search, unrolled so that it compiles: each step holds just the cuts that it can meet.
-        """
-        key, cut_type = f"struct({', '.join(self.key_types)})", f"array<struct<{ddl(self.key_types)}>>"
-        steps, found = {}, "0"
-        for bit in reversed(range(len(self.cuts).bit_length())):
-            midpoints = self.cuts[2**bit - 1 :: 2 ** (bit + 1)]
-            cuts = constant([dict(zip(self.key_types, cut)) for cut in midpoints], cut_type)
-            steps[f"_step{bit}"] = f"2 * {found} + IF(get({cuts}, {found}) < {key}, 1, 0)"
-            found = f"_step{bit}"
-        # The generator keeps the optimizer from inlining the steps, which would double the expression per step.
-        return project(rows, ["*"], steps).selectExpr(*self.columns, f"explode(array({found})) AS _slice")
-
-    def runs(self, total: str) -> pd.DataFrame:
-        """An integer aggregate per run, in order. ``_series`` numbers the series that the runs belong to."""
+    @property
+    def _series_types(self) -> dict[str, str]:
+        return {name: self.key_types[name] for name in self.by}
+
+    def runs(self, figures: Mapping[str, str]) -> pd.DataFrame:
+        """Aggregates per run, in order. ``_series`` numbers the series that the runs belong to."""
         rows = self.rows
-        for index, name in enumerate(self.by):
-            long_series = sorted({literal(cut[index]) for cut in self.cuts})
-            rows = rows.where(f"{name} IN ({', '.join(long_series)})" if long_series else "false")
-        totals = aggregate(rows, [*self.by, "_slice"], {"_total": f"bigint({total})"})
+        if self.by:
+            rows = rows.join(self._broadcast(self.cuts.drop_duplicates(self.by), self._series_types), self.by, "semi")
+        totals = aggregate(rows, [*self.by, "_slice"], figures)
         runs = totals.toArrow().to_pandas().sort_values([*self.by, "_slice"], ignore_index=True)
         return runs.assign(_series=runs.groupby(self.by).ngroup() if self.by else 0)
 
-    def attach(self, runs: pd.DataFrame, values: Sequence[str]) -> DataFrame:
-        """The rows with their run's integer values; null for short series."""
-        key_types = {name: self.key_types[name] for name in self.by} | {"_slice": "int"}
-        schema = key_types | dict.fromkeys(values, "bigint")
-        table = pa.Table.from_pandas(runs[list(schema)], preserve_index=False)
-        return self.rows.join(F.broadcast(self.spark.createDataFrame(table, ddl(schema))), list(key_types), "left")
+    def attach(self, runs: pd.DataFrame, values: Mapping[str, str]) -> DataFrame:
+        """The rows with their run's values, which are given with their types; null for short series."""
+        key = self._series_types | {"_slice": "int"}
+        return self.rows.join(self._broadcast(runs, key | values), list(key), "left")
 
 
 def in_blocks(
@@ -102,14 +104,14 @@ def in_blocks(
         the row's place in its series, from 0. A row of weight w takes w places, and this is the last of them.
     """
     slices = _Slices(rows, order, by)
-    return _sort_into_blocks(slices, slices.runs(f"sum({weight})"), lookback, weight)
+    return _sort_into_blocks(slices, slices.runs({"_total": f"bigint(sum({weight}))"}), lookback, weight)
 
 
 def _sort_into_blocks(slices: _Slices, runs: pd.DataFrame, lookback: int = 0, weight: str = "1") -> DataFrame:
     by, order = slices.by, slices.order
     routes = _route_runs(runs, slices.slice_rows * SLICES_PER_BLOCK, lookback)
     routed = extend(
-        slices.attach(routes, ["_block", "_home", "_first"]),
+        slices.attach(routes, dict.fromkeys(["_block", "_home", "_first"], "bigint")),
         {"_own": "_block <=> _home", "_block": "coalesce(_block, 0)"},
     )
     so_far = f"OVER (PARTITION BY {', '.join([*by, '_block'])} ORDER BY {', '.join(order)} ROWS UNBOUNDED PRECEDING)"
@@ -140,17 +142,18 @@ def number_rows(
     return in_blocks(rows, order, by, weight=weight).selectExpr(*rows.columns, f"_position AS {name}")
 
 
-def with_prior_max(rows: DataFrame, name: str, value: str, order: Sequence[str], by: Sequence[str]) -> DataFrame:
-    """Add the highest value of a filled integer column among the series' earlier rows; null for its first row."""
-    slices = _Slices(rows, order, by)
-    runs = slices.runs(f"max({value})")
-    highest = runs.groupby("_series")["_total"].cummax().astype("Int64")
-    carried = slices.attach(runs.assign(_carried=highest.groupby(runs["_series"]).shift()), ["_carried"])
-    earlier = (
-        f"PARTITION BY {', '.join([*by, '_slice'])} ORDER BY {', '.join(order)} "
-        "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    )
-    return carried.selectExpr(*rows.columns, f"greatest(_carried, max({value}) OVER ({earlier})) AS {name}")
+def fill_forward(rows: DataFrame, columns: Mapping[str, str], order: Sequence[str], by: Sequence[str]) -> DataFrame:
+    """Add, under each new name, the latest non-null value of a DOUBLE column up to the row, however far back it lies.
+
+    Each block of a long series learns what its predecessors ended on, so blocks are filled apart. Values are not NaN.
+    """
+    blocks, place = _Slices(rows, order, by, SLICES_PER_BLOCK), ", ".join(order)
+    last = {f"_carried_{x}": f"max_by({x}, struct({place})) FILTER (WHERE {x} IS NOT NULL)" for x in columns.values()}
+    runs = blocks.runs(last)
+    runs[list(last)] = runs.groupby("_series")[list(last)].ffill().groupby(runs["_series"]).shift()
+    so_far = f"OVER (PARTITION BY {', '.join([*by, '_slice'])} ORDER BY {place} ROWS UNBOUNDED PRECEDING)"
+    filled = {name: f"coalesce(last({x}) IGNORE NULLS {so_far}, _carried_{x})" for name, x in columns.items()}
+    return project(blocks.attach(runs, dict.fromkeys(last, "double")), rows.columns, filled)
 
 
 class Ranks:
@@ -158,7 +161,7 @@ class Ranks:
 
     def __init__(self, rows: DataFrame, order: Sequence[str]):
         self._slices = _Slices(rows.select(*order), order, ())
-        self._runs = self._slices.runs("count(*)")
+        self._runs = self._slices.runs({"_total": "count(*)"})
         self.size = int(self._runs["_total"].sum())
 
     def numbered(self, name: str) -> DataFrame:
@@ -193,11 +196,12 @@ class Ranks:
         return {wanted[number, offset]: key for number, offset, *key in found.collect()}
 
     def _within(self, slice_no: int) -> str:
-        cuts = self._slices.cuts
+        cuts, order = self._slices.cuts, self._slices.order
 
-        def after(cut: Sequence) -> str:
-            return precedes([literal(value) for value in cut], self._slices.order)
+        def after(cut_no: int) -> str:
+            (cut,) = cuts[cut_no : cut_no + 1].to_dict("records")
+            return precedes([literal(cut[name]) for name in order], order)
 
-        starts = after(cuts[slice_no - 1]) if slice_no > 0 else "true"
-        ends = f"NOT {after(cuts[slice_no])}" if slice_no < len(cuts) else "true"
+        starts = after(slice_no - 1) if slice_no > 0 else "true"
+        ends = f"NOT {after(slice_no)}" if slice_no < len(cuts) else "true"
         return f"({starts} AND {ends})"

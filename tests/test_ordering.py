@@ -4,7 +4,8 @@ import pyarrow as pa
 import pytest
 
 from foldcast.operators import frames, ordering
-from foldcast.operators.ordering import Ranks, in_blocks, number_rows, with_prior_max
+from foldcast.operators.cuts import count_cuts_below
+from foldcast.operators.ordering import Ranks, fill_forward, in_blocks, number_rows
 from foldcast.operators.regimes import block_statistics
 from foldcast.operators.trailing import STATISTICS, trailing_statistics
 from foldcast.schema import SERIES, TIME_ORDER
@@ -76,11 +77,30 @@ def test_text_keys_and_weights(spark):
     assert found["place"].tolist() == (found.groupby("name")["weight"].cumsum() - 1).tolist()
 
 
-def test_prior_max_keeps_all_64_bits(spark):
-    values = 2**62 + np.random.default_rng(0).integers(0, 500, 600) + np.arange(600)
-    rows = local_table(spark, [(1, *entry) for entry in enumerate(values.tolist())], "key int, step int, value bigint")
-    found = with_prior_max(rows, "highest", "value", ["step"], ["key"]).orderBy("step").collect()
-    assert [row.highest for row in found] == [None, *np.maximum.accumulate(values)[:-1].tolist()]
+def test_values_are_carried_forward_across_many_empty_blocks(spark):
+    value = "IF(id IN (40, 41, 42, 9000, 9004) OR id % 997 = 0 AND id > 15000, double(id), NULL)"
+    rows = spark.range(20_000).selectExpr("IF(id % 1000 = 42, 7, id % 3) AS key", "id AS step", f"{value} AS x")
+    found = fill_forward(rows, {"filled": "x"}, ["step"], ["key"]).toPandas().sort_values("step")
+    np.testing.assert_array_equal(found["filled"], found.groupby("key")["x"].ffill())
+
+
+@pytest.mark.parametrize("count", [0, 31, 32, 1_024, 300_000])
+def test_any_number_of_cuts_is_searched_exactly_and_stays_out_of_the_plan(spark, count):
+    cuts = np.sort(np.random.default_rng(count).choice(10**6, count, replace=False))
+    rows = spark.range(0, 10**6 + 10, 37).selectExpr("id div 1000 AS high", "id % 1000 AS low")
+    placed = count_cuts_below(rows, pa.table({"high": cuts // 1000, "low": cuts % 1000}), "below")
+    found = placed.toPandas()
+    np.testing.assert_array_equal(found["below"], cuts.searchsorted(found.eval("1000 * high + low")))
+    assert len(placed._jdf.queryExecution().optimizedPlan().toString()) < 20_000
+
+
+def test_blocks_multiply_with_the_table_instead_of_growing(spark, monkeypatch):
+    monkeypatch.setattr(ordering, "shuffle_width", lambda _: 1)
+    monkeypatch.setattr(ordering, "MAX_SLICE_ROWS", 20)
+    for size in (10_000, 100_000):
+        blocks = in_blocks(spark.range(size), ["id"])
+        deepest, misplaced = blocks.selectExpr("max(_depth)", "count_if(_position != id)").first()
+        assert misplaced == 0 and deepest < 2 * 20 * ordering.SLICES_PER_BLOCK
 
 
 def test_copies_that_span_very_many_blocks(spark):
