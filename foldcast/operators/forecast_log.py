@@ -6,11 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foldcast.functions.expressions import array_of, text
+from foldcast.operators.blending import gather
 from foldcast.operators.frames import aggregate, extend, latest, project, stack
 from foldcast.schema import LABELLED, PREDICTIONS, TARGETS
 
 NEWEST = ("fold_no", "forecast_id")
 MIN_GAP_DAYS = 10
+MAX_SLOTS = 64
+
+_NEWEST_FORECAST = f"max(struct({', '.join([*NEWEST, *PREDICTIONS])}))"
 
 
 def usable(forecasts: DataFrame, stages: Sequence[str] = ("val",)) -> DataFrame:
@@ -23,15 +27,31 @@ def out_of_fold(forecasts: DataFrame) -> DataFrame:
     return latest(usable(forecasts).drop("stage"), ["obs_id", "model_name"], NEWEST)
 
 
+def current_panel(forecasts: DataFrame) -> DataFrame:
+    """What `gather` makes of `out_of_fold`, for whichever models the log has, with a single shuffle.
+
+    A scan of the names gives each model a slot in one aggregate per observation, where its copies and rewrites shrink
+    before the shuffle. With more than `MAX_SLOTS` models, empty slots would cost more than a second shuffle does.
+    """
+    wanted = usable(forecasts)
+    models = sorted(name for (name,) in wanted.select("model_name").distinct().take(MAX_SLOTS + 1))
+    if not 0 < len(models) <= MAX_SLOTS:
+        return gather(out_of_fold(forecasts))
+    slots = array_of(f"{_NEWEST_FORECAST} FILTER (WHERE model_name = {text(model)})" for model in models)
+    found = aggregate(wanted, ["obs_id"], {"winners": f"array_compact({slots})"})
+    lists = {f"preds_{y}": f"winners.pred_{y}" for y in TARGETS}
+    return project(found, ["obs_id"], {"model_count": "size(winners)", **lists})
+
+
 def stage_panels(forecasts: DataFrame, models: Sequence[str], stages: Sequence[str]) -> DataFrame:
     """Per observation and stage that all the models predict: their latest forecasts in ``preds_y1`` and ``preds_y2``.
 
     Copies and rewrites shrink before the only shuffle, whose partitioning also serves a join with the truth.
     """
-    newest = f"max(struct({', '.join([*NEWEST, *PREDICTIONS])}))"
 
     def winners(stage: str) -> str:
-        return array_of(f"{newest} FILTER (WHERE stage = {text(stage)} AND model_name = {text(m)})" for m in models)
+        own = (f"stage = {text(stage)} AND model_name = {text(model)}" for model in models)
+        return array_of(f"{_NEWEST_FORECAST} FILTER (WHERE {condition})" for condition in own)
 
     wanted = usable(forecasts, stages).where(F.col("model_name").isin(*models))
     found = aggregate(wanted, ["obs_id"], {"winners": array_of(map(winners, stages))})

@@ -10,7 +10,7 @@ from foldcast.models import blend_search
 from foldcast.models.ensemble import Ensemble
 from foldcast.operators import blending
 from foldcast.operators.backtest import return_curves
-from foldcast.operators.forecast_log import out_of_fold, stage_panels, with_truth
+from foldcast.operators.forecast_log import current_panel, out_of_fold, stage_panels, with_truth
 from foldcast.operators.regimes import day_regimes
 from foldcast.session import in_parallel, new_folder
 from foldcast.sources.tables import forecasts, model_catalog, observations, without_copies
@@ -20,7 +20,7 @@ _CORE_NAMES = ("deep", "shallow", "net")
 
 
 def _panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    return blending.gather(out_of_fold(forecasts(spark, data_dir)))
+    return current_panel(forecasts(spark, data_dir))
 
 
 def _labelled_panel(spark: SparkSession, data_dir: str, models: Sequence[str]) -> DataFrame:

@@ -4,11 +4,13 @@ import re
 
 import pytest
 
+from foldcast.operators import forecast_log
 from foldcast.operators.rolling import series_tails
 from foldcast.operators.splits import HOLDOUT, split_rows
 from foldcast.plans import blends, evaluation, features, folds, profiling
 from foldcast.settings import FeatureSpec
 from foldcast.sources.tables import distinct_observations
+from tests.compare import assert_same_rows
 
 
 def plan_of(rows) -> str:
@@ -53,6 +55,13 @@ def test_a_backtest_shuffles_the_log_and_the_truth_once_each(spark, data_dir):
     assert plan_of(blends.cumulative_return_curves(spark, data_dir)).count("Exchange hashpartitioning(obs_id") == 2
 
 
+def test_a_blend_of_whichever_models_were_logged_shuffles_once(spark, awkward_dir, monkeypatch):
+    in_slots = blends.middle_average_blend(spark, awkward_dir)
+    assert plan_of(in_slots).count("Exchange") == 1 and "collect_list" not in plan_of(in_slots)
+    monkeypatch.setattr(forecast_log, "MAX_SLOTS", 3)
+    assert_same_rows(blends.middle_average_blend(spark, awkward_dir), in_slots, tolerance=0)
+
+
 def test_features_are_assembled_without_python(spark, learnable_dir):
     assert not re.search("Python|Arrow|from_json", plan_of(features.feature_matrix_fit(spark, learnable_dir)))
 
