@@ -22,7 +22,7 @@ from foldcast.models.spark_ml import RANDOM_FOREST, REGULARIZED_LINE
 from foldcast.operators.outliers import exact_quartiles
 from foldcast.operators.rolling import series_tails
 from foldcast.session import build_session
-from foldcast.settings import DEFAULT_FEATURES, DEFAULT_FOLDS, DEFAULT_THRESHOLDS
+from foldcast.settings import DEFAULT_FEATURES, DEFAULT_FOLDS, DEFAULT_THRESHOLDS, DEFAULT_WEIGHTS
 from foldcast.sources.inputs import read_history
 from foldcast.sources.tables import read_table, without_copies
 from foldcast.streaming.base import PARTITION_DAYS, PARTITION_IDS, StreamJob, table_stream
@@ -37,6 +37,7 @@ _GROUPS = {
     "features": ("spec", DEFAULT_FEATURES),
     "folds": ("folds", DEFAULT_FOLDS),
     "thresholds": ("limits", DEFAULT_THRESHOLDS),
+    "weights": ("search", DEFAULT_WEIGHTS),
 }
 _SHOWN_ROWS = 30
 

@@ -105,6 +105,23 @@ class FoldPlan:
         return round(1 - self.holdout, 12)
 
 
+@dataclass(frozen=True)
+class WeightSearch:
+    """How a blend's weights are chosen, each from `low` to `high`, whatever the number of models.
+
+    The `method` is 'grid', for the best choice in positive tenths, or 'exact', for the best of all weights. A search
+    that leaves no choice, such as the grid for eleven models, is refused.
+    """
+
+    method: str = "grid"
+    low: float = 0.1
+    high: float = 1.0
+
+    def __post_init__(self):
+        if self.method not in ("grid", "exact") or not 0 <= self.low <= self.high <= 1:
+            raise ValueError("The method must be 'grid' or 'exact', and the limits must lie from 0 to 1.")
+
+
 @dataclass(frozen=True)
 class Thresholds:
     """The go or no-go limits of a training run. Without `enforce`, a weak baseline is reported but stops nothing."""
@@ -120,3 +137,4 @@ class Thresholds:
 DEFAULT_FEATURES = FeatureSpec()
 DEFAULT_FOLDS = FoldPlan()
 DEFAULT_THRESHOLDS = Thresholds()
+DEFAULT_WEIGHTS = WeightSearch()

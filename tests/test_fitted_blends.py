@@ -16,6 +16,7 @@ from foldcast.plans.evaluation import diagnostic_sample
 from foldcast.plans.training import elastic_net_fit
 from foldcast.schema import FEATURES, TARGETS
 from foldcast.session import local_table
+from foldcast.settings import WeightSearch
 from tests import tables
 from tests.compare import assert_same_rows, run_sql
 
@@ -125,12 +126,31 @@ def independent_errors(sizes: list[float]) -> BlendErrors:
     return BlendErrors(10, np.ones(2), np.ones(2), {0.5: np.ones(2)}, np.diag(sizes)[..., None] * np.ones(2))
 
 
-@pytest.mark.parametrize("weights", [[0.1, 0.2, 0.3, 0.4], [0.05] * 10 + [0.5]])
-def test_any_number_of_independent_models_is_weighted_by_precision(weights):
-    fitted = Ensemble.fit(independent_errors([1 / weight for weight in weights]), list(map(str, weights)))
+@pytest.mark.parametrize(
+    "weights, search",
+    [
+        ([0.1, 0.2, 0.3, 0.4], WeightSearch()),
+        ([0.1] * 8 + [0.2], WeightSearch()),
+        ([0.05, 0.22, 0.73], WeightSearch("exact", low=0)),
+        ([0.05] * 10 + [0.5], WeightSearch("exact", low=0)),
+    ],
+)
+def test_any_number_of_independent_models_is_weighted_by_precision(weights, search):
+    fitted = Ensemble.fit(independent_errors([1 / weight for weight in weights]), list(map(str, weights)), search)
     assert fitted.weights == pytest.approx(weights, abs=1e-6)
 
 
+@pytest.mark.parametrize("method", ["grid", "exact"])
+def test_the_least_weight_holds_for_any_number_of_models_or_the_search_is_refused(method):
+    def fit(count: int) -> Ensemble:
+        return Ensemble.fit(independent_errors([1] + [50] * (count - 1)), ["model"] * count, WeightSearch(method))
+
+    assert fit(9).weights == pytest.approx([0.2] + [0.1] * 8)
+    assert fit(10).weights == pytest.approx([0.1] * 10)
+    with pytest.raises(ValueError, match="leaves no weights for 11 models"):
+        fit(11)
+
+
 def test_solvers_that_do_not_settle_say_so(monkeypatch):
     monkeypatch.setattr(ensemble, "MAX_SOLVER_STEPS", 1)
     monkeypatch.setattr(linear, "MAX_SWEEPS", 1)
