@@ -10,10 +10,13 @@ from inspect import signature
 from pyspark.sql import DataFrame, SparkSession
 
 from foldcast import schema
+from foldcast.jobs.ablation import run_ablation
 from foldcast.jobs.baseline import run_baseline, run_cross_validation
+from foldcast.jobs.cleaning import run_cleaning
 from foldcast.jobs.ensemble import LEARNERS, run_ensemble
 from foldcast.jobs.forecast_store import run_store_update
 from foldcast.jobs.ingest import run_ingest
+from foldcast.jobs.member_selection import run_member_selection
 from foldcast.jobs.profile import run_profile
 from foldcast.jobs.scoring import SavedModel, run_file_scoring, run_scoring, run_training
 from foldcast.jobs.smoke import run_smoke_check
@@ -53,6 +56,11 @@ def _store(spark: SparkSession, source: str, output: str) -> DataFrame:
     return run_store_update(read_table(spark, source, schema.FORECASTS), output)
 
 
+def _select(spark: SparkSession, source: str, output: str, history: str, catalog: str) -> DataFrame:
+    log, models = read_table(spark, source, schema.FORECASTS), read_table(spark, catalog, {"model_name": "string"})
+    return run_member_selection(log, read_history(spark, history), models, output)
+
+
 def _live_features(spark: SparkSession, output: str, history: str) -> StreamJob:
     return RollingFeatures(spark, output, series_tails(without_copies(read_history(spark, history))))
 
@@ -73,6 +81,8 @@ def _monitor(spark: SparkSession, output: str, history: str) -> StreamJob:
 _BATCH_JOBS = {
     "ingest": ("validate CSV files and write the training table", run_ingest),
     "profile": ("write the profile reports of a history", run_profile),
+    "clean": ("fill, cap and scale the features by their training quartiles", run_cleaning),
+    "ablate": ("tell what each group of engineered features adds", run_ablation),
     "smoke": ("try splitting, features and training on the first rows", run_smoke_check),
     "cross-validate": ("cross-validate one learner", run_cross_validation),
     "baseline": ("cross-validate the baseline, then fit and score the final model", run_baseline),
@@ -82,6 +92,7 @@ _BATCH_JOBS = {
     "score-files": ("predict each delivered CSV file on its own, and quarantine bad lines", run_file_scoring),
     "store": ("merge a forecast log into the out-of-fold store", _store),
     "compare": ("compare blends of a forecast log", _on_forecasts(run_method_comparison)),
+    "select": ("choose the models of a forecast log that are best blended", _select),
     "blend": ("fit and apply blends of a forecast log", _on_forecasts(run_stored_ensemble)),
     "gates": ("apply the quality gates to a forecast log", _on_forecasts(run_quality_gates)),
 }
@@ -97,6 +108,7 @@ _STREAM_JOBS = {
 _OPTIONS = {
     "model": {"help": "output folder of the train, baseline or ensemble command"},
     "history": {"help": "the labelled history"},
+    "catalog": {"help": "a table with the model_name of every candidate"},
     "partition_days": {"type": int, "default": PARTITION_DAYS, "required": False, "help": "days in a partition"},
     "partition_ids": {"type": int, "default": PARTITION_IDS, "required": False, "help": "ids in a run of a partition"},
 }
@@ -131,8 +143,9 @@ def _parser() -> argparse.ArgumentParser:
 
 def _settings(job: Callable, learner: str | None, changes: Sequence[str]) -> dict:
     """A training job's arguments: the defaults of the groups that it takes, with the changes applied."""
-    taken = {group: place for group, place in _GROUPS.items() if place[0] in signature(job).parameters}
-    learners = [learner] if learner else list(LEARNERS)
+    parameters = signature(job).parameters
+    taken = {group: place for group, place in _GROUPS.items() if place[0] in parameters}
+    learners = [learner] if learner else list(LEARNERS) if "learners" in parameters else []
     groups = {group: defaults for group, (_, defaults) in taken.items()} | {name: _LEARNERS[name] for name in learners}
     changed = {group: {} for group in groups}
     for change in changes:
@@ -146,8 +159,9 @@ def _settings(job: Callable, learner: str | None, changes: Sequence[str]) -> dic
             groups[group] = replace(groups[group], **values)
         except TypeError as problem:
             raise ValueError(f"A setting of {group} has the wrong type: {problem}") from problem
-    models = {"learner": groups[learner]} if learner else {"learners": {name: groups[name] for name in learners}}
-    return {parameter: groups[group] for group, (parameter, _) in taken.items()} | models
+    models = {"learner": groups.get(learner), "learners": {name: groups[name] for name in learners}}
+    arguments = {parameter: groups[group] for group, (parameter, _) in taken.items()} | models
+    return {parameter: value for parameter, value in arguments.items() if parameter in parameters}
 
 
 def _value(written: str) -> object:

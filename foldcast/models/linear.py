@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from foldcast.functions.expressions import array_of, number, text, zero_filled
 from foldcast.operators.frames import aggregate, project, stack
-from foldcast.operators.moments import merge_sums, pair_sums
+from foldcast.operators.moments import group_moments
 from foldcast.schema import LABELLED, TARGETS
 
 # The one feature that each target's straight line uses.
@@ -49,17 +49,11 @@ def fit_elastic_net(
     Terms are SQL expressions. They are zero-filled and standardised, and a constant one gets the coefficient 0.
     Both targets and the standardisation share one covariance matrix, so the rows are read once.
     """
-    columns = [*terms, *TARGETS]
     design = project(rows.where(LABELLED), TARGETS, {name: zero_filled(value) for name, value in terms.items()})
-    moments = merge_sums(pair_sums(design, columns)).toArrow()
-    if not len(moments):
+    moments = group_moments(design, [*terms, *TARGETS])
+    if not moments:
         return {}
-    first, second = moments["first"].to_numpy(), moments["second"].to_numpy()
-    covariance, means = np.zeros((len(columns), len(columns))), np.zeros(len(columns))
-    covariance[first, second] = covariance[second, first] = moments["covariance"].to_numpy()
-    means[first] = moments["mean_x"].to_numpy()
-
-    count, size = len(terms), moments["pair_count"][0].as_py()
+    count, (size, means, covariance) = len(terms), moments[0]
     scales = np.sqrt(np.where(covariance.diagonal() > 0, covariance.diagonal(), 1))[:count]
     gram = covariance[:count, :count] / np.outer(scales, scales)
     fits = {}

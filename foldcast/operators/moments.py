@@ -7,6 +7,7 @@ of each column, its *pivot*, so they stay accurate for columns far from zero.
 
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -121,3 +122,24 @@ def merge_sums(partials: DataFrame, key: Sequence[str] = ("first", "second")) ->
             "correlation": f"IF({varies}, greatest(-1D, least(1D, xy / sqrt(xx) / sqrt(yy))), NULL)",
         },
     )
+
+
+class Moments(NamedTuple):
+    """A group's number of rows, its columns' means and their population covariances; exactly 0 for a constant."""
+
+    rows: int
+    means: np.ndarray
+    covariance: np.ndarray
+
+
+def group_moments(rows: DataFrame, columns: Sequence[str], group: str = "0") -> dict[int, Moments]:
+    """The moments of columns without nulls, from one scan, for each value of `group` that has rows."""
+    merged = merge_sums(pair_sums(rows, columns, group), ("group_no", "first", "second")).toArrow().to_pandas()
+    found = {}
+    for group_no, pairs in merged.groupby("group_no"):
+        first, second = pairs["first"].to_numpy(), pairs["second"].to_numpy()
+        means, covariance = np.zeros(len(columns)), np.zeros((len(columns), len(columns)))
+        means[first] = pairs["mean_x"]
+        covariance[first, second] = covariance[second, first] = pairs["covariance"]
+        found[int(group_no)] = Moments(int(pairs["pair_count"].max()), means, covariance)
+    return found

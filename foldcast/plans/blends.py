@@ -5,6 +5,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from foldcast.jobs.member_selection import run_member_selection
 from foldcast.jobs.stored_forecasts import CORE_MODELS, run_method_comparison, run_stored_ensemble, stage_panel
 from foldcast.models import blend_search
 from foldcast.models.ensemble import Ensemble
@@ -103,3 +104,9 @@ def stored_forecast_ensemble_run(spark: SparkSession, data_dir: str) -> DataFram
     folder = new_folder(spark, "stored-ensemble")
     blended = run_stored_ensemble(forecasts(spark, data_dir), observations(spark, data_dir), folder)
     return Ensemble.load(spark, f"{folder}/ensemble.json").with_parameters(blended, _CORE_NAMES)
+
+
+def ensemble_selection_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score and diversity of every three to five registered models out of fold, and the best set's holdout score."""
+    tables = (read(spark, data_dir) for read in (forecasts, observations, model_catalog))
+    return run_member_selection(*tables, new_folder(spark, "member-selection"))

@@ -9,6 +9,7 @@ from foldcast.plans.common_sql import (
     each,
     mean_r2,
     middle,
+    pearson,
     r2,
 )
 from foldcast.plans.profiling_sql import VOLATILE_DAYS
@@ -143,3 +144,36 @@ daily AS (
     FROM trades GROUP BY ALL)
 SELECT *, sum(blend_return) OVER so_far AS blend_cumulative, sum(baseline_return) OVER so_far AS baseline_cumulative
 FROM daily WINDOW so_far AS (PARTITION BY stage, target_name ORDER BY day_no)"""
+
+MEMBER_SETS = f"""
+WITH {TRUTH},
+logged AS ({current_forecasts("'val', 'holdout'", "stage, model_name, obs_id")}),
+kept AS (FROM logged JOIN truth USING (obs_id) SEMI JOIN model_catalog USING (model_name)),
+candidates AS (
+    SELECT model_name, 1::BIGINT << (row_number() OVER (ORDER BY model_name) - 1) AS flag
+    FROM kept WHERE stage = 'val' GROUP BY model_name),
+flagged AS (FROM kept JOIN candidates USING (model_name)),
+shared AS (
+    FROM flagged WHERE stage = 'val' QUALIFY count(*) OVER (PARTITION BY obs_id) = (SELECT count(*) FROM candidates)),
+member_sets AS (
+    SELECT flags, string_agg(model_name, ',' ORDER BY model_name) AS members
+    FROM (SELECT unnest(range(2 * max(flag))) AS flags FROM candidates) JOIN candidates ON (flags & flag) > 0
+    WHERE bit_count(flags) BETWEEN 3 AND 5 GROUP BY flags),
+pooled AS ({cells("shared", ["pred_y1", "pred_y2"], "flag, obs_id,")}),
+pairs AS (
+    SELECT a.flag + b.flag AS pair, {pearson("a.v", "b.v")} AS correlation
+    FROM pooled a JOIN pooled b USING (obs_id, name) WHERE a.flag < b.flag GROUP BY ALL),
+diversity AS (
+    SELECT flags, CASE WHEN count(correlation) = count(*) THEN max(correlation) END AS max_corr
+    FROM member_sets JOIN pairs ON (flags & pair) = pair GROUP BY flags),
+blends AS (
+    SELECT flags, stage, obs_id, y1, y2, {middle_blends("0.6")}
+    FROM member_sets JOIN (FROM shared UNION ALL FROM flagged WHERE stage = 'holdout') ON (flags & flag) > 0
+    GROUP BY flags, stage, obs_id, y1, y2 HAVING count(*) = bit_count(flags)),
+scores AS (SELECT flags, stage, {_BLEND_SCORES} FROM blends GROUP BY flags, stage),
+ranked AS (
+    SELECT *, row_number() OVER (
+        ORDER BY (max_corr < 0.9) IS NOT TRUE, round(mean_r2, 9) DESC, bit_count(flags), members) = 1 AS selected
+    FROM member_sets JOIN diversity USING (flags) JOIN scores USING (flags) WHERE stage = 'val')
+SELECT members, ranked.scored_rows AS val_rows, ranked.mean_r2 AS val_r2, max_corr, selected, held.mean_r2 AS holdout_r2
+FROM ranked LEFT JOIN (FROM scores WHERE stage = 'holdout') held ON selected AND held.flags = ranked.flags"""

@@ -113,3 +113,29 @@ found AS (
     LEFT JOIN (SELECT *, feature_name AS name FROM ({TRAINING_TAIL_STATE})) USING (fold_no, series_id, name)
     WHERE split_role = 'val')
 SELECT obs_id, fold_no, {each(TEMPORAL, _frozen_columns)} FROM found GROUP BY obs_id, fold_no"""
+
+
+def _latest_reading(x: str) -> str:
+    return f"last_value({x} IGNORE NULLS) OVER so_far AS {x}_reading" if x in TEMPORAL else f"{x} AS {x}_reading"
+
+
+def _robustly_scaled(x: str) -> str:
+    q1, median, q3 = (f"{x}_box[{place}]" for place in (1, 2, 3))
+    filled, spread = f"coalesce({x}_reading, {median})", f"({q3} - {q1})"
+    capped = f"least(greatest({filled}, {q1} - 1.5 * {spread}), {q3} + 1.5 * {spread})"
+    return f"""CASE WHEN {median} IS NULL THEN 0 WHEN {spread} = 0 THEN {filled} - {median}
+        ELSE ({capped} - {median}) / {spread} END AS {x}"""
+
+
+CLEANED_ROWS = f"""
+WITH {PLACED},
+roles AS (
+    SELECT *, CASE WHEN row_pos < size * 85 // 100 THEN 'train' ELSE 'holdout' END AS split_role,
+           {each(FEATURES, _latest_reading)}
+    FROM placed WINDOW so_far AS (PARTITION BY series_id ORDER BY tick, obs_id ROWS UNBOUNDED PRECEDING)),
+boxes AS (
+    SELECT {each(FEATURES, lambda x: f"quantile_cont({x}, [0.25, 0.5, 0.75]) AS {x}_box")}
+    FROM roles WHERE split_role = 'train')
+SELECT obs_id, series_id, tick, split_role, {each(FEATURES, _robustly_scaled)}, y1, y2,
+       {each(FEATURES, lambda x: f"(roles.{x} IS NULL)::INT", " + ")} AS filled_cells
+FROM roles, boxes"""

@@ -5,6 +5,7 @@ from itertools import combinations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from foldcast.jobs.ablation import run_ablation
 from foldcast.jobs.baseline import TrainingData, fit_final_model, run_baseline, run_cross_validation, train_baseline
 from foldcast.jobs.ensemble import run_ensemble
 from foldcast.jobs.scoring import run_file_scoring, run_scoring, run_training
@@ -121,6 +122,11 @@ def elastic_net_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def feature_ablation_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per fold, how a ridge regression validates with all features, the raw ones, and without each engineered group."""
+    return run_ablation(spark, _history(data_dir), new_folder(spark, "ablation"))
+
+
 def boosting_early_stopping(spark: SparkSession, data_dir: str) -> DataFrame:
     """The baseline's training and validation error after each tree on the last fold, and the best place to stop."""
     rows, fold_no = distinct_observations(spark, data_dir), max(WALK_FORWARD)
