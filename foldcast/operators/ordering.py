@@ -142,6 +142,19 @@ def number_rows(
     return in_blocks(rows, order, by, weight=weight).selectExpr(*rows.columns, f"_position AS {name}")
 
 
+def with_prior_max(rows: DataFrame, name: str, value: str, order: Sequence[str], by: Sequence[str]) -> DataFrame:
+    """Add the highest value of a filled integer column among the series' earlier rows; null for its first row."""
+    slices = _Slices(rows, order, by)
+    runs = slices.runs({"_total": f"bigint(max({value}))"})
+    highest = runs.groupby("_series")["_total"].cummax().astype("Int64")
+    carried = slices.attach(runs.assign(_carried=highest.groupby(runs["_series"]).shift()), {"_carried": "bigint"})
+    earlier = (
+        f"PARTITION BY {', '.join([*by, '_slice'])} ORDER BY {', '.join(order)} "
+        "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    )
+    return carried.selectExpr(*rows.columns, f"greatest(_carried, max({value}) OVER ({earlier})) AS {name}")
+
+
 def fill_forward(rows: DataFrame, columns: Mapping[str, str], order: Sequence[str], by: Sequence[str]) -> DataFrame:
     """Add, under each new name, the latest non-null value of a DOUBLE column up to the row, however far back it lies.
 

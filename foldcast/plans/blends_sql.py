@@ -5,6 +5,7 @@ from foldcast.plans.common_sql import (
     OUT_OF_FOLD,
     SCORED,
     TRUTH,
+    cells,
     current_forecasts,
     each,
     mean_r2,

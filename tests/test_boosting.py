@@ -62,7 +62,8 @@ def greedy_tree(settings: BoostedTrees, splits: list, residuals: np.ndarray, row
         value = leaf(part)
         return ((residuals[part] - value) ** 2).sum() + 2 * settings.l1 * abs(value) + settings.l2 * value**2
 
-    splits = [(f, right) for f, right in splits if min(right[rows].sum(), (~right[rows]).sum()) >= settings.min_leaf_rows]
+    fewest, most = settings.min_leaf_rows, rows.sum() - settings.min_leaf_rows
+    splits = [(feature, right) for feature, right in splits if fewest <= right[rows].sum() <= most]
     savings = [round(loss(rows) - loss(rows & right) - loss(rows & ~right), 9) for _, right in splits if depth]
     if max(savings, default=0) <= 0:
         return np.full(len(rows), leaf(rows))

@@ -41,7 +41,8 @@ def ridge_r2(training: pd.DataFrame, validation: pd.DataFrame, columns: list[str
 def test_ablation_equals_a_ridge_regression_per_set_on_features_from_pandas(spark, learnable_dir, tmp_path):
     assert main(["ablate", table_path(learnable_dir, "observations"), str(tmp_path)]) == 0
     found = pd.read_parquet(tmp_path / "fold_scores").set_index(["fold_no", "feature_set"])
-    history, pairs = tables.cleaned(tables.learnable_history()), FeatureFit.load(spark, f"{tmp_path}/features.json").pairs
+    history = tables.cleaned(tables.learnable_history())
+    pairs = FeatureFit.load(spark, f"{tmp_path}/features.json").pairs
     assert len(found) == 21
     for fold_no, end in enumerate((750, 1_275, 1_800), 1):
         sides = history[:end], history[end + 150 : end + 525]

@@ -19,7 +19,8 @@ NOISE = {"twin_a": 0.1, "twin_b": 0.1, "twin_c": 0.1, "loner_a": 0.9, "loner_b":
 
 @pytest.fixture(scope="module")
 def folder(tmp_path_factory) -> str:
-    history, random = tables.cleaned(tables.learnable_history(400)).dropna(subset=["y1", "y2"]), np.random.default_rng(0)
+    history = tables.cleaned(tables.learnable_history(400)).dropna(subset=["y1", "y2"])
+    random = np.random.default_rng(0)
     staged = history.assign(stage=np.where(np.arange(len(history)) < 300, "val", "holdout"), fold_no=1)
     log = pd.concat(staged.assign(model_name=name, noise=noise) for name, noise in NOISE.items())
     guesses = {f"pred_{y}": log[y] + log["noise"] * random.normal(size=len(log)) for y in schema.TARGETS}
@@ -48,7 +49,8 @@ def test_a_diverse_set_beats_a_better_one_of_twins_and_its_holdout_blend_is_writ
 
 def test_without_a_diverse_set_the_best_is_chosen_with_a_warning(spark, folder, tmp_path, caplog):
     twins = local_table(spark, [(name,) for name in NOISE if "twin" in name], "model_name string")
-    (only,) = run_member_selection(forecasts(spark, folder), observations(spark, folder), twins, str(tmp_path)).collect()
+    log, history = forecasts(spark, folder), observations(spark, folder)
+    (only,) = run_member_selection(log, history, twins, str(tmp_path)).collect()
     assert only.selected and "No set has all its correlations below 0.9" in caplog.text
 
 

@@ -5,7 +5,7 @@ import pytest
 
 from foldcast.operators import frames, ordering
 from foldcast.operators.cuts import count_cuts_below
-from foldcast.operators.ordering import Ranks, fill_forward, in_blocks, number_rows
+from foldcast.operators.ordering import Ranks, fill_forward, in_blocks, number_rows, with_prior_max
 from foldcast.operators.regimes import block_statistics
 from foldcast.operators.trailing import STATISTICS, trailing_statistics
 from foldcast.schema import SERIES, TIME_ORDER
@@ -77,6 +77,13 @@ def test_text_keys_and_weights(spark):
     assert found["place"].tolist() == (found.groupby("name")["weight"].cumsum() - 1).tolist()
 
 
+def test_prior_max_keeps_all_64_bits(spark):
+    values = 2**62 + np.random.default_rng(0).integers(0, 500, 600) + np.arange(600)
+    rows = local_table(spark, [(1, *entry) for entry in enumerate(values.tolist())], "key int, step int, value bigint")
+    found = with_prior_max(rows, "highest", "value", ["step"], ["key"]).orderBy("step").collect()
+    assert [row.highest for row in found] == [None, *np.maximum.accumulate(values)[:-1].tolist()]
+
+
 def test_values_are_carried_forward_across_many_empty_blocks(spark):
     value = "IF(id IN (40, 41, 42, 9000, 9004) OR id % 997 = 0 AND id > 15000, double(id), NULL)"
     rows = spark.range(20_000).selectExpr("IF(id % 1000 = 42, 7, id % 3) AS key", "id AS step", f"{value} AS x")

@@ -131,7 +131,7 @@ def test_neighbor_information_is_exact_across_many_cells(spark, monkeypatch):
 
 def test_planes_in_waves_score_the_same_and_release_their_storage(spark, monkeypatch):
     x, *targets = np.random.default_rng(2).normal(size=(4, 1_000)).cumsum(axis=0)
-    columns = {"fold_no": [1] * len(x), "obs_id": range(len(x)), "a": x, "b": np.ones(len(x)), **dict(zip("uvw", targets))}
+    columns = pd.DataFrame({"fold_no": 1, "obs_id": range(len(x)), "a": x, "b": 1.0, **dict(zip("uvw", targets))})
     disk, left_behind, estimate = spark._jsc.sc().env().blockManager().diskBlockManager(), [], neighbors._estimate
 
     def stored() -> set:
