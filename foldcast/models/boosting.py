@@ -190,7 +190,7 @@ class _Growth:
 
     def _note_errors(self, errors: Errors) -> None:
         self._trace.append(errors)
-        if errors.val_rmse is None or errors.val_rmse < self._best_error:
+        if not self.settings.patience or errors.val_rmse is None or errors.val_rmse < self._best_error:
             self._best_size, self._best_error = len(self._trace), errors.val_rmse
 
     def booster(self, edges: Mapping[Grid, np.ndarray]) -> Booster:
