@@ -1,4 +1,4 @@
-"""Ready-made queries over a folder with the tables ``documents``, ``labels`` and ``embeddings``.
+"""Ready-made queries over a folder with the tables ``documents``, ``labels``, ``benchmark`` and ``embeddings``.
 
 Each applies one operator with its production settings to a whole table. Vocabulary files are looked up in the folder
 named by ``TOKENIZER_DIR``.
@@ -8,7 +8,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldcast.llm import licenses, packing, piece_codec, pii, quality, simhash, substrings, token_counts, vantage_trees
+from foldcast.llm.decontamination import with_overlaps
+from foldcast.llm.filter_audit import audit_filters, text_failures
 from foldcast.llm.frames import join_sparse
+from foldcast.llm.manifest import Manifest
 from foldcast.llm.piece_model import PieceModel
 from foldcast.llm.pii_rules import BASE_KINDS
 from foldcast.llm.texts import WORD
@@ -22,6 +25,7 @@ TOKEN_LIMIT = 512
 QUERY_STRIDE = 20
 NEIGHBORS = 20
 PRUNING_FACTOR = 1.5
+FILTER_LETTERS = {"A": "short", "B": "repetitive", "C": "shouting", "D": "symbolic", "E": "copy"}
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -101,6 +105,36 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", *counts, digest.alias("base_sha256"), _spelled(F.col("spans")).alias("spans"))
 
 
+def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each document's words lie in ten-word windows of the benchmark, and a digest of the items hit."""
+    found = with_overlaps(_texts(spark, data_dir), read(spark, data_dir, "benchmark"), window_words=10)
+    return found.selectExpr(
+        "doc_id",
+        "n_words",
+        "aggregate(spans, 0L, (words, span) -> words + span.end - span.start) AS n_hit",
+        "bigint(size(items)) AS n_items",
+        "sha2(array_join(sort_array(CAST(items AS array<string>)), ','), 256) AS items_sha256",
+        "size(spans) > 0 AS contaminated",
+    )
+
+
+def manifest_verdicts(recorded: DataFrame, presented: DataFrame) -> DataFrame:
+    """Each presented document held against the manifest of the recorded ones, with a digest in place of its proof."""
+    checked = Manifest.build(recorded).verify(presented)
+    siblings = "array_join(transform(proof, step -> concat(step.left, step.right)), '')"
+    return checked.withColumn("proof", F.sha2(F.expr(siblings), 256)).withColumnRenamed("proof", "proof_sha256")
+
+
+def filter_order_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per source, what each of five filters removes in each of their orders, and how much of it is good or toxic."""
+    marks = F.bool_or(F.col("quality") == 1).alias("good"), F.bool_or(F.col("toxic") == 1).alias("toxic")
+    labels = read(spark, data_dir, "labels").groupBy("doc_id").agg(*marks).hint("merge")
+    docs = text_failures(read(spark, data_dir, "documents"), F.col("source")).join(labels, "doc_id", "left")
+    failures = {letter: F.col(name) for letter, name in FILTER_LETTERS.items()}
+    steps = audit_filters(docs, F.col("part"), failures, {"good_lost": F.col("good"), "toxic_lost": F.col("toxic")})
+    return steps.withColumn("filter_order", F.array_join("filter_order", ""))
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read(spark, data_dir, "documents").select("doc_id", "text")
 

@@ -1,5 +1,7 @@
 """Plain DuckDB SQL that the queries are tested against."""
 
+from string import ascii_lowercase, ascii_uppercase
+
 _WORDS = r"""
 worded AS (
     SELECT doc_id, coalesce(text, '') AS text, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words
@@ -49,3 +51,66 @@ SELECT doc_id, len(words) AS n_words, length(regexp_replace(text, '[\x20\x09-\x0
        len(words) < 10 OR 100 * n_repeat_words > 20 * len(words) AS base_failed
 FROM measured
 """
+
+_LOWERED_WORDS = rf"""regexp_extract_all(
+    translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}'), '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')"""
+
+BENCHMARK_OVERLAPS = f"""
+WITH worded AS (SELECT doc_id, {_LOWERED_WORDS} AS words FROM documents),
+items AS (SELECT item_id, {_LOWERED_WORDS} AS words, least(len(words), 10) AS width FROM benchmark WHERE width > 0),
+wanted AS (
+    SELECT item_id, width, array_to_string(words[place : place + width - 1], ' ') AS phrase
+    FROM (SELECT *, unnest(range(1, len(words) - width + 2)) AS place FROM items)
+),
+ahead AS (
+    SELECT doc_id, place,
+           list(word) OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 9 FOLLOWING) AS words
+    FROM (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM worded)
+),
+windows AS (
+    SELECT doc_id, place, width, array_to_string(words[1 : width], ' ') AS phrase
+    FROM ahead, (SELECT DISTINCT width FROM items)
+),
+hits AS (
+    SELECT doc_id, count(DISTINCT covered) AS n_hit, list_sort(list_distinct(list(item_id::VARCHAR))) AS ids
+    FROM (SELECT *, unnest(range(place, place + width)) AS covered FROM windows JOIN wanted USING (width, phrase))
+    GROUP BY doc_id
+)
+SELECT doc_id, len(words) AS n_words, coalesce(hits.n_hit, 0) AS n_hit, coalesce(len(ids), 0) AS n_items,
+       sha256(coalesce(array_to_string(ids, ','), '')) AS items_sha256, hits.n_hit IS NOT NULL AS contaminated
+FROM worded LEFT JOIN hits USING (doc_id)
+"""
+
+FILTER_ORDER_AUDIT = f"""
+WITH {_WORDS},
+judged AS (
+    SELECT doc_id, list_where(['A', 'B', 'C', 'D', 'E'], [
+        len(words) < 200,
+        100 * len(list_distinct(words)) < 50 * len(words),
+        100 * len(regexp_extract_all(text, '[A-Z]')) > 2 * length(text),
+        regexp_matches(text, '[#$%&*|]'),
+        doc_id > min(doc_id) OVER (PARTITION BY text)
+    ]) AS failed
+    FROM worded
+),
+labelled AS (
+    SELECT coalesce(source, '') AS part, failed, quality, toxic
+    FROM judged JOIN documents USING (doc_id) LEFT JOIN labels USING (doc_id)
+),
+letters AS (SELECT unnest(['A', 'B', 'C', 'D', 'E']) AS x),
+steps AS (
+    SELECT [a.x, b.x, c.x, d.x, e.x] AS filters, unnest(range(1, 6))::INT AS step
+    FROM letters a, letters b, letters c, letters d, letters e WHERE list_unique(filters) = 5
+),
+fates AS (
+    SELECT *, list_contains(failed, filters[step]) AS fails, list_has_any(failed, filters[1 : step - 1]) AS gone
+    FROM labelled, steps
+)
+SELECT part, array_to_string(filters, '') AS filter_order, step,
+       count(*) FILTER (NOT fails AND NOT gone) AS kept, count(*) FILTER (fails AND NOT gone) AS removed,
+       count(*) FILTER (fails AND gone) AS redundant, count(*) FILTER (fails AND len(failed) = 1) AS unique_fails,
+       count(*) FILTER (fails AND NOT gone AND quality = 1) AS good_lost,
+       count(*) FILTER (fails AND NOT gone AND toxic = 1) AS toxic_lost,
+       (sum(removed) OVER (PARTITION BY part, filters[step]))::BIGINT AS shapley
+FROM fates GROUP BY part, filters, step
+"""

@@ -2,6 +2,8 @@
 
 import random
 
+import duckdb
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,3 +51,10 @@ def odd_rows(first_id: int = 0) -> list[tuple]:
 
 def in_order(rows) -> list[tuple]:
     return sorted(map(tuple, rows), key=repr)
+
+
+def corpus_sql(statement: str, data_dir: str) -> pa.Table:
+    with duckdb.connect() as database:
+        for name in ("documents", "benchmark", "labels"):
+            database.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
+        return pa.table(database.sql(statement))
