@@ -1,7 +1,8 @@
 """Finds each row's place among sorted keys that travel as a broadcast table, so that the plan does not grow with them.
 
-The keys form a search tree with one table row per node. A row of the data descends it by one hash join per level, and
-makes a short binary search in each node. Nothing is shuffled, and all of it is compiled.
+The keys form a search tree with one table row per node; only the root, of 31 keys at most, is written into the plan.
+A row of the data descends the tree by one hash join per level, and makes a short binary search in each node. Nothing
+is shuffled, and all of it is compiled.
 """
 
 import numpy as np
@@ -9,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from foldcast.functions.expressions import constant
 from foldcast.operators.frames import extend, project
 from foldcast.schema import ddl
 
@@ -21,30 +23,33 @@ def count_cuts_below(rows: DataFrame, cuts: pa.Table, name: str) -> DataFrame:
 
     The caller bounds the number of cuts, as they are broadcast.
     """
-    levels = _levels(cuts)
-    key, key_types = f"struct({', '.join(cuts.column_names)})", dict(rows.select(cuts.column_names).dtypes)
-    placed = extend(rows, {name: "0"})
+    key_types = dict(rows.select(cuts.column_names).dtypes)
+    key, node_type = f"struct({', '.join(key_types)})", f"array<struct<{ddl(key_types)}>>"
+
+    def search_node(in_node: DataFrame) -> DataFrame:
+        steps, found = {}, "0"
+        for step in (1 << bit for bit in reversed(range(NODE_BITS))):
+            steps[f"_step{step}"] = f"{found} + IF(get(_cuts, {found} + {step - 1}) < {key}, {step}, 0)"
+            found = f"_step{step}"
+        return project(project(in_node, ["*"], steps), rows.columns, {name: f"{name} * {_FAN_OUT} + {found}"})
+
+    *levels, root = _levels(cuts)
+    placed = search_node(extend(rows, {name: "0", "_cuts": constant(root.to_pylist(), node_type)}))
     if levels:
         nodes = pa.concat_tables(_nodes(level, height, len(levels)) for height, level in enumerate(levels))
-        tree = rows.sparkSession.createDataFrame(nodes, f"_node bigint, _cuts array<struct<{ddl(key_types)}>>")
+        tree = F.broadcast(rows.sparkSession.createDataFrame(nodes, f"_node bigint, _cuts {node_type}"))
         for height in reversed(range(len(levels))):
-            in_node = extend(placed, {"_node": f"{name} * {len(levels)}L + {height}"})
-            steps, found = {}, "0"
-            for step in (1 << bit for bit in reversed(range(NODE_BITS))):
-                steps[f"_step{step}"] = f"{found} + IF(get(_cuts, {found} + {step - 1}) < {key}, {step}, 0)"
-                found = f"_step{step}"
-            searched = project(in_node.join(F.broadcast(tree), "_node", "left"), ["*"], steps)
-            placed = project(searched, rows.columns, {name: f"{name} * {_FAN_OUT} + {found}"})
+            at_node = extend(placed, {"_node": f"{name} * {len(levels)}L + {height}"})
+            placed = search_node(at_node.join(tree, "_node", "left"))
     # The generator keeps the optimizer from inlining the steps into a filter, which would double it per step.
     return placed.selectExpr(*rows.columns, f"explode(array({name})) AS {name}")
 
 
 def _levels(cuts: pa.Table) -> list[pa.Table]:
     """All cuts, then those that separate the nodes of the level below, up to a single node."""
-    levels = []
-    while len(cuts):
-        levels.append(cuts)
-        cuts = cuts.take(np.arange(_FAN_OUT - 1, len(cuts), _FAN_OUT))
+    levels = [cuts]
+    while len(levels[-1]) >= _FAN_OUT:
+        levels.append(levels[-1].take(np.arange(_FAN_OUT - 1, len(levels[-1]), _FAN_OUT)))
     return levels
 
 
