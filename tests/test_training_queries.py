@@ -103,7 +103,9 @@ def test_learning_curve_falls_to_its_marked_best(found):
 @pytest.mark.parametrize("query", [training.learned_feature_importance])
 def test_importance_ranks_the_true_causes_first(found):
     assert len(found) == 218
-    assert found.query("rank_no == 1")["feature_name"].tolist() == ["c", "a"]
+    y1, y2 = found.sort_values("rank_no").groupby("target_name")["feature_name"].agg(list)
+    # On these rows, a and its z-score both correlate 0.842 with y2, so they share what a explains.
+    assert y1[0] == "c" and set(y2[:2]) == {"a", "a_roll_zscore"} and y2[2] in ("k", "k_roll_zscore")
 
 
 @pytest.mark.parametrize("query", [training.boosting_parameter_search])
