@@ -7,12 +7,14 @@ worth comparing with a run, how far a run is extended, and how many bigrams a te
 
 import re
 import string
-from bisect import bisect_left
 from collections import Counter, defaultdict
-from collections.abc import Iterable, Iterator
-from itertools import chain, pairwise, starmap
+from collections.abc import Iterable, Mapping
+from heapq import heapify, heappop, heappush
+from itertools import chain, pairwise
+from math import ceil
 from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import DataFrame
 
 from foldcast.llm.license_texts import TEMPLATES
@@ -38,6 +40,13 @@ class Match(NamedTuple):
     end: int
 
 
+class _Hits(NamedTuple):
+    """Where a template's bigrams occur, in order. One is surplus in a run that starts at `surplus_from` or before."""
+
+    at: np.ndarray
+    surplus_from: np.ndarray
+
+
 def with_licenses(
     docs: DataFrame, templates: Iterable[tuple[str, str]] = TEMPLATES, min_dice: float = 0.9
 ) -> DataFrame:
@@ -46,6 +55,7 @@ def with_licenses(
     Of overlapping matches, the one whose shared bigrams most outnumber its differing ones stands; ties go to
     the earlier start and then to the first licence by name. A null or empty text has no matches. Every row is
     scanned on its own, whatever its id and however often it repeats. No rows give no rows, and nothing is shuffled.
+    A long text takes memory in proportion to its length, since only the best run from each word is held.
     """
     scanner = docs.sparkSession.sparkContext.broadcast(LicenseScanner(templates, min_dice))
     return with_results(docs, lambda texts: [list(map(scanner.value.scan, texts.to_pylist()))], MATCHES)
@@ -80,16 +90,23 @@ class LicenseScanner:
         possible = self._possible_templates(words)
         if not possible:
             return []
-        hits = defaultdict(list)
+        places = defaultdict(list)
         for at, bigram in enumerate(pairwise(words)):
             if bigram in self._postings:
-                for template in self._postings[bigram].keys() & possible:
-                    hits[template].append((at, bigram))
+                places[bigram].append(at)
+        hits = {template: self._hits(template, places) for template in possible}
+        starts = ((template, first) for template, own in hits.items() for first in range(len(own.at)))
+        runs = list(filter(None, (self._best_run(hits, *start, len(words)) for start in starts)))
+        heapify(runs)
         taken, matches = bytearray(len(words)), []
-        for _, _, match in sorted(chain.from_iterable(starmap(self._compare_runs, hits.items()))):
-            if taken.find(1, match.start, match.end) < 0:
-                taken[match.start : match.end] = b"\x01" * (match.end - match.start)
-                matches.append(match)
+        while runs:
+            _, start, name, dice, end, template, first = heappop(runs)
+            blocked = taken.find(1, start, end)
+            if blocked < 0:
+                taken[start:end] = b"\x01" * (end - start)
+                matches.append(Match(name, dice, start, end))
+            elif shorter := self._best_run(hits, template, first, blocked):
+                heappush(runs, shorter)
         return sorted(matches, key=lambda match: match.start)
 
     def _possible_templates(self, words: list[bytes]) -> set[int]:
@@ -101,21 +118,30 @@ class LicenseScanner:
             reachable[template] += times
         return {template for template, most in reachable.items() if most >= self._size_ratio * self._sizes[template]}
 
-    def _compare_runs(self, template: int, hits: list[tuple]) -> Iterator[tuple[int, int, Match]]:
-        """Every run from one of the template's bigrams to another that matches it, after the keys that rank it.
+    def _hits(self, template: int, places: Mapping[tuple, list[int]]) -> _Hits:
+        at, surplus_from = [], []
+        for bigram, found in places.items():
+            if times := self._postings[bigram].get(template):
+                at += found
+                surplus_from += ([-1] * times + found)[: len(found)]
+        return _Hits(*np.array([at, surplus_from])[:, np.argsort(at)].copy())
+
+    def _best_run(self, hits: Mapping[int, _Hits], template: int, first: int, end: int) -> tuple | None:
+        """The best match from a template's hit to a later one within `end` words, as an entry of the heap.
 
-        Any other run is outranked by a part of itself, so it could never stand.
+        That has its rank, start, licence, Dice and end, and where it came from. A run with other ends is outranked by a
+        part of itself, so it could never stand.
         """
-        size = self._sizes[template]
-        for first, (start, _) in enumerate(hits):
-            beyond = bisect_left(hits, (start + size / self._size_ratio,))
-            if beyond - first < size * self._size_ratio:
-                continue
-            seen, shared = Counter(), 0
-            for at, bigram in hits[first:beyond]:
-                seen[bigram] += 1
-                shared += seen[bigram] <= self._postings[bigram][template]
-                total = at - start + 1 + size
-                if (dice := 2 * shared / total) >= self._min_dice:
-                    differing = total - 2 * shared
-                    yield differing - shared, start, Match(self._names[template], dice, start, at + 2)
+        (at, surplus_from), size = hits[template], self._sizes[template]
+        start = int(at[first])
+        beyond = at.searchsorted(min(ceil(start + size / self._size_ratio), end - 1))
+        if beyond - first < size * self._size_ratio:
+            return None
+        shared, total = (surplus_from[first:beyond] < start).cumsum(), at[first:beyond] - start + 1 + size
+        dice, rank = 2 * shared / total, total - 3 * shared
+        matching = np.flatnonzero(dice >= self._min_dice)
+        if not len(matching):
+            return None
+        best = matching[np.lexsort((dice[matching], rank[matching]))[0]]
+        last = int(at[first + best])
+        return int(rank[best]), start, self._names[template], float(dice[best]), last + 2, template, first

@@ -1,4 +1,5 @@
 import textwrap
+import tracemalloc
 from collections import Counter
 from itertools import combinations, pairwise
 
@@ -52,6 +53,16 @@ def test_notices_are_found_inside_longer_sentences():
     assert scanner.scan(b"Copyright 2020 Acme, all rights reserved.") == [("All-Rights-Reserved", 1.0, 3, 6)]
 
 
+def test_a_file_of_a_hundred_licences_takes_little_memory():
+    name, wording = max((found for found in license_texts.TEMPLATES if "BSD" in found[0]), key=lambda t: len(t[1]))
+    scanner, text = LicenseScanner(license_texts.TEMPLATES, 0.9), f"Copyright Nobody\n{wording}\n".encode() * 100
+    tracemalloc.start()
+    found, (_, peak) = scanner.scan(text), tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert [match[:2] for match in found] == [(name, 1.0)] * 100
+    assert peak < 100 * len(text)
+
+
 def test_odd_long_and_edited_texts(spark):
     edited = license_texts.MIT.replace("AUTHORS", "MAKERS")
     long_text = f"{' '.join(prose(1, 50_000))}\nAll rights reserved. {edited}\n{' '.join(prose(2, 50_000))}"
