@@ -10,14 +10,24 @@ Nothing is rejected. Whatever is wrong with a call is named in ``problems``, for
 
 import json
 from collections.abc import Iterable, Iterator, Mapping
+from contextlib import suppress
 from functools import partial
+from graphlib import CycleError, TopologicalSorter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foldcast.llm.frames import sized, with_positions
-from foldcast.llm.json_values import canonical, conforms, parse, references, require_supported
+from foldcast.llm.json_values import (
+    TooDeep,
+    canonical,
+    conforms,
+    parse,
+    references,
+    references_in_text,
+    require_supported,
+)
 from foldcast.llm.texts import decoded, prepare_session, with_results
 from foldcast.session import materialize
 
@@ -25,6 +35,8 @@ CHECKS = "arguments string, needs array<string>, fault string"
 TRANSCRIPT = "n_messages long, n_calls long, problems array<string>, transcript string"
 ENTRY_ORDER = "turn IS NULL AS undated, turn, level IS NULL AS stuck, level, call_id, role, text"
 TEXT_LEVEL = -1
+# The most calls and dependencies of one turn that a task sorts on its own. The order is the same beyond that.
+TURN_EDGES = 100_000
 # How deep a call's arguments lie within a transcript.
 ARGUMENT_DEPTH = 5
 
@@ -36,6 +48,8 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: Mapping[str,
     calls in the same turn that the call waits for. Arguments that parse are made canonical. The problems are:
 
     - ``malformed_arguments`` (null, or no JSON object), ``unknown_tool``, ``invalid_arguments`` (against the schema);
+    - ``arguments_too_deep`` (over 64 levels): like malformed ones, they are kept whole as a string and not validated,
+      but their dependencies count;
     - ``missing_result`` and ``orphan_result``; a null call id links to nothing, while a null ``conv_id`` is an id;
     - ``conflicting_calls`` and ``conflicting_results``: an id has different rows, of which the smallest is used.
       Exact repeats count once and are no problem;
@@ -76,7 +90,9 @@ def format_chats(turns: DataFrame, linked: DataFrame, part_entries: int = 1000)
 
     Columns: ``conv_id``, ``part``, ``n_messages``, ``n_calls``, ``problems`` and ``transcript``. A conversation is one
     row, part 0, unless it has over `part_entries` turns and calls; then it continues in further parts of that size.
-    Empty inputs give no rows, and other columns are ignored.
+    A part has the problem ``dependency_in_other_part`` if a call whose dependencies are all known has one outside it.
+    Texts, arguments and results of any length are written whole. Empty inputs give no rows, and other columns are
+    ignored.
     """
     if part_entries < 1:
         raise ValueError("part_entries must be positive.")
@@ -114,6 +130,8 @@ def _checked(text: str, schema: dict | None) -> tuple[str, list[str], str | None
     """The canonical arguments, the calls they refer to, and what is wrong with them. Malformed ones become a string."""
     try:
         value = parse(text)
+    except TooDeep:
+        return canonical(text), sorted(set(references_in_text(text))), "arguments_too_deep"
     except ValueError:
         value = None
     if not isinstance(value, dict):
@@ -127,16 +145,50 @@ def _dependency_order(asked: DataFrame) -> DataFrame:
     needed = F.col("link").withField("call_id", F.col("need")).withField("stray", F.lit(None).cast("long"))
     needs = asked.withColumn("need", F.explode("needs")).select("link", "turn", needed.alias("parent"))
     parents = asked.selectExpr("link AS parent", "turn AS parent_turn", "true AS known")
-    needs = materialize(needs.join(parents, "parent", "left"))
-    flaws = needs.groupBy("link").agg(
-        F.expr("any(known IS NULL) AS unknown_dependency"),
-        F.expr("any(known AND coalesce(parent_turn > turn, turn IS NOT NULL)) AS late_dependency"),
+    found = needs.join(parents, "parent", "left").groupBy(F.struct("link.conv_id", "turn").alias("place"), "link")
+    callers = materialize(
+        found.agg(
+            F.expr("any(known IS NULL) AS unknown_dependency"),
+            F.expr("any(known AND coalesce(parent_turn > turn, turn IS NOT NULL)) AS late_dependency"),
+            F.expr("collect_list(parent.call_id) FILTER (WHERE known AND parent_turn <=> turn) AS awaited"),
+        )
     )
-    return flaws.join(_levels(needs.where("known AND parent_turn <=> turn").select("link", "parent")), "link", "left")
+    crowded = sized(callers.groupBy("place").agg(F.sum(1 + F.size("awaited")).alias("n")).where(f"n > {TURN_EDGES}"))
+    in_crowd = callers.join(crowded, "place", "left_semi")
+    edges = in_crowd.withColumn("need", F.explode("awaited")).select("link", needed.alias("parent"))
+    ordered = _sort_each_turn(callers.join(crowded, "place", "left_anti"))
+    if not crowded.isEmpty():
+        ordered = ordered.unionByName(in_crowd.join(_levels(materialize(edges)), "link", "left"))
+    return ordered.drop("place", "awaited")
+
+
+def _sort_each_turn(callers: DataFrame) -> DataFrame:
+    """Add ``level`` and ``waiting`` by sorting each turn within its task: one pass, however long its chains."""
+
+    @F.arrow_udf("array<int>")
+    def levels_of(ids: pa.Array, awaited: pa.Array) -> pa.Array:
+        return pa.array(map(_turn_levels, ids.to_pylist(), awaited.to_pylist()), pa.list_(pa.int32()))
+
+    turns = callers.groupBy("place").agg(F.collect_list(F.struct(*callers.columns)).alias("calls"))
+    levelled = turns.withColumn("level", levels_of("calls.link.call_id", "calls.awaited"))
+    calls = levelled.select(F.inline(F.arrays_zip("calls", "level")))
+    return calls.selectExpr("calls.*", "level", "level IS NULL AS waiting")
+
+
+def _turn_levels(ids: list[str | None], awaited: list[list[str]]) -> list[int | None]:
+    """The levels of a turn's calls that need others; None in or behind a cycle."""
+    graph = {at if call_id is None else call_id: own for at, (call_id, own) in enumerate(zip(ids, awaited))}
+    sorter, levels = TopologicalSorter(graph), {}
+    with suppress(CycleError):
+        sorter.prepare()
+    for level, ready in enumerate(iter(sorter.get_ready, ())):
+        levels |= dict.fromkeys(ready, level)
+        sorter.done(*ready)
+    return list(map(levels.get, graph))
 
 
 def _levels(edges: DataFrame) -> DataFrame:
-    """Kahn's topological sort of all conversations at once, with one join per level.
+    """Kahn's topological sort of the turns that are too large for one task, with one join per level.
 
     Each step drops the edges to calls that no longer wait for any. A call's level is the number of steps that it
     has an edge in. When no edge goes, those that remain lie in or behind a cycle.
@@ -158,7 +210,7 @@ def _serialise(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         parts = batch["entries"].to_pylist()
         messages = [[message for entry in entries for message in _messages(entry)] for entries in parts]
-        problems = [sorted({name for entry in entries for name in entry["problems"] or ()}) for entries in parts]
+        problems = [sorted(set(_problems(entries))) for entries in parts]
         yield pa.record_batch(
             {
                 "conv_id": batch["conv_id"],
@@ -171,6 +223,15 @@ def _serialise(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
+def _problems(entries: list[dict]) -> Iterator[str]:
+    calls = [entry for entry in entries if entry["arguments"] is not None]
+    present = {call["call_id"] for call in calls}
+    yield from (name for entry in entries for name in entry["problems"] or ())
+    for call in calls:
+        if "unknown_dependency" not in call["problems"] and set(references(json.loads(call["arguments"]))) - present:
+            yield "dependency_in_other_part"
+
+
 def _messages(entry: dict) -> Iterator[dict]:
     if entry["level"] == TEXT_LEVEL:
         yield {"role": entry["role"], "content": entry["text"]}

@@ -5,6 +5,7 @@ import math
 import operator
 import re
 from collections.abc import Iterator
+from contextlib import suppress
 from decimal import Decimal
 from typing import Any
 
@@ -33,25 +34,32 @@ ANNOTATIONS = {"$comment", "$id", "$schema", "default", "deprecated", "descripti
 COMBINATORS = {"allOf": all, "anyOf": any, "oneOf": lambda outcomes: sum(outcomes) == 1}
 KEYWORDS = {"additionalProperties", "const", "enum", "items", "pattern", "properties", "required", "type"}
 REFERENCE = "$result"
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+# An object of one string member, or any string, so that nothing within a string is taken for such an object.
+_LONE_MEMBER = re.compile(rf"(\{{\s*+{_STRING}\s*+:\s*+{_STRING}\s*+\}})|{_STRING}?")
+
+
+class TooDeep(ValueError):
+    """JSON is nested beyond `MAX_DEPTH`, at which common parsers refuse it."""
 
 
 def parse(text: str) -> Any:
     """The value of a JSON text. Whole numbers become integers, so 1.0 and 1 are the same value.
 
-    Raises a ValueError for bad syntax, repeated keys, non-finite numbers, lone surrogates and deep nesting.
+    Raises a ValueError for bad syntax, repeated keys, non-finite numbers and lone surrogates, or `TooDeep`.
     """
     try:
         value = json.loads(text, object_pairs_hook=_unique_keys, parse_float=_number, parse_constant=_number)
         canonical(value).encode()
     except RecursionError:
-        raise ValueError("The JSON is nested too deeply.") from None
+        raise TooDeep from None
     return value
 
 
 def canonical(value: Any, depth: int = 0) -> str:
     """The one spelling of a value, by RFC 8785. Integers beyond 2^53 keep all their digits."""
     if depth > MAX_DEPTH:
-        raise ValueError("The JSON is nested too deeply.")
+        raise TooDeep
     match value:
         case dict():
             keys = sorted(value, key=lambda key: key.encode("utf-16-be"))
@@ -74,6 +82,13 @@ def references(value: Any) -> Iterator[str]:
             yield from references(part)
 
 
+def references_in_text(text: str) -> Iterator[str]:
+    """The `references` of a JSON text of any depth, which is not parsed as a whole."""
+    for member in filter(None, _LONE_MEMBER.findall(text)):
+        with suppress(ValueError):
+            yield from references(parse(member))
+
+
 def require_supported(schema: dict | bool) -> None:
     """Refuse a schema with keywords that `conforms` does not know, rather than let them pass unchecked."""
     if isinstance(schema, bool):

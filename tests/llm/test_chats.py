@@ -1,6 +1,7 @@
 """All chat turns, tool calls and results in this file are made up for the tests."""
 
 import json
+import random
 
 import pytest
 from hypothesis import given, settings
@@ -27,6 +28,12 @@ def using(*call_ids: str) -> str:
     return json.dumps({name: {"$result": call_id} for name, call_id in zip("xy", call_ids)})
 
 
+def nested(call_id: str, depth: int) -> str:
+    """Valid arguments with a reference deep within them, and with a string that only looks like one."""
+    reference, lookalike = json.dumps({"$result": call_id}), json.dumps(json.dumps({"$result": "nowhere"}))
+    return f'{{"x": 1, "y": {"[" * depth}{reference}{"]" * depth}, "z": {lookalike}}}'
+
+
 # Each call with the level and the problems that it should get.
 CASES = [
     ((1, 1, "c", "add", '{ "y": "é", "x": 1.0 }'), 0, []),
@@ -46,6 +53,9 @@ CASES = [
     ((3, 1, "c", "add", using("a")), None, ["dependency_cycle"]),
     ((3, 1, "z", "add", PLAIN), 0, []),
     ((None, None, "a", "add", PLAIN), 0, []),
+    ((None, None, "b", "add", nested("a", 60)), 1, []),
+    ((None, None, "c", "add", nested("b", 70)), 2, ["arguments_too_deep"]),
+    ((None, None, "d", "add", nested("c", 100_000)), 3, ["arguments_too_deep"]),
 ]
 
 
@@ -84,6 +94,58 @@ def test_transcripts_are_canonical_and_long_chats_continue_in_parts(spark, linke
     assert [message["content"] for part in range(3) for message in messages[4, part]] == [row[3] for row in long_chat]
 
 
+def transcript_in_plain_python(calls: dict[str, tuple[int, list[str]]], answered: set[str]) -> tuple[str, list[str]]:
+    """One conversation's transcript and problems, from each call's turn and needs and from the ids of the results."""
+
+    def level(call_id: str, path: tuple = ()) -> float:
+        turn, needs = calls[call_id]
+        near = [need for need in needs if need in calls and calls[need][0] == turn]
+        return float("inf") if call_id in path else max((1 + level(n, (*path, call_id)) for n in near), default=0)
+
+    messages = []
+    for call_id in sorted(calls, key=lambda own: (calls[own][0], level(own), own)) + sorted(answered - calls.keys()):
+        if call_id in calls:
+            call = {"id": call_id, "name": "add", "arguments": json.loads(using(*calls[call_id][1]))}
+            messages.append({"role": "assistant", "tool_calls": [call]})
+        if call_id in answered:
+            messages.append({"role": "tool", "tool_call_id": call_id, "content": "done"})
+    edges = [(turn, need) for turn, needs in calls.values() for need in needs]
+    problems = {
+        "dependency_cycle": float("inf") in map(level, calls),
+        "invalid_arguments": not all(needs for _, needs in calls.values()),
+        "late_dependency": any(need in calls and calls[need][0] > turn for turn, need in edges),
+        "missing_result": calls.keys() - answered,
+        "orphan_result": answered - calls.keys(),
+        "unknown_dependency": any(need not in calls for _, need in edges),
+    }
+    transcript = json.dumps({"messages": messages}, sort_keys=True, separators=(",", ":"))
+    return transcript, [name for name, present in problems.items() if present]
+
+
+def test_random_logs_equal_plain_python_whether_a_turn_is_sorted_in_a_task_or_by_joins(spark, monkeypatch):
+    monkeypatch.setattr(chats, "TURN_EDGES", 7)
+    draw, ids = random.Random(4), "abcdefgh"
+    logs = [
+        ({own: (draw.randrange(2), draw.sample(ids, draw.randrange(3))) for own in ids[:-1]}, set(draw.sample(ids, 7)))
+        for _ in range(150)
+    ]
+    calls = [(no, turn, own, "add", using(*n)) for no, log in enumerate(logs) for own, (turn, n) in log[0].items()]
+    results = [(no, own, "done") for no, (_, answered) in enumerate(logs) for own in answered]
+    linked = chats.link_tool_calls(local_table(spark, calls, CALLS), local_table(spark, results, RESULTS), TOOLS)
+    found = sorted(chats.format_chats(local_table(spark, [], TURNS), linked).collect())
+    assert [(row.transcript, row.problems) for row in found] == [transcript_in_plain_python(*log) for log in logs]
+
+
+def test_a_long_chain_needs_no_join_per_level_and_parts_that_cut_it_say_so(spark, monkeypatch):
+    monkeypatch.delattr(chats, "_levels")
+    calls = [(1, 1, str(at), "add", using(str(at - 1)) if at else PLAIN) for at in range(2_500)]
+    results = local_table(spark, [(1, call[2], "done") for call in calls], RESULTS)
+    linked = materialize(chats.link_tool_calls(local_table(spark, calls, CALLS), results, TOOLS))
+    assert linked.where("level = int(call_id)").count() == len(calls)
+    parts = sorted(chats.format_chats(local_table(spark, [], TURNS), linked).collect())
+    assert [row.problems for row in parts] == [[], ["dependency_in_other_part"], ["dependency_in_other_part"]]
+
+
 def test_empty_logs(spark):
     turns, calls, results = (local_table(spark, [], schema) for schema in (TURNS, CALLS, RESULTS))
     assert chats.format_chats(turns, chats.link_tool_calls(calls, results, TOOLS)).collect() == []
