@@ -20,7 +20,7 @@ def with_piece_ids(docs: DataFrame, model: PieceModel) -> DataFrame:
 
     Only the model's text normalisation is left to the `sentencepiece` library. A null or empty text has no ids. Of
     equally good unigram paths, the one with the longer last piece wins. Every row is encoded on its own, whatever
-    its id, and no rows give no rows.
+    its id, and no rows give no rows. A very long text is encoded whole, without truncation.
     """
     encoder = docs.sparkSession.sparkContext.broadcast(PieceEncoder(model))
     return with_results(docs, lambda texts: [encoder.value.encode(texts)], "ids array<int>")

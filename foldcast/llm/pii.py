@@ -37,12 +37,20 @@ class PiiModel:
     accuracies: dict[str, dict[str, float]]
 
     def accepts(self, span: Candidate) -> bool:
-        """Spans of the base kinds always stand. Another needs a probability of over one half."""
-        return span.kind in BASE_KINDS or sum(self.weights.get(name, 0.0) for name in _describe(span)[1]) > 0
+        """Spans of the base kinds always stand. Another needs a probability of over one half.
+
+        The classifier knows nothing of a kind that its corpus lacked, so there the labelers' prior accuracies decide.
+        """
+        if span.kind in BASE_KINDS:
+            return True
+        votes, features = _describe(span)
+        if span.kind in self.accuracies:
+            return sum(self.weights.get(name, 0.0) for name in features) > 0
+        return any(votes) and posterior(np.array([votes]), np.array(list(LABELERS.values())))[0] > 0.5
 
 
 def fit_pii_model(docs: DataFrame, training_spans: int = 20_000) -> PiiModel:
-    """Learn from the ``text`` of all rows. If they hold no candidates, the model accepts base spans only.
+    """Learn from the ``text`` of all rows. If they hold no candidates, the model goes by the priors alone.
 
     Reliabilities come from the votes on all candidates. The classifier is fitted on at most `training_spans` of them,
     drawn by hash and evenly over the kinds and patterns of votes, so that rare ones are not crowded out.

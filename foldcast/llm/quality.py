@@ -9,6 +9,7 @@ They back off to the ratio of their words' shapes instead, such as ``w,`` or ``w
 of documents measures them, and so one threshold serves small and large corpora.
 """
 
+import logging
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
@@ -34,6 +35,8 @@ SHAPE_BUCKETS = 1 << 16
 LETTERS_AND_DIGITS = r"[\pL\pM\pN]+"
 MEASURES = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, log_ratio double"
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class QualityRules:
@@ -72,12 +75,14 @@ def fit_ratio_model(
     """Count the n-grams of every ``text`` of both corpora, repeated rows included, into 2^`bucket_bits` buckets.
 
     The counts of the larger corpus are scaled down to the size of the other before both get `smoothing` added, so
-    that a rare n-gram is judged by its shape. If either corpus has no words, every ratio is 1.
+    that a rare n-gram is judged by its shape. If either corpus has no words, every ratio is 1 and a warning is logged.
     """
     if order < 1 or smoothing <= 0:
         raise ValueError("order and smoothing must be positive.")
     buckets = 1 << bucket_bits
     counts = np.stack([_bucket_counts(corpus, buckets, order) for corpus in (trusted, raw)])
+    if not counts.any(axis=1).all():
+        logger.warning("The trusted or the raw corpus has no words, so only the base rules will reject documents.")
     trusted_mass, raw_mass = _masses(counts[:, :buckets], smoothing)
     trusted_shapes, raw_shapes = _masses(counts[:, buckets:], smoothing)
     return RatioModel(np.log(trusted_mass / raw_mass), order, smoothing / raw_mass, np.log(trusted_shapes / raw_shapes))
@@ -91,6 +96,7 @@ def judge_quality(docs: DataFrame, model: RatioModel, rules: QualityRules = Qual
 
     Every row is judged by its own text alone, whatever its id and however often it repeats. A null or blank text
     has no words, scores 0 and fails the base rules. A score equal to the threshold passes. No rows give no rows.
+    A very long text is counted and scored whole, in one task.
     """
     measured = with_results(docs, partial(_measure, docs.sparkSession.sparkContext.broadcast(model)), MEASURES)
     n_words = F.col("n_words")

@@ -46,6 +46,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance:
     Documents link if their fingerprints differ in at most `max_distance` bits, so all null and blank texts are one
     group. Rows that share an id are judged by their own texts. A null id links like any other but names no group:
     ``component_id`` is null if no member has an id. No rows give no rows, and other columns are ignored.
+    A very long text is fingerprinted whole, in one task.
     """
     members = _members(docs, shingle_words, max_distance)
     return members.select("document.doc_id", "fingerprint", "component_id")

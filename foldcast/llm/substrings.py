@@ -43,6 +43,7 @@ def remove_repeats(
 
     Null, blank and short texts are unchanged. Repeats within a text, or between rows with the same id, are not cut.
     A row with a null id has no place in the order: it neither loses words nor makes others lose any.
+    A very long text is searched and cut whole. No rows give no rows.
     """
     key, spans, cut = unused_name(), unused_name(), unused_name()
     found = repeated_spans(docs, min_words, broadcast_passages)

@@ -114,3 +114,10 @@ def test_query_reports_base_and_added_spans(spark, tmp_path):
 def test_no_documents(spark):
     docs = documents(spark, [])
     assert pii.with_pii_spans(docs, pii.fit_pii_model(docs)).collect() == []
+
+
+def test_a_model_masks_kinds_that_its_corpus_lacked_also_at_the_end_of_a_very_long_text(spark):
+    model = pii.fit_pii_model(documents(spark, [(1, "write to someone@example.org")]))
+    filler = "nothing to see here " * 100_000
+    (found,) = pii.mask_pii(documents(spark, [(2, f"{filler}dear Maria Smith, your ssn 219-09-9999")]), model).collect()
+    assert found.text.removeprefix(filler) == "dear [NAME], your ssn [SSN]"

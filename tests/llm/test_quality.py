@@ -91,3 +91,9 @@ def test_without_trusted_text_the_score_says_nothing(spark):
 def test_no_documents(spark):
     docs = documents(spark, [])
     assert quality.judge_quality(docs, quality.fit_ratio_model(docs, docs)).collect() == []
+
+
+def test_a_model_without_trusted_text_is_warned_of(spark, caplog):
+    docs = documents(spark, [(1, "some words")])
+    assert not quality.fit_ratio_model(docs.limit(0), docs, bucket_bits=8).log_ratios.any()
+    assert "only the base rules will reject" in caplog.text
