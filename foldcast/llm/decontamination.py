@@ -106,16 +106,18 @@ def _words() -> Column:
 def _windows(worded: DataFrame, owner: str, widths: Column) -> DataFrame:
     """Every ``window`` of each of the widths in the rows' ``words``, with its ``start``, ``width`` and ``hash``.
 
-    Texts are first cut into segments, so that no step carries a whole text along with each of its windows.
+    Texts are first cut into segments, so that no step carries a whole text along with each of its windows. A word is
+    hashed once for all the windows that it is in.
     """
     segment = f"slice(words, first + 1, {SEGMENT_WORDS - 1} + array_max(widths))"
     segments = f"transform(sequence(0, size(words), {SEGMENT_WORDS}), first -> struct(first, {segment}))"
     return (
         worded.withColumn("widths", widths)
         .selectExpr(owner, "widths", f"inline({segments}) AS (first, segment)")
-        .selectExpr(owner, "first", "segment", "explode(widths) AS width")
+        .withColumn("hashes", F.expr("transform(segment, word -> xxhash64(word))"))
+        .withColumn("width", F.explode("widths"))
         .where("width BETWEEN 1 AND size(segment)")
         .withColumn("at", F.expr(f"explode(sequence(0, least(size(segment) - width, {SEGMENT_WORDS - 1})))"))
-        .selectExpr(owner, "first + at AS start", "width", "slice(segment, at + 1, width) AS window")
-        .withColumn("hash", F.xxhash64("window"))
+        .withColumn("hash", F.expr("xxhash64(slice(hashes, at + 1, width))"))
+        .selectExpr(owner, "first + at AS start", "width", "hash", "slice(segment, at + 1, width) AS window")
     )
