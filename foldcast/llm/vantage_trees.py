@@ -5,21 +5,25 @@ sphere by one more coordinate (Bachrach et al., 2014). There, the nearer to a qu
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Mapping
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foldcast.llm.arrays import ranges
 from foldcast.llm.frames import sized
+from foldcast.llm.texts import prepare_session
 from foldcast.operators.frames import top_rows
-from foldcast.session import materialize, ship_package
+from foldcast.session import materialize, new_folder, ship_package
 
-INDEX = "size int, shard long, vec_id long, vector array<double>, slot long, vantage long, radius double"
+TREE = "ids array<long>, vectors array<double>, vantage array<long>, radius array<double>"
 FOUND = "query_id long, query_hash long, vec_id long, score double"
+# About how much of the queries is collected and broadcast at a time.
+WAVE_BYTES = 64 << 20
 # Room for rounding, in distances on the unit sphere and in products of unit vectors.
 DISTANCE_SLACK, PRODUCT_SLACK = 1e-6, 1e-12
 
@@ -27,15 +31,16 @@ DISTANCE_SLACK, PRODUCT_SLACK = 1e-6, 1e-12
 def build_index(vectors: DataFrame, shard_rows: int = 8192, leaf_rows: int = 256) -> DataFrame:
     """Index every ``vec_id`` and ``embedding``. The result is a table that can be written and searched many times.
 
-    Vectors of one length are dealt by hash into shards of about `shard_rows`. A shard's rows are laid out by ``slot``:
-    a node is a range of slots whose lower half lies within ``radius`` of the ``vantage`` slot, as noted at its middle.
+    Vectors of one length are dealt by hash into shards of about `shard_rows`. A shard is one row, whose arrays have its
+    ``ids`` and, end to end, its ``vectors`` by slot. A node is a range of slots whose lower half lies within ``radius``
+    of the ``vantage`` slot, as noted at its middle.
 
     Rows with a null id, and vectors that are null, empty, zero or hold a null or non-finite value, take no part.
     A row that repeats another's id and vector is indexed once. Other columns are ignored.
     """
     ship_package(vectors.sparkSession)
     dealt = _dealt(_usable(vectors), shard_rows).withColumnRenamed("part", "shard")
-    return materialize(dealt.groupBy("size", "shard").applyInArrow(lambda rows: _grow_tree(rows, leaf_rows), INDEX))
+    return materialize(dealt.groupBy("size", "shard").applyInArrow(lambda rows: _grow_tree(rows, leaf_rows), TREE))
 
 
 def search(index: DataFrame, queries: DataFrame, k: int, factor: float = 1.0, block_rows: int = 4096) -> DataFrame:
@@ -46,17 +51,24 @@ def search(index: DataFrame, queries: DataFrame, k: int, factor: float = 1.0, bl
     one id each get a list. Without queries or candidates there are no rows.
 
     A subtree is skipped if `factor` times its least possible distance exceeds that of the k-th best so far. At 1 the
-    search is exact; more is faster and may miss neighbours. Blocks of about `block_rows` queries visit every shard.
+    search is exact; more is faster and may miss neighbours.
+
+    The index is never shuffled or copied. The queries are broadcast to it in waves of bounded size, descend each tree
+    in blocks of `block_rows`, and only each task's best `k` for a query are shuffled.
     """
     if k < 1 or factor < 1:
         raise ValueError("k and factor must be at least 1.")
-    ship_package(index.sparkSession)
-    asked = materialize(_dealt(_usable(queries), block_rows).withColumnRenamed("part", "block"))
-    trees = _to_every(index, asked, "block").groupBy("size", "shard", "block")
-    blocks = _to_every(asked, index, "shard").groupBy("size", "shard", "block")
-    found = trees.cogroup(blocks).applyInArrow(lambda tree, block: _search_tree(tree, block, k, factor), FOUND)
-    best = top_rows(found, "score DESC, vec_id", k, by=["query_id", "query_hash"])
-    return best.selectExpr("query_id", "rank_no AS rank", "vec_id", "score")
+    spark, asked = index.sparkSession, materialize(_usable(queries))
+    prepare_session(spark)
+    waves = 1 + (asked.selectExpr("sum(8 * (size + 4))").first()[0] or 0) // WAVE_BYTES
+    folder = new_folder(spark, "neighbors")
+    for wave_no in range(waves):
+        wave = spark.sparkContext.broadcast(asked.where(f"pmod(draw, {waves}) = {wave_no}").toArrow())
+        found = index.mapInArrow(partial(_search_trees, wave, k, factor, block_rows), FOUND)
+        best = top_rows(found, "score DESC, vec_id", k, by=["query_id", "query_hash"])
+        best.selectExpr("query_id", "rank_no AS rank", "vec_id", "score").write.mode("append").parquet(folder)
+        wave.destroy()
+    return spark.read.parquet(folder)
 
 
 def _usable(rows: DataFrame) -> DataFrame:
@@ -72,12 +84,6 @@ def _dealt(usable: DataFrame, rows_each: int) -> DataFrame:
     return usable.join(sized(parts), "size").withColumn("part", F.pmod("draw", "parts")).drop("parts")
 
 
-def _to_every(rows: DataFrame, other: DataFrame, part: str) -> DataFrame:
-    """Repeat each row for every `part` that the other table has among vectors of the same size."""
-    last = sized(other.groupBy("size").agg(F.max(part).alias("last")))
-    return rows.join(last, "size").withColumn(part, F.explode(F.sequence(F.lit(0), "last"))).drop("last")
-
-
 def _matrix(rows: pa.Table) -> np.ndarray:
     return rows["vector"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
 
@@ -111,27 +117,37 @@ def _grow_tree(rows: pa.Table, leaf_rows: int) -> pa.Table:
         vantage[middle], radius[middle] = order[low + outermost], distances[by_distance[middle - low]]
         order[low:high] = order[low:high][by_distance]
         nodes += [(low, middle), (middle, high)]
-    tree = rows.select(["size", "shard", "vec_id", "vector"]).take(order)
-    layout = {"slot": np.arange(len(rows)), "vantage": np.argsort(order)[vantage], "radius": radius}
-    return pa.table({**dict(zip(tree.column_names, tree.columns)), **layout})
-
-
-def _search_tree(tree: pa.Table, block: pa.Table, k: int, factor: float) -> pa.Table:
-    query, ids, scores = np.zeros(0, int), np.zeros(0, np.int64), np.zeros(0)
-    if len(tree) and len(block):
-        query, ids, scores = _Descent(tree.sort_by("slot"), block, k, factor).run()
-    asked = block.take(query)
-    return pa.table({"query_id": asked["vec_id"], "query_hash": asked["draw"], "vec_id": ids, "score": scores})
+    arrays = {
+        "ids": rows["vec_id"].to_numpy()[order],
+        "vectors": _matrix(rows)[order].ravel(),
+        "vantage": np.argsort(order)[vantage],
+        "radius": radius,
+    }
+    return pa.table({name: pa.ListArray.from_arrays([0, len(values)], values) for name, values in arrays.items()})
+
+
+def _search_trees(
+    wave: Broadcast, k: int, factor: float, block_rows: int, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for row in range(len(batch)):
+            tree = {name: batch[name][row].values.to_numpy() for name in batch.column_names}
+            asking = wave.value.filter(wave.value["size"].to_numpy() == len(tree["vectors"]) // len(tree["ids"]))
+            for start in range(0, len(asking), block_rows):
+                block = asking.slice(start, block_rows)
+                query, ids, scores = _Descent(tree, block, k, factor).run()
+                own, hashes = (block[name].to_numpy()[query] for name in ("vec_id", "draw"))
+                yield pa.record_batch({"query_id": own, "query_hash": hashes, "vec_id": ids, "score": scores})
 
 
 class _Descent:
     """A block of queries that goes down one tree together, each keeping its k best candidates."""
 
-    def __init__(self, tree: pa.Table, block: pa.Table, k: int, factor: float):
-        vectors, queries = _matrix(tree), _matrix(block)
+    def __init__(self, tree: Mapping[str, np.ndarray], block: pa.Table, k: int, factor: float):
+        vectors, queries = tree["vectors"].reshape(len(tree["ids"]), -1), _matrix(block)
         self._k, self._factor = k, factor
-        self._ids, self._query_ids = tree["vec_id"].to_numpy(), block["vec_id"].to_numpy()
-        self._vantage, self._radius = tree["vantage"].to_numpy(), tree["radius"].to_numpy()
+        self._ids, self._query_ids = tree["ids"], block["vec_id"].to_numpy()
+        self._vantage, self._radius = tree["vantage"], tree["radius"]
         self._coordinates = list(zip(queries.T.copy(), vectors.T.copy()))
         self._points, longest = _on_sphere(vectors)
         lengths = np.hypot.reduce(np.abs(queries), axis=1)

@@ -61,6 +61,16 @@ def test_query_reaches_its_recall(spark, data_dir):
     assert recall(found.collect(), expected) >= 0.95
 
 
+def test_waves_of_queries_reach_their_recall_in_a_stored_index_of_many_shards(spark, data_dir, tmp_path, monkeypatch):
+    table, vectors = pq.read_table(f"{data_dir}/embeddings.parquet"), queries.read(spark, data_dir, "embeddings")
+    rows = list(zip(table["vec_id"].to_pylist(), table["embedding"].to_pylist()))
+    vantage_trees.build_index(vectors, shard_rows=len(rows) // 12, leaf_rows=4).write.parquet(f"{tmp_path}/index")
+    index, expected = spark.read.parquet(f"{tmp_path}/index"), brute_force(rows, 20, 20)
+    monkeypatch.setattr(vantage_trees, "WAVE_BYTES", len(rows) // 20 * len(rows[0][1]) * 4)
+    found = vantage_trees.search(index, vectors.where("vec_id % 20 = 0"), 20, queries.PRUNING_FACTOR).collect()
+    assert index.count() >= 12 and len(found) == len(expected) and recall(found, expected) >= 0.9
+
+
 def test_no_usable_vectors(spark):
     vectors = local_table(spark, UNUSABLE, SCHEMA)
     assert vantage_trees.search(vantage_trees.build_index(vectors), vectors, 3).collect() == []
