@@ -4,8 +4,8 @@ A booster starts from the mean and fits each tree to the residuals of all earlie
 level of a tree takes a pass over the rows, and all folds, targets and settings that are fitted together share their
 passes. Each moves at its own pace and leaves when it is done, so a run takes as many passes as its longest booster.
 
-If no fold has more than one shard of `SHARD_ROWS` on either side, there is nothing to add up between tasks. The same
-passes then run within one Spark job instead of one each, and give the same trees.
+If no fold has more than one shard on either side, there is nothing to add up between tasks. The same passes then run
+within one Spark job instead of one each, and give the same trees.
 
 Spark ML's ``GBTRegressor`` would scan the rows for each booster on its own. It also counts its first tree in full and
 cannot wait out several trees without gain.
@@ -31,7 +31,6 @@ from foldcast.operators.feature_matrix import Matrix
 from foldcast.schema import TARGETS
 from foldcast.sources.files import read_json, write_json
 
-SHARD_ROWS = 32_768
 # Bounds the histograms of a level: 57 MB for a booster with 109 features of 32 bins, against 0.9 MB at depth 6.
 MAX_DEPTH = 12
 # Tasks apply the newest trees on the fly. After so many passes, the residuals are updated and checkpointed.
@@ -88,6 +87,8 @@ class BoostedTrees(ArrayLearner):
     A tree sees its own `row_share` of the rows and `feature_share` of the features. `l1` and `l2` penalise its leaf
     values. With `patience` and validation rows, growing stops once that many trees in a row have not lowered the
     validation error, and the model ends at its best tree. A fold without training rows predicts 0.
+
+    A shard has about `shard_rows` rows at most. That only decides how the work is divided, and never the model.
     """
 
     trees: int = 300
@@ -100,13 +101,16 @@ class BoostedTrees(ArrayLearner):
     patience: int | None = None
     l1: float = 0.0
     l2: float = 0.0
+    shard_rows: int = 32_768
     seed: int = 42
 
     def __post_init__(self):
         if not all(0 < share <= 1 for share in (self.learning_rate, self.row_share, self.feature_share)):
             raise ValueError("The rate and the shares must lie in (0, 1].")
-        if min(self.trees, self.min_leaf_rows) < 1 or min(self.l1, self.l2, self.patience or 0, self.seed) < 0:
-            raise ValueError("It takes a tree and a row per leaf; penalties, patience and seed must not be negative.")
+        if min(self.trees, self.min_leaf_rows, self.shard_rows) < 1:
+            raise ValueError("It takes a tree, and a row per leaf and shard.")
+        if min(self.l1, self.l2, self.patience or 0, self.seed) < 0:
+            raise ValueError("The penalties, the patience and the seed must not be negative.")
         if not (1 <= self.max_depth <= MAX_DEPTH and 2 <= self.bins <= MAX_BINS):
             raise ValueError(f"A tree has 1 to {MAX_DEPTH} levels, and a feature 2 to {MAX_BINS} bins.")
 
@@ -209,7 +213,8 @@ def _rows_and_rmse(rows_and_squares: np.ndarray | None) -> tuple[int, float | No
 def _boost(matrix: Matrix, assignments: Mapping[Hashable, Assignment]) -> dict[tuple, Booster]:
     """The booster of each assignment, fold with training rows, and target."""
     width, growths, training_rows = len(matrix.names), {}, {}
-    with ShardCache(matrix.rows.sparkSession, training_blocks(matrix, SHARD_ROWS)) as cache:
+    blocks = training_blocks(matrix, min(settings.shard_rows for settings, _ in assignments.values()))
+    with ShardCache(matrix.rows.sparkSession, blocks) as cache:
         moments = cache.add_up(target_moments)
         for name, (settings, folds) in assignments.items():
             for fold_no in moments.keys() & folds:

@@ -33,14 +33,17 @@ def matrix(spark, learnable_dir):
 
 @pytest.fixture
 def shared_passes(monkeypatch) -> list:
-    """Cuts the folds into several shards, and lists the shards of every pass."""
+    """Lists the shards of every pass that is a Spark job of its own."""
     made = []
-    monkeypatch.setattr(boosting, "SHARD_ROWS", 1_100)
     monkeypatch.setattr(boosting, "CHECKPOINT_PASSES", 9)
     monkeypatch.setattr(learner, "add_up", lambda shards, count: made.append(shards) or passes.add_up(shards, count))
     return made
 
 
+def sharded(settings: BoostedTrees) -> BoostedTrees:
+    return replace(settings, shard_rows=1_100)
+
+
 def candidate_splits(values: np.ndarray, bins: int) -> list[tuple[int, np.ndarray]]:
     """Each feature with the rows above each of its quantiles, and with those from a repeated quantile on."""
     splits = []
@@ -98,7 +101,7 @@ def test_trees_errors_and_gains_equal_those_of_a_sequential_booster_with_one_rat
 
 
 def test_so_do_those_from_many_shards(matrix, shared_passes):
-    assert_sequential(SAMPLED, matrix)
+    assert_sequential(sharded(SAMPLED), matrix)
     assert len(shared_passes) == SAMPLED.trees * SAMPLED.max_depth + 2
 
 
@@ -111,14 +114,14 @@ def test_samples_have_their_shares_and_differ_from_tree_to_tree():
     assert len(Sample.draw([42, 0], 109, 1.0, 1.0).rows(draws)) == len(draws)
 
 
-def test_folds_targets_and_settings_share_their_passes_and_come_out_as_alone(matrix, shared_passes, monkeypatch):
+def test_folds_targets_and_settings_share_their_passes_and_come_out_as_alone(matrix, shared_passes):
     wanted = {
         "deep": Assignment(replace(SAMPLED, trees=3), [1, 2]),
         "shallow": Assignment(replace(PLAIN, trees=5, max_depth=2), [2]),
     }
-    together, (values, _) = fit_all(matrix, wanted), arrays(matrix, 2, "val")
+    together = fit_all(matrix, {name: Assignment(sharded(own), folds) for name, (own, folds) in wanted.items()})
     assert len(shared_passes) == 3 * SAMPLED.max_depth + 2
-    monkeypatch.undo()
+    values, _ = arrays(matrix, 2, "val")
     for name, (settings, folds) in wanted.items():
         alone = settings.fit(matrix.only(folds))
         assert list(together[name]) == folds
@@ -128,7 +131,7 @@ def test_folds_targets_and_settings_share_their_passes_and_come_out_as_alone(mat
 
 def test_nothing_is_grown_once_the_patience_has_run_out(spark, matrix, shared_passes):
     settings = BoostedTrees(trees=300, max_depth=4, learning_rate=1.0, min_leaf_rows=2, patience=2)
-    models = settings.fit(matrix.only([1]))
+    models = sharded(settings).fit(matrix.only([1]))
     curves = tuning.learning_curves(spark, models[1]).toPandas().groupby("target_name")
     values, targets = arrays(matrix, 1, "val")
     for (_, curve), found, target in zip(curves, models[1].predict(values), targets, strict=True):
@@ -139,7 +142,7 @@ def test_nothing_is_grown_once_the_patience_has_run_out(spark, matrix, shared_pa
     assert len(shared_passes) == curves.size().max() * settings.max_depth + 2
 
 
-def test_growing_survives_lost_caches_and_failed_tasks_and_leaves_no_checkpoint(matrix, shared_passes, monkeypatch):
+def test_growing_survives_lost_caches_and_failed_tasks_and_leaves_no_checkpoint(matrix, monkeypatch):
     settings, (values, _), checkpoints = replace(SAMPLED, trees=3, max_depth=2), arrays(matrix, 2, "val"), set()
 
     def fail_at_first(shards):
@@ -154,7 +157,7 @@ def test_growing_survives_lost_caches_and_failed_tasks_and_leaves_no_checkpoint(
 
     monkeypatch.setattr(boosting, "CHECKPOINT_PASSES", 3)
     monkeypatch.setattr(learner, "add_up", add_up_without_cache)
-    found = settings.fit(matrix.only([2]))[2].predict(values)
+    found = sharded(settings).fit(matrix.only([2]))[2].predict(values)
     monkeypatch.undo()
     np.testing.assert_allclose(found, settings.fit(matrix.only([2]))[2].predict(values))
     assert [Path(urlparse(folder).path).exists() for folder in checkpoints - {None}] == [False] * 3

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark import TaskContext
 
-from foldcast.models import learner, network, spark_ml, tuning
+from foldcast.models import learner, network, passes, spark_ml, tuning
 from foldcast.models.boosting import BoostedTrees
 from foldcast.models.network import JointNetwork
 from foldcast.models.spark_ml import RANDOM_FOREST, REGULARIZED_LINE
@@ -45,7 +45,7 @@ def test_network_ignores_the_number_of_tasks_lost_caches_and_failed_tasks(matrix
         return shard
 
     def add_up_without_cache(blocks, measure):
-        return learner.add_up(blocks.unpersist(blocking=True).mapPartitions(fail_at_first), measure)
+        return passes.add_up(blocks.unpersist(blocking=True).mapPartitions(fail_at_first), measure)
 
     monkeypatch.setattr(learner, "shuffle_width", lambda _: 5)
     monkeypatch.setattr(network, "add_up", add_up_without_cache)
@@ -55,7 +55,7 @@ def test_network_ignores_the_number_of_tasks_lost_caches_and_failed_tasks(matrix
 def test_many_shards_are_added_up_in_a_tree(spark):
     shards = spark.sparkContext.parallelize(range(100), 40)
     learner.ship_package(spark)
-    sums = learner.add_up(shards, lambda numbers: ((number % 2, np.array([1, number])) for number in numbers))
+    sums = passes.add_up(shards, lambda numbers: ((number % 2, np.array([1, number])) for number in numbers))
     assert {key: total.tolist() for key, total in sums.items()} == {0: [50, 2_450], 1: [50, 2_500]}
 
 
