@@ -1,4 +1,5 @@
 import math
+import re
 from collections import Counter
 from pathlib import Path
 
@@ -45,6 +46,34 @@ def test_scores_match_unhashed_multinomials(spark):
     assert found == pytest.approx([np.mean([ratios[gram] for gram in ngrams(text)]) for text in raw])
 
 
+def test_counts_and_scores_with_punctuation_match_plain_python(spark):
+    def smoothed(terms_of) -> tuple[dict, dict]:
+        good, every = (Counter(term for text in texts for term in terms_of(text.split())) for texts in (raw[:2], raw))
+        scale = good.total() / every.total()
+        return {term: good[term] + 4 for term in every}, {term: count * scale + 4 for term, count in every.items()}
+
+    def ngrams(words: list[str]) -> list[tuple]:
+        return [*zip(words), *zip(words, words[1:])]
+
+    def shapes(words) -> list[str]:
+        return [re.sub(r"[^\W_]+", "w", word) for word in words]
+
+    def score(gram: tuple) -> float:
+        by_shape = np.mean([math.log(good_shapes[shape] / all_shapes[shape]) for shape in shapes(gram)])
+        return math.log(good_grams[gram] / all_grams[gram]) + 4 / all_grams[gram] * by_shape
+
+    raw = ["Hi, the café.", "the dog's out.\n \n \nYes", "buy### now$ <a>\nbuy### now$ <a>", "x " + "a b, c d e " * 2]
+    (good_grams, all_grams), (good_shapes, all_shapes) = smoothed(ngrams), smoothed(shapes)
+    docs = documents(spark, enumerate(raw))
+    for row in quality.judge_quality(docs, quality.fit_ratio_model(docs.where("doc_id < 2"), docs)).collect():
+        words, lines = row.text.split(), [line for line in row.text.split("\n") if line.split()]
+        windows = [words[at : at + 5] for at in range(len(words) - 4)]
+        repeated = {at + step for at, window in enumerate(windows) if windows.count(window) > 1 for step in range(5)}
+        assert (row.n_words, row.word_chars, row.n_repeat_words) == (len(words), len("".join(words)), len(repeated))
+        assert (row.n_symbols, row.n_dup_lines) == (sum(map(row.text.count, "#*$%&|<>")), len(lines) - len(set(lines)))
+        assert row.log_ratio == pytest.approx(np.mean(list(map(score, ngrams(words)))))
+
+
 def test_copies_count_once_in_both_corpora(spark):
     texts = [*(" ".join(prose(seed, 100)) for seed in range(4)), "one", "two words", "", None]
     once = documents(spark, enumerate(texts))
