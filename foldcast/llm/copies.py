@@ -1,4 +1,4 @@
-"""One text for each group of exact and near copies, so that copies do not weigh on a corpus's statistics.
+"""Weights under which each group of exact and near copies counts as one text in a corpus's statistics.
 
 Near copies are found by MinHash over word shingles (Broder, 1997): texts with a Jaccard similarity of s agree in at
 least one band with probability 1 - (1 - s^4)^16, which is 0.9998 at 0.8, 0.64 at 0.5 and 0.002 at 0.1. SimHash links
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from foldcast.llm.arrays import changes, mix, nested
 from foldcast.llm.frames import join_sparse
 from foldcast.llm.texts import Words, with_results
+from foldcast.operators.frames import aggregate, project, stack
 from foldcast.session import materialize
 
 SHINGLE_WORDS = 3
@@ -23,20 +24,43 @@ BAND_HASHES = 4
 MULTIPLIERS = mix(np.arange(1, BANDS * BAND_HASHES + 1, dtype=np.uint64), np.uint64(0)) | np.uint64(1)
 
 
-def distinct_texts(docs: DataFrame) -> DataFrame:
-    """Once each, every ``text`` that has no near copy with a lower hash. Ids and the order of rows play no part.
+def weighted_texts(docs: DataFrame, chosen: DataFrame | None = None) -> DataFrame:
+    """Each ``text`` that counts, with its ``weight`` in the corpus and ``chosen_weight`` among the `chosen` ``doc_id``.
+
+    In either, a text weighs 1 if it has no near copy there with a lower hash, and otherwise 0. Its row with the
+    smallest id carries that weight, and rows that tie for it share it. The corpus is signed once for both.
 
     A to Z are compared without case. A text with fewer words than a shingle has only exact copies. Null texts go.
     """
-    texts = docs.select(F.xxhash64("text").alias("key"), "text").where("text IS NOT NULL")
-    signed = with_results(texts, _bands, "bands array<long>", "text", F.col("key"))
-    signed = materialize(signed.groupBy("key", "bands").agg(F.count("*").alias("copies")))
-    # These are all aggregates, so a large group shrinks before it is shuffled.
-    lowest = signed.select("key", F.explode("bands").alias("band")).groupBy("band").agg(F.min("key").alias("key"))
-    tallies = signed.selectExpr("key", "copies", "0 AS won").union(lowest.selectExpr("key", "0", "1"))
-    verdicts = tallies.groupBy("key").agg(F.sum("copies").alias("copies"), (F.sum("won") == BANDS).alias("leads"))
-    judged = join_sparse(texts, verdicts.where("copies > 1 OR NOT leads").drop("copies"), "key", "left")
-    return judged.where("leads IS NULL").select("text").union(judged.where("leads").select("text").distinct())
+    ids = docs["doc_id"] if "doc_id" in docs.columns else F.lit(0)
+    texts = docs.select(ids.alias("doc_id"), F.xxhash64("text").alias("key"), "text").where("text IS NOT NULL")
+    signed = materialize(with_results(texts, _bands, "bands array<long>", "text", F.col("key")).drop("text"))
+    rows = aggregate(signed, ["key", "doc_id"], {"ties": "count(*)"})
+    carriers = aggregate(rows, ["key"], {"carrier": "min(struct(doc_id, ties))", "copies": "sum(ties)"})
+    verdicts = carriers.join(_leaders(signed, chosen).hint("merge"), "key", "left")
+    exceptions = verdicts.where("copies > 1 OR leads IS NOT TRUE OR leads_chosen").drop("copies")
+    share = "IF(doc_id <=> carrier.doc_id, 1 / carrier.ties, 0D)"
+    weights = {
+        "weight": f"CASE WHEN carrier IS NULL THEN 1D WHEN leads THEN {share} ELSE 0D END",
+        "chosen_weight": f"IF(leads_chosen, {share}, 0D)",
+    }
+    return project(join_sparse(texts, exceptions, "key", "left"), ["text"], weights).where("weight + chosen_weight > 0")
+
+
+def _leaders(signed: DataFrame, chosen: DataFrame | None) -> DataFrame:
+    """Per ``key`` that is lowest in any band: whether it ``leads`` all its bands, and does so among the chosen.
+
+    These are all aggregates, so a large group shrinks before it is shuffled.
+    """
+    if chosen is None:
+        marked = signed.withColumn("chosen", F.lit(False))
+    else:
+        marked = join_sparse(signed, chosen.selectExpr("doc_id", "true AS chosen").distinct(), "doc_id", "left")
+    entries = marked.select("key", "chosen", F.explode("bands").alias("band"))
+    lowest = aggregate(entries, ["band"], {"of_all": "min(key)", "of_chosen": "min(key) FILTER (WHERE chosen)"})
+    wins = stack(lowest, [], [{"key": "of_all", "chosen": "false"}, {"key": "of_chosen", "chosen": "true"}])
+    verdicts = {"leads": f"count_if(NOT chosen) = {BANDS}", "leads_chosen": f"count_if(chosen) = {BANDS}"}
+    return aggregate(wins.where("key IS NOT NULL"), ["key"], verdicts)
 
 
 def _bands(texts: pa.BinaryArray, keys: pa.Int64Array) -> list[pa.ListArray]:

@@ -11,7 +11,7 @@ of documents measures them, and so one threshold serves small and large corpora.
 
 import logging
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, field
 from functools import partial
 
@@ -23,13 +23,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foldcast.llm.arrays import among, bounded_slices, changes, covered, mix
-from foldcast.llm.copies import distinct_texts
+from foldcast.llm.copies import weighted_texts
 from foldcast.llm.texts import CHUNK_BYTES, Words, prepare_session, with_results
 
 SYMBOLS = b"#*$%&|<>"
 # ASCII white space, and the bytes that continue a UTF-8 character.
 NOT_WORD_CHARACTERS = b" \t\n\v\f\r" + bytes(range(0x80, 0xC0))
 REPEAT_WORDS = 5
+BUCKET_BITS = 20
+ORDER = 2
+SMOOTHING = 4.0
 STRIPE_BUCKETS = 1024
 SHAPE_BUCKETS = 1 << 16
 LETTERS_AND_DIGITS = r"[\pL\pM\pN]+"
@@ -66,11 +69,19 @@ def fit_quality_model(trusted: DataFrame, raw: DataFrame) -> RatioModel:
 
     Otherwise the n-grams of a clean text would be common in the raw corpus only, like junk, once it is copied often.
     """
-    return fit_ratio_model(distinct_texts(trusted), distinct_texts(raw))
+    return _ratio_model(np.vstack([_bucket_counts(weighted_texts(corpus), ["weight"]) for corpus in (trusted, raw)]))
+
+
+def fit_labelled_model(docs: DataFrame, trusted_ids: DataFrame) -> RatioModel:
+    """What `fit_quality_model` gives if the trusted corpus is the documents whose ``doc_id`` is among the given ones.
+
+    One scan of the texts finds the copies, and a second counts both multinomials.
+    """
+    return _ratio_model(_bucket_counts(weighted_texts(docs, trusted_ids), ["chosen_weight", "weight"]))
 
 
 def fit_ratio_model(
-    trusted: DataFrame, raw: DataFrame, bucket_bits: int = 20, order: int = 2, smoothing: float = 4.0
+    trusted: DataFrame, raw: DataFrame, bucket_bits: int = BUCKET_BITS, order: int = ORDER, smoothing: float = SMOOTHING
 ) -> RatioModel:
     """Count the n-grams of every ``text`` of both corpora, repeated rows included, into 2^`bucket_bits` buckets.
 
@@ -79,13 +90,9 @@ def fit_ratio_model(
     """
     if order < 1 or smoothing <= 0:
         raise ValueError("order and smoothing must be positive.")
-    buckets = 1 << bucket_bits
-    counts = np.stack([_bucket_counts(corpus, buckets, order) for corpus in (trusted, raw)])
-    if not counts.any(axis=1).all():
-        logger.warning("The trusted or the raw corpus has no words, so only the base rules will reject documents.")
-    trusted_mass, raw_mass = _masses(counts[:, :buckets], smoothing)
-    trusted_shapes, raw_shapes = _masses(counts[:, buckets:], smoothing)
-    return RatioModel(np.log(trusted_mass / raw_mass), order, smoothing / raw_mass, np.log(trusted_shapes / raw_shapes))
+    corpora = (corpus.selectExpr("text", "1D AS weight") for corpus in (trusted, raw))
+    counts = [_bucket_counts(corpus, ["weight"], 1 << bucket_bits, order) for corpus in corpora]
+    return _ratio_model(np.vstack(counts), order, smoothing)
 
 
 def judge_quality(docs: DataFrame, model: RatioModel, rules: QualityRules = QualityRules()) -> DataFrame:
@@ -123,33 +130,50 @@ def _shapes(words: Words) -> np.ndarray:
     return Words(shapes.view(pa.binary())).hashes.view(np.int64)[coded.indices.to_numpy()] & (SHAPE_BUCKETS - 1)
 
 
+def _ratio_model(counts: np.ndarray, order: int = ORDER, smoothing: float = SMOOTHING) -> RatioModel:
+    """From the `_bucket_counts` of the trusted corpus and, below them, those of the raw one."""
+    if not counts.any(axis=1).all():
+        logger.warning("The trusted or the raw corpus has no words, so only the base rules will reject documents.")
+    trusted_mass, raw_mass = _masses(counts[:, :-SHAPE_BUCKETS], smoothing)
+    trusted_shapes, raw_shapes = _masses(counts[:, -SHAPE_BUCKETS:], smoothing)
+    return RatioModel(np.log(trusted_mass / raw_mass), order, smoothing / raw_mass, np.log(trusted_shapes / raw_shapes))
+
+
 def _masses(counts: np.ndarray, smoothing: float) -> np.ndarray:
     """Each corpus's row of counts, scaled to the smallest total and smoothed."""
     totals = counts.sum(axis=1, keepdims=True)
     return counts * (totals.min() / np.maximum(totals, 1)) + smoothing
 
 
-def _bucket_counts(corpus: DataFrame, buckets: int, order: int) -> np.ndarray:
-    """The counts of n-grams, then of shapes. Each task fills one array, whose stripes are added across the cluster."""
+def _bucket_counts(
+    corpus: DataFrame, weights: Sequence[str], buckets: int = 1 << BUCKET_BITS, order: int = ORDER
+) -> np.ndarray:
+    """For each of the columns of `weights`, a row with the counts of n-grams and then of shapes.
+
+    Each task fills one array, whose stripes are added across the cluster. The weights of a text's rows add up to a
+    whole number, so rounding undoes the errors of adding.
+    """
     prepare_session(corpus.sparkSession)
     schema = "first long, counts binary"
-    texts = corpus.select(F.col("text").cast("binary")).dropna()
-    stripes = texts.mapInArrow(partial(_count_stripes, buckets, order), schema)
-    counts = np.zeros(buckets + SHAPE_BUCKETS, np.int64)
+    texts = corpus.select(F.col("text").cast("binary"), *weights).where("text IS NOT NULL")
+    stripes = texts.mapInArrow(partial(_count_stripes, len(weights), buckets, order), schema)
+    counts = np.zeros(len(weights) * (buckets + SHAPE_BUCKETS))
     for first, stripe in stripes.repartition("first").mapInArrow(_add_stripes, schema).collect():
-        counts[first : first + STRIPE_BUCKETS] = np.frombuffer(stripe, np.int64)
-    return counts
+        counts[first : first + STRIPE_BUCKETS] = np.frombuffer(stripe)
+    return counts.round().reshape(len(weights), -1)
 
 
-def _count_stripes(buckets: int, order: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros(buckets + SHAPE_BUCKETS, np.int64)
+def _count_stripes(ways: int, buckets: int, order: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    counts = np.zeros(ways * (buckets + SHAPE_BUCKETS))
     for batch in batches:
         texts = batch.column(0).cast(pa.binary())
         for part in bounded_slices(pc.binary_length(texts).to_numpy(), CHUNK_BYTES):
             words = Words(texts[part])
-            np.add.at(counts, buckets + _shapes(words), 1)
-            for _, found in _ngrams(words, buckets, order):
-                np.add.at(counts, found, 1)
+            terms = [(slice(None), buckets + _shapes(words)), *_ngrams(words, buckets, order)]
+            for own, weights in zip(counts.reshape(ways, -1), batch.columns[1:], strict=True):
+                word_weights = weights[part].to_numpy().repeat(words.counts)
+                for starts, found in terms:
+                    np.add.at(own, found, word_weights[starts])
     yield _as_batch({first: counts[first : first + STRIPE_BUCKETS] for first in range(0, len(counts), STRIPE_BUCKETS)})
 
 
@@ -157,7 +181,7 @@ def _add_stripes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     totals = defaultdict(int)
     for batch in batches:
         for first, stripe in zip(batch["first"].to_pylist(), batch["counts"]):
-            totals[first] += np.frombuffer(stripe.as_buffer(), np.int64)
+            totals[first] += np.frombuffer(stripe.as_buffer())
     yield _as_batch(totals)
 
 

@@ -32,11 +32,15 @@ def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, table))
 
 
-def trusted_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents that are labelled as good, and neither as bad nor as toxic. Null labels say nothing."""
+def trusted_ids(labels: DataFrame) -> DataFrame:
+    """Each ``doc_id`` that is labelled as good, and neither as bad nor as toxic. Null labels say nothing."""
     verdicts = labels.groupBy("doc_id").agg(F.min("quality").alias("quality"), F.max("toxic").alias("toxic"))
-    good = verdicts.where("quality = 1 AND toxic IS DISTINCT FROM 1").select("doc_id")
-    return join_sparse(docs, good, "doc_id", "left_semi")
+    return verdicts.where("quality = 1 AND toxic IS DISTINCT FROM 1").select("doc_id")
+
+
+def trusted_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The documents that have `trusted_ids`, as a trusted corpus by which to judge another one."""
+    return join_sparse(docs, trusted_ids(labels), "doc_id", "left_semi")
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +65,7 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality counts and verdict, with the documents labelled as good for the trusted corpus."""
     docs = _texts(spark, data_dir)
-    model = quality.fit_quality_model(trusted_documents(docs, read(spark, data_dir, "labels")), docs)
+    model = quality.fit_labelled_model(docs, trusted_ids(read(spark, data_dir, "labels")))
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     return quality.judge_quality(docs, model).select("doc_id", *counts, "base_failed", "kept", "log_ratio")
 

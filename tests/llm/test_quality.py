@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from foldcast.llm import quality, queries, queries_sql
+from foldcast.llm import copies, frames, quality, queries, queries_sql
 from foldcast.session import local_table
 from tests.compare import assert_same_rows
 from tests.llm.corpus import ODD_TEXTS, clashes_intact, documents, odd_rows, prose, with_clashes
@@ -83,6 +83,26 @@ def test_copies_count_once_in_both_corpora(spark):
     assert np.array_equal(quality.fit_quality_model(copied.where("doc_id < 2"), copied).log_ratios, expected.log_ratios)
 
 
+@pytest.mark.parametrize("broadcast", [True, False])
+def test_one_signing_gives_the_model_of_each_corpus_without_its_copies(spark, monkeypatch, broadcast):
+    texts = [*(" ".join(prose(seed, 100)) for seed in range(5)), "one", "", None]
+    near = [(100 + number, texts[0] + " " * number) for number in range(1, 20)]
+    exact = [*((200 + number, texts[1]) for number in range(20)), *[(3, texts[3]), (None, texts[4]), (5, "one")] * 7]
+    once = documents(spark, enumerate(texts))
+    expected = quality.fit_ratio_model(once.where("doc_id < 4"), once)
+    if not broadcast:
+        monkeypatch.setattr(frames, "BROADCAST_BYTES", 0)
+    trusted = local_table(spark, zip([107, 108, 211, 212, 2, 3, 3, 7, 999, None]), "doc_id long")
+    found = quality.fit_labelled_model(with_clashes(documents(spark, [*enumerate(texts), *near, *exact])), trusted)
+    assert np.array_equal(found.log_ratios, expected.log_ratios) and np.array_equal(found.backoff, expected.backoff)
+
+
+def test_copies_without_ids_share_their_weight(spark):
+    docs = local_table(spark, zip(["a b c d"] * 4 + ["other words", None]), "text string")
+    found = sorted(map(tuple, copies.weighted_texts(docs).collect()))
+    assert found == [("a b c d", 0.25, 0.0)] * 4 + [("other words", 1.0, 0.0)]
+
+
 def test_held_out_documents_are_told_apart(spark, data_dir):
     docs, labels = (queries.read(spark, Path(data_dir).with_name("sf0.1"), table) for table in ("documents", "labels"))
     model = quality.fit_ratio_model(queries.trusted_documents(docs, labels.where("doc_id % 2 = 0")), docs)
@@ -120,6 +140,7 @@ def test_without_trusted_text_the_score_says_nothing(spark):
 def test_no_documents(spark):
     docs = documents(spark, [])
     assert quality.judge_quality(docs, quality.fit_ratio_model(docs, docs)).collect() == []
+    assert not quality.fit_labelled_model(docs, docs).log_ratios.any()
 
 
 def test_a_model_without_trusted_text_is_warned_of(spark, caplog):
