@@ -20,8 +20,8 @@ from foldcast.sources.files import write_table
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what is too short, repetitive or unlike the documents that ``labels`` calls good. Null texts go."""
-    trusted = queries.trusted_documents(docs, queries.read(spark, sf_dir, "labels"))
-    return quality.drop_low_quality(docs, quality.fit_quality_model(trusted, docs))
+    trusted = queries.trusted_ids(queries.read(spark, sf_dir, "labels"))
+    return quality.drop_low_quality(docs, quality.fit_labelled_model(docs, trusted))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
