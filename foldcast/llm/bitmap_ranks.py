@@ -9,13 +9,15 @@ A bitmap is a set, so a repeated id has one rank. A null id comes before all oth
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from foldcast.operators.frames import aggregate, extend, project
 from foldcast.session import materialize
 
 DIRECTORY_BITS = 16
 
-_CONTAINER = f"coalesce(shiftright(id, 12), {-(2**51) - 1}L)"
+_NULL_CONTAINER = f"{-(2**51) - 1}L"
+_CONTAINER = f"coalesce(shiftright(id, 12), {_NULL_CONTAINER})"
 _WORD_NO = "coalesce(int(shiftright(id, 6) & 63), 0)"
 _BIT_NO = "coalesce(int(id & 63), 0)"
 
@@ -26,8 +28,7 @@ def build_rank_index(members: DataFrame, group: str) -> DataFrame:
     Each also has the number of the group's ids ``before`` it, and their total, ``size``. Tasks merge their own bits
     before anything is shuffled.
     """
-    placed = project(members, [group], {"container": _CONTAINER, "word_no": _WORD_NO, "bit_no": _BIT_NO})
-    words = aggregate(placed, [group, "container", "word_no"], {"bits": "bit_or(shiftleft(1L, bit_no))"})
+    words = _words(members, group)
     packed = {
         "summary": "bit_or(shiftleft(1L, word_no))",
         "words": "sort_array(collect_list(struct(word_no, bits))).bits",
@@ -54,6 +55,26 @@ def with_ranks(rows: DataFrame, index: DataFrame, group: str) -> DataFrame:
     return project(found, rows.columns, {"position": f"IF({present}, {rank}, NULL)", "size": "size"})
 
 
+def absent_ids(index: DataFrame, rows: DataFrame, group: str) -> DataFrame:
+    """The group and ``id`` of each member of the index that none of the rows has. Ids are compared 64 at a time."""
+    stored = f"zip_with({_set_bits('summary')}, words, (word_no, indexed) -> struct(word_no, indexed))"
+    indexed = index.selectExpr(group, "container", f"inline({stored}) AS (word_no, indexed)")
+    paired = indexed.join(_words(rows, group).hint("merge"), [group, "container", "word_no"], "left")
+    lacking = extend(paired, {"lacking": "indexed & ~coalesce(bits, 0L)"}).where("lacking != 0")
+    spelled = f"IF(container = {_NULL_CONTAINER}, NULL, shiftleft(container, 12) + 64 * word_no + bit_no)"
+    return project(lacking.withColumn("bit_no", F.explode(F.expr(_set_bits("lacking")))), [group], {"id": spelled})
+
+
+def _words(members: DataFrame, group: str) -> DataFrame:
+    """The ``bits`` of each word, by group, ``container`` and ``word_no``, in which a member sets one."""
+    placed = project(members, [group], {"container": _CONTAINER, "word_no": _WORD_NO, "bit_no": _BIT_NO})
+    return aggregate(placed, [group, "container", "word_no"], {"bits": "bit_or(shiftleft(1L, bit_no))"})
+
+
+def _set_bits(word: str) -> str:
+    return f"filter(sequence(0, 63), place -> getbit({word}, place) = 1)"
+
+
 def _count_before(entries: DataFrame, group: str, last_place: int) -> DataFrame:
     """Add the ``ones`` of the group's entries at earlier places, and of all. A directory covers 2^16 places."""
     directory = f"PARTITION BY {group}, block"

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldcast.functions.expressions import array_of
-from foldcast.llm.bitmap_ranks import build_rank_index, with_ranks
+from foldcast.llm.bitmap_ranks import absent_ids, build_rank_index, with_ranks
 from foldcast.llm.frames import with_positions
 from foldcast.operators.frames import aggregate, extend, project
 from foldcast.session import materialize
@@ -87,13 +87,23 @@ class Manifest:
 
         Returns each row's ``doc_id``; the recorded ``leaf``, ``subroot``, ``root`` and ``proof`` of its place; the
         ``folded_root`` that the row as given leads to by that proof; and whether it is ``verified``. A row whose source
-        and id the manifest lacks has nulls, and is not.
+        and id the manifest lacks has nulls, and is not. Only the manifest's own `root` is trusted, so forging the
+        stored proofs along with a row does not verify it.
         """
         placed = with_ranks(self.layout.leaves(docs), self.index, "tree")
         proven = _prove(placed, self.runs, self.layout.fan_out, "left")
         folded = proven.withColumn("folded_root", fold_proof(proven["digest"], proven["proof"]))
-        verified = "(folded_root = root) IS TRUE AS verified"
-        return folded.selectExpr("id AS doc_id", "recorded AS leaf", *_PROVEN, "folded_root", verified)
+        checked = folded.selectExpr("id AS doc_id", "recorded AS leaf", *_PROVEN, "folded_root")
+        return checked.withColumn("verified", F.coalesce(checked["folded_root"] == F.lit(self.root), F.lit(False)))
+
+    def missing(self, docs: DataFrame) -> DataFrame:
+        """The ``part``, which is the source as text, and ``doc_id`` of each recorded row that is not among the given.
+
+        Proofs vouch only for rows that are there, so a copy of the dataset is whole if it verifies and misses none.
+        This trusts the stored bitmaps and reads no text. A changed row is not missing, but one that moved is.
+        """
+        absent = absent_ids(self.index, self.layout.leaves(docs), "tree")
+        return absent.selectExpr("IF(tree = '', NULL, substring(tree, 2)) AS part", "id AS doc_id")
 
     def save(self, folder: str) -> None:
         """Write the tables ``index`` and ``runs``, and ``manifest.json`` with the root and the layout."""

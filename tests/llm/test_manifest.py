@@ -1,9 +1,10 @@
 import random
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
 
-from foldcast.llm.bitmap_ranks import build_rank_index, with_ranks
+from foldcast.llm.bitmap_ranks import absent_ids, build_rank_index, with_ranks
 from foldcast.llm.manifest import Layout, Manifest
 from foldcast.session import local_table
 from tests.llm.corpus import ODD_TEXTS, in_order, odd_rows, with_clashes
@@ -30,6 +31,9 @@ def test_ranks_equal_places_in_sorted_sets_of_dense_sparse_and_extreme_ids(spark
     assert {(row.g, row.id): row.position for row in found} == places | dict.fromkeys(absent)
     assert all(row["size"] == len(groups[row.g]) for row in found if row.position is not None)
     assert index.where("array_contains(words, 0L)").isEmpty()
+    for present in (members[::2], members[1::2], members, []):
+        lacking = absent_ids(index, local_table(spark, present * 2 + absent, "g string, id long"), "g").collect()
+        assert in_order(lacking) == in_order(set(members) - set(present))
 
 
 def test_proofs_of_odd_rows_in_trees_of_every_height_equal_brute_force_also_after_loading(spark, tmp_path):
@@ -49,6 +53,23 @@ def test_proofs_of_odd_rows_in_trees_of_every_height_equal_brute_force_also_afte
     assert sum(not verdict[-1] for verdict in expected) == len(forged) + 1
 
 
+def test_deleted_and_moved_rows_are_missing_but_changed_ones_are_not(spark):
+    places = [(1, "web"), (2, "web"), (3, "web"), (4, "web"), (None, "web"), (5, None), (5, "")]
+    rows = [(*place, "en", 2, "hi") for place in places]
+    manifest = Manifest.build(table(spark, rows))
+    # The changed and the moved row are made up for the test.
+    received = with_clashes(table(spark, [rows[0], (2, "web", "en", 2, "ho"), (3, "books", "en", 2, "hi")]))
+    assert in_order(manifest.missing(received).collect()) == in_order(place[::-1] for place in places[2:])
+    assert manifest.missing(table(spark, rows)).isEmpty()
+
+
+def test_a_row_that_is_forged_along_with_its_proof_does_not_verify(spark):
+    # The forgery is made up for the test.
+    honest, forged = (1, "web", "en", 2, "hi"), table(spark, [(1, "web", "en", 2, "ho")])
+    (verdict,) = replace(Manifest.build(forged), root=leaf_of(honest)).verify(forged).collect()
+    assert verdict.folded_root == verdict.root and not verdict.verified
+
+
 def test_a_lone_document_is_its_own_root(spark):
     row = (1, "web", "en", 2, "hi")
     own, docs = leaf_of(row), table(spark, [row])
@@ -57,7 +78,7 @@ def test_a_lone_document_is_its_own_root(spark):
 
 def test_an_empty_table_has_no_root_and_verifies_nothing(spark):
     manifest = Manifest.build(table(spark, []))
-    assert manifest.root is None
+    assert manifest.root is None and manifest.missing(table(spark, [])).isEmpty()
     assert plain(manifest.verify(table(spark, [(1, "web", "en", 2, "hi")]))) == [(1, *[None] * 5, False)]
     with pytest.raises(ValueError, match="children"):
         Layout(fan_out=1)
