@@ -3,7 +3,9 @@
 Tasks import this module thousands of times in a fit, so it needs nothing but NumPy.
 """
 
+import gc
 from collections.abc import Callable, Hashable, Iterable, Iterator
+from functools import cache, partial
 from math import ceil, log
 from typing import NamedTuple
 
@@ -29,12 +31,28 @@ def _merge(sums: dict, parts: Iterable[tuple[Hashable, np.ndarray]]) -> dict:
     return sums
 
 
+@cache
+def _freeze_modules() -> None:
+    """Once per worker, exempt what it has loaded from garbage collection.
+
+    Spark has a worker collect after every task. Walking the objects of NumPy, Arrow and pandas takes longer than a
+    pass over a shard does, and the next pass would wait for it.
+    """
+    gc.collect()
+    gc.freeze()
+
+
+def _task_sums(measure: Measure, blocks: Iterator) -> list[dict]:
+    _freeze_modules()
+    return [_merge({}, measure(blocks))]
+
+
 def add_up(blocks: RDD, measure: Measure) -> dict:
     """One pass: the sum, per key, of the arrays that `measure` yields for the blocks of every task.
 
     Many tasks are merged in a tree on the executors, so only a few dozen partial sums are ever collected.
     """
-    partials = blocks.mapPartitions(lambda own: [_merge({}, measure(own))])
+    partials = blocks.mapPartitions(partial(_task_sums, measure))
     depth = max(1, ceil(log(max(1, blocks.getNumPartitions()), 32)))
     return partials.treeAggregate({}, lambda _, sums: sums, lambda left, right: _merge(left, right.items()), depth)
 
