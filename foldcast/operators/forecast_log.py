@@ -27,18 +27,22 @@ def out_of_fold(forecasts: DataFrame) -> DataFrame:
     return latest(usable(forecasts).drop("stage"), ["obs_id", "model_name"], NEWEST)
 
 
+def logged_models(forecasts: DataFrame) -> DataFrame:
+    """The models that have validation forecasts. Of the log, only two columns with few values are read."""
+    return forecasts.where("stage = 'val'").select("model_name").distinct()
+
+
 def current_panel(forecasts: DataFrame) -> DataFrame:
     """What `gather` makes of `out_of_fold`, for whichever models the log has, with a single shuffle.
 
     A scan of the names gives each model a slot in one aggregate per observation, where its copies and rewrites shrink
     before the shuffle. With more than `MAX_SLOTS` models, empty slots would cost more than a second shuffle does.
     """
-    wanted = usable(forecasts)
-    models = sorted(name for (name,) in wanted.select("model_name").distinct().take(MAX_SLOTS + 1))
+    models = sorted(name for (name,) in logged_models(forecasts).take(MAX_SLOTS + 1))
     if not 0 < len(models) <= MAX_SLOTS:
         return gather(out_of_fold(forecasts))
     slots = array_of(f"{_NEWEST_FORECAST} FILTER (WHERE model_name = {text(model)})" for model in models)
-    found = aggregate(wanted, ["obs_id"], {"winners": f"array_compact({slots})"})
+    found = aggregate(usable(forecasts), ["obs_id"], {"winners": f"array_compact({slots})"})
     lists = {f"preds_{y}": f"winners.pred_{y}" for y in TARGETS}
     return project(found, ["obs_id"], {"model_count": "size(winners)", **lists})
 
