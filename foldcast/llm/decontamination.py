@@ -2,6 +2,8 @@
 
 The hashes of the benchmark's word windows are broadcast as a set. Every window of every document probes it within
 the scan, and the few that pass are verified word by word. Only hits are shuffled, and no step runs in Python.
+Thousands of items may share an instruction or an answer. Such a window is still verified once per occurrence, and its
+items are looked up once per document.
 
 Words are runs of ASCII letters, digits and non-ASCII characters, with A to Z in lower case. A null text has none.
 A long text is scanned whole, in segments that overlap by a window. Repeated rows and rows without an id are judged
@@ -13,7 +15,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from foldcast.llm.frames import document_key, join_sparse, unused_name
+from foldcast.llm.frames import document_key, join_sparse, sized, unused_name
 from foldcast.session import materialize
 
 WINDOW_WORDS = 10
@@ -65,34 +67,49 @@ def remove_overlaps(docs: DataFrame, benchmark: DataFrame, window_words: int = W
 
 def _with_findings(docs: DataFrame, benchmark: DataFrame, window_words: int, name: str) -> DataFrame:
     """Add a struct of ``spans`` and ``items``, which is null for a clean document."""
-    if window_words < 1:
-        raise ValueError("A window needs at least one word.")
-    hits = _hits(docs, benchmark, window_words).groupBy("document")
-    gathered = hits.agg(F.collect_set(F.struct("start", "width")).alias("hits"), F.collect_set("item_id").alias("ids"))
+    wanted = _wanted_windows(benchmark, window_words)
+    hits = _hits(docs, wanted).groupBy("document")
+    gathered = hits.agg(F.collect_set(F.struct("start", "width")).alias("hits"), F.collect_set("owners").alias("sets"))
     covered = "sort_array(array_distinct(flatten(transform(hits, h -> sequence(h.start, h.start + h.width - 1)))))"
     spans = """zip_with(
         filter(covered, (place, at) -> NOT get(covered, at - 1) <=> place - 1),
         filter(covered, (place, at) -> NOT get(covered, at + 1) <=> place + 1),
         (first, last) -> named_struct('start', first, 'end', last + 1))"""
-    key, finding = unused_name(), F.struct(F.expr(spans).alias("spans"), F.sort_array("ids").alias("items"))
-    findings = gathered.withColumn("covered", F.expr(covered)).select(F.col("document").alias(key), finding.alias(name))
+    # A document gets a row per set of owners, and only the first of them carries its spans.
+    per_set = f"inline(arrays_zip(array({spans}), sets)) AS (spans, owners)"
+    owned = gathered.withColumn("covered", F.expr(covered)).selectExpr("document", per_set)
+    members = wanted.select("owners", F.explode("ids").alias("item_id")).distinct()
+    named = owned.join(sized(members, F.octet_length(F.col("item_id").cast("string"))), "owners", "left")
+    items = F.sort_array(F.collect_set("item_id"))
+    key, finding = unused_name(), F.struct(F.first("spans", ignorenulls=True).alias("spans"), items.alias("items"))
+    findings = named.groupBy("document").agg(finding.alias(name)).withColumnRenamed("document", key)
     size = F.octet_length(F.to_json(name))
     return join_sparse(docs.withColumn(key, document_key()), findings, key, "left", size).drop(key)
 
 
-def _hits(docs: DataFrame, benchmark: DataFrame, window_words: int) -> DataFrame:
-    """Each occurrence of an item's window: its ``document``, ``start``, ``width`` and ``item_id``."""
+def _wanted_windows(benchmark: DataFrame, window_words: int) -> DataFrame:
+    """Each distinct window as ``wanted``, with its ``hash``, the ``ids`` of its items and their digest, ``owners``.
+
+    That list is no longer than the result for a single document that has the window.
+    """
+    if window_words < 1:
+        raise ValueError("A window needs at least one word.")
     items = benchmark.select("item_id", _words().alias("words"))
-    wanted = _windows(items, "item_id", F.array(F.least(F.size("words"), F.lit(window_words))))
-    wanted = materialize(wanted.select("hash", F.col("window").alias("wanted"), "item_id").distinct())
-    count, widths = wanted.agg(F.count("*"), F.collect_set(F.size("wanted"))).first()
+    windows = _windows(items, "item_id", F.array(F.least(F.size("words"), F.lit(window_words))))
+    ids = F.sort_array(F.collect_set("item_id"))
+    distinct = windows.groupBy("hash", F.col("window").alias("wanted")).agg(ids.alias("ids"))
+    return materialize(distinct.withColumn("owners", F.unhex(F.sha2(F.to_json("ids"), 256))))
 
+
+def _hits(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Each occurrence of a wanted window: its ``document``, ``start``, ``width`` and ``owners``."""
+    count, widths = wanted.agg(F.count("*"), F.collect_set(F.size("wanted"))).first()
     worded = docs.select(document_key().alias("document"), _words().alias("words"))
     suspects = _windows(worded, "document", F.lit(sorted(widths)).cast("array<int>"))
     if count <= BROADCAST_HASHES:
-        suspects = suspects.join(F.broadcast(wanted.select("hash").distinct()), "hash", "left_semi")
+        suspects = suspects.join(F.broadcast(wanted.select("hash")), "hash", "left_semi")
     size = F.octet_length(F.array_join("wanted", "")) + 16 * F.size("wanted")
-    return join_sparse(suspects, wanted, "hash", "inner", size).where(F.col("window") == F.col("wanted"))
+    return join_sparse(suspects, wanted.drop("ids"), "hash", "inner", size).where(F.col("window") == F.col("wanted"))
 
 
 def _words() -> Column:

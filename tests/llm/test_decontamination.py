@@ -74,6 +74,20 @@ def test_windows_whose_hashes_collide_are_no_hits(spark, benchmark, monkeypatch)
     assert findings(with_overlaps(documents(spark, rows), benchmark)) == in_order(brute_force(*row) for row in rows)
 
 
+def test_what_thousands_of_items_share_is_one_hit_per_occurrence(spark):
+    instruction = " ".join(prose(3, 30))
+    items = [(f"q{number}", f"{instruction} case{number}") for number in range(2_000)]
+    items += [(f"a{number}", "Yes") for number in range(2_000)]
+    shared = local_table(spark, items, "item_id string, text string")
+    docs = documents(spark, [(1, "yes, no " * 5_000), (2, f"{instruction} case7"), (3, "no")])
+    assert decontamination._hits(docs, decontamination._wanted_windows(shared, 10)).count() == 5_000 + 22
+    assert findings(with_overlaps(docs, shared)) == [
+        (1, 10_000, [(at, at + 1) for at in range(0, 10_000, 2)], sorted(name for name, _ in items[2_000:])),
+        (2, 31, [(0, 31)], sorted(name for name, _ in items[:2_000])),
+        (3, 1, [], []),
+    ]
+
+
 def test_removing_spans_leaves_all_other_words_and_their_layout(spark, benchmark):
     found = remove_overlaps(with_clashes(documents(spark, ROWS)).withColumn("was", F.col("text")), benchmark).collect()
     assert len(found) == len(ROWS) and clashes_intact(found)
@@ -99,7 +113,8 @@ def test_query_matches_its_sql_without_any_python_step(spark, data_dir):
     found = queries.benchmark_overlaps(spark, data_dir).toArrow()
     assert_same_rows(found, corpus_sql(queries_sql.BENCHMARK_OVERLAPS, data_dir))
     assert 0 < sum(found["contaminated"].to_pylist()) < len(found) / 10
-    hits = decontamination._hits(*(queries.read(spark, data_dir, name) for name in ("documents", "benchmark")), 10)
+    wanted = decontamination._wanted_windows(queries.read(spark, data_dir, "benchmark"), 10)
+    hits = decontamination._hits(queries.read(spark, data_dir, "documents"), wanted)
     plan = hits._jdf.queryExecution().executedPlan().toString()
     assert plan.count("BroadcastHashJoin") == 2 and plan.count("regexp_extract_all") == 1
     assert not re.search("Python|Arrow|Pandas", plan)
