@@ -30,9 +30,9 @@ class Tree(NamedTuple):
     def predict(self, values: np.ndarray, rows: np.ndarray) -> np.ndarray:
         """The leaves of the given rows. `values` is contiguous and has one array row per feature."""
         starts, node = self.features.astype(np.intp) * values.shape[1], np.zeros(len(rows), np.intp)
-        for _ in range(len(self.cuts).bit_length()):
-            node += node + 1 + (values.take(starts[node] + rows) > self.cuts[node])
-        return self.leaves[node - len(self.cuts)]
+        for above in (2**level - 1 for level in range(len(self.cuts).bit_length())):
+            node += node + (values.take(starts[above:].take(node) + rows) > self.cuts[above:].take(node))
+        return self.leaves.take(node)
 
     def on_values(self, edges: np.ndarray) -> "Tree":
         """The same tree for the features themselves in place of their bins."""
@@ -202,11 +202,12 @@ def _histograms(request: Request, shard: Shard, booster_no: int) -> np.ndarray:
     binned, bins, nodes = shard.binned[request.grid], request.grid.bins, request.router.leaves.max() + 1
     rows = request.sample.rows(shard.draws)
     slots = request.router.predict(binned, rows)
-    rows, offsets = rows[slots >= 0], slots[slots >= 0] * bins
-    residuals = request.residuals(shard, booster_no, rows)
-    histograms = np.empty((2, nodes, len(request.sample.features), bins))
-    for place, feature in enumerate(request.sample.features):
-        cells = offsets + binned[feature].take(rows)
-        histograms[0, :, place] = np.bincount(cells, None, nodes * bins).reshape(nodes, bins)
-        histograms[1, :, place] = np.bincount(cells, residuals, nodes * bins).reshape(nodes, bins)
-    return histograms
+    counted = np.flatnonzero(slots >= 0)
+    rows, offsets = rows[counted], slots[counted] * bins
+    # A row adds 1 to the real part of its cell and its residual to the imaginary part, so one sweep gives both sums.
+    entries = 1 + 1j * request.residuals(shard, booster_no, rows)
+    cells = np.zeros((len(request.sample.features), nodes * bins), complex)
+    for own, feature in zip(cells, request.sample.features):
+        np.add.at(own, offsets + binned[feature].take(rows), entries)
+    by_node = cells.reshape(-1, nodes, bins).swapaxes(0, 1)
+    return np.array([by_node.real, by_node.imag])
