@@ -32,6 +32,7 @@ from foldcast.streaming.base import PARTITION_DAYS, PARTITION_IDS, StreamJob, ta
 from foldcast.streaming.deliveries import DeliveryUpsert, csv_folder_stream
 from foldcast.streaming.forecasts import DailyScores, ForecastBlend
 from foldcast.streaming.monitor import FeedMonitor
+from foldcast.streaming.replay import replay_feed
 from foldcast.streaming.series import LiveScoring, RollingFeatures
 
 _LEARNERS = {**LEARNERS, "forest": RANDOM_FOREST, "linear": REGULARIZED_LINE}
@@ -136,8 +137,11 @@ def _parser() -> argparse.ArgumentParser:
         if "spec" in parameters:
             command.add_argument("--set", action="append", default=[], metavar="GROUP.NAME=VALUE", help=_SETTINGS_HELP)
         if name in _STREAM_JOBS:
-            command.add_argument("--every", help="keep running at this interval, such as '1 minute'")
             command.add_argument("--files-per-batch", type=int)
+            pace = command.add_mutually_exclusive_group()
+            pace.add_argument("--every", help="keep running at this interval, such as '1 minute'")
+            if _STREAM_JOBS[name][-1] is schema.LIVE_TICKS:
+                pace.add_argument("--replay", action="store_true", help="the source is a stored table, in any order")
     return parser
 
 
@@ -175,8 +179,10 @@ def _value(written: str) -> object:
 
 def _run_stream(spark: SparkSession, command: str, source: str, output: str, **options) -> DataFrame:
     _, make_job, columns = _STREAM_JOBS[command]
-    every, files_per_batch = options.pop("every"), options.pop("files_per_batch")
+    every, files_per_batch, replay = options.pop("every"), options.pop("files_per_batch"), options.pop("replay", False)
     job = make_job(spark, output, **options)
+    if replay:
+        return replay_feed(job, source)
     if columns:
         stream = table_stream(spark, source, columns, files_per_batch, job.bytes_per_batch)
     else:

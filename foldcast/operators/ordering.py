@@ -10,7 +10,7 @@ Key columns hold numbers or text and are never null. The order columns must iden
 so drop or count copies first.
 """
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 
 import numpy as np
 import pandas as pd
@@ -169,6 +169,30 @@ def fill_forward(rows: DataFrame, columns: Mapping[str, str], order: Sequence[st
     return project(blocks.attach(runs, dict.fromkeys(last, "double")), rows.columns, filled)
 
 
+def in_stretches(rows: DataFrame, name: str, order: Sequence[str], key: Sequence[str], task_rows: int) -> DataFrame:
+    """Cut the table's order into stretches that can each be shuffled by `key`, and add their numbers, from 0.
+
+    A stretch ends before one key could have over `task_rows` rows in it, or before it has that many for every task.
+    It is thus short where a key is hot, and otherwise grows with the cluster. It holds at least one slice. Only counts
+    of keys are shuffled to find the cuts, and the rows are not sorted.
+    """
+    slices = _Slices(rows, order, ())
+    load = {"_load": f"greatest(max(_rows), sum(_rows) / {shuffle_width(rows.sparkSession)})"}
+    counts = aggregate(slices.rows, ["_slice", *key], {"_rows": "count(*)"})
+    runs = aggregate(counts, ["_slice"], load).toArrow().to_pandas().sort_values("_slice")
+    runs[name] = np.fromiter(_next_fit(runs["_load"], task_rows), np.int64)
+    return slices.attach(runs, {name: "bigint"}).select(*rows.columns, name)
+
+
+def _next_fit(loads: Iterable[float], capacity: int) -> Iterator[int]:
+    number, room = -1, 0
+    for load in loads:
+        if load > room:
+            number, room = number + 1, capacity
+        room -= load
+        yield number
+
+
 class Ranks:
     """Turns places in a table's order into filters on its key columns, which a scan can push down."""
 

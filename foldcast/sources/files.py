@@ -45,13 +45,6 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         stream.close()
 
 
-def move_into(spark: SparkSession, path: str, folder: str) -> None:
-    file_system, source = _locate(spark, path)
-    _, target = _locate(spark, f"{folder}/{source.getName()}")
-    if not (file_system.mkdirs(target.getParent()) and file_system.rename(source, target)):
-        raise OSError(f"{path} could not be moved into {folder}.")
-
-
 def remove_own(spark: SparkSession, folder: str) -> None:
     """Remove a working folder that the caller made itself in this run, under a name that it or Spark made up."""
     file_system, location = _locate(spark, folder)
@@ -84,7 +77,7 @@ def read_json(spark: SparkSession, path: str) -> Any:
 
 
 def write_once(spark: SparkSession, folder: str, write: Callable[[], object]) -> None:
-    """Call what fills a folder, unless an earlier call has got through with that."""
+    """Call what fills or works off a folder, unless an earlier call has got through with that."""
     if not exists(spark, f"{folder}/_COMPLETE"):
         write()
         write_bytes(spark, f"{folder}/_COMPLETE", b"")

@@ -26,6 +26,7 @@ class FeedMonitor(StreamJob):
     arrival, so a row that lies further back can only be a repeat, and is skipped as one.
     """
 
+    key = ("event_id",)
     bytes_per_batch = FEED_BATCH_BYTES
 
     def __init__(

@@ -35,14 +35,19 @@ from tests.compare import assert_same_rows, run_sql
 
 
 def run_with_a_crash(make_job: Callable[[], StreamJob], parts: Sequence[pa.Table], columns, folder: Path) -> StreamJob:
-    """Feed one file per batch. The second batch dies after its writes, and a new job takes over from there."""
+    """Feed one file per batch, and `resume_after_a_crash`."""
     inbox = folder / "in"
     inbox.mkdir()
     for number, part in enumerate(parts):
         pq.write_table(part, inbox / f"{number}.parquet")
         os.utime(inbox / f"{number}.parquet", (number, number))
+    return resume_after_a_crash(make_job, lambda job: job.catch_up(table_stream(job.spark, str(inbox), columns, 1)))
+
+
+def resume_after_a_crash(make_job: Callable[[], StreamJob], run: Callable[[StreamJob], DataFrame]) -> StreamJob:
+    """The second batch dies after its writes, and a new job takes over from there."""
     job = make_job()
-    stream, process = table_stream(job.spark, str(inbox), columns, files_per_batch=1), job.process
+    process = job.process
 
     def process_and_crash(batch, batch_no):
         process(batch, batch_no)
@@ -51,9 +56,9 @@ def run_with_a_crash(make_job: Callable[[], StreamJob], parts: Sequence[pa.Table
 
     job.process = process_and_crash
     with pytest.raises(StreamingQueryException, match="made up for the test"):
-        job.catch_up(stream)
+        run(job)
     successor = make_job()
-    successor.catch_up(stream)
+    run(successor)
     return successor
 
 
@@ -104,13 +109,25 @@ def test_rolling_features(spark, awkward_dir, tmp_path, thin_slices, monkeypatch
     assert sum(tail.rows_seen for tail in remembered) == len(tables.awkward_history()) + len(found)
 
 
-def test_a_stored_feed_is_replayed_in_bounded_batches_in_its_order_of_arrival(spark, awkward_dir, tmp_path):
-    job = RollingFeatures(spark, str(tmp_path), series_tails(distinct_observations(spark, awkward_dir)))
-    found = replay_feed(job, table_path(awkward_dir, "live_ticks"), batch_rows=400)
-    assert_same_rows(found, run_sql(streams_sql.LIVE_ROLLING_FEATURES, awkward_dir))
-    written = (spark.read.parquet(f"{tmp_path}/{name}").select("batch") for name in ("output", "set_aside"))
-    sizes = DataFrame.union(*written).toPandas()["batch"].value_counts()
-    assert len(sizes) > 1 and sizes.max() <= 400
+def test_a_replay_keeps_the_order_of_arrival_bounds_each_series_and_resumes(spark, awkward_dir, tmp_path):
+    path = table_path(awkward_dir, "live_ticks")
+    make_job = partial(RollingFeatures, spark, str(tmp_path), series_tails(distinct_observations(spark, awkward_dir)))
+    job = resume_after_a_crash(make_job, partial(replay_feed, path=path, task_rows=400))
+    assert_same_rows(replay_feed(job, path), run_sql(streams_sql.LIVE_ROLLING_FEATURES, awkward_dir))
+    parts = (spark.read.parquet(f"{tmp_path}/{name}").select("batch", "series_id") for name in ("output", "set_aside"))
+    written = DataFrame.union(*parts).toPandas()
+    assert written["batch"].nunique() > 1 and written.value_counts().max() <= 400
+    assert len(written) == len(pq.read_table(path))
+
+
+def test_tables_that_are_replayed_one_after_the_other_continue_a_stream(spark, awkward_dir, tmp_path):
+    first, *later = feed_parts(awkward_dir)
+    for name, part in {"first": first, "later": pa.concat_tables(later)}.items():
+        pq.write_table(part[::-1], tmp_path / f"{name}.parquet")
+        arguments = [f"{tmp_path}/{name}.parquet", f"{tmp_path}/job", "--replay"]
+        assert main(["stream-monitor", *arguments, "--history", table_path(awkward_dir, "observations")]) == 0
+    stored = spark.read.parquet(f"{tmp_path}/job/days").drop("days")
+    assert_same_rows(stored, run_sql(streams_sql.FEED_HEALTH, awkward_dir))
 
 
 def test_scoring_equals_one_batch_over_the_admitted_rows(spark, awkward_dir, tmp_path):
