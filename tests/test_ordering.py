@@ -5,7 +5,7 @@ import pytest
 
 from foldcast.operators import frames, ordering
 from foldcast.operators.cuts import count_cuts_below
-from foldcast.operators.ordering import Ranks, fill_forward, in_blocks, number_rows, with_prior_max
+from foldcast.operators.ordering import Ranks, fill_forward, in_blocks, in_stretches, number_rows, with_prior_max
 from foldcast.operators.regimes import block_statistics
 from foldcast.operators.trailing import STATISTICS, trailing_statistics
 from foldcast.schema import SERIES, TIME_ORDER
@@ -47,6 +47,16 @@ def test_one_series_on_one_tick_still_falls_into_small_blocks(spark):
     assert shuffled < 1.3 * size
 
 
+@pytest.mark.parametrize("series, fewest", [("1L", 40), ("IF(id % 4 = 0, -1, id)", 10), ("id", 5)])
+def test_stretches_keep_the_order_and_are_as_long_as_their_busiest_key_allows(spark, monkeypatch, series, fewest):
+    monkeypatch.setattr(ordering, "shuffle_width", lambda _: 8)
+    rows = spark.range(40_000).selectExpr("id AS obs_id", f"{series} AS series_id", "5L AS tick")
+    cut = in_stretches(rows, "stretch", TIME_ORDER, SERIES, 1_000).toPandas().sort_values("obs_id")
+    assert len(cut) == 40_000 and cut["stretch"].is_monotonic_increasing
+    assert cut.value_counts(["stretch", *SERIES]).max() <= 1_000 and cut["stretch"].value_counts().max() <= 8_000
+    assert fewest <= cut["stretch"].nunique() <= 1.2 * fewest
+
+
 @pytest.mark.parametrize("window, skip, lag", [(1, 0, 1), (7, 3, 2), (50, 0, 96), (300, 1, 0)])
 def test_trailing_statistics_match_brute_force(rows, in_order, window, skip, lag):
     found = trailing_statistics(rows, ["f"], STATISTICS, TIME_ORDER, SERIES, window=window, skip=skip, lag=lag)
