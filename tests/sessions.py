@@ -1,8 +1,10 @@
 """How the tests set up and use their Spark session."""
 
+from collections import Counter
 from collections.abc import Callable, Hashable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
+from pathlib import Path
 
 import pytest
 from pyspark import inheritable_thread_target
@@ -31,6 +33,16 @@ def thinly_sliced(spark: SparkSession) -> Iterator[None]:
             spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
 
 
+def shuffle_bytes(spark: SparkSession) -> Counter:
+    """The size of each shuffle that the local session has on disk."""
+    sizes = Counter()
+    for folder in spark._jsc.sc().env().blockManager().diskBlockManager().localDirsString():
+        for path in Path(folder).glob("*/shuffle_*.data"):
+            with suppress(FileNotFoundError):
+                sizes[path.name.split("_")[1]] += path.stat().st_size
+    return sizes
+
+
 def run_selected(request: pytest.FixtureRequest, parameter: str, run: Callable) -> dict[Hashable, Future]:
     """Call `run` side by side on all values that the parameter has in the module's selected tests.
 

@@ -30,6 +30,16 @@ def stored(monkeypatch) -> list:
     return seen
 
 
+def test_only_window_statistics_are_stored_and_no_lambda_runs_per_feature(spark, learnable_dir, stored):
+    rows = distinct_observations(spark, learnable_dir)
+    matrix, _ = engineered_matrix(rows, split_rows(rows))
+    ((kinds, _),) = stored
+    assert not any(kind.startswith("array") for kind in kinds)
+    assert kinds.count("double") == len(FEATURES) + len(TARGETS) + 4 * len(TEMPORAL)
+    plan = plan_of(matrix.rows)
+    assert "zip_with" not in plan and plan.startswith("Project") and plan.count("Project") == 1
+
+
 def test_copies_are_dropped_in_the_one_shuffle_that_the_windows_need(spark, learnable_dir, stored, thin_slices):
     rows, spec = distinct_observations(spark, learnable_dir), FeatureSpec(("a",), ("c", "g"), products=2)
     # The second fold has rows on both sides, and those are no copies of each other.
