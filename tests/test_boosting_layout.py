@@ -4,10 +4,12 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from foldcast.models import learner, passes
+from foldcast.models import boosting, learner, passes, trees
+from foldcast.models.binning import Grid
 from foldcast.models.boosting import BoostedTrees
+from foldcast.models.trees import NO_CUT, Request, Sample, Shard, Tree
 from foldcast.operators.batches import in_chunks
-from tests.matrices import two_folds
+from tests.matrices import arrays, two_folds
 
 SHARDED = BoostedTrees(trees=2, max_depth=2, shard_rows=40)
 
@@ -29,12 +31,70 @@ def watch_passes(monkeypatch, look) -> list:
     return seen
 
 
+def random_tree(random: np.random.Generator, depth: int, width: int) -> Tree:
+    cuts = np.uint8(random.choice([*range(31), NO_CUT], 2**depth - 1))
+    return Tree(np.int32(random.integers(width, size=len(cuts))), cuts, random.normal(size=2**depth))
+
+
+def followed(tree: Tree, values: np.ndarray) -> np.ndarray:
+    node = np.zeros(values.shape[1], int)
+    while node[0] < len(tree.cuts):
+        node = 2 * node + 1 + (values[tree.features[node], np.arange(len(node))] > tree.cuts[node])
+    return tree.leaves[node - len(tree.cuts)]
+
+
 def test_rows_are_not_shuffled_before_they_are_binned(matrix, monkeypatch):
     lineages = watch_passes(monkeypatch, lambda shards: shards.toDebugString())
     SHARDED.fit(matrix)
     assert b"Shuffled" not in lineages[0]
 
 
+def test_a_pass_has_one_even_task_per_core_however_wide_shuffles_are(spark, matrix, monkeypatch):
+    def training_rows(shards) -> list:
+        return shards.mapPartitions(lambda own: [sum(len(shard.draws) for shard in own if shard.trains)]).collect()
+
+    monkeypatch.setattr(learner, "shuffle_width", lambda _: 200)
+    loads = watch_passes(monkeypatch, training_rows)
+    SHARDED.fit(matrix)
+    assert len(loads[-1]) <= spark.sparkContext.defaultParallelism
+    assert sum(loads[-1]) == sum(loads[0]) and max(loads[-1]) - min(loads[-1]) <= len(loads[-1])
+
+
+def test_updates_between_checkpoints_survive_lost_caches(matrix, monkeypatch):
+    settings, (values, _) = BoostedTrees(trees=4, max_depth=2, shard_rows=500), arrays(matrix, 2, "val")
+    expected = BoostedTrees(trees=4, max_depth=2).fit(matrix)[2].predict(values)
+    monkeypatch.setattr(boosting, "UPDATE_PASSES", 2)
+    monkeypatch.setattr(boosting, "CHECKPOINT_PASSES", 6)
+    versions = watch_passes(monkeypatch, lambda shards: shards.unpersist(blocking=True))
+    np.testing.assert_allclose(settings.fit(matrix)[2].predict(values), expected)
+    assert [version.isCheckpointed() for version in dict.fromkeys(versions[1:])] == [True, False, False, True, False]
+
+
+@pytest.mark.parametrize("depth", [0, 1, 3, 6, 8, 9])
+def test_many_rows_reach_the_leaves_that_their_paths_lead_to(depth):
+    random = np.random.default_rng(depth)
+    tree, values = random_tree(random, depth, 5), random.integers(32, size=(5, 40_000), dtype=np.uint8)
+    np.testing.assert_array_equal(tree.predict(values), followed(tree, values))
+    for rows in (np.arange(0, 40_000, step) for step in (2, 1_000)):
+        np.testing.assert_array_equal(tree.predict(values, rows), followed(tree, values)[rows])
+
+
+@pytest.mark.parametrize("size", [300, 30_000])
+def test_histograms_of_small_and_large_shards_equal_plain_counts(size):
+    random, grid = np.random.default_rng(size), Grid(1, 32)
+    binned, residuals = random.integers(32, size=(7, size), dtype=np.uint8), random.normal(size=size)
+    router = Tree(np.int32([0, 1, 2]), np.uint8([15, 15, 15]), np.array([1, -1, -1, 0]))
+    recent, sample = random_tree(random, 3, 7), Sample.draw([0], 7, 0.7, 0.7)
+    shard = Shard(True, random.integers(2**64, size=size, dtype=np.uint64), {grid: binned}, {0: residuals})
+    ((_, found),) = trees.answer({0: Request(grid, [recent], False, sample, router)}, [shard])
+    errors = residuals - followed(recent, binned)
+    for slot in range(2):
+        rows = np.intersect1d(sample.rows(shard.draws), np.flatnonzero(followed(router, binned) == slot))
+        for at, line in enumerate(binned[sample.features][:, rows]):
+            np.testing.assert_array_equal(found[0, slot, at], np.bincount(line, minlength=32))
+            np.testing.assert_allclose(found[1, slot, at], np.bincount(line, errors[rows], 32), atol=1e-9)
+
+
 def test_chunks_keep_every_row_of_interleaved_keys_in_order():
     batches = pa.table({"key": np.arange(25) % 2, "value": np.arange(25)}).to_batches(11)
     chunks = [(key, chunk["value"].to_pylist()) for key, chunk in in_chunks(batches, "key", 4)]
