@@ -39,7 +39,10 @@ def _powers(values: np.ndarray, pivots: np.ndarray) -> np.ndarray:
 def _products(powers: np.ndarray) -> list[np.ndarray]:
     """The sums of `_POWERS` for each two columns."""
     present, centred, _ = powers
-    count, linear, squares = powers @ present.T
+    if present.all():
+        count, linear, squares = powers.sum(axis=2, keepdims=True).repeat(len(present), axis=2)
+    else:
+        count, linear, squares = powers @ present.T
     return [count, linear, linear.T, squares, squares.T, centred @ centred.T]
 
 

@@ -1,8 +1,9 @@
 """What the feature matrix stores, shuffles and computes for each row."""
 
+import numpy as np
 import pytest
 
-from foldcast.operators import feature_matrix
+from foldcast.operators import feature_matrix, moments
 from foldcast.operators.feature_matrix import engineered_matrix
 from foldcast.operators.ordering import in_blocks
 from foldcast.operators.splits import split_rows
@@ -54,3 +55,9 @@ def test_copies_are_dropped_in_the_one_shuffle_that_the_windows_need(spark, lear
 def test_weighted_rows_cannot_be_told_from_their_copies(spark):
     with pytest.raises(ValueError, match="unweighted"):
         in_blocks(spark.range(3), ["id"], weight="id", distinct=["id"])
+
+
+def test_complete_rows_give_the_sums_that_they_give_beside_an_empty_row():
+    values, pivots = np.random.default_rng(0).normal(size=(4, 50)), np.zeros(4)
+    with_gap = np.pad(values, [(0, 0), (0, 1)], constant_values=np.nan)
+    np.testing.assert_allclose(*(moments._products(moments._powers(rows, pivots)) for rows in (values, with_gap)))
