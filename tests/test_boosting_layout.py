@@ -60,6 +60,13 @@ def test_a_pass_has_one_even_task_per_core_however_wide_shuffles_are(spark, matr
     assert sum(loads[-1]) == sum(loads[0]) and max(loads[-1]) - min(loads[-1]) <= len(loads[-1])
 
 
+def test_a_task_joins_a_bounded_number_of_shards(matrix, monkeypatch):
+    sizes = watch_passes(monkeypatch, lambda shards: shards.map(lambda shard: len(shard.draws)).collect())
+    SHARDED.fit(matrix)
+    assert max(sizes[0]) <= SHARDED.shard_rows < max(sizes[-1]) <= boosting.JOINED_SHARDS * SHARDED.shard_rows
+    assert sum(sizes[-1]) == sum(sizes[0])
+
+
 def test_updates_between_checkpoints_survive_lost_caches(matrix, monkeypatch):
     settings, (values, _) = BoostedTrees(trees=4, max_depth=2, shard_rows=500), arrays(matrix, 2, "val")
     expected = BoostedTrees(trees=4, max_depth=2).fit(matrix)[2].predict(values)
