@@ -102,6 +102,24 @@ def test_histograms_of_small_and_large_shards_equal_plain_counts(size):
             np.testing.assert_allclose(found[1, slot, at], np.bincount(line, errors[rows], 32), atol=1e-9)
 
 
+@pytest.mark.parametrize("bins", [32, 256])
+@pytest.mark.parametrize("row_share", [0.95, 1.0])
+def test_boosters_with_the_same_features_pair_them_once(bins, row_share, monkeypatch):
+    random, grid, size, pair_up, paired = np.random.default_rng(bins), Grid(1, bins), 80_000, trees._pair_up, []
+    monkeypatch.setattr(trees, "_pair_up", lambda *given: paired.append(1) or pair_up(*given))
+    binned, residuals = random.integers(bins, size=(7, size), dtype=np.uint8), random.normal(size=(3, size))
+    root = Tree(np.int32([]), np.uint8([]), np.array([0]))
+    samples = [Sample.draw([seed], 7, 0.7, row_share) for seed in (0, 0, 1)]
+    shard = Shard(True, random.integers(2**64, size=size, dtype=np.uint64), {grid: binned}, dict(enumerate(residuals)))
+    found = dict(trees.answer({no: Request(grid, [], False, own, root) for no, own in enumerate(samples)}, [shard]))
+    assert len(paired) == 2
+    for number, sample in enumerate(samples):
+        rows, (counts, sums) = sample.rows(shard.draws), found[number, "histograms"]
+        for at, line in enumerate(binned[sample.features][:, rows]):
+            np.testing.assert_array_equal(counts[0, at], np.bincount(line, minlength=bins))
+            np.testing.assert_allclose(sums[0, at], np.bincount(line, residuals[number, rows], bins), atol=1e-9)
+
+
 def test_chunks_keep_every_row_of_interleaved_keys_in_order():
     batches = pa.table({"key": np.arange(25) % 2, "value": np.arange(25)}).to_batches(11)
     chunks = [(key, chunk["value"].to_pylist()) for key, chunk in in_chunks(batches, "key", 4)]
