@@ -86,6 +86,19 @@ def test_many_rows_reach_the_leaves_that_their_paths_lead_to(depth):
         np.testing.assert_array_equal(tree.predict(values, rows), followed(tree, values)[rows])
 
 
+@pytest.mark.parametrize("depths", [[], [1], [6, 1, 8, 3, 6], [2, 9], [0, 2]])
+def test_a_booster_predicts_the_sum_of_its_trees_and_follows_no_path_through_small_ones(depths, monkeypatch):
+    random, limit = np.random.default_rng(len(depths)), np.finfo(np.float32).max
+    edges = np.sort(random.normal(size=(5, 31)).astype(np.float32))
+    values = random.choice(np.float32([*edges.ravel(), -limit, limit, np.nan]), (5, 1_000))
+    grown = [random_tree(random, depth, 5).on_values(edges) for depth in depths]
+    monkeypatch.setattr(trees, "_OUTCOME_BYTES", 40_000)
+    if set(depths) <= set(range(1, 9)):
+        monkeypatch.delattr(Tree, "leaf_numbers")
+    expected = sum((followed(tree, values) for tree in grown), np.full(1_000, 0.5))
+    np.testing.assert_array_equal(boosting.Booster(0.5, grown, [], []).predict(values), expected)
+
+
 @pytest.mark.parametrize("size", [300, 30_000])
 def test_histograms_of_small_and_large_shards_equal_plain_counts(size):
     random, grid = np.random.default_rng(size), Grid(1, 32)
